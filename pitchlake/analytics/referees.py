@@ -16,7 +16,7 @@ MAIN_ROLE = "REFEREE"
 
 def assignments(bronze: DataFrame) -> DataFrame:
     """One row per official listed in the last extracted entry of each match."""
-    entries = match_entries(bronze).dropna(subset=["file_ts", "raw_id"])
+    entries = match_entries(bronze, ["referees"]).dropna(subset=["file_ts", "raw_id"])
     return (
         latest_entries(entries, ["raw_id"])
         .select("raw_id", "competition_code", F.posexplode("referees").alias("offset", "official"))

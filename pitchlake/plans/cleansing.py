@@ -10,6 +10,24 @@ from pitchlake.functions.football import fits_id_range
 from pitchlake.operators.groups import join_null_safe, latest_per_key
 from pitchlake.plans.bronze import ENVELOPE_KEY, with_lineage
 
+# The flat name of each part of a listed match, and where it lies in an envelope.
+_ENTRY_PATHS = {
+    "raw_id": "matches.id",
+    "utc_date": "matches.utcDate",
+    "status": "matches.status",
+    "home_team": "matches.homeTeam.name",
+    "away_team": "matches.awayTeam.name",
+    "score_home": "matches.score.fullTime.home",
+    "score_away": "matches.score.fullTime.away",
+    "logo_home": "matches.homeTeam.crest",
+    "logo_away": "matches.awayTeam.crest",
+    "referees": "matches.referees",
+    "entry": "matches",
+}
+
+SCORE_FIELDS = ("status", "score_home", "score_away")
+SILVER_FIELDS = (*SCORE_FIELDS, "home_team", "away_team", "logo_home", "logo_away")
+
 
 def with_kickoff(rows: DataFrame) -> DataFrame:
     """Read the text ``utc_date`` as UTC time, local time, ``HH:mm`` and local day, or nulls."""
@@ -21,42 +39,35 @@ def with_kickoff(rows: DataFrame) -> DataFrame:
     )
 
 
-def match_entries(bronze: DataFrame) -> DataFrame:
+def match_entries(bronze: DataFrame, fields: Sequence[str]) -> DataFrame:
     """One row per listed match, however faulty, beside the columns of its envelope.
 
-    ``position`` counts from 1 in the list. ``raw_id`` is the id as sent, and ``match_id`` is
-    null where that does not fit silver. ``entry`` is the whole nested match.
+    It has the ``position`` in the list, from 1, the ``raw_id`` and the given ``fields``. They
+    are asked for by name because Spark reads every nested field of a list that it explodes whole.
     """
     envelopes = with_lineage(bronze)
-    context = [name for name in envelopes.columns if name != "matches"]
-    listed = envelopes.select("*", F.posexplode("matches.id").alias("offset", "raw_id"))
-    # Exploding only the ids and indexing the list for the rest lets Catalyst read just the
-    # nested fields that a job uses; exploding the structs would read all of them.
-    typed = listed.selectExpr(
-        *context,
-        "offset + 1 AS position",
-        "raw_id",
-        "try_cast(raw_id AS int) AS match_id",
-        "matches[offset].utcDate AS utc_date",
-        "matches[offset].status AS status",
-        "matches[offset].homeTeam.name AS home_team",
-        "matches[offset].awayTeam.name AS away_team",
-        "matches[offset].score.fullTime.home AS score_home",
-        "matches[offset].score.fullTime.away AS score_away",
-        "matches[offset].homeTeam.crest AS logo_home",
-        "matches[offset].awayTeam.crest AS logo_away",
-        "matches[offset].referees AS referees",
-        "matches[offset] AS entry",
+    context = envelopes.drop("matches").columns
+    names = ["raw_id", *fields]
+    return (
+        envelopes.selectExpr(*context, *(f"{_ENTRY_PATHS[name]} AS {name}" for name in names))
+        .select(*context, F.posexplode(F.arrays_zip(*names)).alias("offset", "zipped"))
+        .selectExpr(*context, "offset + 1 AS position", "zipped.*")
     )
-    return with_kickoff(typed)
 
 
-def same_day_entries(bronze: DataFrame) -> DataFrame:
+def typed_entries(bronze: DataFrame, fields: Sequence[str] = SILVER_FIELDS) -> DataFrame:
+    """``match_entries`` with their kick-off, and a ``match_id`` where silver accepts the id."""
+    raw_id = F.col("raw_id")
+    entries = match_entries(bronze, ["utc_date", *fields])
+    return with_kickoff(entries.withColumn("match_id", F.when(fits_id_range(raw_id), raw_id)))
+
+
+def same_day_entries(bronze: DataFrame, fields: Sequence[str] = SILVER_FIELDS) -> DataFrame:
     """The entries that a daily run accepts: a usable id, and a kick-off on their file's day.
 
     A file also lists the next day's matches. Those wait for that day's own files.
     """
-    return match_entries(bronze).where("match_id IS NOT NULL AND match_day = file_day")
+    return typed_entries(bronze, fields).where("match_id IS NOT NULL AND match_day = file_day")
 
 
 def latest_entries(
@@ -71,9 +82,18 @@ def latest_entries(
     return latest_per_key(entries, keys, ["file_ts", file_order, "ingestion_ts", *in_file])
 
 
-def daily_matches(bronze: DataFrame, file_order: Column | str = "source_file") -> DataFrame:
+def daily_matches(
+    bronze: DataFrame,
+    fields: Sequence[str] = SILVER_FIELDS,
+    file_order: Column | str = "source_file",
+) -> DataFrame:
     """What each day's run keeps: one row per day and match. A moved match is on several days."""
-    return latest_entries(same_day_entries(bronze), ["match_day", "match_id"], file_order)
+    return latest_entries(same_day_entries(bronze, fields), ["match_day", "match_id"], file_order)
+
+
+def expected_matches(bronze: DataFrame, fields: Sequence[str] = SILVER_FIELDS) -> DataFrame:
+    """The entry that silver should hold for each match, had every day been run in order."""
+    return latest_entries(same_day_entries(bronze, fields), ["match_id"])
 
 
 def rejected_id_count(ids: Column) -> Column:
@@ -95,7 +115,7 @@ def rejected_entries(bronze: DataFrame) -> DataFrame:
     load = [*ENVELOPE_KEY, "ingestion_ts"]
     # Faults are rare, so they are picked out first and no whole envelope is ever shuffled.
     faulty = (
-        match_entries(bronze)
+        typed_entries(bronze, ["entry"])
         .select(*load, "position", reason.alias("reason"), "entry")
         .where("reason IS NOT NULL")
         .distinct()

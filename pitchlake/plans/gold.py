@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pitchlake.functions.football import goals, goals_per_match
 from pitchlake.operators.merge import DeriveDays, replace_where
 from pitchlake.plans.bronze import with_lineage
-from pitchlake.plans.cleansing import daily_matches
+from pitchlake.plans.cleansing import SCORE_FIELDS, daily_matches
 from pitchlake.plans.feed import latest_valid_updates
 from pitchlake.sources.leagues import with_league_name
 from pitchlake.sources.tables import DayTable, distinct_days
@@ -66,7 +66,7 @@ def follow_silver(gold: DayTable) -> DeriveDays:
 def recompute_from_bronze(gold: DayTable, bronze: DataFrame, leagues: DataFrame) -> None:
     """Replace every gold day for which ``bronze`` has a file, also where no match is left."""
     days = [day for day in distinct_days(with_lineage(bronze), F.col("file_day")) if day]
-    gold.replace_days(daily_stats(daily_matches(bronze), leagues), days)
+    gold.replace_days(daily_stats(daily_matches(bronze, SCORE_FIELDS), leagues), days)
 
 
 def restate_league(

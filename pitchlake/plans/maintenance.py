@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from pitchlake.functions.football import FINISHED, has_final_score
 from pitchlake.operators.merge import upsert
-from pitchlake.plans.cleansing import latest_entries, match_entries
+from pitchlake.plans.cleansing import SCORE_FIELDS, latest_entries, match_entries
 from pitchlake.plans.gold import follow_silver
 from pitchlake.session import materialize
 from pitchlake.sources.lake import Lake
@@ -22,7 +22,7 @@ def repair_late_results(lake: Lake, bronze: DataFrame) -> DataFrame:
     A late kick-off ends after its day's last extraction, and the next day's run discards it as
     another day's match. Returns the repaired matches.
     """
-    finals = match_entries(bronze).where(F.isnotnull("file_ts") & has_final_score())
+    finals = match_entries(bronze, SCORE_FIELDS).where(F.isnotnull("file_ts") & has_final_score())
     last_finals = latest_entries(finals, ["raw_id"]).selectExpr(
         "raw_id AS match_id", "score_home", "score_away", "source_file"
     )

@@ -104,7 +104,7 @@ def publish_days(
 
     A moved match counts in gold on each of its days, while silver keeps only the last.
     """
-    with cached(matches.transform(silver_rows, leagues)) as rows:
+    with cached(silver_rows(matches, leagues)) as rows:
         last = rows if len(days) == 1 else latest_per_key(rows, ["match_id"], ["match_day"])
         merged = upsert(lake.silver, last, "match_id", only_if=only_if)
         lake.gold.replace_days(daily_stats(rows), days)
@@ -125,7 +125,7 @@ def _run(
         days = found.days or days
         if not days:
             return RunReport("no_input")
-        matches = daily_matches(bronze_rows(stamped, run_ts), file_order)
+        matches = daily_matches(bronze_rows(stamped, run_ts), file_order=file_order)
         merged = publish_days(lake, leagues, matches, days)
     report = RunReport("ok", found.files, found.malformed_files, found.rejected_ids, merged)
     log.info("Ran %d day(s): %s", len(days), report)

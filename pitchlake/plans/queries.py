@@ -133,11 +133,11 @@ def bronze_remove_reingested(spark: SparkSession, folder: str) -> DataFrame:
 
 def flatten_matches(spark: SparkSession, folder: str) -> DataFrame:
     """Every match entry of bronze as a typed row, before any filter."""
-    return cleansing.match_entries(Snapshot(spark, folder).bronze).select(
+    return cleansing.typed_entries(Snapshot(spark, folder).bronze).select(
         "source_file",
         "competition_code",
         "season",
-        "match_id",
+        F.col("match_id").cast("int"),
         "match_timestamp_utc",
         "match_timestamp_br",
         "match_time",

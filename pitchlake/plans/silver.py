@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from pitchlake import schemas
 from pitchlake.operators.merge import MergeCounts, upsert
-from pitchlake.plans.cleansing import latest_entries, rejected_id_count, same_day_entries
+from pitchlake.plans.cleansing import expected_matches, rejected_id_count
 from pitchlake.plans.feed import is_valid_update, latest_valid_updates
 from pitchlake.sources.leagues import with_league_name
 from pitchlake.sources.tables import DayTable
@@ -37,13 +37,7 @@ class FeedMergeReport:
 
 def silver_rows(matches: DataFrame, leagues: DataFrame, *extra: str) -> DataFrame:
     """Cleansed matches with their league name, as the stored table's columns and any ``extra``."""
-    named = with_league_name(matches, leagues).select(*schemas.SILVER_COLUMNS, "match_day", *extra)
-    return named.withColumn("match_id", F.col("match_id").cast("bigint"))
-
-
-def expected_matches(bronze: DataFrame) -> DataFrame:
-    """The entry that silver should hold for each match, had every day been run in order."""
-    return latest_entries(same_day_entries(bronze), ["match_id"])
+    return with_league_name(matches, leagues).select(*schemas.SILVER_COLUMNS, "match_day", *extra)
 
 
 def rebuild(silver: DayTable, bronze: DataFrame, leagues: DataFrame) -> int:

@@ -9,7 +9,7 @@ from pitchlake.functions.names import fold_name
 from pitchlake.operators.groups import with_group_totals
 from pitchlake.operators.timeline import Timeline
 from pitchlake.plans.bronze import with_lineage
-from pitchlake.plans.silver import expected_matches
+from pitchlake.plans.cleansing import SCORE_FIELDS, expected_matches
 from pitchlake.session import materialize
 
 # A match still open this long after its kick-off will not be finished by a regular run.
@@ -48,7 +48,7 @@ def reconcile(bronze: DataFrame, silver: DataFrame) -> DataFrame:
                   AND held.score_away <=> due.score_away THEN 'agreeing'
              ELSE 'stale' END AS finding""")
     findings = (
-        expected_matches(bronze)
+        expected_matches(bronze, SCORE_FIELDS)
         .alias("due")
         .join(silver.alias("held"), "match_id", "full")
         .select(F.coalesce("due.match_day", "held.match_day").alias("match_day"), finding)

@@ -22,7 +22,7 @@ def monthly_coverage_sketches(bronze: DataFrame) -> DataFrame:
         for side in ("home_team", "away_team")
     )
     return (
-        match_entries(bronze)
+        match_entries(bronze, ["home_team", "away_team"])
         .groupBy("competition_code", month)
         .agg(
             F.count("*").alias("entries"),

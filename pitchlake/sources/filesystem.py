@@ -17,7 +17,8 @@ class Folder:
     """A folder on any file system that Spark is configured for. Names are relative to it."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._jvm = spark._jvm
+        self._hadoop_path = self._jvm.org.apache.hadoop.fs.Path
         given = self._hadoop_path(str(path))
         self._filesystem = given.getFileSystem(spark._jsc.hadoopConfiguration())
         self.path: str = self._filesystem.makeQualified(given).toString().rstrip("/")
@@ -37,7 +38,13 @@ class Folder:
         """The names directly inside a subfolder; none if it is missing."""
         if not self.exists(name):
             return set()
-        return {entry.getPath().getName() for entry in self._filesystem.listStatus(self._at(name))}
+        # The paths cross from the JVM as one text, since a call per entry is far slower.
+        parent = self._at(name)
+        paths = self._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(
+            self._filesystem.listStatus(parent)
+        )
+        listing = self._jvm.org.apache.commons.lang3.ArrayUtils.toString(paths)[1:-1]
+        return set(f",{listing}".split(f",{parent.toString()}/")[1:])
 
     def create(self, name: str = "") -> None:
         """Make a subfolder and its parents."""

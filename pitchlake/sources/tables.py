@@ -118,7 +118,7 @@ class Table:
         return rows.select(*schema.names)
 
     def _stage(self, rows: DataFrame, schema: StructType, replaced: set[str]) -> "StagedWrite":
-        work = f"_writes/{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
+        work = _new_work_folder()
         self._writer(rows).save(f"{self.folder.path}/{work}/new")
         return StagedWrite(self, work, schema, self._data_names(f"{work}/new"), replaced)
 
@@ -173,11 +173,12 @@ class DayTable(Table):
 
     def append(self, rows: DataFrame) -> None:
         """Add ``rows``, partitioned as they come. A stop may leave some of the new files."""
+        writer = self._writer(rows).mode("append")
         current = self.schema()
         schema = _widened(current, rows.schema)
         if schema != current:
-            self._stage(rows.limit(0), schema, set()).publish()
-        self._writer(rows).mode("append").save(self.folder.path)
+            StagedWrite(self, _new_work_folder(), schema, written=set(), replaced=set()).publish()
+        writer.save(self.folder.path)
 
     def replace_days(self, rows: DataFrame, days: Iterable[Day]) -> None:
         """Make ``rows`` the whole content of ``days``. A day without rows ends up empty."""
@@ -233,6 +234,10 @@ def stored(rows: DataFrame, path: str | None = None) -> DataFrame:
     return table.read()
 
 
+def _new_work_folder() -> str:
+    return f"_writes/{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
+
+
 def _widened(current: StructType | None, incoming: StructType) -> StructType:
     """The current columns followed by the new ones. No column may change its type."""
     fields = {field.name: field for field in current or ()}

@@ -28,7 +28,7 @@ _ROWS_PER_BATCH = 10_000
 
 def _rows(batches: Batches) -> Iterator[tuple]:
     for batch in batches:
-        yield from zip(*(column.to_pylist() for column in batch.columns))
+        yield from zip(*(c.to_numpy(zero_copy_only=False).tolist() for c in batch.columns))
 
 
 def compose_accents(names: pd.Series) -> pd.Series:
