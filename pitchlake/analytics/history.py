@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitchlake.functions.clock import parse_instant, to_local, whole_seconds_between
+from pitchlake.functions.football import has_final_score, match_outcome
 from pitchlake.operators.groups import exact_median
 from pitchlake.operators.timeline import Timeline
 from pitchlake.plans.feed import PUBLICATION_ORDER
@@ -13,7 +14,7 @@ from pitchlake.session import materialize
 def match_timeline(updates: DataFrame, *columns: Column | str) -> Timeline:
     """Some ``columns`` of each match's updates, in order of publication and once each."""
     rows = updates.where("match_id IS NOT NULL").select("match_id", *PUBLICATION_ORDER, *columns)
-    return Timeline.of(rows, "match_id", PUBLICATION_ORDER).distinct()
+    return Timeline.of(rows, "match_id", PUBLICATION_ORDER, distinct=True)
 
 
 def _kickoff() -> Column:
@@ -69,6 +70,24 @@ def reschedulings(updates: DataFrame) -> DataFrame:
     )
 
 
+def corrections(updates: DataFrame) -> DataFrame:
+    """Every final score that replaced another, with the old one and whether the winner changed."""
+    finals = updates.where(has_final_score()).withColumn("outcome", match_outcome())
+    result = ["score_home", "score_away", "outcome"]
+    timeline = match_timeline(finals, *result).with_previous("old", *result)
+    corrected = timeline.rows.where("score_home != old.score_home OR score_away != old.score_away")
+    return corrected.selectExpr(
+        "update_id",
+        "match_id",
+        "updated_at AS corrected_at",
+        "old.score_home AS old_home",
+        "old.score_away AS old_away",
+        "score_home",
+        "score_away",
+        "outcome != old.outcome AS outcome_changed",
+    )
+
+
 def transitions(updates: DataFrame) -> DataFrame:
     """For each change from one status to another: how often, and after how long a stay."""
     stays = (

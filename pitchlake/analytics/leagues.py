@@ -19,6 +19,9 @@ from pitchlake.session import materialize
 
 SEASON = ("competition_code", "season")
 
+# The most levels of points that one row is expanded into.
+_STRETCH = 1024
+
 
 def standings(silver: DataFrame) -> DataFrame:
     """The table of every competition and season: by points, goal difference, then goals scored."""
@@ -59,11 +62,18 @@ def standings_by_day(silver: DataFrame) -> DataFrame:
             }
         )
     )
+    # Teams that climb alike are counted together, and a long climb is shared out in stretches.
+    climbs = (
+        progress.withColumn("low", F.expr(f"explode(sequence(points - earned, points, {_STRETCH}))"))
+        .groupBy(*SEASON, "match_day", "low", "points")
+        .agg(F.count("*").alias("teams"))
+    )
+    levels = F.expr(f"explode(sequence(low, least(low + {_STRETCH - 1}, points)))")
     level_so_far = Window.partitionBy(*SEASON, "level").orderBy("match_day")
     positions = (
-        progress.withColumn("level", F.expr("explode(sequence(points - earned, points))"))
+        climbs.withColumn("level", levels)
         .groupBy(*SEASON, "level", "match_day")
-        .agg(F.expr("count_if(level < points) AS passed"))
+        .agg(F.expr("sum(IF(level < points, teams, 0)) AS passed"))
         .select(
             *SEASON,
             "match_day",

@@ -109,6 +109,11 @@ def rescheduled_matches(spark: SparkSession, folder: str) -> DataFrame:
     return history.reschedulings(Snapshot(spark, folder).match_updates)
 
 
+def result_corrections(spark: SparkSession, folder: str) -> DataFrame:
+    """The final scores that the provider changed afterwards."""
+    return history.corrections(Snapshot(spark, folder).match_updates)
+
+
 def status_transitions(spark: SparkSession, folder: str) -> DataFrame:
     """How matches move between statuses, and how long they stay in each."""
     return history.transitions(Snapshot(spark, folder).match_updates)

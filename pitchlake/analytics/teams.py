@@ -14,7 +14,8 @@ from pitchlake.plans.feed import latest_updates
 
 
 def _results_in_order(silver: DataFrame) -> Timeline:
-    return Timeline.of(team_results(silver), "team", KICKOFF_ORDER)
+    results = team_results(silver).select("team", *KICKOFF_ORDER, "match_day", "outcome")
+    return Timeline.of(results, "team", KICKOFF_ORDER)
 
 
 def recent_form(silver: DataFrame, results: int = 5) -> DataFrame:

@@ -52,6 +52,11 @@ def to_local(utc: Column | str) -> Column:
     return F.convert_timezone(F.lit("UTC"), F.lit(LOCAL_ZONE), utc)
 
 
+def kickoff_day(text: Column) -> Column:
+    """The local date of ISO-8601 text; null if it is unreadable."""
+    return to_local(parse_instant(text)).cast("date")
+
+
 def hour_and_minute(timestamp: Column) -> Column:
     """The time of day as ``HH:mm``."""
     return F.substring(F.substring_index(timestamp.cast("string"), " ", -1), 1, 5)

@@ -46,7 +46,7 @@ def elo_ratings(silver: DataFrame) -> DataFrame:
         return _play(results.withColumn("pool", F.lit(0)), unrated)
 
     ordinary = timeline.frame.where(F.isnull(SLICE)).withColumn("pool", F.lit(0))
-    legs, leg_count = _plan_legs(materialize(timeline.frame.where(F.isnotnull(SLICE))))
+    legs, leg_count = _plan_legs(timeline.frame.where(F.isnotnull(SLICE)))
     ratings = unrated
     for leg in range(leg_count):
         closing = _play(legs.where(F.col("leg") == leg), ratings)
@@ -58,7 +58,7 @@ def _plan_legs(sliced: DataFrame) -> tuple[DataFrame, int]:
     """Store the results with their ``leg`` and ``pool``, so that each leg can be read alone."""
     keys = ["competition_code", SLICE]
     home, away = (
-        F.struct(*keys, F.col(side).alias("team")) for side in ("home_team", "away_team")
+        F.to_json(F.struct(*keys, F.col(side).alias("team"))) for side in ("home_team", "away_team")
     )
     number = F.row_number().over(Window.partitionBy("competition_code").orderBy(SLICE)) - 1
     numbers = materialize(sliced.select(*keys).distinct().withColumn("leg", number))
@@ -89,7 +89,7 @@ def _play(results: DataFrame, ratings: DataFrame) -> DataFrame:
 
 
 def _carry(ratings: DataFrame, closing: DataFrame) -> DataFrame:
-    both = ratings.withColumn("is_new", F.lit(False)).union(closing.withColumn("is_new", F.lit(True)))
+    both = ratings.selectExpr("*", "false AS is_new").union(closing.selectExpr("*", "true"))
     return both.groupBy("competition_code", "team").agg(
         F.sum("played").alias("played"),
         F.max_by("rating", "is_new").alias("rating"),

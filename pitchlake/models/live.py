@@ -1,15 +1,14 @@
 """Win, draw and loss probabilities for a match in play, from its score and clock.
 
 A live update is reduced to a *situation*: the home side's lead and the time since kick-off, both
-on a small fixed grid. Training data of any size is thereby counted down to a few hundred
-weighted rows, through which a multinomial logistic regression draws smooth curves.
+on a small fixed grid. Training data of any size is thereby counted down to at most 161 rows. A
+situation's probabilities are the shares of its outcomes, drawn towards those of the same lead at
+any time where it was seldom seen.
 """
 
 from dataclasses import dataclass
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitchlake.functions.clock import parse_instant, seconds_between
@@ -23,10 +22,11 @@ _MAX_LEAD = 3
 _STEP_SECONDS = 300
 _LAST_STEP = 22
 
-# Added to the count of every situation and outcome, so that none is ever thought impossible.
-_PRIOR_WEIGHT = 0.01
+# How many updates the shares of a whole lead count for in each of its situations.
+_PRIOR_UPDATES = 10
 
 _SITUATION = ["lead", "step"]
+_OUTCOMES = {"p_home": "H", "p_draw": "D", "p_away": "A"}
 
 
 def live_updates(updates: DataFrame) -> DataFrame:
@@ -39,13 +39,17 @@ def live_updates(updates: DataFrame) -> DataFrame:
         .select(
             "update_id",
             "match_id",
-            F.greatest(F.least(lead, F.lit(_MAX_LEAD)), F.lit(-_MAX_LEAD)).cast("int").alias("lead"),
-            F.greatest(F.least(step, F.lit(_LAST_STEP)), F.lit(0)).cast("int").alias("step"),
+            _clamp(lead, -_MAX_LEAD, _MAX_LEAD).alias("lead"),
+            _clamp(step, 0, _LAST_STEP).alias("step"),
         )
         .distinct()
     )
 
 
+def _clamp(value: Column, least: int, greatest: int) -> Column:
+    return F.greatest(F.least(value, F.lit(greatest)), F.lit(least)).cast("int")
+
+
 def final_outcomes(updates: DataFrame) -> DataFrame:
     """``(match_id, actual)``: H, D or A by the last final score published for each match."""
     finals = latest_updates(updates.where(has_final_score()))
@@ -61,44 +65,27 @@ class LiveModel:
     @classmethod
     def fit(cls, updates: DataFrame) -> "LiveModel":
         """Learn from the live updates whose final score is in ``updates`` too."""
-        grid = _situations(updates.sparkSession)
+        grid = updates.sparkSession.range(_LAST_STEP + 1, numPartitions=1).selectExpr(
+            "int(id) AS step", f"explode(sequence({-_MAX_LEAD}, {_MAX_LEAD})) AS lead"
+        )
         seen = (
             live_updates(updates)
             .join(final_outcomes(updates), "match_id")
-            .groupBy(*_SITUATION, "actual")
-            .count()
-        )
-        # The grid fixes the size. One sorted partition makes the fit repeatable to the last bit.
-        training = (
-            grid.selectExpr("*", "posexplode(array('H', 'D', 'A')) AS (label, actual)")
-            .join(seen, [*_SITUATION, "actual"], "left")
-            .withColumn("weight", F.zeroifnull("count") + _PRIOR_WEIGHT)
-            .repartition(1)
-            .sortWithinPartitions(*_SITUATION, "label")
-        )
-        regression = LogisticRegression(
-            family="multinomial", weightCol="weight", regParam=1e-4, tol=1e-5
-        ).fit(materialize(training))
-        return cls(
-            regression.transform(grid)
-            .withColumn("p", vector_to_array(F.col("probability")))
-            .selectExpr(*_SITUATION, "p[0] AS p_home", "p[1] AS p_draw", "p[2] AS p_away")
+            .groupBy(*_SITUATION)
+            .agg(*(F.count_if(F.col("actual") == one).alias(one) for one in _OUTCOMES.values()))
         )
+        total, same_lead = F.expr("H + D + A"), Window.partitionBy("lead")
 
-    def predict(self, updates: DataFrame) -> DataFrame:
-        """The probabilities at each live update, from nothing but that update."""
-        return (
-            live_updates(updates).join(F.broadcast(self.chances), _SITUATION).drop(*_SITUATION)
-        )
+        def chance(outcome: str) -> Column:
+            # One imagined update per outcome keeps each of them possible.
+            prior = (F.sum(outcome).over(same_lead) + 1) / (F.sum(total).over(same_lead) + 3)
+            return (F.col(outcome) + _PRIOR_UPDATES * prior) / (total + _PRIOR_UPDATES)
 
+        counts = grid.join(seen, _SITUATION, "left").fillna(0)
+        chances = (chance(outcome).alias(name) for name, outcome in _OUTCOMES.items())
+        return cls(materialize(counts.select(*_SITUATION, *chances)))
 
-def _situations(spark: SparkSession) -> DataFrame:
-    """The grid with its features. A lead counts for more as the time to undo it runs out."""
-    grid = spark.range(_LAST_STEP + 1, numPartitions=1).selectExpr(
-        "int(id) AS step", f"explode(sequence({-_MAX_LEAD}, {_MAX_LEAD})) AS lead"
-    )
-    lead = F.col("lead")
-    urgency = 1 / F.sqrt(_LAST_STEP + 1 - F.col("step"))
-    level = (lead == 0).cast("double")
-    features = F.array(lead, F.abs(lead), level, lead * urgency, level * urgency, urgency)
-    return grid.withColumn("features", array_to_vector(features))
+    def predict(self, updates: DataFrame) -> DataFrame:
+        """The probabilities at each live update, from nothing but that update."""
+        # The grid bounds this broadcast.
+        return live_updates(updates).join(F.broadcast(self.chances), _SITUATION).drop(*_SITUATION)

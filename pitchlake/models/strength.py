@@ -7,13 +7,14 @@ plus the ridge weight, and b is each team's summed margin net of home advantage.
 The system is solved by conjugate gradients with the diagonal of A as preconditioner, in the
 arrangement of Chronopoulos and Gear (1989) that needs one product with A and one reduction per
 step. All vectors are columns of one table with a row per team; only scalars leave the cluster.
+The far larger table of meetings is partitioned once and then stays where it is.
 """
 
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from pitchlake.analytics.sides import team_results
-from pitchlake.session import materialize
+from pitchlake.session import cached, materialize, rows_per_task
 
 BASE_RATING = 100.0
 
@@ -42,9 +43,18 @@ def strength_ratings(
     advantage = pairings.agg(F.sum("home_margin") / F.sum("at_home")).first()[0] or 0.0
     teams = pairings.groupBy("team").agg(
         F.sum("meetings").alias("played"),
+        F.ceil(F.count("*") / rows_per_task(silver.sparkSession)).alias("salts"),
         (F.sum("margin") - advantage * F.expr("sum(2 * at_home - meetings)")).alias("b"),
     )
-    return _solve(pairings, teams, tolerance, max_steps).select(
+    # A team that has met very many others is salted over as many tasks as that needs.
+    meetings = (
+        pairings.join(teams.selectExpr("team AS opponent", "salts"), "opponent")
+        .selectExpr("team", "opponent", "meetings", "pmod(xxhash64(team), salts) AS salt")
+        .repartition("opponent", "salt")
+    )
+    with cached(meetings):
+        solution = _solve(meetings, teams, tolerance, max_steps)
+    return solution.select(
         "team",
         "played",
         (BASE_RATING + F.col("x")).alias("rating"),
@@ -52,12 +62,12 @@ def strength_ratings(
     )
 
 
-def _solve(pairings: DataFrame, teams: DataFrame, tolerance: float, max_steps: int) -> DataFrame:
+def _solve(meetings: DataFrame, teams: DataFrame, tolerance: float, max_steps: int) -> DataFrame:
     """Columns: solution x, residual r, scaled residual z and direction p; a_v stands for A v."""
-    vectors = teams.selectExpr("team", "played", "b", "0D AS x", "b AS r", "0D AS p", "0D AS a_p")
+    vectors = teams.selectExpr("*", "0D AS x", "b AS r", "0D AS p", "0D AS a_p")
     last_rz = step_size = None
     for _ in range(max_steps):
-        vectors = materialize(_with_products(pairings, vectors))
+        vectors = materialize(_with_products(meetings, vectors))
         sums = _reduce(vectors)
         # Each diagonal entry of A exceeds the rest of its row by RIDGE, so no rating is further
         # from the solution than the greatest residual divided by RIDGE.
@@ -79,17 +89,18 @@ def _solve(pairings: DataFrame, teams: DataFrame, tolerance: float, max_steps: i
     raise NotConverged(f"The ratings did not come within {tolerance} in {max_steps} steps.")
 
 
-def _with_products(pairings: DataFrame, vectors: DataFrame) -> DataFrame:
+def _with_products(meetings: DataFrame, vectors: DataFrame) -> DataFrame:
     """Add z, A z and A x. The last gives the true residual, free of accumulated error."""
-    carried = ["played", "b", "x", "r", "p", "a_p", "z"]
+    carried = ["played", "salts", "b", "x", "r", "p", "a_p", "z"]
     diagonal = F.col("played") + RIDGE
     scaled = vectors.withColumn("z", F.col("r") / diagonal)
     own = scaled.select(
         "team", *carried, F.col("r").alias("a_z"), (diagonal * F.col("x")).alias("a_x")
     )
-    from_opponents = pairings.join(
-        scaled.selectExpr("team AS opponent", "z", "x"), "opponent"
-    ).selectExpr("team", "-meetings * z AS a_z", "-meetings * x AS a_x")
+    sent = scaled.selectExpr("team AS opponent", "explode(sequence(0, salts - 1)) AS salt", "z", "x")
+    from_opponents = meetings.join(sent, ["opponent", "salt"]).selectExpr(
+        "team", "-meetings * z AS a_z", "-meetings * x AS a_x"
+    )
     return (
         own.unionByName(from_opponents, allowMissingColumns=True)
         .groupBy("team")

@@ -13,10 +13,6 @@ from pitchlake.session import materialize
 _TRAITS = ("scored_mean", "conceded_mean", "draw_share")
 _TEAMS_PER_PARTITION = 250_000
 
-# Each start ends in a local optimum and the best is kept. The random start always finds as many
-# centres as there are distinct points, which k-means|| may not when those are very few.
-_STARTS = ("k-means||", "k-means||", "random")
-
 
 def style_clusters(silver: DataFrame, styles: int = 4, min_results: int = 10) -> DataFrame:
     """The averages of every team with at least ``min_results``, and its ``cluster`` from 0.
@@ -46,13 +42,7 @@ def style_clusters(silver: DataFrame, styles: int = 4, min_results: int = 10) ->
         .sortWithinPartitions(*_TRAITS)
         .withColumn("features", features)
     )
-    fits = (
-        KMeans(k=styles, weightCol="count", initMode=start, seed=seed, maxIter=100, tol=0.01).fit(
-            points
-        )
-        for seed, start in enumerate(_STARTS)
-    )
-    model = min(fits, key=_badness)
+    model = _fit(points, styles)
     centres = [tuple(centre) for centre in model.clusterCenters()]
     numbers = F.lit([sorted(centres).index(centre) for centre in centres])
     return model.transform(profiles.withColumn("features", features)).select(
@@ -72,6 +62,10 @@ def _standardised(profiles: DataFrame) -> tuple[int, Column]:
     return teams, array_to_vector(F.array(*scaled))
 
 
-def _badness(model: KMeansModel) -> tuple[int, float]:
-    clusters_used = sum(size > 0 for size in model.summary.clusterSizes)
-    return -clusters_used, model.summary.trainingCost
+def _fit(points: DataFrame, styles: int) -> KMeansModel:
+    """Among very few points k-means|| may miss a centre, which a random start never does."""
+    kmeans = KMeans(k=styles, weightCol="count", seed=0, maxIter=100, tol=0.01)
+    model = kmeans.fit(points)
+    if sum(size > 0 for size in model.summary.clusterSizes) == styles:
+        return model
+    return kmeans.setInitMode("random").fit(points)

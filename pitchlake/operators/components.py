@@ -1,49 +1,55 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020)."""
 
+import math
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitchlake.session import materialize
+from pitchlake import tasks
+from pitchlake.session import materialize, rows_per_task
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """Label the nodes of an undirected graph, given as two columns of one sortable type.
+    """Label the nodes of an undirected graph, given as two text columns.
 
     Returns ``(node, component)`` for every node linked to another. The label is some member of
-    the component, and the same one on every run.
+    the component.
 
-    In each pass every node joins the neighbour with the lowest hash, or stays if its own is
-    lower. That removes a constant share of the nodes even on a long chain, so the number of
-    passes is logarithmic and each works on a smaller graph. A hub's neighbours are reduced by a
-    partial aggregate and never collected.
+    In each pass every task joins up the bounded share of links that it holds, and each node then
+    follows the lowest hash that it reached in any task. That removes a constant share of the
+    nodes even on a long chain, so the passes are logarithmic in number and each works on a
+    smaller graph. Links are spread by both of their ends, so no task gets all those of a hub.
     """
-    pairs = links.toDF("node", "other").where("node != other")
-    both_ways = "inline(array(struct(node, other), struct(other AS node, node AS other)))"
-    edges = materialize(pairs.selectExpr(both_ways).distinct())
-    labels = edges.selectExpr("node", "node AS component").limit(0)
-
+    edges = _distinct_edges(links.toDF("node", "other"))
     passes = []
-    while not edges.isEmpty():
-        leaders = materialize(_leaders(edges, seed=len(passes)))
+    while count := edges.count():
+        shares = math.ceil(count / rows_per_task(links.sparkSession))
+        leaders = materialize(_leaders(edges.repartition(shares, "node", "other"), len(passes)))
         passes.append(leaders)
-        edges = materialize(_contract(edges, leaders))
+        if shares == 1:
+            break
+        edges = _distinct_edges(_relabel(_relabel(edges, leaders, "node"), leaders, "other"))
 
+    labels = passes.pop() if passes else edges.toDF("node", "leader")
     for leaders in reversed(passes):
-        labels = leaders.join(labels.withColumnRenamed("node", "leader"), "leader", "left").select(
-            "node", F.coalesce("component", "leader").alias("component")
-        )
-    return labels
+        labels = _relabel(leaders, labels, "leader")
+    return labels.selectExpr("node", "leader AS component")
+
+
+def _distinct_edges(pairs: DataFrame) -> DataFrame:
+    ends = ["least(node, other) AS node", "greatest(node, other) AS other"]
+    return materialize(pairs.where("node != other").selectExpr(*ends).distinct())
 
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
-    own, neighbour = (
-        F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("id"))
-        for end in ("node", "other")
+    reached = edges.mapInArrow(
+        partial(tasks.lowest_linked, seed=seed), "node string, leader string, hash bigint"
     )
-    return edges.groupBy("node").agg(F.min(F.least(own, neighbour))["id"].alias("leader"))
+    return reached.groupBy("node").agg(F.min(F.struct("hash", "leader"))["leader"].alias("leader"))
 
 
-def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
-    half = edges.join(leaders, "node").selectExpr("other AS node", "leader AS other")
-    whole = half.join(leaders, "node").selectExpr("leader AS node", "other")
-    return whole.where("node != other").distinct()
+def _relabel(rows: DataFrame, leaders: DataFrame, column: str) -> DataFrame:
+    """Replace the nodes in ``column`` by their leaders, where they have one."""
+    followed = rows.join(leaders.toDF(column, "_leader"), column, "left")
+    return followed.withColumn(column, F.coalesce("_leader", column)).select(*rows.columns)

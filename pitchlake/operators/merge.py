@@ -3,7 +3,7 @@
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from pitchlake.operators.groups import join_null_safe
@@ -28,7 +28,9 @@ def stored_or_empty(
 ) -> DataFrame:
     """The table's rows, none before its first write, with at least the columns of ``like``."""
     blank = no_rows(table.spark, like.schema)
-    return table.read(days).unionByName(blank, allowMissingColumns=True) if table.exists() else blank
+    if not table.exists():
+        return blank
+    return table.read(days).unionByName(blank, allowMissingColumns=True)
 
 
 def upsert(
@@ -46,56 +48,87 @@ def upsert(
     A source with null or repeated keys is refused.
 
     ``only_if`` limits updates to the pairs that meet it; it names columns as ``new.<column>``
-    and ``old.<column>``. ``derive`` gets the merged rows of the touched days before they are
-    published, because afterwards a repeated run could no longer tell which days those were.
+    and ``old.<column>``. For ``derive``, see ``rewrite_days``.
     """
-    day = table.day_column
-    stored = stored_or_empty(table, source)
-    is_new = F.col(f"old.{key}").isNull()
-    paired = (
-        source.alias("new")
-        .join(stored.alias("old"), F.col(f"new.{key}") == F.col(f"old.{key}"), "left")
-        .select(
-            "new.*",
-            *(f"old.{name}" for name in stored.columns if name not in source.columns),
-            F.col(f"old.{day}").alias("_old_day"),
-            is_new.alias("_is_new"),
-            (F.lit(True) if only_if is None else is_new | only_if).alias("_applies"),
-        )
-    )
-    with cached(paired):
-        counts, days = _inspect(paired, key, day)
-        if days or not table.exists():
-            changes = paired.where("_applies").drop("_old_day", "_is_new", "_applies")
-            others = stored_or_empty(table, source, days).join(changes.select(key), key, "anti")
-            staged = table.stage_days(changes.unionByName(others, allowMissingColumns=True), days)
-            if derive:
-                derive(staged.read(), days)
-            staged.publish()
+    applies = F.lit(True) if only_if is None else only_if
+    with cached(source):
+        offered = _check_source(source, key, table.day_column)
+        updated, outdated, old_days = _find_matches(table, source, key, offered, applies)
+        counts = MergeCounts(offered.rows - updated - outdated, updated, outdated)
+        if counts.inserted or counts.updated or not table.exists():
+            days = sorted({*offered.days, *old_days})
+            merged = _merged(stored_or_empty(table, source, days), source, key, only_if)
+            rewrite_days(table, merged, days, derive)
     return counts
 
 
-def _inspect(paired: DataFrame, key: str, day: str) -> tuple[MergeCounts, list[Day]]:
-    """Check the keys, count the changes and find the touched days, all in one pass."""
-    facts = [day, "_old_day", "_is_new", "_applies"]
-    per_key = paired.groupBy(key).agg(
-        F.count("*").alias("_rows"), *(F.max(name).alias(name) for name in facts)
-    )
+def _check_source(source: DataFrame, key: str, day: str) -> Row:
+    """Refuse a source that cannot be merged; else give its ``rows``, ``days`` and key range."""
+    per_key = source.groupBy(key).agg(F.count("*").alias("_rows"), F.max(day).alias("_day"))
     found = per_key.selectExpr(
         f"count_if({key} IS NULL OR _rows > 1) AS bad_keys",
-        f"count_if({day} IS NULL) AS without_day",
-        "count_if(_is_new) AS inserted",
-        "count_if(_applies AND NOT _is_new) AS updated",
-        "count_if(_applies IS NOT TRUE) AS outdated",
-        f"""CAST(array_union(collect_set({day}) FILTER (WHERE _applies),
-                             collect_set(_old_day) FILTER (WHERE _applies))
-                 AS array<string>) AS days""",
+        "count_if(_day IS NULL) AS without_day",
+        "count(*) AS rows",
+        "CAST(collect_set(_day) AS array<string>) AS days",
+        f"min({key}) AS least_key",
+        f"max({key}) AS greatest_key",
     ).first()
     if found.bad_keys:
         raise RefusedWrite(f"The source has {found.bad_keys} null or repeated values of {key}.")
     if found.without_day:
         raise RefusedWrite(f"The source has {found.without_day} rows without {day}.")
-    return MergeCounts(found.inserted, found.updated, found.outdated), found.days
+    return found
+
+
+def _find_matches(
+    table: DayTable, source: DataFrame, key: str, offered: Row, applies: Column
+) -> tuple[int, int, list[Day]]:
+    """How many stored rows the source updates and leaves alone, and on which days they lie.
+
+    This is the only look at the whole table, and it reads little more than the key. The key
+    range lets Parquet skip old files, and as the cached source has been measured by now, Spark
+    broadcasts a small one instead of shuffling the table's keys.
+    """
+    if not offered.rows or not table.exists():
+        return 0, 0, []
+    in_range = F.col(key).between(offered.least_key, offered.greatest_key)
+    stored = stored_or_empty(table, source).where(in_range)
+    return (
+        stored.alias("old")
+        .join(source.alias("new"), key)
+        .agg(
+            F.count_if(applies),
+            F.count("*") - F.count_if(applies),
+            F.collect_set(f"old.{table.day_column}").cast("array<string>"),
+        )
+        .first()
+    )
+
+
+def _merged(stored: DataFrame, source: DataFrame, key: str, only_if: Column | None) -> DataFrame:
+    carried = [f"old.{name}" for name in stored.columns if name not in source.columns]
+    changes = source
+    if carried or only_if is not None:
+        same_key = F.col(f"new.{key}") == F.col(f"old.{key}")
+        paired = source.alias("new").join(stored.alias("old"), same_key, "left")
+        if only_if is not None:
+            paired = paired.where(F.isnull(f"old.{key}") | only_if)
+        changes = paired.select("new.*", *carried)
+    return stored.join(changes.select(key), key, "anti").unionByName(changes)
+
+
+def rewrite_days(
+    table: DayTable, rows: DataFrame, days: Sequence[Day], derive: DeriveDays | None = None
+) -> None:
+    """Make ``rows`` the whole content of ``days``, and let ``derive`` follow them.
+
+    ``derive`` gets the new rows before they are published. Were it the other way around, a run
+    that stopped in between would find nothing to change the next time, and never get to it.
+    """
+    staged = table.stage_days(rows, days)
+    if derive:
+        derive(staged.read(), days)
+    staged.publish()
 
 
 def replace_where(table: DayTable, rows: DataFrame, condition: Column) -> None:
@@ -111,12 +144,16 @@ def replace_where(table: DayTable, rows: DataFrame, condition: Column) -> None:
         replaced = stored_or_empty(table, rows).where(condition)
         days = distinct_days(replaced.select(day).union(rows.select(day)), day)
         others = stored_or_empty(table, rows, days).where(~in_scope)
-        table.replace_days(rows.unionByName(others, allowMissingColumns=True), days)
+        table.replace_days(others.unionByName(rows, allowMissingColumns=True), days)
 
 
 def replace_groups(
-    table: DayTable, rows: DataFrame, groups: DataFrame, days: Sequence[Day]
+    table: DayTable,
+    rows: DataFrame,
+    groups: DataFrame,
+    days: Sequence[Day],
+    derive: DeriveDays | None = None,
 ) -> None:
     """On ``days``, put ``rows`` in the place of the stored rows that match a row of ``groups``."""
     others = join_null_safe(stored_or_empty(table, rows, days), groups, groups.columns, "anti")
-    table.replace_days(table.on_days(rows, days).unionByName(others), days)
+    rewrite_days(table, others.unionByName(table.on_days(rows, days)), days, derive)

@@ -13,14 +13,10 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from pitchlake.session import materialize
+from pitchlake.session import materialize, rows_per_task
 
 SLICE = "_slice"
 
-# The session setting for how many rows of one key a task may get before the key is cut.
-SLICE_ROWS_SETTING = "spark.pitchlake.sliceRows"
-
-_DEFAULT_SLICE_ROWS = 100_000
 _PROBES_PER_SLICE = 16
 
 
@@ -39,26 +35,33 @@ class Timeline:
 
     @classmethod
     def of(
-        cls, rows: DataFrame, key: str, order: Sequence[str], max_slices: int = 16_384
+        cls,
+        rows: DataFrame,
+        key: str,
+        order: Sequence[str],
+        *,
+        distinct: bool = False,
+        max_slices: int = 16_384,
     ) -> "Timeline":
         """Plan the slices, making them larger if there would be more than about ``max_slices``.
 
         This counts ``rows`` and, unless they fit in one slice, samples their key and order.
+        Sliced rows are read once per window and therefore checkpointed, so give only the columns
+        that are needed. ``distinct`` drops exact copies.
         """
         number = _slice_number(rows, key, order, max_slices)
         if number is None:
-            return cls(rows, key, order, is_sliced=False)
-        return cls(rows.withColumn(SLICE, number), key, order, is_sliced=True)
+            # With no key oversized, one shuffle serves both the copies and the windows.
+            once = rows.repartition(key).distinct() if distinct else rows
+            return cls(once, key, order, is_sliced=False)
+        once = rows.distinct() if distinct else rows
+        return cls(materialize(once.withColumn(SLICE, number)), key, order, is_sliced=True)
 
     @property
     def rows(self) -> DataFrame:
         """The rows with all columns added so far."""
         return self.frame.drop(SLICE)
 
-    def distinct(self) -> "Timeline":
-        """Drop exact copies, which collapse before they are shuffled."""
-        return replace(self, frame=self.frame.distinct())
-
     def where(self, condition: Column) -> "Timeline":
         """Keep some rows. Later steps see only those."""
         return replace(self, frame=self.frame.where(condition))
@@ -144,8 +147,7 @@ def _slice_number(
 ) -> Column | None:
     """An expression for a row's slice, or None if no key needs cutting."""
     total = rows.count()
-    allowed = int(rows.sparkSession.conf.get(SLICE_ROWS_SETTING, str(_DEFAULT_SLICE_ROWS)))
-    slice_rows = max(allowed, total // max_slices)
+    slice_rows = max(rows_per_task(rows.sparkSession), total // max_slices)
     if total <= slice_rows:
         return None
 

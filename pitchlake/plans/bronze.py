@@ -32,8 +32,8 @@ def with_lineage(bronze: DataFrame) -> DataFrame:
     return stamped.withColumn("file_day", F.col("file_ts").cast("date"))
 
 
-def stamped_files(files: DataFrame) -> DataFrame:
-    """The parsed files that belong to some day's run. Stray names are left out."""
+def stamped_files(files: DataFrame, *extra: str) -> DataFrame:
+    """The parsed files whose name ties them to some day's run, with any ``extra`` columns."""
     parsed = parse_files(files).where("file_ts IS NOT NULL")
     return parsed.selectExpr(
         "file_path AS source_file",
@@ -41,11 +41,12 @@ def stamped_files(files: DataFrame) -> DataFrame:
         "CAST(file_ts AS date) AS file_day",
         "envelopes",
         "IF(is_malformed, body, NULL) AS corrupt_body",
+        *extra,
     )
 
 
 def bronze_rows(stamped: DataFrame, run_ts: datetime) -> DataFrame:
-    """One row per envelope of ``stamped_files``, and one holding the text of each malformed file."""
+    """One row per envelope of ``stamped_files``, and one with the text of each malformed file."""
     return (
         stamped.select("*", F.posexplode_outer("envelopes").alias("offset", "envelope"))
         .where("offset IS NOT NULL OR corrupt_body IS NOT NULL")

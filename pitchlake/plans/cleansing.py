@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pitchlake.functions.clock import hour_and_minute, parse_instant, to_local
+from pitchlake.functions.clock import hour_and_minute, kickoff_day, parse_instant, to_local
 from pitchlake.functions.football import fits_id_range
 from pitchlake.operators.groups import join_null_safe, latest_per_key
 from pitchlake.plans.bronze import ENVELOPE_KEY, with_lineage
@@ -25,6 +25,17 @@ _ENTRY_PATHS = {
     "entry": "matches",
 }
 
+# Which of two entries was extracted later. The stamp comes before the time of loading, as late
+# files are loaded after newer ones.
+EXTRACTION_ORDER = (
+    "file_ts",
+    "source_file",
+    "ingestion_ts",
+    "envelope_position",
+    "competition_code",
+    "position",
+)
+
 SCORE_FIELDS = ("status", "score_home", "score_away")
 SILVER_FIELDS = (*SCORE_FIELDS, "home_team", "away_team", "logo_home", "logo_away")
 
@@ -65,21 +76,23 @@ def typed_entries(bronze: DataFrame, fields: Sequence[str] = SILVER_FIELDS) -> D
 def same_day_entries(bronze: DataFrame, fields: Sequence[str] = SILVER_FIELDS) -> DataFrame:
     """The entries that a daily run accepts: a usable id, and a kick-off on their file's day.
 
-    A file also lists the next day's matches. Those wait for that day's own files.
+    A file also lists the next day's matches. Those wait for that day's own files. Most entries
+    are superseded later on, so the kick-off stays text for now.
     """
-    return typed_entries(bronze, fields).where("match_id IS NOT NULL AND match_day = file_day")
+    on_file_day = kickoff_day(F.col("utc_date")) == F.col("file_day")
+    return (
+        match_entries(bronze, ["utc_date", *fields])
+        .where(fits_id_range(F.col("raw_id")) & on_file_day)
+        .withColumnRenamed("raw_id", "match_id")
+    )
 
 
 def latest_entries(
     entries: DataFrame, keys: Sequence[str], file_order: Column | str = "source_file"
 ) -> DataFrame:
-    """Per key, the entry that was extracted last.
-
-    The stamp decides rather than the time of loading, as late files are loaded after newer
-    ones. ``file_order`` settles equal stamps, and inside a file the last entry wins.
-    """
-    in_file = ["envelope_position", "competition_code", "position"]
-    return latest_per_key(entries, keys, ["file_ts", file_order, "ingestion_ts", *in_file])
+    """Per key, the entry that was extracted last. ``file_order`` settles equal stamps."""
+    order = [file_order if part == "source_file" else part for part in EXTRACTION_ORDER]
+    return latest_per_key(entries, keys, order)
 
 
 def daily_matches(
@@ -88,12 +101,14 @@ def daily_matches(
     file_order: Column | str = "source_file",
 ) -> DataFrame:
     """What each day's run keeps: one row per day and match. A moved match is on several days."""
-    return latest_entries(same_day_entries(bronze, fields), ["match_day", "match_id"], file_order)
+    entries = same_day_entries(bronze, fields)
+    kept = with_kickoff(latest_entries(entries, ["file_day", "match_id"], file_order))
+    return kept.withColumn("match_day", F.col("file_day"))
 
 
 def expected_matches(bronze: DataFrame, fields: Sequence[str] = SILVER_FIELDS) -> DataFrame:
     """The entry that silver should hold for each match, had every day been run in order."""
-    return latest_entries(same_day_entries(bronze, fields), ["match_id"])
+    return with_kickoff(latest_entries(same_day_entries(bronze, fields), ["match_id"]))
 
 
 def rejected_id_count(ids: Column) -> Column:

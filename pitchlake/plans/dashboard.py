@@ -1,5 +1,6 @@
 """What the dashboard shows: a league selector, match cards and the day's goal figures."""
 
+from collections.abc import Iterator
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -53,6 +54,21 @@ def day_page(lake: Lake, day: date, league: str | None = None) -> DataFrame:
     return page if lake.gold.exists() else page.limit(0)
 
 
+def page_lines(lake: Lake, day: date, league: str | None = None) -> Iterator[str]:
+    """``day_page`` as lines of text, for one league or else the first of the day's selector."""
+    top = day_page(lake, day, league).orderBy("league_name").first()
+    if top is None:
+        yield f"No matches on {day}."
+        return
+    yield f"{top.league_name}, {day}"
+    cards = day_page(lake, day, top.league_name).orderBy("match_time", "match_id")
+    for card in cards.toLocalIterator():
+        home, away = card.home_display or UNKNOWN_TEAM, card.away_display or UNKNOWN_TEAM
+        yield f"{card.match_time} {home} {card.score_home} X {card.score_away} {away}"
+    if top.total_goals is not None:
+        yield f"{top.total_goals} goals, {top.avg_goals_text} per match"
+
+
 def league_options(silver: DataFrame) -> DataFrame:
     """Each day's selector, numbered by name. The nameless league comes last and is disabled."""
     options = materialize(

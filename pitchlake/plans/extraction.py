@@ -40,7 +40,7 @@ def classify_responses(responses: DataFrame, match_type: str = "variant") -> Dat
     ``with_matches``. A body is bad unless it is a complete JSON object whose ``matches``, if
     any, is an array of ``match_type``.
     """
-    body = F.when(F.col("http_status") == 200, F.col("body"))
+    body = "IF(http_status = 200, body, NULL)"
     parsed = responses.withColumn(
         "answer", parse_whole(body, f"struct<matches: array<{match_type}>>")
     )
@@ -163,7 +163,7 @@ def landed_matches(files: DataFrame) -> DataFrame:
     header = ["file_path", "competition_code", "extraction_date", "season"]
     match = F.col("match")
     return (
-        files.withColumn("envelopes", parse_whole(F.col("body"), envelopes))
+        files.withColumn("envelopes", parse_whole("body", envelopes))
         .select("file_path", F.inline("envelopes"))
         .select(*header, F.posexplode("matches").alias("offset", "match"))
         .select(

@@ -59,7 +59,7 @@ def daily_stats_by_sql(silver: DataFrame, view: str = "silver") -> DataFrame:
 
 
 def follow_silver(gold: DayTable) -> DeriveDays:
-    """For ``upsert``: recompute gold on the silver days that a merge touches."""
+    """Recompute gold on the silver days that a merge or rewrite touches."""
     return lambda matches, days: gold.replace_days(daily_stats(matches), days)
 
 

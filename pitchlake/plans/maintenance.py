@@ -4,13 +4,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitchlake.functions.football import FINISHED, has_final_score
-from pitchlake.operators.merge import upsert
+from pitchlake.operators.merge import rewrite_days, upsert
 from pitchlake.plans.cleansing import SCORE_FIELDS, latest_entries, match_entries
 from pitchlake.plans.gold import follow_silver
 from pitchlake.session import materialize
 from pitchlake.sources.lake import Lake
 from pitchlake.sources.leagues import with_league_name
-from pitchlake.sources.tables import DayTable, RefusedWrite
+from pitchlake.sources.tables import DayTable, RefusedWrite, distinct_days
 
 # About 128 MB of Parquet at the usual width of a match.
 ROWS_PER_FILE = 4_000_000
@@ -45,8 +45,9 @@ def refresh_league_names(lake: Lake, leagues: DataFrame) -> DataFrame:
     renamed = materialize(
         with_league_name(stored, leagues).where("league_name IS DISTINCT FROM old_league_name")
     )
-    changes = renamed.select("match_id", "match_day", "league_name")
-    upsert(lake.silver, changes, "match_id", derive=follow_silver(lake.gold))
+    if days := distinct_days(renamed, F.col("match_day")):
+        rows = with_league_name(lake.silver.read(days).drop("league_name"), leagues)
+        rewrite_days(lake.silver, rows, days, follow_silver(lake.gold))
     return renamed.selectExpr(*stored.columns, "league_name AS new_league_name")
 
 

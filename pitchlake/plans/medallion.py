@@ -12,7 +12,7 @@ from typing import Literal
 from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
-from pitchlake.functions.file_names import feed_folder, file_stamp
+from pitchlake.functions.file_names import feed_folder
 from pitchlake.operators.groups import latest_per_key
 from pitchlake.operators.merge import MergeCounts, upsert
 from pitchlake.plans.bronze import append_new_files, bronze_rows, stamped_files
@@ -57,9 +57,7 @@ def backfill(
     last_day: date = date.max,
 ) -> RunReport:
     """Run a range of days in one job, with the outcome of running them one by one, oldest first."""
-    file_day = file_stamp(F.col("file_path")).cast("date")
-    files = lake.landing.read().where(file_day.between(str(first_day), str(last_day)))
-    return _run(lake, leagues, files, run_ts)
+    return _run(lake, leagues, lake.landing.read_between(first_day, last_day), run_ts)
 
 
 def run_from_responses(

@@ -180,6 +180,14 @@ def rebuild_silver_from_bronze(spark: SparkSession, folder: str) -> DataFrame:
     return lake.matches().select(*SILVER_COLUMNS)
 
 
+def silver_as_of(
+    spark: SparkSession, folder: str, moment: datetime = datetime(2019, 2, 1)
+) -> DataFrame:
+    """The match table as it stood at a past moment, reconstructed from bronze."""
+    data = Snapshot(spark, folder)
+    return silver.as_of(data.bronze, data.leagues, moment).select(*SILVER_COLUMNS)
+
+
 def silver_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the change feed into the stored silver, and return all of silver."""
     data = Snapshot(spark, folder)

@@ -1,13 +1,11 @@
 """Restoring a snapshot into a lake, so that jobs can be tried without touching live tables."""
 
-from concurrent.futures import ThreadPoolExecutor
 from typing import Literal
 
-from pyspark import inheritable_thread_target
-
 from pitchlake.plans.bronze import with_lineage
 from pitchlake.plans.gold import daily_stats
-from pitchlake.session import new_workspace
+from pitchlake.session import new_workspace, side_by_side
+from pitchlake.sources.filesystem import many_small_files
 from pitchlake.sources.lake import Lake
 from pitchlake.sources.snapshot import Snapshot
 
@@ -22,10 +20,8 @@ def restore(snapshot: Snapshot, lake: Lake, *layers: Layer) -> None:
         "silver": lambda: lake.silver.overwrite(snapshot.silver),
         "gold": lambda: lake.gold.overwrite(daily_stats(snapshot.silver)),
     }
-    in_session = inheritable_thread_target(snapshot.spark)
-    with ThreadPoolExecutor() as pool:
-        for write in [pool.submit(in_session(steps[layer])) for layer in layers]:
-            write.result()
+    with many_small_files(snapshot.spark):
+        side_by_side(snapshot.spark, *(steps[layer] for layer in layers))
 
 
 def sandbox(snapshot: Snapshot, *layers: Layer) -> Lake:

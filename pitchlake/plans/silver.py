@@ -2,11 +2,13 @@
 
 import logging
 from dataclasses import dataclass
+from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitchlake import schemas
+from pitchlake.functions.clock import utc_literal
 from pitchlake.operators.merge import MergeCounts, upsert
 from pitchlake.plans.cleansing import expected_matches, rejected_id_count
 from pitchlake.plans.feed import is_valid_update, latest_valid_updates
@@ -48,6 +50,12 @@ def rebuild(silver: DayTable, bronze: DataFrame, leagues: DataFrame) -> int:
     return rejected
 
 
+def as_of(bronze: DataFrame, leagues: DataFrame, moment: datetime) -> DataFrame:
+    """Silver as the daily runs had it at ``moment``, worked out from what bronze held by then."""
+    loaded = bronze.where(F.col("ingestion_ts") <= utc_literal(moment))
+    return silver_rows(expected_matches(loaded), leagues)
+
+
 def merge_feed(silver: DayTable, updates: DataFrame, leagues: DataFrame) -> FeedMergeReport:
     """Replace or add each match by its last valid update, whatever the age of the stored row."""
     return _merge(silver, silver_rows(_received(updates), leagues), updates)
@@ -63,12 +71,26 @@ def merge_feed_with_venues(silver: DayTable, updates: DataFrame) -> FeedMergeRep
     return _merge(silver, source, updates)
 
 
+def merge_newer(silver: DayTable, updates: DataFrame, leagues: DataFrame) -> FeedMergeReport:
+    """Like ``merge_feed``, but a stored row yields only to an update published after it.
+
+    A merged row has its time of publication as ``ingestion_ts``, and the added column
+    ``update_id`` to order the updates of one instant. Batches may therefore come in any order.
+    """
+    latest = latest_valid_updates(updates).withColumnRenamed("updated_at", "ingestion_ts")
+    newer = F.expr("""new.ingestion_ts > old.ingestion_ts
+                      OR new.ingestion_ts = old.ingestion_ts AND new.update_id > old.update_id""")
+    return _merge(silver, silver_rows(latest, leagues, "update_id"), updates, only_if=newer)
+
+
 def _received(updates: DataFrame) -> DataFrame:
     return latest_valid_updates(updates).withColumnRenamed("received_at", "ingestion_ts")
 
 
-def _merge(silver: DayTable, source: DataFrame, updates: DataFrame) -> FeedMergeReport:
-    merged = upsert(silver, source, "match_id")
+def _merge(
+    silver: DayTable, source: DataFrame, updates: DataFrame, only_if: Column | None = None
+) -> FeedMergeReport:
+    merged = upsert(silver, source, "match_id", only_if=only_if)
     report = FeedMergeReport(merged, updates.where(~is_valid_update()).count())
     log.info("Merged the feed into silver: %s", report)
     return report

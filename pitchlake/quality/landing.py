@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from pitchlake import schemas
-from pitchlake.functions.clock import parse_instant, to_local
+from pitchlake.functions.clock import kickoff_day, to_local
+from pitchlake.functions.file_names import file_stamp
 from pitchlake.functions.football import fits_id_range
 from pitchlake.functions.strict_json import parse_whole
 from pitchlake.plans.bronze import stamped_files
@@ -16,6 +17,9 @@ from pitchlake.session import materialize
 from pitchlake.sources.landing import parse_files
 from pitchlake.sources.tables import Table
 
+# A parsed file's match entries in file order, or one null row for a file without any.
+_ENTRIES = "posexplode_outer(flatten(array_compact(envelopes.matches))) AS (entry_offset, entry)"
+
 
 def audit_files(files: DataFrame, quarantine: Table) -> DataFrame:
     """Give every file a verdict, and copy those that no run can use to ``quarantine``.
@@ -58,7 +62,6 @@ def run_ledger(files: DataFrame, first_day: date, last_day: date) -> DataFrame:
     An entry has a ``bad_id``, a ``bad_date`` or lies on an ``other_day``; failing that it is
     ``kept``, or ``superseded`` by another entry for the same match.
     """
-    kickoff_day = to_local(parse_instant(F.col("entry.utcDate"))).cast("date")
     fate = (
         F.when(F.isnull("entry_offset"), None)
         .when(~fits_id_range(F.col("entry.id")), "bad_id")
@@ -66,16 +69,11 @@ def run_ledger(files: DataFrame, first_day: date, last_day: date) -> DataFrame:
         .when(F.col("kickoff_day") != F.col("run_day"), "other_day")
         .otherwise("accepted")
     )
-    # Outer explodes leave at least one row per file, so files and entries are counted in one pass.
     entries = (
         stamped_files(files)
         .where(F.col("file_day").between(first_day, last_day))
-        .selectExpr(
-            "file_day AS run_day",
-            "corrupt_body IS NOT NULL AS is_malformed",
-            "posexplode_outer(flatten(array_compact(envelopes.matches))) AS (entry_offset, entry)",
-        )
-        .withColumn("kickoff_day", kickoff_day)
+        .selectExpr("file_day AS run_day", "corrupt_body IS NOT NULL AS is_malformed", _ENTRIES)
+        .withColumn("kickoff_day", kickoff_day(F.col("entry.utcDate")))
         .withColumn("fate", fate)
     )
     counts = entries.groupBy("run_day").agg(
@@ -109,6 +107,35 @@ def run_ledger(files: DataFrame, first_day: date, last_day: date) -> DataFrame:
     )
 
 
+def late_file_impact(files: DataFrame) -> DataFrame:
+    """Per day, the files that landed after it was over, and what running it again would gain.
+
+    A job that only ever runs today never reads them. They hold the ``added_matches``, which no
+    punctual file lists, and a newer, different status or score of the ``changed_matches``.
+    """
+    stamp, landed = file_stamp(F.col("file_path")), to_local("landed_at")
+    timed = files.withColumn("is_late", landed.cast("date") > stamp.cast("date"))
+    per_day = timed.groupBy(stamp.cast("date").alias("file_day")).agg(
+        F.count("*").alias("files"), F.count_if("is_late").alias("late_files")
+    )
+    state = "struct(entry.status, entry.score.fullTime.home, entry.score.fullTime.away) AS state"
+    version = F.expr(f"struct(file_ts, source_file, entry_offset, {state})")
+    on_file_day = kickoff_day(F.col("entry.utcDate")) == F.col("file_day")
+    gains = (
+        stamped_files(timed, "is_late")
+        .selectExpr("file_day", "file_ts", "source_file", "is_late", _ENTRIES)
+        .where(fits_id_range(F.col("entry.id")) & on_file_day)
+        .groupBy("file_day", "entry.id")
+        .agg(F.max(version).alias("last"), F.max(F.when(~F.col("is_late"), version)).alias("seen"))
+        .groupBy("file_day")
+        .agg(
+            F.expr("count_if(seen IS NULL) AS added_matches"),
+            F.expr("count_if(seen.state != last.state) AS changed_matches"),
+        )
+    )
+    return per_day.dropna().join(gains, "file_day", "left").fillna(0)
+
+
 def schema_drift(files: DataFrame) -> DataFrame:
     """The fields that the provider sends and the raw schema drops, and when they were seen.
 
@@ -116,7 +143,7 @@ def schema_drift(files: DataFrame) -> DataFrame:
     unknown field are not listed.
     """
     parsed = files.withColumn(
-        "envelopes", parse_whole(F.col("body"), "array<map<string, variant>>")
+        "envelopes", parse_whole("body", "array<map<string, variant>>")
     ).where(F.forall("envelopes", F.isnotnull))
     unknown = _unknown_fields(F.col("envelopes"), T.DataType.fromDDL(schemas.ENVELOPE))
     return (

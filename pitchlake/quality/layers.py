@@ -3,13 +3,26 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitchlake.functions.clock import HOUR, plus_seconds, whole_seconds_between
-from pitchlake.functions.football import FINISHED, KNOWN_STATUSES, LIVE, UPCOMING, has_score
+from pitchlake.functions.clock import HOUR, kickoff_day, plus_seconds, whole_seconds_between
+from pitchlake.functions.football import (
+    FINISHED,
+    KNOWN_STATUSES,
+    LIVE,
+    UPCOMING,
+    fits_id_range,
+    has_score,
+)
 from pitchlake.functions.names import fold_name
-from pitchlake.operators.groups import with_group_totals
-from pitchlake.operators.timeline import Timeline
 from pitchlake.plans.bronze import with_lineage
-from pitchlake.plans.cleansing import SCORE_FIELDS, expected_matches
+from pitchlake.plans.cleansing import (
+    EXTRACTION_ORDER,
+    SCORE_FIELDS,
+    daily_matches,
+    expected_matches,
+    match_entries,
+)
+from pitchlake.plans.feed import PUBLICATION_ORDER
+from pitchlake.plans.gold import daily_stats
 from pitchlake.session import materialize
 
 # A match still open this long after its kick-off will not be finished by a regular run.
@@ -60,46 +73,91 @@ def reconcile(bronze: DataFrame, silver: DataFrame) -> DataFrame:
             for name in ("missing", "wrong_day", "stale", "agreeing", "unexpected")
         ),
     )
-    file_days = with_lineage(bronze).selectExpr("file_day AS match_day").distinct().dropna()
-    return file_days.join(counts, "match_day", "left").fillna(0)
+    return _file_days(bronze).join(counts, "match_day", "left").fillna(0)
 
 
-def staleness(silver: DataFrame, updates: DataFrame) -> DataFrame:
-    """For each stored match, the provider's state when it was merged, and what came after.
+def figure_drift(bronze: DataFrame, silver: DataFrame, leagues: DataFrame) -> DataFrame:
+    """The league days on which the dashboard's goal figures contradict the cards above them.
 
-    This as-of join puts the stored row on its match's timeline, just after the updates published
-    by then, and looks at its neighbours.
+    The daily job computes gold from the day's files, while the cards come from silver, which
+    later moves, merges and repairs keep changing. Only days that bronze has files for are compared.
     """
-    published = updates.where("match_id IS NOT NULL").selectExpr(
-        "match_id", "updated_at AS at", "false AS is_stored", "update_id", "status"
+    gold = daily_stats(daily_matches(bronze, SCORE_FIELDS), leagues)
+    both = gold.selectExpr("*", "'gold' AS layer").union(
+        daily_stats(silver).selectExpr("*", "'silver'")
+    )
+    return (
+        both.groupBy("match_day", "league_name")
+        .pivot("layer", ["gold", "silver"])
+        .agg(F.sum("total_matches").alias("matches"), F.sum("total_goals").alias("goals"))
+        .fillna(0)
+        .where("gold_matches != silver_matches OR gold_goals != silver_goals")
+        .join(_file_days(bronze), "match_day", "semi")
     )
-    merged = silver.selectExpr(
-        "match_id", "ingestion_ts AS at", "true AS is_stored", "NULL AS update_id", "status"
+
+
+def never_merged(bronze: DataFrame) -> DataFrame:
+    """The usable matches that only files of other days list, so that no daily run takes them.
+
+    Each is shown as last listed. The ``reason`` is ``day_not_run`` if bronze has no file at all
+    for its day, and ``not_listed`` if that day's files leave it out.
+    """
+    newest = F.struct(*EXTRACTION_ORDER, "match_day", "status")
+    unmerged = (
+        match_entries(bronze, ["utc_date", "status"])
+        .where(fits_id_range(F.col("raw_id")) & F.isnotnull("file_ts"))
+        .withColumn("match_day", kickoff_day(F.col("utc_date")))
+        .groupBy(F.col("raw_id").alias("match_id"))
+        .agg(
+            F.bool_or(F.col("match_day") == F.col("file_day")).alias("merged"),
+            F.max(F.when(F.isnotnull("match_day"), newest)).alias("last"),
+        )
+        .where("NOT merged")
+        .select("match_id", "last.*")
     )
-    timeline = (
-        Timeline.of(published.union(merged), "match_id", ["at", "is_stored", "update_id"])
-        .distinct()
-        .with_previous("asof", "update_id", "status")
-        .with_running_counts(stored_so_far=F.col("is_stored"))
+    run_days = _file_days(bronze).withColumn("was_run", F.lit(True))
+    return unmerged.join(run_days, "match_day", "left").selectExpr(
+        "match_id",
+        "competition_code",
+        "match_day",
+        "status",
+        "source_file",
+        "IF(was_run, 'not_listed', 'day_not_run') AS reason",
     )
-    stored_row = F.when(F.col("is_stored"), F.struct("at", "status", "asof"))
-    return (
-        timeline.rows.where("stored_so_far > 0")
+
+
+def _file_days(bronze: DataFrame) -> DataFrame:
+    return with_lineage(bronze).selectExpr("file_day AS match_day").distinct().dropna()
+
+
+def staleness(silver: DataFrame, updates: DataFrame) -> DataFrame:
+    """For each stored match, the provider's state when it was merged, and what came after.
+
+    Silver has one row per match, so this as-of join is a plain join and an aggregate. Copies are
+    dropped between the two, which leaves Spark free to split the join of a busy match.
+    """
+    stored = silver.selectExpr("match_id", "status AS stored_status", "ingestion_ts")
+    published = updates.select("match_id", *PUBLICATION_ORDER, "status")
+    is_newer = F.col("updated_at") > F.col("ingestion_ts")
+    delay = whole_seconds_between(F.col("ingestion_ts"), F.col("updated_at"))
+    since_merge = (
+        published.join(stored.drop("stored_status"), "match_id")
+        .dropDuplicates(["update_id"])
         .groupBy("match_id")
         .agg(
-            F.max(stored_row).alias("stored"),
-            F.expr("count_if(NOT is_stored) AS newer_updates"),
-            F.expr("max(at) FILTER (WHERE NOT is_stored) AS newest_at"),
-        )
-        .select(
-            "match_id",
-            F.col("stored.status").alias("stored_status"),
-            F.col("stored.asof.update_id").alias("asof_update_id"),
-            F.col("stored.asof.status").alias("asof_status"),
-            "newer_updates",
-            whole_seconds_between(F.col("stored.at"), F.col("newest_at")).alias("behind_seconds"),
+            F.max(F.when(~is_newer, F.struct(*PUBLICATION_ORDER, "status"))).alias("asof"),
+            F.count_if(is_newer).alias("newer_updates"),
+            F.max(F.when(is_newer, delay)).alias("behind_seconds"),
         )
     )
+    return stored.join(since_merge, "match_id", "left").selectExpr(
+        "match_id",
+        "stored_status",
+        "asof.update_id AS asof_update_id",
+        "asof.status AS asof_status",
+        "zeroifnull(newer_updates) AS newer_updates",
+        "behind_seconds",
+    )
 
 
 def fault_profile(silver: DataFrame) -> DataFrame:
@@ -139,15 +197,10 @@ def duplicated_fixtures(silver: DataFrame) -> DataFrame:
             fold_name(F.col("away_team")).alias("away"),
         )
     )
+    fixture = ["match_timestamp_utc", "home", "away"]
     # The bitwise complement reverses the order of the ids, and unlike negation cannot overflow.
-    preference = F.expr("struct(ingestion_ts, ~match_id AS reversed_id, match_id)")
-    grouped = with_group_totals(
-        fixtures,
-        ["match_timestamp_utc", "home", "away"],
-        spread_by="match_id",
-        copies=(F.sum, F.lit(1)),
-        kept=(F.max, preference),
-    )
-    return grouped.where("copies > 1").selectExpr(
-        "match_id", "kept.match_id AS kept_match_id", "match_id = kept.match_id AS is_kept", "copies"
+    kept = F.expr("max_by(match_id, struct(ingestion_ts, ~match_id)) AS kept_match_id")
+    repeated = fixtures.groupBy(*fixture).agg(kept, F.count("*").alias("copies")).where("copies > 1")
+    return fixtures.join(repeated, fixture).selectExpr(
+        "match_id", "kept_match_id", "match_id = kept_match_id AS is_kept", "copies"
     )

@@ -3,10 +3,11 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from pitchlake.functions.clock import at_hour, parse_instant, plus_seconds
-from pitchlake.functions.football import asked_season
+from pitchlake.functions.clock import at_hour, kickoff_day, parse_instant, plus_seconds, to_local
+from pitchlake.functions.football import asked_season, has_final_score
+from pitchlake.operators.groups import top_per_key
 from pitchlake.plans.extraction import RUN_HOURS_UTC, classify_responses
-from pitchlake.plans.feed import latest_updates
+from pitchlake.plans.feed import PUBLICATION_ORDER, is_valid_update, latest_updates
 from pitchlake.session import materialize
 
 # A run that starts this long after its scheduled time, or later, counts as one made by hand.
@@ -69,7 +70,8 @@ def missed_slots(responses: DataFrame) -> DataFrame:
         .select("feed", F.explode(F.array(*_due_times(F.col("day")))).alias("due_at"))
         .withColumn("is_due", F.lit(True))
     )
-    earlier = Window.partitionBy("feed").orderBy("due_at").rowsBetween(Window.unboundedPreceding, -1)
+    by_slot = Window.partitionBy("feed").orderBy("due_at")
+    earlier = by_slot.rowsBetween(Window.unboundedPreceding, -1)
     return (
         due.join(periods, ["feed", "due_at"], "full")
         .withColumn("last_success", F.max("success_at").over(earlier))
@@ -101,3 +103,31 @@ def season_rule_misses(updates: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("matches"), F.expr("count_if(season != asked_season) AS missed"))
         .withColumn("missed_share", F.expr("missed / matches"))
     )
+
+
+def result_capture(updates: DataFrame) -> DataFrame:
+    """Per competition, when final scores first come out, measured against the daily job.
+
+    A result is ``in_time`` for its day's last scheduled extraction, or needs one more run
+    ``before_midnight``, or comes ``after_midnight``, when the day's run can no longer take it.
+    """
+    finals = updates.where(is_valid_update() & has_final_score())
+    first = top_per_key(finals, ["match_id"], PUBLICATION_ORDER, 1, "number")
+    day = F.col("match_day")
+    timing = (
+        F.when(F.col("updated_at") <= at_hour(day, max(RUN_HOURS_UTC)), "in_time")
+        .when(to_local("updated_at").cast("date") == day, "before_midnight")
+        .otherwise("after_midnight")
+    )
+    return (
+        first.withColumn("match_day", kickoff_day(F.col("utc_date")))
+        .withColumn("timing", timing)
+        .groupBy("competition_code")
+        .agg(
+            F.count("*").alias("results"),
+            *(
+                F.count_if(F.col("timing") == name).alias(name)
+                for name in ("in_time", "before_midnight", "after_midnight")
+            ),
+        )
+    )

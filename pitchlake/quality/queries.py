@@ -26,6 +26,11 @@ def daily_run_ledger(
     return landing.run_ledger(Snapshot(spark, folder).landing_files, first_day, last_day)
 
 
+def late_landing_impact(spark: SparkSession, folder: str) -> DataFrame:
+    """The files that landed after their day, and the matches that they would add or change."""
+    return landing.late_file_impact(Snapshot(spark, folder).landing_files)
+
+
 def landing_schema_drift(spark: SparkSession, folder: str) -> DataFrame:
     """The fields that the provider sends and the raw schema drops."""
     return landing.schema_drift(Snapshot(spark, folder).landing_files)
@@ -46,6 +51,11 @@ def season_rule_audit(spark: SparkSession, folder: str) -> DataFrame:
     return provider.season_rule_misses(Snapshot(spark, folder).match_updates)
 
 
+def result_capture_timing(spark: SparkSession, folder: str) -> DataFrame:
+    """How many results come out too late for the extraction's schedule."""
+    return provider.result_capture(Snapshot(spark, folder).match_updates)
+
+
 def unmapped_competitions(spark: SparkSession, folder: str) -> DataFrame:
     """The codes in bronze that have no league name."""
     data = Snapshot(spark, folder)
@@ -58,6 +68,17 @@ def layer_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     return layers.reconcile(data.bronze, data.silver)
 
 
+def gold_silver_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """The league days whose gold figures disagree with the matches in silver."""
+    data = Snapshot(spark, folder)
+    return layers.figure_drift(data.bronze, data.silver, data.leagues)
+
+
+def never_merged_matches(spark: SparkSession, folder: str) -> DataFrame:
+    """The matches in bronze that the same-day rule keeps out of every daily run."""
+    return layers.never_merged(Snapshot(spark, folder).bronze)
+
+
 def silver_staleness_asof(spark: SparkSession, folder: str) -> DataFrame:
     """How far each stored match is behind the provider."""
     data = Snapshot(spark, folder)

@@ -2,9 +2,11 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 RECOMMENDED_SETTINGS = {
@@ -12,11 +14,16 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     # Split a hot join key even where the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Let Spark drop the checkpoints of this session once no plan refers to them.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python call site of every expression triples the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
 
+# The session setting for how many rows may meet in one task before an operator cuts them up.
+ROWS_PER_TASK_SETTING = "spark.pitchlake.rowsPerTask"
+
 
 def build_session(
     app_name: str = "pitchlake", settings: Mapping[str, str] | None = None
@@ -26,6 +33,11 @@ def build_session(
     return SparkSession.builder.appName(app_name).config(map=merged).getOrCreate()
 
 
+def rows_per_task(spark: SparkSession) -> int:
+    """The value of ``ROWS_PER_TASK_SETTING``. It shapes plans and never changes a result."""
+    return int(spark.conf.get(ROWS_PER_TASK_SETTING, "1000000"))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``, which every executor can reach.
 
@@ -55,7 +67,10 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Keep ``rows`` in memory or on disk for the actions inside the block."""
+    """Keep ``rows`` in memory or on disk for the actions inside the block. Blocks may nest."""
+    if rows.is_cached:
+        yield rows
+        return
     rows.persist()
     try:
         yield rows
@@ -64,14 +79,20 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 @contextmanager
-def overriding(spark: SparkSession, key: str, value: object) -> Iterator[None]:
-    """Change one session setting inside the block only."""
-    before = spark.conf.get(key, None)
-    spark.conf.set(key, str(value))
+def preferring(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
+    """Apply, inside the block only, those of ``settings`` that the session leaves unset."""
+    applied = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in applied:
+        spark.conf.set(key, str(settings[key]))
     try:
         yield
     finally:
-        if before is None:
+        for key in applied:
             spark.conf.unset(key)
-        else:
-            spark.conf.set(key, before)
+
+
+def side_by_side(spark: SparkSession, *actions: Callable[[], object]) -> list:
+    """Run independent Spark actions at once, so that one's small stages leave no cores idle."""
+    with ThreadPoolExecutor() as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    return [action.result() for action in running]

@@ -4,13 +4,21 @@ from contextlib import AbstractContextManager
 
 from pyspark.sql import SparkSession
 
-from pitchlake.session import overriding
+from pitchlake.session import preferring
 
 
-def one_listing_task_per_core(spark: SparkSession) -> AbstractContextManager[None]:
-    """Inside the block Spark lists folders with one task per core instead of one per folder."""
-    setting = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-    return overriding(spark, setting, spark.sparkContext.defaultParallelism)
+def many_small_files(spark: SparkSession) -> AbstractContextManager[None]:
+    """Inside the block Spark shares out the listing and writing of files evenly over its cores.
+
+    Its own choices follow bytes and paths rather than the cost of opening a file: one task for
+    each folder that it lists, but a single task to write hundreds of small days.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    settings = {
+        "spark.sql.sources.parallelPartitionDiscovery.parallelism": cores,
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "4k",
+    }
+    return preferring(spark, settings)
 
 
 class Folder:

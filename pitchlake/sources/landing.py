@@ -12,10 +12,11 @@ from pitchlake import schemas, tasks
 from pitchlake.functions.clock import to_utc
 from pitchlake.functions.file_names import file_stamp, name_glob
 from pitchlake.functions.strict_json import parse_whole
-from pitchlake.sources.filesystem import Folder, one_listing_task_per_core
+from pitchlake.sources.filesystem import Folder, many_small_files
 from pitchlake.sources.tables import no_rows
 
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
+_SCHEME = r"\A\w+:/*"
 
 # Spark skips names that start with a dot or an underscore and Hadoop refuses colons, so a path
 # taken from the data is stored with these escapes. They also keep ".." inside the folder.
@@ -41,6 +42,11 @@ class LandingFolder:
         """The files named for one local day, or for any. A missing folder holds no files."""
         return self._as_files(self._scan(name_glob(day)))
 
+    def read_between(self, first_day: date, last_day: date) -> DataFrame:
+        """The files stamped in a range of local days. The others are not opened."""
+        day = file_stamp(F.col("_metadata.file_name")).cast("date")
+        return self._as_files(self._scan(name_glob(), day.between(str(first_day), str(last_day))))
+
     def read_everything(self) -> DataFrame:
         """Every file with content, whatever its name."""
         return self._as_files(self._scan("*"))
@@ -85,18 +91,22 @@ class LandingFolder:
         )
         return self._write(in_file_order, tasks.render_envelopes)
 
-    def _scan(self, glob: str) -> DataFrame:
+    def relative(self, uri: Column) -> Column:
+        """The ``file_path`` of a file's full address, under any scheme. Other addresses stay."""
+        location = re.sub(_SCHEME, "", self.folder.path)
+        return _unescaped(F.regexp_replace(uri, rf"{_SCHEME}\Q{location}/\E", ""))
+
+    def _scan(self, glob: str, wanted: Column | str = "true") -> DataFrame:
         if not self.folder.exists():
             return no_rows(self.spark, _BINARY_FILE)
-        with one_listing_task_per_core(self.spark):
+        with many_small_files(self.spark):
             return self.spark.read.load(
                 self.folder.path, "binaryFile", recursiveFileLookup=True, pathGlobFilter=glob
-            )
+            ).where(wanted)
 
     def _as_files(self, scan: DataFrame) -> DataFrame:
-        relative = F.substr("path", F.lit(len(self.folder.path) + 2))
         return scan.select(
-            _unescaped(relative).alias("file_path"),
+            self.relative(F.col("path")).alias("file_path"),
             to_utc(F.col("modificationTime")).alias("landed_at"),
             F.make_valid_utf8(F.col("content").cast("string")).alias("body"),
         )
@@ -116,7 +126,7 @@ def parse_files(files: DataFrame) -> DataFrame:
     null unless the body is one complete array of envelopes. ``is_malformed`` marks the bodies
     that are neither that nor blank.
     """
-    parsed = files.withColumn("envelopes", parse_whole(F.col("body"), f"array<{schemas.ENVELOPE}>"))
+    parsed = files.withColumn("envelopes", parse_whole("body", f"array<{schemas.ENVELOPE}>"))
     complete = F.coalesce(F.forall("envelopes", F.isnotnull), F.lit(False))
     return parsed.withColumns(
         {

@@ -1,53 +1,68 @@
-"""A snapshot: one folder with a Parquet export of each input, as ``<table>.parquet``."""
+"""A snapshot: one folder with a Parquet export of each input, as ``<table>.parquet``.
 
-from dataclasses import dataclass
+The folder of a lake is a snapshot too, with its own layers in the place of the exports. Every
+report and audit therefore runs on either.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchlake import schemas
+from pitchlake.sources.filesystem import Folder
+from pitchlake.sources.lake import Lake
+from pitchlake.sources.leagues import read_leagues
 
 
-@dataclass(frozen=True)
 class Snapshot:
-    """The exported tables, read with their declared schemas."""
+    """The tables in ``folder``, read with their declared schemas."""
 
-    spark: SparkSession
-    folder: str
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark = spark
+        self._folder = Folder(spark, folder)
 
     @property
     def api_responses(self) -> DataFrame:
         """One row per HTTP request that an extraction run made."""
-        return self._on_every_core(self._read("api_responses", schemas.API_RESPONSES))
+        return self._on_every_core(self._export("api_responses", schemas.API_RESPONSES))
 
     @property
     def match_updates(self) -> DataFrame:
         """The provider's change feed: the whole state of a match each time it was published."""
-        return self._read("match_updates", schemas.MATCH_UPDATES)
+        return self._export("match_updates", schemas.MATCH_UPDATES)
 
     @property
     def landing_files(self) -> DataFrame:
         """The landing folder, one row per file."""
-        return self._on_every_core(self._read("landing_files", schemas.LANDING_FILES))
+        if self._folder.exists("landing"):
+            return self._lake().landing.read_everything()
+        return self._on_every_core(self._export("landing_files", schemas.LANDING_FILES))
 
     @property
     def bronze(self) -> DataFrame:
         """The envelopes that earlier runs loaded."""
-        return self._read("bronze_history", schemas.BRONZE)
+        if self._folder.exists("bronze"):
+            return self._lake().bronze.read()
+        return self._export("bronze_history", schemas.BRONZE)
 
     @property
     def silver(self) -> DataFrame:
-        """One row per match, with ``match_day`` added as in a stored silver table."""
-        matches = self._read("silver_matches", schemas.SILVER)
+        """One row per match, with its local ``match_day``."""
+        if self._folder.exists("silver"):
+            return self._lake().matches().select(*schemas.SILVER_COLUMNS, "match_day")
+        matches = self._export("silver_matches", schemas.SILVER)
         return matches.withColumn("match_day", F.col("match_timestamp_br").cast("date"))
 
     @property
     def leagues(self) -> DataFrame:
-        """The tracked competitions and their names."""
-        return self._read("leagues", schemas.LEAGUES)
+        """The tracked competitions and their names: the folder's own list, or the default one."""
+        own = self._folder.exists("leagues.parquet")
+        return read_leagues(self.spark, f"{self._folder.path}/leagues.parquet" if own else None)
 
-    def _read(self, name: str, schema: str) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(f"{self.folder}/{name}.parquet")
+    def _lake(self) -> Lake:
+        return Lake.at(self.spark, self._folder.path, read_only=True)
+
+    def _export(self, name: str, schema: str) -> DataFrame:
+        return self.spark.read.schema(schema).parquet(f"{self._folder.path}/{name}.parquet")
 
     def _on_every_core(self, rows: DataFrame) -> DataFrame:
         """JSON compresses so well that one split can hide a lot of parsing.

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from pitchlake.session import new_workspace
-from pitchlake.sources.filesystem import Folder, one_listing_task_per_core
+from pitchlake.sources.filesystem import Folder, many_small_files
 
 # A date, its ISO text, or None for the rows that have no day.
 Day = date | str | None
@@ -113,13 +113,14 @@ class Table:
         paths = [f"{base}/{name}" for name in sorted(names)]
         if not paths:
             return no_rows(self.spark, schema)
-        with one_listing_task_per_core(self.spark):
+        with many_small_files(self.spark):
             rows = self.spark.read.load(paths, self._format, schema, basePath=base)
         return rows.select(*schema.names)
 
     def _stage(self, rows: DataFrame, schema: StructType, replaced: set[str]) -> "StagedWrite":
         work = _new_work_folder()
-        self._writer(rows).save(f"{self.folder.path}/{work}/new")
+        with many_small_files(self.spark):
+            self._writer(rows).save(f"{self.folder.path}/{work}/new")
         return StagedWrite(self, work, schema, self._data_names(f"{work}/new"), replaced)
 
     def _publish(self, staged: "StagedWrite") -> None:
@@ -161,6 +162,10 @@ class DayTable(Table):
         days = sorted(name.partition("=")[2] for name in self._data_names())
         return [None if day == _NO_DAY else day for day in days]
 
+    def days_from(self, first_day: Day) -> list[Day]:
+        """The days that have rows, from ``first_day`` on; none without a first day."""
+        return [day for day in self.days() if first_day and day and day >= str(first_day)]
+
     def read(self, days: Iterable[Day] | None = None) -> DataFrame:
         """All rows, or those of ``days`` without even listing the other days' files."""
         if days is None:
@@ -178,7 +183,8 @@ class DayTable(Table):
         schema = _widened(current, rows.schema)
         if schema != current:
             StagedWrite(self, _new_work_folder(), schema, written=set(), replaced=set()).publish()
-        writer.save(self.folder.path)
+        with many_small_files(self.spark):
+            writer.save(self.folder.path)
 
     def replace_days(self, rows: DataFrame, days: Iterable[Day]) -> None:
         """Make ``rows`` the whole content of ``days``. A day without rows ends up empty."""

@@ -1,6 +1,6 @@
 """Structured Streaming jobs that keep tables current as files and updates arrive.
 
-Updates can be days late and none may be dropped, so no watermark could ever clear a state
-store. The jobs keep their state in day-partitioned tables instead, and a batch rewrites only the
-days it touches. Applying a batch twice changes nothing, which makes a restart safe.
+Updates can be days late and none may be dropped, so no job sets a watermark. What is of fixed
+size per match lives in Spark's state store. Histories, which no single key could be trusted to
+hold, live in day-partitioned tables of which a batch rewrites only the days that it touches.
 """

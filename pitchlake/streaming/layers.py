@@ -1,37 +1,32 @@
 """Keeping bronze, silver and gold current."""
 
 import logging
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pitchlake.functions.clock import kickoff_day
 from pitchlake.functions.football import LIVE
-from pitchlake.operators.merge import upsert
+from pitchlake.operators.merge import replace_groups
 from pitchlake.plans.bronze import stamped_files
 from pitchlake.plans.cleansing import daily_matches
-from pitchlake.plans.feed import is_valid_update, latest_valid_updates
+from pitchlake.plans.feed import PUBLICATION_ORDER, is_valid_update
 from pitchlake.plans.gold import daily_stats
 from pitchlake.plans.medallion import RunReport, load_bronze, publish_days
-from pitchlake.plans.silver import FeedMergeReport, silver_rows
+from pitchlake.plans.silver import FeedMergeReport, merge_newer
 from pitchlake.session import cached
 from pitchlake.sources.lake import Lake
-from pitchlake.sources.tables import Day, DayTable
+from pitchlake.sources.tables import Day, DayTable, distinct_days
+from pitchlake.streaming.runner import StreamJob
 
 log = logging.getLogger(__name__)
 
 
-def _published_later(time: str) -> Column:
-    """For ``upsert``. At an equal time, a stored row that came from no update stays."""
-    return F.expr(
-        f"new.{time} > old.{time} OR (new.{time} = old.{time} AND new.update_id > old.update_id)"
-    )
-
-
 @dataclass(frozen=True)
-class IngestArrivals:
+class IngestArrivals(StreamJob):
     """Carries each batch of ``LandingFolder.arrivals`` through bronze and silver into gold.
 
     A batch may hold only some of a day's files, so the days it touches are worked out from all
@@ -42,7 +37,7 @@ class IngestArrivals:
     leagues: DataFrame
     clock: Callable[[], datetime] = field(default=lambda: datetime.now(UTC))
 
-    def __call__(self, files: DataFrame, batch: int) -> RunReport:
+    def apply(self, files: DataFrame, batch: int) -> RunReport:
         with cached(stamped_files(files)) as stamped:
             found = load_bronze(self.lake, stamped, self.clock())
         if not found.files:
@@ -56,51 +51,47 @@ class IngestArrivals:
 
 
 @dataclass(frozen=True)
-class SilverFromFeed:
-    """Merges each batch of the change feed into silver, unless silver has something newer.
-
-    A merged row has its time of publication as ``ingestion_ts``, and the added column
-    ``update_id`` to order the updates of one instant.
-    """
+class SilverFromFeed(StreamJob):
+    """Merges each batch of the change feed into silver, unless silver has something newer."""
 
     silver: DayTable
     leagues: DataFrame
 
-    def __call__(self, updates: DataFrame, batch: int) -> FeedMergeReport:
-        latest = latest_valid_updates(updates).withColumnRenamed("updated_at", "ingestion_ts")
-        source = silver_rows(latest, self.leagues, "update_id")
-        merged = upsert(self.silver, source, "match_id", only_if=_published_later("ingestion_ts"))
-        report = FeedMergeReport(merged, updates.where(~is_valid_update()).count())
-        log.info("Batch %d of updates: %s", batch, report)
-        return report
+    def apply(self, updates: DataFrame, batch: int) -> FeedMergeReport:
+        return merge_newer(self.silver, updates, self.leagues)
 
 
-@dataclass(frozen=True)
-class LiveLeagueStats:
+class LiveLeagueStats(StreamJob):
     """Keeps ``figures``, which is gold with a count of ``live_matches``, up with the change feed.
 
-    ``shares`` holds what each match contributes now. When that is corrected or moved, both its
-    old day and its new one are summed again.
+    The state store knows each match's last update and the days it has been on, and ``shares``
+    holds what it contributes now. A corrected or moved match is thus found, and its days are
+    summed again, without a look at any other day.
     """
 
-    shares: DayTable
-    figures: DayTable
-    leagues: DataFrame
-
-    def __call__(self, updates: DataFrame, batch: int) -> None:
-        source = latest_valid_updates(updates).select(
-            "match_id",
-            "updated_at",
-            "update_id",
-            "competition_code",
-            "status",
-            "score_home",
-            "score_away",
-            "match_day",
+    def __init__(self, spark: SparkSession, folder: str, leagues: DataFrame):
+        self.shares = DayTable(spark, f"{folder}/shares")
+        self.figures = DayTable(spark, f"{folder}/figures")
+        self.leagues = leagues
+
+    def track(self, updates: DataFrame) -> DataFrame:
+        share = ["match_day", "competition_code", "status", "score_home", "score_away"]
+        return (
+            updates.where(is_valid_update())
+            .withColumn("match_day", kickoff_day(F.col("utc_date")))
+            .groupBy("match_id")
+            .agg(
+                F.max(F.struct(*PUBLICATION_ORDER, *share)).alias("latest"),
+                F.collect_set("match_day").alias("days"),
+            )
         )
-        newer = _published_later("updated_at")
-        upsert(self.shares, source, "match_id", only_if=newer, derive=self._sum_days)
 
-    def _sum_days(self, shares: DataFrame, days: list[Day]) -> None:
+    def apply(self, matches: DataFrame, batch: int) -> None:
+        with cached(matches):
+            days = distinct_days(matches, F.explode("days"))
+            shares = matches.select("match_id", "latest.*").drop(*PUBLICATION_ORDER)
+            replace_groups(self.shares, shares, shares.select("match_id"), days, self._sum_days)
+
+    def _sum_days(self, shares: DataFrame, days: Sequence[Day]) -> None:
         figures = daily_stats(shares, self.leagues, live_matches=F.col("status").isin(*LIVE))
         self.figures.replace_days(figures, days)

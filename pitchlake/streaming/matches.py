@@ -1,8 +1,6 @@
 """Following single matches in the change feed: their goals, and whether they get a result."""
 
-from dataclasses import dataclass
-
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchlake.analytics.history import match_timeline
@@ -12,6 +10,7 @@ from pitchlake.operators.intervals import join_within
 from pitchlake.operators.merge import replace_groups
 from pitchlake.session import cached
 from pitchlake.sources.tables import DayTable, days_around, distinct_days
+from pitchlake.streaming.runner import StreamJob
 
 # The tables of these jobs are stored by the UTC date of publication.
 UPDATE_DAY = "update_day"
@@ -48,25 +47,29 @@ def score_changes(updates: DataFrame) -> DataFrame:
     )
 
 
-@dataclass(frozen=True)
-class ScoreAlerts:
+class ScoreAlerts(StreamJob):
     """Keeps ``alerts`` equal to the ``score_changes`` of all updates so far.
 
     ``scores`` remembers every published score. The alerts of the matches in a batch are worked
     out again from it, so a late update amends or withdraws those raised after it.
     """
 
-    scores: DayTable
-    alerts: DayTable
+    def __init__(self, spark: SparkSession, folder: str):
+        self.scores = DayTable(spark, f"{folder}/scores", UPDATE_DAY)
+        self.alerts = DayTable(spark, f"{folder}/alerts", UPDATE_DAY)
 
-    def __call__(self, updates: DataFrame, batch: int) -> None:
-        scored = updates.where(has_score())
+    def apply(self, updates: DataFrame, batch: int) -> None:
+        scored = updates.where(has_score() & F.isnotnull("match_id"))
         self.scores.append(self.scores.arrange(_scores(scored)))
-        touched = scored.groupBy("match_id").agg(F.min("updated_at").alias("changed_from"))
-        with cached(self.scores.read().join(touched, "match_id")) as history:
-            days = distinct_days(history.where("updated_at >= changed_from"), F.col(UPDATE_DAY))
+        least_id, greatest_id, first_day = scored.selectExpr(
+            "min(match_id)", "max(match_id)", "string(date(min(updated_at)))"
+        ).first()
+        touched = scored.select("match_id").distinct()
+        # Ids grow with time, so their range lets Parquet skip the scores of old matches.
+        nearby = self.scores.read().where(F.col("match_id").between(least_id, greatest_id))
+        with cached(nearby.join(touched, "match_id", "semi")) as history:
             alerts = score_changes(history).withColumn(UPDATE_DAY, F.col("updated_at").cast("date"))
-            replace_groups(self.alerts, alerts, touched.select("match_id"), days)
+            replace_groups(self.alerts, alerts, touched, self.scores.days_from(first_day))
 
 
 def pair_starts_with_results(notices: DataFrame) -> DataFrame:
@@ -94,18 +97,18 @@ def pair_starts_with_results(notices: DataFrame) -> DataFrame:
     )
 
 
-@dataclass(frozen=True)
-class KickoffToResult:
+class KickoffToResult(StreamJob):
     """Keeps ``pairs`` of kick-off notices (in play at 0-0) and final results, whichever is first.
 
     ``notices`` remembers both kinds. A result can belong to a kick-off of the day before, so a
     batch settles its own days and those before them.
     """
 
-    notices: DayTable
-    pairs: DayTable
+    def __init__(self, spark: SparkSession, folder: str):
+        self.notices = DayTable(spark, f"{folder}/notices", UPDATE_DAY)
+        self.pairs = DayTable(spark, f"{folder}/pairs", UPDATE_DAY)
 
-    def __call__(self, updates: DataFrame, batch: int) -> None:
+    def apply(self, updates: DataFrame, batch: int) -> None:
         relevant = updates.withColumn("is_result", F.col("status") == FINISHED).where(
             "is_result OR (status = 'IN_PLAY' AND score_home = 0 AND score_away = 0)"
         )

@@ -1,8 +1,6 @@
 """Watching the provider: the volume and lateness of its feed, and its outages."""
 
-from dataclasses import dataclass
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pitchlake.functions.clock import HOUR, hour_start, plus_seconds
@@ -10,6 +8,7 @@ from pitchlake.operators.merge import stored_or_empty
 from pitchlake.session import cached
 from pitchlake.sources.tables import DayTable, distinct_days
 from pitchlake.streaming.matches import UPDATE_DAY
+from pitchlake.streaming.runner import StreamJob
 
 # Failures are stored by the UTC date of their run, and incidents by that of their first failure.
 RUN_DAY = "run_day"
@@ -21,18 +20,18 @@ LATE_SECONDS = 10 * 60
 INCIDENT_GAP_SECONDS = 16 * HOUR
 
 
-@dataclass(frozen=True)
-class UpdateRate:
+class UpdateRate(StreamJob):
     """Keeps ``hourly`` counts of deliveries, distinct updates and late ones per competition.
 
     ``deliveries`` has a row per update and batch. Copies of an update share its time of
     publication, so they are recognised within one day of that table however late they come.
     """
 
-    deliveries: DayTable
-    hourly: DayTable
+    def __init__(self, spark: SparkSession, folder: str):
+        self.deliveries = DayTable(spark, f"{folder}/deliveries", UPDATE_DAY)
+        self.hourly = DayTable(spark, f"{folder}/hourly", UPDATE_DAY)
 
-    def __call__(self, updates: DataFrame, batch: int) -> None:
+    def apply(self, updates: DataFrame, batch: int) -> None:
         published = F.col("updated_at")
         arrived = (
             updates.groupBy("update_id", "competition_code", "updated_at", "received_at")
@@ -89,18 +88,18 @@ def group_into_incidents(failures: DataFrame) -> DataFrame:
     )
 
 
-@dataclass(frozen=True)
-class SourceOutages:
+class SourceOutages(StreamJob):
     """Keeps ``incidents`` equal to ``group_into_incidents`` of all failed requests so far.
 
     A late failure can extend a stored incident or bridge two. So each feed in a batch is grouped
     again from ``failures``, starting at the first incident that its new failures can reach.
     """
 
-    failures: DayTable
-    incidents: DayTable
+    def __init__(self, spark: SparkSession, folder: str):
+        self.failures = DayTable(spark, f"{folder}/failures", RUN_DAY)
+        self.incidents = DayTable(spark, f"{folder}/incidents", RUN_DAY)
 
-    def __call__(self, responses: DataFrame, batch: int) -> None:
+    def apply(self, responses: DataFrame, batch: int) -> None:
         failed = (
             responses.where("http_status IS DISTINCT FROM 200")
             .select("response_id", "feed", "run_ts", "competition_code", "http_status")
@@ -109,7 +108,7 @@ class SourceOutages:
         self.failures.append(self.failures.arrange(failed))
         with cached(self._reopened(failed)) as reopened:
             first_day = reopened.agg(F.min("since").cast("date").cast("string")).first()[0]
-            days = [day for day in self.failures.days() if first_day and day >= first_day]
+            days = self.failures.days_from(first_day)
             recent = self.failures.read(days).join(reopened, "feed").where("run_ts >= since")
             fresh = group_into_incidents(recent).withColumn(
                 RUN_DAY, F.col("first_failure").cast("date")

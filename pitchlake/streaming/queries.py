@@ -1,6 +1,7 @@
-"""The streaming jobs, fed with a replay of a snapshot folder. Each returns its final table."""
+"""The streaming jobs, fed with a replay of a snapshot folder. Each returns its final table.
 
-import math
+The replay comes in ``waves``, and the job is stopped and resumed between them.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,72 +11,73 @@ from pitchlake.plans.sandbox import sandbox
 from pitchlake.schemas import SILVER_COLUMNS
 from pitchlake.session import new_workspace
 from pitchlake.sources.snapshot import Snapshot
-from pitchlake.sources.tables import DayTable
 from pitchlake.streaming.layers import IngestArrivals, LiveLeagueStats, SilverFromFeed
 from pitchlake.streaming.matches import UPDATE_DAY, KickoffToResult, ScoreAlerts
 from pitchlake.streaming.monitors import RUN_DAY, SourceOutages, UpdateRate
-from pitchlake.streaming.runner import BatchJob, replay, start
+from pitchlake.streaming.runner import StreamJob, in_waves, replay, run
 
+_SCORE = ("match_id", "status", "score_home", "score_away")
 
-def _state_and_output(spark: SparkSession, day_column: str) -> tuple[DayTable, DayTable]:
-    base = new_workspace(spark)
-    return DayTable(spark, f"{base}/state", day_column), DayTable(spark, f"{base}/out", day_column)
 
+def _replay_feed(job: StreamJob, data: Snapshot, waves: int, *columns: str) -> None:
+    """Only the ``columns`` that the job looks at are copied into its stream."""
+    updates = data.match_updates.select("update_id", "updated_at", "received_at", *columns)
+    replay(job, updates, "received_at", waves)
 
-def _replay_feed(data: Snapshot, job: BatchJob) -> None:
-    replay(data.match_updates.drop("referees", "venue"), ["received_at", "update_id"], job)
 
-
-def arrival_stream_medallion(spark: SparkSession, folder: str, batches: int = 2) -> DataFrame:
+def arrival_stream_medallion(spark: SparkSession, folder: str, waves: int = 2) -> DataFrame:
     """Ingest the landing files as they arrive; return gold and silver's row count beside it."""
     data = Snapshot(spark, folder)
-    lake = sandbox(data, "landing")
-    arrivals = lake.landing.arrivals(math.ceil(lake.landing.read().count() / batches))
-    start(arrivals, IngestArrivals(lake, data.leagues), new_workspace(spark)).awaitTermination()
+    lake = sandbox(data)
+    checkpoint = new_workspace(spark)
+    for files in in_waves(data.landing_files, "landed_at", waves):
+        lake.landing.write_bodies(files)
+        run(IngestArrivals(lake, data.leagues), lake.landing.arrivals(), checkpoint)
     keys = ["league_name", "match_day"]
     in_silver = lake.matches().groupBy(*keys).agg(F.count("*").alias("silver_rows"))
     return join_null_safe(lake.figures(), in_silver, keys, "left").fillna(0, ["silver_rows"])
 
 
-def stream_silver_upsert(spark: SparkSession, folder: str) -> DataFrame:
+def stream_silver_upsert(spark: SparkSession, folder: str, waves: int = 2) -> DataFrame:
     """The stored silver after the whole change feed has streamed into it."""
     data = Snapshot(spark, folder)
     lake = sandbox(data, "silver")
-    _replay_feed(data, SilverFromFeed(lake.silver, data.leagues))
+    updates = data.match_updates.drop("referees", "venue")
+    replay(SilverFromFeed(lake.silver, data.leagues), updates, "received_at", waves)
     return lake.matches().select(*SILVER_COLUMNS)
 
 
-def stream_live_league_stats(spark: SparkSession, folder: str) -> DataFrame:
+def stream_live_league_stats(spark: SparkSession, folder: str, waves: int = 2) -> DataFrame:
     """The gold figures, kept live from the change feed."""
     data = Snapshot(spark, folder)
-    job = LiveLeagueStats(*_state_and_output(spark, "match_day"), data.leagues)
-    _replay_feed(data, job)
+    job = LiveLeagueStats(spark, new_workspace(spark), data.leagues)
+    _replay_feed(job, data, waves, *_SCORE, "competition_code", "utc_date")
     return job.figures.read()
 
 
-def stream_score_alerts(spark: SparkSession, folder: str) -> DataFrame:
+def stream_score_alerts(spark: SparkSession, folder: str, waves: int = 2) -> DataFrame:
     """An alert for every goal and every goal taken back."""
-    job = ScoreAlerts(*_state_and_output(spark, UPDATE_DAY))
-    _replay_feed(Snapshot(spark, folder), job)
+    job = ScoreAlerts(spark, new_workspace(spark))
+    _replay_feed(job, Snapshot(spark, folder), waves, *_SCORE)
     return job.alerts.read().drop(UPDATE_DAY)
 
 
-def stream_kickoff_to_result(spark: SparkSession, folder: str) -> DataFrame:
+def stream_kickoff_to_result(spark: SparkSession, folder: str, waves: int = 2) -> DataFrame:
     """Every kick-off notice with its timely results, or with nulls if it got none."""
-    job = KickoffToResult(*_state_and_output(spark, UPDATE_DAY))
-    _replay_feed(Snapshot(spark, folder), job)
+    job = KickoffToResult(spark, new_workspace(spark))
+    _replay_feed(job, Snapshot(spark, folder), waves, *_SCORE)
     return job.pairs.read().drop(UPDATE_DAY)
 
 
-def stream_update_rate(spark: SparkSession, folder: str) -> DataFrame:
+def stream_update_rate(spark: SparkSession, folder: str, waves: int = 2) -> DataFrame:
     """Deliveries, distinct updates and late updates per competition and hour."""
-    job = UpdateRate(*_state_and_output(spark, UPDATE_DAY))
-    _replay_feed(Snapshot(spark, folder), job)
+    job = UpdateRate(spark, new_workspace(spark))
+    _replay_feed(job, Snapshot(spark, folder), waves, "competition_code")
     return job.hourly.read().drop(UPDATE_DAY)
 
 
-def stream_source_outages(spark: SparkSession, folder: str) -> DataFrame:
+def stream_source_outages(spark: SparkSession, folder: str, waves: int = 2) -> DataFrame:
     """Each feed's failed requests, grouped into incidents."""
-    job = SourceOutages(*_state_and_output(spark, RUN_DAY))
-    replay(Snapshot(spark, folder).api_responses.drop("body"), ["run_ts", "response_id"], job)
+    job = SourceOutages(spark, new_workspace(spark))
+    replay(job, Snapshot(spark, folder).api_responses.drop("body"), "run_ts", waves)
     return job.incidents.read().drop(RUN_DAY)

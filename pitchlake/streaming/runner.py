@@ -1,48 +1,66 @@
-"""Starting streaming jobs, on live folders or on a replay of stored rows."""
+"""Running streaming jobs, on live folders or on a replay of stored rows."""
 
-import math
-from collections.abc import Callable, Sequence
-from itertools import batched
+from abc import ABC, abstractmethod
+from collections.abc import Iterator
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from pitchlake.session import new_workspace
-from pitchlake.sources.filesystem import Folder, one_listing_task_per_core
+from pitchlake.functions.clock import period_number
+from pitchlake.session import new_workspace, preferring
+from pitchlake.sources.filesystem import many_small_files
 
-# Applies one micro-batch, given with its number.
-BatchJob = Callable[[DataFrame, int], object]
+# State without a watermark only grows, so it is kept off the heap and checkpointed as changes.
+_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 
 
-def start(
-    stream: DataFrame, job: BatchJob, checkpoint: str, every: str | None = None
-) -> StreamingQuery:
+class StreamJob(ABC):
+    """Keeps some tables in step with a stream."""
+
+    def track(self, stream: DataFrame) -> DataFrame:
+        """The job's stateful operators, if any. ``apply`` gets the rows that they change."""
+        return stream
+
+    @abstractmethod
+    def apply(self, rows: DataFrame, batch: int) -> object:
+        """Bring the tables up to a micro-batch. After a stop the same batch may come again."""
+
+
+def run(job: StreamJob, stream: DataFrame, checkpoint: str, every: str | None = None) -> None:
     """Run ``job`` from where ``checkpoint`` left off.
 
-    With an interval such as ``"1 minute"`` the query keeps running. Without one it works off
-    what has arrived and then ends.
+    With an interval such as ``"1 minute"`` it keeps running. Without one it works off what has
+    arrived and returns.
     """
+    spark = stream.sparkSession
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    with one_listing_task_per_core(stream.sparkSession):
-        writer = stream.writeStream.foreachBatch(job).trigger(**trigger)
-        return writer.start(checkpointLocation=checkpoint)
+    stores = {"spark.sql.shuffle.partitions": spark.sparkContext.defaultParallelism}
+    with many_small_files(spark), preferring(spark, {**_STATE_SETTINGS, **stores}):
+        writer = job.track(stream).writeStream.foreachBatch(job.apply).trigger(**trigger)
+        writer.start(outputMode="update", checkpointLocation=checkpoint).awaitTermination()
+
+
+def in_waves(rows: DataFrame, arrived_at: str, waves: int) -> Iterator[DataFrame]:
+    """Split ``rows`` by a timestamp column into consecutive parts of about equal size."""
+    second = period_number(F.col(arrived_at), 1)
+    shares = [wave / waves for wave in range(1, waves)]
+    cuts = rows.select(second.alias("second")).approxQuantile("second", shares, 0.01)
+    number = sum(((second > cut).cast("int") for cut in cuts), F.lit(0))
+    return (rows.where(number == wave) for wave in range(waves))
 
 
-def replay(rows: DataFrame, arrival: Sequence[Column | str], job: BatchJob, waves: int = 2) -> None:
-    """Feed stored rows to ``job`` as a file stream, in ``waves`` that follow the ``arrival`` order.
+def replay(job: StreamJob, rows: DataFrame, arrived_at: str, waves: int) -> None:
+    """Feed stored rows to ``job`` as a file stream, in the order in which they once arrived.
 
     The query ends after each wave and resumes from its checkpoint for the next.
     """
-    spark = rows.sparkSession
-    work = Folder(spark, new_workspace(spark))
-    splits = max(rows.rdd.getNumPartitions(), spark.sparkContext.defaultParallelism)
-    ordered = rows.repartitionByRange(waves * math.ceil(splits / waves), *arrival)
-    ordered.write.parquet(f"{work.path}/queued")
-
-    files = sorted(name for name in work.children("queued") if name.startswith("part-"))
-    work.create("inbox")
-    stream = spark.readStream.schema(rows.schema).parquet(f"{work.path}/inbox")
-    for wave in batched(files, math.ceil(len(files) / waves)):
-        for name in wave:
-            work.move(f"queued/{name}", f"inbox/{name}")
-        start(stream, job, f"{work.path}/checkpoint").awaitTermination()
+    work = new_workspace(rows.sparkSession)
+    for wave in in_waves(rows, arrived_at, waves):
+        wave.write.parquet(f"{work}/inbox", mode="append")
+        stream = rows.sparkSession.readStream.schema(rows.schema).parquet(f"{work}/inbox")
+        run(job, stream, f"{work}/checkpoint")

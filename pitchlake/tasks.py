@@ -1,7 +1,7 @@
 """The few Python helpers that run on executors, each over Arrow batches.
 
 This module imports nothing from the package and travels with the task, so executors need
-pyarrow and pandas but no installed copy of the library.
+numpy, pandas and pyarrow but no installed copy of the library.
 """
 
 import json
@@ -13,6 +13,7 @@ from collections.abc import Callable, Iterable, Iterator
 from itertools import batched, groupby
 from operator import itemgetter
 
+import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyarrow.fs import FileSystem
@@ -79,6 +80,28 @@ def render_envelopes(rows: Iterable[tuple]) -> Iterator[str]:
     yield "\n]\n"
 
 
+def lowest_linked(batches: Batches, *, seed: int) -> Batches:
+    """For each node of ``(node, other)`` links, the node with the lowest hash that they lead to."""
+    links = [batch.to_pandas() for batch in batches]
+    if not links:
+        return
+    ends, names = pd.factorize(pd.concat(links).to_numpy().ravel())
+    hashes = pd.util.hash_array(names, hash_key=f"{seed:016}").view("int64")
+    by_hash = np.argsort(hashes)
+    pairs = np.argsort(by_hash)[ends].reshape(-1, 2)
+
+    root = np.arange(len(names))
+    while len(pairs):
+        np.minimum.at(root, pairs.max(axis=1), pairs.min(axis=1))
+        while not np.array_equal(root, root[root]):
+            root = root[root]
+        pairs = root[pairs]
+        pairs = pairs[pairs[:, 0] != pairs[:, 1]]
+    leader = by_hash[root]
+    found = pa.table({"node": names[by_hash], "leader": names[leader], "hash": hashes[leader]})
+    yield from found.to_batches(_ROWS_PER_BATCH)
+
+
 def play_elo(batches: Batches, *, k_factor: float, scale: float) -> Batches:
     """Apply results in row order and yield each team's closing rating, one pool at a time.
 
