@@ -63,8 +63,9 @@ def standings_by_day(silver: DataFrame) -> DataFrame:
         )
     )
     # Teams that climb alike are counted together, and a long climb is shared out in stretches.
+    stretches = F.expr(f"explode(sequence(points - earned, points, {_STRETCH}))")
     climbs = (
-        progress.withColumn("low", F.expr(f"explode(sequence(points - earned, points, {_STRETCH}))"))
+        progress.withColumn("low", stretches)
         .groupBy(*SEASON, "match_day", "low", "points")
         .agg(F.count("*").alias("teams"))
     )

@@ -73,10 +73,10 @@ class GoalModel:
         rated = fixtures
         for side in ("home_team", "away_team"):
             rated = _with_factors(rated, self.factors, side)
+        home = self.home_mean * F.expr("home_team_attack * away_team_defence")
+        away = self.away_mean * F.expr("away_team_attack * home_team_defence")
         return rated.select(
-            *fixtures.columns,
-            (self.home_mean * F.expr("home_team_attack * away_team_defence")).alias("expected_home"),
-            (self.away_mean * F.expr("away_team_attack * home_team_defence")).alias("expected_away"),
+            *fixtures.columns, home.alias("expected_home"), away.alias("expected_away")
         )
 
     def with_outcome_probabilities(self, fixtures: DataFrame) -> DataFrame:

@@ -97,7 +97,9 @@ def _with_products(meetings: DataFrame, vectors: DataFrame) -> DataFrame:
     own = scaled.select(
         "team", *carried, F.col("r").alias("a_z"), (diagonal * F.col("x")).alias("a_x")
     )
-    sent = scaled.selectExpr("team AS opponent", "explode(sequence(0, salts - 1)) AS salt", "z", "x")
+    sent = scaled.selectExpr(
+        "team AS opponent", "explode(sequence(0, salts - 1)) AS salt", "z", "x"
+    )
     from_opponents = meetings.join(sent, ["opponent", "salt"]).selectExpr(
         "team", "-meetings * z AS a_z", "-meetings * x AS a_x"
     )

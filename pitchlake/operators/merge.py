@@ -55,10 +55,12 @@ def upsert(
         offered = _check_source(source, key, table.day_column)
         updated, outdated, old_days = _find_matches(table, source, key, offered, applies)
         counts = MergeCounts(offered.rows - updated - outdated, updated, outdated)
-        if counts.inserted or counts.updated or not table.exists():
+        if counts.inserted or counts.updated:
             days = sorted({*offered.days, *old_days})
             merged = _merged(stored_or_empty(table, source, days), source, key, only_if)
             rewrite_days(table, merged, days, derive)
+        else:
+            table.widen(source.schema)
     return counts
 
 

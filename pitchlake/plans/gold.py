@@ -28,7 +28,9 @@ DAILY_STATS_SQL = """
 """
 
 
-def daily_stats(matches: DataFrame, leagues: DataFrame | None = None, **counts: Column) -> DataFrame:
+def daily_stats(
+    matches: DataFrame, leagues: DataFrame | None = None, **counts: Column
+) -> DataFrame:
     """The gold figures of ``matches``, plus a count of the matches that meet each of ``counts``.
 
     Matches carry their ``league_name``, or it is looked up in ``leagues``. The lookup happens

@@ -1,5 +1,7 @@
 """Repairs and housekeeping on the stored silver table."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -52,21 +54,25 @@ def refresh_league_names(lake: Lake, leagues: DataFrame) -> DataFrame:
 
 
 def compact(table: DayTable, rows: DataFrame, rows_per_file: int = ROWS_PER_FILE) -> None:
-    """Store ``rows``, usually the table's own, in as few files per day as ``rows_per_file`` allows.
+    """Store ``rows``, usually the table's own, in as few files per day as their number needs.
 
     The new files replace the table only if each day has kept its row count and checksum.
     """
     day = table.day_column
-    before = materialize(_fingerprints(rows, day))
-    files_needed = before.select(day, F.ceil(F.col("rows") / rows_per_file).alias("_files"))
-    # One row per day, so the calendar bounds this broadcast.
-    arranged = (
-        rows.join(F.broadcast(files_needed), day, "left")
-        .repartition(day, F.pmod(F.xxhash64(*rows.columns), F.col("_files")))
-        .select(*rows.columns)
-    )
-    staged = table.stage(arranged)
-    if set(_fingerprints(staged.read(), day).collect()) != set(before.collect()):
+    per_day = materialize(_fingerprints(rows, day))
+    # One row per day, so the calendar bounds both this list and the broadcast below.
+    before = per_day.collect()
+    files_needed = per_day.select(day, F.ceil(F.col("rows") / rows_per_file).alias("_files"))
+
+    # A day's files go to consecutive tasks. Placed by hash, two could meet and become one.
+    full_files = math.ceil(sum(one.rows for one in before) / rows_per_file)
+    tasks = max(full_files, table.spark.sparkContext.defaultParallelism)
+    file_number = F.pmod(F.xxhash64(*rows.columns), F.col("_files"))
+    task = F.pmod(F.hash(day) + F.zeroifnull(file_number), F.lit(tasks)).cast("int")
+    arranged = rows.join(F.broadcast(files_needed), day, "left").repartitionById(tasks, task)
+
+    staged = table.stage(arranged.select(*rows.columns))
+    if set(_fingerprints(staged.read(), day).collect()) != set(before):
         raise RefusedWrite(f"Compaction would change the rows of {table.folder.path}.")
     staged.publish()
 

@@ -44,5 +44,6 @@ def _conformed(rows: DataFrame, ddl: str) -> DataFrame:
             return F.lit(None)
         return to_utc(F.col(name)) if given[name] == "timestamp" else F.col(name)
 
-    fields = T.StructType.fromDDL(ddl)
-    return rows.withColumns({field.name: value(field.name).cast(field.dataType) for field in fields})
+    return rows.withColumns(
+        {field.name: value(field.name).cast(field.dataType) for field in T.StructType.fromDDL(ddl)}
+    )

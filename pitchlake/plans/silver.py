@@ -98,7 +98,8 @@ def _merge(
 
 def preview_merge(silver: DataFrame, updates: DataFrame) -> DataFrame:
     """What ``merge_feed`` would do to each match: insert, move, update or leave it unchanged."""
-    paired = latest_valid_updates(updates).alias("new").join(silver.alias("old"), "match_id", "left")
+    latest = latest_valid_updates(updates)
+    paired = latest.alias("new").join(silver.alias("old"), "match_id", "left")
     differing = F.concat_ws(
         ",", *(F.expr(f"IF(new.{name} <=> old.{name}, NULL, '{name}')") for name in _STATE_COLUMNS)
     )

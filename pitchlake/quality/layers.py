@@ -200,7 +200,8 @@ def duplicated_fixtures(silver: DataFrame) -> DataFrame:
     fixture = ["match_timestamp_utc", "home", "away"]
     # The bitwise complement reverses the order of the ids, and unlike negation cannot overflow.
     kept = F.expr("max_by(match_id, struct(ingestion_ts, ~match_id)) AS kept_match_id")
-    repeated = fixtures.groupBy(*fixture).agg(kept, F.count("*").alias("copies")).where("copies > 1")
+    copies = F.count("*").alias("copies")
+    repeated = fixtures.groupBy(*fixture).agg(kept, copies).where("copies > 1")
     return fixtures.join(repeated, fixture).selectExpr(
         "match_id", "kept_match_id", "match_id = kept_match_id AS is_kept", "copies"
     )

@@ -18,13 +18,15 @@ from pitchlake.sources.tables import no_rows
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
 _SCHEME = r"\A\w+:/*"
 
-# Spark skips names that start with a dot or an underscore and Hadoop refuses colons, so a path
-# taken from the data is stored with these escapes. They also keep ".." inside the folder.
+# Spark skips names that start with a dot or an underscore, and Hadoop refuses colons and drops
+# empty names. A path taken from the data is therefore stored with these escapes, each given as
+# the text, its stand-in and where it applies. They also keep ".." inside the folder.
 _ESCAPES = (
-    ("%", "%25", "%(?=25|3A|2E|5F)"),
+    ("%", "%25", "%(?=25|3A|2E|5F|00)"),
     (":", "%3A", ":"),
     (".", "%2E", r"(?<![^/])\."),
     ("_", "%5F", r"(?<![^/])_"),
+    ("", "%00", r"(?<![^/])(?=/|\z)"),
 )
 
 

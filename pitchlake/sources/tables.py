@@ -93,9 +93,12 @@ class Table:
         return self._stage(rows, rows.schema.toNullable(), self._data_names())
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        self._require_writable()
+        return rows.write.format(self._format)
+
+    def _require_writable(self) -> None:
         if self._read_only:
             raise RefusedWrite(f"{self.folder.path} was opened for reading only.")
-        return rows.write.format(self._format)
 
     def _required_schema(self) -> StructType:
         schema = self.schema()
@@ -124,6 +127,7 @@ class Table:
         return StagedWrite(self, work, schema, self._data_names(f"{work}/new"), replaced)
 
     def _publish(self, staged: "StagedWrite") -> None:
+        self._require_writable()
         schema = staged.schema.json()
         if not self.folder.exists(_SCHEMA) or self.folder.read_text(_SCHEMA) != schema:
             self.folder.write_text(f"{staged.work}/new/{_SCHEMA}", schema)
@@ -178,13 +182,16 @@ class DayTable(Table):
 
     def append(self, rows: DataFrame) -> None:
         """Add ``rows``, partitioned as they come. A stop may leave some of the new files."""
-        writer = self._writer(rows).mode("append")
+        self.widen(rows.schema)
+        with many_small_files(self.spark):
+            self._writer(rows).save(self.folder.path, mode="append")
+
+    def widen(self, columns: StructType) -> None:
+        """Give the table those of ``columns`` that it lacks, creating it if need be."""
         current = self.schema()
-        schema = _widened(current, rows.schema)
+        schema = _widened(current, columns)
         if schema != current:
             StagedWrite(self, _new_work_folder(), schema, written=set(), replaced=set()).publish()
-        with many_small_files(self.spark):
-            writer.save(self.folder.path)
 
     def replace_days(self, rows: DataFrame, days: Iterable[Day]) -> None:
         """Make ``rows`` the whole content of ``days``. A day without rows ends up empty."""
