@@ -7,9 +7,12 @@ from pitchlake.functions.clock import parse_instant, to_local, whole_seconds_bet
 from pitchlake.functions.football import has_final_score, match_outcome
 from pitchlake.operators.groups import exact_median
 from pitchlake.operators.timeline import Timeline
+from pitchlake.plans.cleansing import SCORE_FIELDS
 from pitchlake.plans.feed import PUBLICATION_ORDER
 from pitchlake.session import materialize
 
+_STATE = ("kickoff_utc", *SCORE_FIELDS)
+
 
 def match_timeline(updates: DataFrame, *columns: Column | str) -> Timeline:
     """Some ``columns`` of each match's updates, in order of publication and once each."""
@@ -23,16 +26,19 @@ def _kickoff() -> Column:
 
 def state_periods(updates: DataFrame) -> DataFrame:
     """One numbered row per period in which a match had one kick-off, status and score."""
-    state = ["kickoff_utc", "status", "score_home", "score_away"]
-    timeline = (
-        match_timeline(updates, _kickoff(), *state[1:])
-        .with_previous("previous", *state)
+    return (
+        match_timeline(updates, _kickoff(), *SCORE_FIELDS)
+        .with_previous("previous", *_STATE)
         .with_next("next", "updated_at")
-        .with_running_counts(version=~F.col("previous").eqNullSafe(F.struct(*state)))
+        .with_running_counts(version=~F.col("previous").eqNullSafe(F.struct(*_STATE)))
+        .per_key(_one_row_per_version)
     )
+
+
+def _one_row_per_version(updates: DataFrame) -> DataFrame:
     is_current = F.bool_or(F.isnull("next"))
     return (
-        timeline.rows.groupBy("match_id", "version", *state)
+        updates.groupBy("match_id", "version", *_STATE)
         .agg(
             F.min("updated_at").alias("valid_from"),
             F.when(~is_current, F.max("next.updated_at")).alias("valid_to"),

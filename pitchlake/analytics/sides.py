@@ -1,7 +1,6 @@
 """Matches seen from the side of each team, which is how most reports need them."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from pitchlake.functions.football import is_result
 

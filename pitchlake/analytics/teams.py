@@ -36,14 +36,16 @@ def recent_form(silver: DataFrame, results: int = 5) -> DataFrame:
 
 
 def streaks(silver: DataFrame) -> DataFrame:
-    """Each team's longest winning, unbeaten and losing runs, and the run it is on.
-
-    During a run the number of results that would break it stands still, and so identifies it.
-    """
+    """Each team's longest winning, unbeaten and losing runs, and the run it is on."""
     counted = _results_in_order(silver).with_running_counts(
         wins=F.expr("outcome = 'W'"), draws=F.expr("outcome = 'D'"), losses=F.expr("outcome = 'L'")
     )
-    runs = counted.rows.groupBy(
+    return counted.per_key(_longest_runs)
+
+
+def _longest_runs(counted: DataFrame) -> DataFrame:
+    """During a run the number of results that would break it stands still, and so identifies it."""
+    runs = counted.groupBy(
         "team",
         "outcome",
         F.expr("decode(outcome, 'W', draws + losses, 'D', wins + losses, wins + draws) AS run"),

@@ -42,19 +42,28 @@ def to_utc(instant: Column) -> Column:
     return F.timestamp_add("MICROSECOND", F.unix_micros(instant), _epoch())
 
 
+def _instant(text: Column) -> Column:
+    return F.when(text.rlike(_ISO_INSTANT), text.try_cast("timestamp"))
+
+
+def _wall_clock(instant: Column) -> Column:
+    # Unlike convert_timezone, this looks the zone up once per task and not once per row.
+    return to_utc(F.from_utc_timestamp(instant, LOCAL_ZONE))
+
+
 def parse_instant(text: Column) -> Column:
     """The UTC time of ISO-8601 text with seconds and ``Z`` or an offset; else null."""
-    return to_utc(F.when(text.rlike(_ISO_INSTANT), text.try_cast("timestamp")))
+    return to_utc(_instant(text))
 
 
-def to_local(utc: Column | str) -> Column:
+def to_local(utc: Column) -> Column:
     """The local wall clock at a UTC time."""
-    return F.convert_timezone(F.lit("UTC"), F.lit(LOCAL_ZONE), utc)
+    return _wall_clock(F.timestamp_seconds(seconds_between(_epoch(), utc)))
 
 
 def kickoff_day(text: Column) -> Column:
     """The local date of ISO-8601 text; null if it is unreadable."""
-    return to_local(parse_instant(text)).cast("date")
+    return _wall_clock(_instant(text)).cast("date")
 
 
 def hour_and_minute(timestamp: Column) -> Column:

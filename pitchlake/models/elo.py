@@ -16,7 +16,7 @@ from pitchlake.analytics.sides import KICKOFF_ORDER
 from pitchlake.functions.football import is_result
 from pitchlake.operators.components import connected_components
 from pitchlake.operators.timeline import SLICE, Timeline
-from pitchlake.session import materialize, new_workspace
+from pitchlake.session import materialize, new_workspace, rows_per_task
 from pitchlake.sources.tables import no_rows
 
 # The usual Elo constants: opening rating, most points moved by one result, and the gap at which
@@ -25,7 +25,7 @@ START_RATING = 1500.0
 K_FACTOR = 20.0
 SCALE = 400.0
 
-# Legs run one after another, so there are far fewer than a timeline's usual slices.
+# Legs run one after another, so they are far fewer and larger than a timeline's usual slices.
 _MAX_LEGS = 256
 
 _RATINGS = "competition_code string, team string, played bigint, rating double, peak_rating double"
@@ -40,18 +40,23 @@ def elo_ratings(silver: DataFrame) -> DataFrame:
         "away_team",
         "(sign(score_home - score_away) + 1) / 2 AS home_share",
     )
-    timeline = Timeline.of(results, "competition_code", KICKOFF_ORDER, max_slices=_MAX_LEGS)
-    unrated = no_rows(silver.sparkSession, _RATINGS)
-    if not timeline.is_sliced:
-        return _play(results.withColumn("pool", F.lit(0)), unrated)
-
-    ordinary = timeline.frame.where(F.isnull(SLICE)).withColumn("pool", F.lit(0))
-    legs, leg_count = _plan_legs(timeline.frame.where(F.isnotnull(SLICE)))
-    ratings = unrated
+    timeline = Timeline.of(
+        results,
+        "competition_code",
+        KICKOFF_ORDER,
+        slice_rows=rows_per_task(silver.sparkSession),
+        max_slices=_MAX_LEGS,
+    )
+    ratings = no_rows(silver.sparkSession, _RATINGS)
+    ordinary = _play(timeline.ordinary.withColumn("pool", F.lit(0)), ratings)
+    if timeline.sliced is None:
+        return ordinary
+
+    legs, leg_count = _plan_legs(timeline.sliced)
     for leg in range(leg_count):
         closing = _play(legs.where(F.col("leg") == leg), ratings)
         ratings = materialize(_carry(ratings, closing))
-    return _play(ordinary, unrated).union(ratings)
+    return ordinary.union(ratings)
 
 
 def _plan_legs(sliced: DataFrame) -> tuple[DataFrame, int]:

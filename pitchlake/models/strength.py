@@ -10,7 +10,7 @@ step. All vectors are columns of one table with a row per team; only scalars lea
 The far larger table of meetings is partitioned once and then stays where it is.
 """
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Observation, Row
 from pyspark.sql import functions as F
 
 from pitchlake.analytics.sides import team_results
@@ -67,8 +67,7 @@ def _solve(meetings: DataFrame, teams: DataFrame, tolerance: float, max_steps: i
     vectors = teams.selectExpr("*", "0D AS x", "b AS r", "0D AS p", "0D AS a_p")
     last_rz = step_size = None
     for _ in range(max_steps):
-        vectors = materialize(_with_products(meetings, vectors))
-        sums = _reduce(vectors)
+        vectors, sums = _store_and_reduce(_with_products(meetings, vectors))
         # Each diagonal entry of A exceeds the rest of its row by RIDGE, so no rating is further
         # from the solution than the greatest residual divided by RIDGE.
         if sums.worst_residual <= tolerance * RIDGE:
@@ -110,7 +109,13 @@ def _with_products(meetings: DataFrame, vectors: DataFrame) -> DataFrame:
     )
 
 
-def _reduce(vectors: DataFrame) -> Row:
-    return vectors.selectExpr(
-        "sum(r * z) AS rz", "sum(z * a_z) AS zaz", "zeroifnull(max(abs(b - a_x))) AS worst_residual"
-    ).first()
+def _store_and_reduce(vectors: DataFrame) -> tuple[DataFrame, Row]:
+    """Checkpoint the vectors, taking the step's three scalars in the same pass."""
+    sums = Observation()
+    observed = vectors.observe(
+        sums,
+        F.expr("sum(r * z) AS rz"),
+        F.expr("sum(z * a_z) AS zaz"),
+        F.expr("coalesce(max(abs(b - a_x)), 0) AS worst_residual"),
+    )
+    return materialize(observed), Row(**sums.get)

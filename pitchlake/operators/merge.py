@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from pitchlake.operators.groups import join_null_safe
 from pitchlake.session import cached
-from pitchlake.sources.tables import Day, DayTable, RefusedWrite, distinct_days, no_rows
+from pitchlake.sources.tables import Day, DayTable, RefusedWrite, no_rows
 
 # Brings a derived table in line, given some days and all of their rows.
 DeriveDays = Callable[[DataFrame, Sequence[Day]], None]
@@ -139,12 +139,17 @@ def replace_where(table: DayTable, rows: DataFrame, condition: Column) -> None:
     New rows that do not meet it are refused, since repeating the write would double them.
     """
     in_scope = condition.eqNullSafe(True)
-    day = F.col(table.day_column)
     with cached(rows):
-        if not rows.where(~in_scope).isEmpty():
-            raise RefusedWrite(f"Some new rows do not meet {condition}.")
         replaced = stored_or_empty(table, rows).where(condition)
-        days = distinct_days(replaced.select(day).union(rows.select(day)), day)
+        touched = (
+            replaced.unionByName(rows, allowMissingColumns=True)
+            .groupBy(F.col(table.day_column).cast("string"))
+            .agg(F.bool_and(in_scope))
+            .collect()
+        )
+        if not all(fits for _, fits in touched):
+            raise RefusedWrite(f"Some new rows do not meet {condition}.")
+        days = [day for day, _ in touched]
         others = stored_or_empty(table, rows, days).where(~in_scope)
         table.replace_days(others.unionByName(rows, allowMissingColumns=True), days)
 

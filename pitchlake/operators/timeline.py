@@ -3,12 +3,13 @@
 A window partitioned by match or team gives all rows of that key to one task. A ``Timeline``
 first samples its input and cuts each oversized key into consecutive slices. Windows run per
 slice, and a one-row summary of every slice carries across the cuts what the other slices need.
-The sample only places the cuts: results are exact wherever they fall. Without oversized keys
-the plan is that of an ordinary window.
+The sample only places the cuts: results are exact wherever they fall. All other keys get an
+ordinary window.
 """
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -19,19 +20,22 @@ SLICE = "_slice"
 
 _PROBES_PER_SLICE = 16
 
+# Sliced rows take about twice the work, so a key is left whole until it fills this many slices.
+_SLICES_WORTH_CUTTING = 8
+
 
 @dataclass(frozen=True)
 class Timeline:
     """Rows in ``order`` within each non-null ``key``. The order must have no ties.
 
-    If ``is_sliced``, the rows of oversized keys carry an ascending slice number in column
-    ``SLICE``, which is null for all other rows.
+    ``sliced`` holds the rows of oversized keys, if there are any, with an ascending slice number
+    in column ``SLICE``. The rest are ``ordinary``.
     """
 
-    frame: DataFrame
     key: str
     order: Sequence[str]
-    is_sliced: bool
+    ordinary: DataFrame
+    sliced: DataFrame | None = None
 
     @classmethod
     def of(
@@ -41,30 +45,41 @@ class Timeline:
         order: Sequence[str],
         *,
         distinct: bool = False,
+        slice_rows: int = 64_000,
         max_slices: int = 16_384,
     ) -> "Timeline":
-        """Plan the slices, making them larger if there would be more than about ``max_slices``.
+        """Plan slices of ``slice_rows``, or larger ones if there would be over ``max_slices``.
 
-        This counts ``rows`` and, unless they fit in one slice, samples their key and order.
-        Sliced rows are read once per window and therefore checkpointed, so give only the columns
-        that are needed. ``distinct`` drops exact copies.
+        This counts ``rows`` and, unless they are few, samples their key and order. Sliced rows
+        are read once per window and therefore checkpointed, so give only the columns that are
+        needed. ``distinct`` drops exact copies.
         """
-        number = _slice_number(rows, key, order, max_slices)
-        if number is None:
-            # With no key oversized, one shuffle serves both the copies and the windows.
-            once = rows.repartition(key).distinct() if distinct else rows
-            return cls(once, key, order, is_sliced=False)
-        once = rows.distinct() if distinct else rows
-        return cls(materialize(once.withColumn(SLICE, number)), key, order, is_sliced=True)
+        sliced = None
+        if plan := _plan_slices(rows, key, order, slice_rows, max_slices):
+            hot, rows = rows.where(plan.is_oversized), rows.where(~plan.is_oversized)
+            numbered = (hot.distinct() if distinct else hot).withColumn(SLICE, plan.slice_number)
+            sliced = materialize(numbered).repartitionById(plan.slices, SLICE)
+        # For keys of ordinary size, one shuffle serves both the copies and the windows.
+        return cls(key, order, rows.repartition(key).distinct() if distinct else rows, sliced)
 
     @property
     def rows(self) -> DataFrame:
         """The rows with all columns added so far."""
-        return self.frame.drop(SLICE)
+        return self.per_key(lambda rows: rows)
+
+    def per_key(self, step: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """The result of a ``step`` that treats each key on its own.
+
+        It equals ``step(self.rows)``, but a grouping reuses the shuffle of the ordinary keys.
+        """
+        if self.sliced is None:
+            return step(self.ordinary)
+        return step(self.ordinary).unionByName(step(self.sliced.drop(SLICE)))
 
     def where(self, condition: Column) -> "Timeline":
         """Keep some rows. Later steps see only those."""
-        return replace(self, frame=self.frame.where(condition))
+        sliced = None if self.sliced is None else self.sliced.where(condition)
+        return replace(self, ordinary=self.ordinary.where(condition), sliced=sliced)
 
     def with_previous(self, name: str, *columns: str) -> "Timeline":
         """Add a struct with ``columns`` of the row before; null for a key's first row."""
@@ -76,90 +91,107 @@ class Timeline:
 
     def with_running_counts(self, **conditions: Column) -> "Timeline":
         """Add how many rows met each condition up to and including this one."""
-        so_far = self._within_slice().rowsBetween(Window.unboundedPreceding, 0)
+        counts = {name: F.count_if(met) for name, met in conditions.items()}
+
+        def so_far(rows: WindowSpec) -> dict[str, Column]:
+            up_to_here = rows.rowsBetween(Window.unboundedPreceding, 0)
+            return {name: count.over(up_to_here) for name, count in counts.items()}
+
         return self._scan(
-            local={name: F.count_if(met).over(so_far) for name, met in conditions.items()},
-            summary={name: F.count_if(met) for name, met in conditions.items()},
+            local=so_far,
+            summary=counts,
             carry=lambda count, slices: F.sum(count).over(slices) - count,
-            combine=lambda local, carried: local + F.zeroifnull(carried),
+            combine=lambda local, carried: local + carried,
         )
 
     def with_recent(self, name: str, column: str, count: int) -> "Timeline":
         """Add a non-null column's values in the up to ``count`` rows before, oldest first."""
-        before = self._within_slice().rowsBetween(-count, -1)
+
+        def before(rows: WindowSpec) -> dict[str, Column]:
+            values = (F.lag(column, back).over(rows) for back in range(count, 0, -1))
+            return {name: F.array_compact(F.array(*values))}
 
         def newest(values: Column) -> Column:
             return F.reverse(F.slice(F.reverse(values), 1, count))
 
         return self._scan(
-            local={name: F.collect_list(column).over(before)},
+            local=before,
             summary={name: F.max_by(F.array_append(name, F.col(column)), F.struct(*self.order))},
             carry=lambda tail, slices: F.flatten(
                 F.collect_list(newest(tail)).over(slices.rowsBetween(-count, -1))
             ),
-            combine=lambda local, carried: F.coalesce(newest(F.concat(carried, local)), local),
+            combine=lambda local, carried: newest(F.concat(carried, local)),
         )
 
     def _with_neighbour(
         self, name: str, value: Column, shift: Callable, edge: Callable
     ) -> "Timeline":
         return self._scan(
-            local={name: shift(value).over(self._within_slice())},
+            local=lambda rows: {name: shift(value).over(rows)},
             summary={name: edge(value, F.struct(*self.order))},
             carry=lambda edge_value, slices: shift(edge_value).over(slices),
             combine=F.coalesce,
         )
 
-    def _within_slice(self) -> WindowSpec:
-        partition = [self.key, SLICE] if self.is_sliced else [self.key]
-        return Window.partitionBy(*partition).orderBy(*self.order)
-
     def _scan(
         self,
-        local: dict[str, Column],
+        local: Callable[[WindowSpec], dict[str, Column]],
         summary: dict[str, Column],
         carry: Callable[[Column, WindowSpec], Column],
         combine: Callable[[Column, Column], Column],
     ) -> "Timeline":
-        """Add the ``local`` windows, corrected by what the key's other slices contribute."""
-        frame = self.frame.withColumns(local)
-        if not self.is_sliced:
-            return replace(self, frame=frame)
-        slices = Window.partitionBy(self.key).orderBy(SLICE)
-        carried = {name: f"_carried_{name}" for name in local}
+        """Add the ``local`` windows, and correct those of slices for the key's other slices.
+
+        For that each slice is reduced to a ``summary``, and ``carry`` is a window over these
+        summaries, whose result ``combine`` adds to the local one.
+        """
+        whole_key = Window.partitionBy(self.key)
+        ordinary = self.ordinary.withColumns(local(whole_key.orderBy(*self.order)))
+        if self.sliced is None:
+            return replace(self, ordinary=ordinary)
+
+        one_slice = Window.partitionBy(self.key, SLICE)
+        sliced = self.sliced.withColumns(local(one_slice.orderBy(*self.order)))
+        carried = (carry(F.col(name), whole_key.orderBy(SLICE)).alias(name) for name in summary)
         per_slice = (
-            frame.where(F.col(SLICE).isNotNull())
-            .groupBy(self.key, SLICE)
-            .agg(*(value.alias(carried[name]) for name, value in summary.items()))
-            .withColumns({name: carry(F.col(name), slices) for name in carried.values()})
+            sliced.groupBy(self.key, SLICE)
+            .agg(*(value.alias(name) for name, value in summary.items()))
+            .select(self.key, SLICE, F.struct(*carried).alias("_carried"))
         )
         # One row per slice, so ``max_slices`` bounds this broadcast.
-        corrected = (
-            frame.join(F.broadcast(materialize(per_slice)), [self.key, SLICE], "left")
-            .withColumns({name: combine(F.col(name), F.col(carried[name])) for name in local})
-            .drop(*carried.values())
-        )
-        return replace(self, frame=corrected)
-
-
-def _slice_number(
-    rows: DataFrame, key: str, order: Sequence[str], max_slices: int
-) -> Column | None:
-    """An expression for a row's slice, or None if no key needs cutting."""
-    total = rows.count()
-    slice_rows = max(rows_per_task(rows.sparkSession), total // max_slices)
-    if total <= slice_rows:
+        joined = sliced.join(F.broadcast(per_slice), [self.key, SLICE])
+        corrected = {name: combine(F.col(name), F.col("_carried")[name]) for name in summary}
+        sliced = joined.withColumns(corrected).drop("_carried")
+        return replace(self, ordinary=ordinary, sliced=sliced)
+
+
+class _SlicePlan(NamedTuple):
+    is_oversized: Column
+    slice_number: Column
+    slices: int
+
+
+def _plan_slices(
+    rows: DataFrame, key: str, order: Sequence[str], slice_rows: int, max_slices: int
+) -> _SlicePlan | None:
+    """Where to cut which keys; None if no key needs it."""
+    total, task_rows = rows.count(), rows_per_task(rows.sparkSession)
+    slice_rows = max(min(slice_rows, task_rows), total // max_slices)
+    key_rows = max(min(_SLICES_WORTH_CUTTING * slice_rows, task_rows), slice_rows)
+    if total <= key_rows:
         return None
 
     # The sample holds about ``probes * max_slices`` rows at most, and every ``probes``-th
-    # sampled row of a key becomes a cut.
+    # sampled row of an oversized key becomes a cut.
     probes = min(_PROBES_PER_SLICE, slice_rows)
-    position = F.struct(key, *order)
+    share = probes / slice_rows
+    same_key, position = Window.partitionBy(key), F.struct(key, *order)
     planned = (
         rows.select(key, *order)
-        .sample(probes / slice_rows, seed=0)
-        .withColumn("_probe", F.row_number().over(Window.partitionBy(key).orderBy(*order)))
-        .where(F.col("_probe") % probes == 0)
+        .sample(fraction=share, seed=1)
+        .withColumn("_probe", F.row_number().over(same_key.orderBy(*order)))
+        .withColumn("_probes", F.count("*").over(same_key))
+        .where((F.col("_probe") % probes == 0) & (F.col("_probes") >= share * key_rows))
         .agg(F.collect_set(key).alias("keys"), F.sort_array(F.collect_set(position)).alias("cuts"))
     )
     hot_keys, cuts_json, cut_count = planned.select(
@@ -175,4 +207,5 @@ def _slice_number(
     def advance(passed: Column, step: Column) -> Column:
         return F.when(F.get(cuts, passed + step - 1) <= position, passed + step).otherwise(passed)
 
-    return F.when(F.col(key).isin(hot_keys), F.aggregate(halving_steps, F.lit(0), advance))
+    cuts_passed = F.aggregate(halving_steps, F.lit(0), advance)
+    return _SlicePlan(F.col(key).isin(hot_keys), cuts_passed, cut_count + 1)

@@ -45,7 +45,7 @@ def with_kickoff(rows: DataFrame) -> DataFrame:
     local = F.col("match_timestamp_br")
     return (
         rows.withColumn("match_timestamp_utc", parse_instant(F.col("utc_date")))
-        .withColumn("match_timestamp_br", to_local("match_timestamp_utc"))
+        .withColumn("match_timestamp_br", to_local(F.col("match_timestamp_utc")))
         .withColumns({"match_time": hour_and_minute(local), "match_day": local.cast("date")})
     )
 

@@ -20,7 +20,8 @@ from pitchlake.plans.cleansing import daily_matches, rejected_id_count
 from pitchlake.plans.extraction import land_responses
 from pitchlake.plans.gold import daily_stats
 from pitchlake.plans.silver import silver_rows
-from pitchlake.session import cached
+from pitchlake.session import cached, side_by_side
+from pitchlake.sources.filesystem import many_small_files
 from pitchlake.sources.lake import Lake
 from pitchlake.sources.tables import Day
 
@@ -104,8 +105,11 @@ def publish_days(
     """
     with cached(silver_rows(matches, leagues)) as rows:
         last = rows if len(days) == 1 else latest_per_key(rows, ["match_id"], ["match_day"])
-        merged = upsert(lake.silver, last, "match_id", only_if=only_if)
-        lake.gold.replace_days(daily_stats(rows), days)
+        merged, _ = side_by_side(
+            rows.sparkSession,
+            lambda: upsert(lake.silver, last, "match_id", only_if=only_if),
+            lambda: lake.gold.replace_days(daily_stats(rows), days),
+        )
     return merged
 
 
@@ -118,7 +122,7 @@ def _run(
     days: Sequence[Day] = (),
     file_order: Column | str = "source_file",
 ) -> RunReport:
-    with cached(stamped_files(files)) as stamped:
+    with many_small_files(files.sparkSession), cached(stamped_files(files)) as stamped:
         found = load_bronze(lake, stamped, run_ts)
         days = found.days or days
         if not days:

@@ -12,6 +12,7 @@ from pitchlake.functions.clock import utc_literal
 from pitchlake.operators.merge import MergeCounts, upsert
 from pitchlake.plans.cleansing import expected_matches, rejected_id_count
 from pitchlake.plans.feed import is_valid_update, latest_valid_updates
+from pitchlake.session import side_by_side
 from pitchlake.sources.leagues import with_league_name
 from pitchlake.sources.tables import DayTable
 
@@ -90,8 +91,12 @@ def _received(updates: DataFrame) -> DataFrame:
 def _merge(
     silver: DayTable, source: DataFrame, updates: DataFrame, only_if: Column | None = None
 ) -> FeedMergeReport:
-    merged = upsert(silver, source, "match_id", only_if=only_if)
-    report = FeedMergeReport(merged, updates.where(~is_valid_update()).count())
+    merged, invalid = side_by_side(
+        silver.spark,
+        lambda: upsert(silver, source, "match_id", only_if=only_if),
+        updates.where(~is_valid_update()).count,
+    )
+    report = FeedMergeReport(merged, invalid)
     log.info("Merged the feed into silver: %s", report)
     return report
 

@@ -113,7 +113,7 @@ def late_file_impact(files: DataFrame) -> DataFrame:
     A job that only ever runs today never reads them. They hold the ``added_matches``, which no
     punctual file lists, and a newer, different status or score of the ``changed_matches``.
     """
-    stamp, landed = file_stamp(F.col("file_path")), to_local("landed_at")
+    stamp, landed = file_stamp(F.col("file_path")), to_local(F.col("landed_at"))
     timed = files.withColumn("is_late", landed.cast("date") > stamp.cast("date"))
     per_day = timed.groupBy(stamp.cast("date").alias("file_day")).agg(
         F.count("*").alias("files"), F.count_if("is_late").alias("late_files")

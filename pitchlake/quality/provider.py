@@ -113,10 +113,10 @@ def result_capture(updates: DataFrame) -> DataFrame:
     """
     finals = updates.where(is_valid_update() & has_final_score())
     first = top_per_key(finals, ["match_id"], PUBLICATION_ORDER, 1, "number")
-    day = F.col("match_day")
+    day, published = F.col("match_day"), F.col("updated_at")
     timing = (
-        F.when(F.col("updated_at") <= at_hour(day, max(RUN_HOURS_UTC)), "in_time")
-        .when(to_local("updated_at").cast("date") == day, "before_midnight")
+        F.when(published <= at_hour(day, max(RUN_HOURS_UTC)), "in_time")
+        .when(to_local(published).cast("date") == day, "before_midnight")
         .otherwise("after_midnight")
     )
     return (

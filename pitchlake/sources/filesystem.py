@@ -1,6 +1,7 @@
 """Small file operations through Hadoop, so that paths mean here what they mean to Spark."""
 
 from contextlib import AbstractContextManager
+from functools import partial
 
 from pyspark.sql import SparkSession
 
@@ -8,14 +9,15 @@ from pitchlake.session import preferring
 
 
 def many_small_files(spark: SparkSession) -> AbstractContextManager[None]:
-    """Inside the block Spark shares out the listing and writing of files evenly over its cores.
+    """Inside the block Spark shares out the work on many small files evenly over its cores.
 
-    Its own choices follow bytes and paths rather than the cost of opening a file: one task for
-    each folder that it lists, but a single task to write hundreds of small days.
+    Left alone it starts a task for each folder that it lists and for every 32 files that it
+    reads, yet gives hundreds of small days to a single task to write.
     """
     cores = spark.sparkContext.defaultParallelism
     settings = {
         "spark.sql.sources.parallelPartitionDiscovery.parallelism": cores,
+        "spark.sql.files.openCostInBytes": "512k",
         "spark.sql.adaptive.coalescePartitions.minPartitionSize": "4k",
     }
     return preferring(spark, settings)
@@ -25,8 +27,8 @@ class Folder:
     """A folder on any file system that Spark is configured for. Names are relative to it."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._jvm = spark._jvm
-        self._hadoop_path = self._jvm.org.apache.hadoop.fs.Path
+        self._java_class = partial(getattr, spark._jvm)
+        self._hadoop_path = self._java_class("org.apache.hadoop.fs.Path")
         given = self._hadoop_path(str(path))
         self._filesystem = given.getFileSystem(spark._jsc.hadoopConfiguration())
         self.path: str = self._filesystem.makeQualified(given).toString().rstrip("/")
@@ -48,10 +50,9 @@ class Folder:
             return set()
         # The paths cross from the JVM as one text, since a call per entry is far slower.
         parent = self._at(name)
-        paths = self._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(
-            self._filesystem.listStatus(parent)
-        )
-        listing = self._jvm.org.apache.commons.lang3.ArrayUtils.toString(paths)[1:-1]
+        entries = self._filesystem.listStatus(parent)
+        paths = self._java_class("org.apache.hadoop.fs.FileUtil").stat2Paths(entries)
+        listing = self._java_class("org.apache.commons.lang3.ArrayUtils").toString(paths)[1:-1]
         return set(f",{listing}".split(f",{parent.toString()}/")[1:])
 
     def create(self, name: str = "") -> None:

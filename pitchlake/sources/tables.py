@@ -11,6 +11,7 @@ A table has one writer at a time.
 import json
 import uuid
 from collections.abc import Iterable
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import UTC, date, datetime, timedelta
 
@@ -28,6 +29,12 @@ _SCHEMA = "_schema.json"
 _PENDING = "_pending.json"
 _NO_DAY = "__HIVE_DEFAULT_PARTITION__"
 
+# On mounted disks Hadoop would put a checksum file beside every data file. Parquet has its own.
+_WITHOUT_CHECKSUM_FILES = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
+
 
 class RefusedWrite(ValueError):
     """The rows break a rule of the write. The table is unchanged."""
@@ -94,7 +101,7 @@ class Table:
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         self._require_writable()
-        return rows.write.format(self._format)
+        return rows.write.format(self._format).options(**_WITHOUT_CHECKSUM_FILES)
 
     def _require_writable(self) -> None:
         if self._read_only:
@@ -145,11 +152,16 @@ class Table:
         live = self.folder.children()
         waiting = self.folder.children(f"{work}/new") - {"_SUCCESS"}
         self.folder.create(f"{work}/old")
-        for name in sorted(waiting) + swap["emptied"]:
+
+        def trade(name: str) -> None:
             if name in live:
                 self.folder.move(name, f"{work}/old/{name}")
             if name in waiting:
                 self.folder.move(f"{work}/new/{name}", name)
+
+        # Object stores rename by copying, so the names are traded side by side.
+        with ThreadPoolExecutor() as pool:
+            list(pool.map(trade, [*waiting, *swap["emptied"]]))
         self.folder.move(_PENDING, f"{work}/swap.json")
 
 

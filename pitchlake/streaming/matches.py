@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchlake.analytics.history import match_timeline
-from pitchlake.functions.clock import HOUR, plus_seconds, whole_seconds_between
+from pitchlake.functions.clock import HOUR, whole_seconds_between
 from pitchlake.functions.football import FINISHED, has_score
 from pitchlake.operators.intervals import join_within
 from pitchlake.operators.merge import replace_groups

@@ -115,14 +115,15 @@ class TestTimeline:
 
     def test_small_keys_get_ordinary_windows(self, spark, events):
         timeline = Timeline.of(frame(spark, "key string, at int, value int", events), "key", ["at"])
-        assert not timeline.is_sliced
+        assert timeline.sliced is None
         self.check(timeline, events)
 
     def test_hot_keys_are_sliced_without_changing_the_result(self, spark, tiny_tasks, events):
         rows = frame(spark, "key string, at int, value int", events + events[:50])
         timeline = Timeline.of(rows, "key", ["at"], distinct=True)
-        largest = timeline.frame.groupBy("key", SLICE).count().agg(F.max("count")).first()[0]
+        largest = timeline.sliced.groupBy("key", SLICE).count().agg(F.max("count")).first()[0]
         assert largest <= 16
+        assert rows_of(timeline.ordinary, "key") == [("cold",), ("cold",), ("single",)]
         self.check(timeline, events)
 
 
