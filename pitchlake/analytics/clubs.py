@@ -72,6 +72,18 @@ def aliases(silver: DataFrame) -> DataFrame:
     ).selectExpr("team", "most_used.team AS canonical_name", "club_names", "appearances")
 
 
+def under_club_names(silver: DataFrame, mapping: DataFrame) -> DataFrame:
+    """``silver`` with both teams under their canonical name, by a ``mapping`` from ``aliases``."""
+    renamed = materialize(mapping.where("team != canonical_name").select("team", "canonical_name"))
+    for side in ("home_team", "away_team"):
+        silver = (
+            silver.join(renamed.withColumnRenamed("team", side), side, "left")
+            .withColumn(side, F.coalesce("canonical_name", side))
+            .drop("canonical_name")
+        )
+    return silver
+
+
 def _with_component(teams: DataFrame, links: DataFrame) -> DataFrame:
     labels = connected_components(links).withColumnRenamed("node", "team")
     labelled = teams.join(labels, "team", "left")

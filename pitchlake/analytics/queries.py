@@ -17,6 +17,12 @@ def league_standings(spark: SparkSession, folder: str) -> DataFrame:
     return leagues.standings(Snapshot(spark, folder).silver)
 
 
+def club_standings(spark: SparkSession, folder: str) -> DataFrame:
+    """The league tables with each club on one line, whatever names it has played under."""
+    silver = Snapshot(spark, folder).silver
+    return leagues.standings(clubs.under_club_names(silver, clubs.aliases(silver)))
+
+
 def standings_progress(spark: SparkSession, folder: str) -> DataFrame:
     """Each team's points and position after every day on which it played."""
     return leagues.standings_by_day(Snapshot(spark, folder).silver)

@@ -1,3 +1,4 @@
+-- Goal figures by month, season, league and in all.
 WITH matches AS (
     SELECT league_name, season, date_trunc('month', match_timestamp_br)::DATE AS match_month,
            coalesce(score_home, 0) + coalesce(score_away, 0) AS goals,

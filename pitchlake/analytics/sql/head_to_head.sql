@@ -1,3 +1,4 @@
+-- The record of every pair of teams that have met.
 SELECT team AS team_a, opponent AS team_b, count(*) AS meetings,
        count(*) FILTER (scored > conceded) AS wins_a, count(*) FILTER (scored < conceded) AS wins_b,
        count(*) FILTER (scored = conceded) AS draws, sum(scored)::BIGINT AS goals_a,

@@ -1,3 +1,4 @@
+-- Each league's kick-offs by local weekday and time of day.
 SELECT league_name, isodow(match_day)::INTEGER AS weekday,
        count(*) FILTER (hour(match_timestamp_br) BETWEEN 0 AND 5) AS night,
        count(*) FILTER (hour(match_timestamp_br) BETWEEN 6 AND 11) AS morning,

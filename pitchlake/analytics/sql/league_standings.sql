@@ -1,3 +1,4 @@
+-- The league table of every competition and season.
 WITH records AS (
     SELECT competition_code, season, team, count(*) AS played,
            count(*) FILTER (outcome = 'W') AS won, count(*) FILTER (outcome = 'D') AS drawn,

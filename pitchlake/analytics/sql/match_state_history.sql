@@ -1,3 +1,4 @@
+-- Every state that each match has been in, and for how long.
 WITH numbered AS (
     SELECT match_id, recency, updated_at, match_timestamp_utc AS kickoff_utc, status, score_home,
            score_away,

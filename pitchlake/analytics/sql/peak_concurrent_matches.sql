@@ -1,3 +1,4 @@
+-- The most matches that each league runs at once on each day.
 WITH played AS (
     SELECT match_id, league_name, match_day, match_timestamp_utc AS kickoff
     FROM {{dated_matches}}

@@ -1,3 +1,4 @@
+-- The officials of every match in bronze.
 WITH newest AS (
     SELECT * FROM {{bronze_entries}}
     WHERE stamp IS NOT NULL AND raw_id IS NOT NULL

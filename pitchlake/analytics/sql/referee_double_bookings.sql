@@ -1,3 +1,4 @@
+-- The referees appointed to two matches at once.
 WITH booked AS (
     SELECT DISTINCT match_id, epoch_us(match_timestamp_utc) AS kickoff,
            unnest([official.id FOR official IN referees]) AS referee_id

@@ -1,3 +1,4 @@
+-- Each referee's appointments, and how the matches they led went.
 WITH appointments AS (
     SELECT official.id AS referee_id, match_id, competition_code, score_home, score_away,
            min(official.name) AS name,

@@ -1,3 +1,4 @@
+-- The matches whose kick-off was moved.
 WITH dated AS (
     SELECT *, match_timestamp_utc
                   != lag(match_timestamp_utc) OVER (PARTITION BY match_id ORDER BY recency) AS moved

@@ -1,3 +1,4 @@
+-- The final scores that the provider changed afterwards.
 SELECT update_id, match_id, updated_at AS corrected_at, lag(score_home) OVER life AS old_home,
        lag(score_away) OVER life AS old_away, score_home, score_away,
        sign(score_home - score_away) != sign(old_home - old_away) AS outcome_changed

@@ -1,3 +1,4 @@
+-- Each league day beside the league's last four weeks.
 SELECT league_name, match_day, total_matches, total_goals,
        (sum(total_matches) OVER four_weeks)::BIGINT AS window_matches,
        (sum(total_goals) OVER four_weeks)::BIGINT AS window_goals,

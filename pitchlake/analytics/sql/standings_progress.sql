@@ -1,3 +1,4 @@
+-- Each team's points and position after every day on which it played.
 WITH progress AS (
     SELECT competition_code, season, team, match_day,
            (sum(count(*)) OVER so_far)::BIGINT AS played,

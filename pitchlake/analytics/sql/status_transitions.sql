@@ -1,3 +1,4 @@
+-- How matches move between statuses, and how long they stay in each.
 WITH stays AS (
     SELECT * FROM {{typed_updates}}
     WHERE status IS NOT NULL

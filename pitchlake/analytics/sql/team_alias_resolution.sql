@@ -1,3 +1,4 @@
+-- Every team name mapped to the usual name of its club.
 WITH shown AS (
     SELECT team, logo, {{folded_name}} AS folded, count(*) AS times
     FROM {{team_appearances}}

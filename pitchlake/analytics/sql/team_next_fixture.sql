@@ -1,3 +1,4 @@
+-- Each team's next match as it was known at ``moment``.
 WITH known AS (
     SELECT * FROM {{typed_updates}}
     WHERE received_at <= TIMESTAMP '2019-02-16 12:00:00'

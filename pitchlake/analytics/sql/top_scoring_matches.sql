@@ -1,3 +1,4 @@
+-- The three matches with the most goals in every competition and season.
 SELECT competition_code, season,
        (row_number() OVER (
            PARTITION BY competition_code, season

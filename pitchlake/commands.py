@@ -19,6 +19,7 @@ from pitchlake.plans import (
     migration,
     silver,
 )
+from pitchlake.quality.layers import duplicated_fixtures
 from pitchlake.sources.lake import Lake
 from pitchlake.sources.leagues import read_leagues
 from pitchlake.sources.snapshot import Snapshot
@@ -131,6 +132,11 @@ class Commands:
         kept = bronze.remove_reingested(self._lake.bronze)
         return {"removed": kept.agg(F.sum("removed_rows")).first()[0] or 0}
 
+    def dedupe_fixtures(self) -> dict[str, int]:
+        """Keep one id of every fixture that silver holds under several, and correct gold."""
+        surplus = duplicated_fixtures(self._lake.matches()).where("NOT is_kept")
+        return {"removed": maintenance.remove_matches(self._lake, surplus)}
+
     def compact(
         self, layer: migration.StoredLayer, rows_per_file: int = maintenance.ROWS_PER_FILE
     ) -> None:

@@ -14,6 +14,7 @@ from pitchlake.functions.football import is_result, match_outcome
 from pitchlake.models.elo import elo_ratings
 from pitchlake.models.goals import GoalModel
 from pitchlake.models.live import LiveModel, final_outcomes
+from pitchlake.models.seasons import projected_points
 from pitchlake.models.strength import strength_ratings
 from pitchlake.models.styles import style_clusters
 from pitchlake.sources.snapshot import Snapshot
@@ -67,10 +68,17 @@ def match_outcome_model(
     return forecasts.select("match_id", "p_home", "p_draw", "p_away", actual)
 
 
+def season_projection(
+    spark: SparkSession, folder: str, cutoff: datetime = FIXTURE_CUTOFF
+) -> DataFrame:
+    """The points that each team can expect to have once its later fixtures are played."""
+    return projected_points(*_split(Snapshot(spark, folder).silver, "match_timestamp_utc", cutoff))
+
+
 def live_win_probability(
     spark: SparkSession, folder: str, cutoff: datetime = LIVE_CUTOFF
 ) -> DataFrame:
-    """The same three probabilities at each later update of a match in play."""
+    """The win, draw and loss probabilities at each later update of a match in play."""
     updates = Snapshot(spark, folder).match_updates
     past, later = _split(updates, "updated_at", cutoff)
     forecasts = LiveModel.fit(past).predict(later).join(final_outcomes(updates), "match_id", "left")

@@ -53,6 +53,15 @@ def refresh_league_names(lake: Lake, leagues: DataFrame) -> DataFrame:
     return renamed.selectExpr(*stored.columns, "league_name AS new_league_name")
 
 
+def remove_matches(lake: Lake, unwanted: DataFrame) -> int:
+    """Delete some ``(match_id, match_day)`` from silver and update gold. Returns their number."""
+    doomed = materialize(unwanted.select("match_id", "match_day"))
+    if days := distinct_days(doomed, F.col("match_day")):
+        rest = lake.silver.read(days).join(doomed, "match_id", "anti")
+        rewrite_days(lake.silver, rest, days, follow_silver(lake.gold))
+    return doomed.count()
+
+
 def compact(table: DayTable, rows: DataFrame, rows_per_file: int = ROWS_PER_FILE) -> None:
     """Store ``rows``, usually the table's own, in as few files per day as their number needs.
 

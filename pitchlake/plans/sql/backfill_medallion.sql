@@ -1,2 +1,3 @@
+-- Build all three layers from the landing files alone, and return gold.
 WITH counted AS {{landed_daily_matches}}
 FROM {{gold_figures}}

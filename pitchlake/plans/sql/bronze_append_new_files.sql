@@ -1,3 +1,4 @@
+-- Append the landing files that bronze lacks, and describe every row it then holds.
 WITH new_files AS (
     SELECT *, TIMESTAMP '2019-02-26 00:00:00' AS ingestion_ts
     FROM {{parsed_files}} ANTI JOIN bronze_history USING (source_file)

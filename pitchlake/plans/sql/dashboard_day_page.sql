@@ -1,3 +1,4 @@
+-- One day's match cards and goal figures, read from stored silver and gold.
 SELECT league_name, match_id, match_time,
        if(logo_home != '', logo_home, home_team) AS home_display,
        if(logo_away != '', logo_away, away_team) AS away_display,

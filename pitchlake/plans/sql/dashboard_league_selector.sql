@@ -1,3 +1,4 @@
+-- The options of the league selector, for every day.
 SELECT match_day, league_name,
        (row_number() OVER (PARTITION BY match_day ORDER BY league_name NULLS LAST))::INTEGER
            AS option_number,

@@ -1,3 +1,4 @@
+-- Publish a JSON page per day and league at ``target``, and read the pages back.
 SELECT match_day, league_name, total_matches AS match_count,
        string_agg(
            concat_ws(' ', match_time, coalesce(home_team, '?'), coalesce(score_home, 0), 'X',

@@ -1,3 +1,4 @@
+-- Carry the provider's responses through an empty lake, and return gold.
 WITH wrapped AS (
     SELECT *, '[{"matches": ' || listed || '}]' AS body FROM {{answered_requests}}),
 envelopes AS (

@@ -1,3 +1,4 @@
+-- Land the provider's responses and list every match in the written files.
 WITH chosen AS (
     SELECT *, listed -> '$[*]' AS entries FROM {{answered_requests}}
     QUALIFY row_number() OVER (

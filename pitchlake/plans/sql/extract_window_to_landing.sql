@@ -1,3 +1,4 @@
+-- Land one run's two days of matches from the change feed, and read them back.
 WITH known AS (
     SELECT * FROM {{typed_updates}}
     WHERE updated_at <= TIMESTAMP '2019-02-16 23:00:00'

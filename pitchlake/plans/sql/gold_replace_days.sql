@@ -1,3 +1,4 @@
+-- Recompute the gold days that bronze covers, and return all of gold.
 WITH counted AS (
     SELECT * FROM {{bronze_entries}} LEFT JOIN leagues ON competition_code = code
     WHERE match_id IS NOT NULL AND match_day = stamp::DATE

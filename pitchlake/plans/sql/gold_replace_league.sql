@@ -1,3 +1,4 @@
+-- Restate one league from the change feed, and return all of gold.
 WITH restated AS (
     SELECT league_name AS name, DATE '2018-11-01' AS first_day FROM leagues WHERE code = 'CL'),
 counted AS (

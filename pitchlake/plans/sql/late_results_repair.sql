@@ -1,3 +1,4 @@
+-- Fill in the final scores that only bronze has, and return the repaired matches.
 WITH finals AS (
     SELECT * FROM {{bronze_entries}}
     WHERE stamp IS NOT NULL AND status = 'FINISHED' AND score_home + score_away IS NOT NULL

@@ -1,3 +1,4 @@
+-- What merging the change feed would do to each match. Writes nothing.
 WITH compared AS (
     SELECT match_id, held.match_day AS old_day, sent.match_day AS new_day,
            concat_ws(',',

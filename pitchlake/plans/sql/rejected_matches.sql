@@ -1,3 +1,4 @@
+-- Quarantine at ``target`` the bronze entries that cannot reach silver, and list them.
 WITH envelopes AS (
     FROM bronze_history
     QUALIFY row_number() OVER (

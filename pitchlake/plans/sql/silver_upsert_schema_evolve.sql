@@ -1,3 +1,4 @@
+-- Merge the change feed with its ``venue`` column, and return the widened silver.
 WITH incoming AS (
     SELECT sent.* EXCLUDE (match_time, logo_home, logo_away, league_name),
            sent.received_at AS ingestion_ts,

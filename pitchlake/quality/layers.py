@@ -1,6 +1,6 @@
 """Audits of bronze and silver, on their own and against each other."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitchlake.functions.clock import HOUR, kickoff_day, plus_seconds, whole_seconds_between
@@ -163,7 +163,6 @@ def staleness(silver: DataFrame, updates: DataFrame) -> DataFrame:
 def fault_profile(silver: DataFrame) -> DataFrame:
     """Per competition, the stored matches with each fault that distorts gold or the dashboard."""
     status = F.col("status")
-    deadline = plus_seconds(F.col("match_timestamp_utc"), _OVERDUE_SECONDS)
     faults = {
         "no_league": F.isnull("league_name"),
         "no_team": F.expr("(home_team != '' AND away_team != '') IS NOT TRUE"),
@@ -171,10 +170,10 @@ def fault_profile(silver: DataFrame) -> DataFrame:
         "half_score": F.isnull("score_home") != F.isnull("score_away"),
         "finished_unscored": (status == FINISHED) & ~has_score(),
         "unknown_status": status.isNull() | ~status.isin(*KNOWN_STATUSES),
-        "overdue": status.isin(*UPCOMING, *LIVE) & (deadline < F.col("last_merge")),
+        "overdue": F.col("is_overdue"),
     }
     return (
-        silver.withColumn("last_merge", silver.agg(F.max("ingestion_ts")).scalar())
+        _with_overdue(silver)
         .groupBy("competition_code")
         .agg(
             F.count("*").alias("matches"),
@@ -183,6 +182,41 @@ def fault_profile(silver: DataFrame) -> DataFrame:
     )
 
 
+def refetch_requests(silver: DataFrame, leagues: DataFrame) -> DataFrame:
+    """The requests to the provider that would settle the overdue matches of tracked competitions.
+
+    The extraction only looks ahead, so a result that it missed is never asked for again. Each
+    request covers one unbroken run of UTC days that have such matches.
+    """
+    season = ["competition_code", "season"]
+    days = (
+        _with_overdue(silver)
+        .where("is_overdue AND season IS NOT NULL")
+        .groupBy(*season, F.col("match_timestamp_utc").cast("date").alias("day"))
+        .count()
+        .join(leagues, F.col("competition_code") == F.col("code"), "semi")
+    )
+    # Along a run of days the date and the row number rise together.
+    run = F.date_sub("day", F.row_number().over(Window.partitionBy(*season).orderBy("day")))
+    return (
+        days.withColumn("run", run)
+        .groupBy(*season, "run")
+        .agg(
+            F.min("day").alias("date_from"),
+            F.max("day").alias("date_to"),
+            F.sum("count").alias("open_matches"),
+        )
+        .drop("run")
+    )
+
+
+def _with_overdue(silver: DataFrame) -> DataFrame:
+    last_merge = silver.agg(F.max("ingestion_ts")).scalar()
+    deadline = plus_seconds(F.col("match_timestamp_utc"), _OVERDUE_SECONDS)
+    is_open = F.col("status").isin(*UPCOMING, *LIVE)
+    return silver.withColumn("is_overdue", is_open & (deadline < last_merge))
+
+
 def duplicated_fixtures(silver: DataFrame) -> DataFrame:
     """The matches that share kick-off and teams with another id, and which id to keep.
 
@@ -191,6 +225,7 @@ def duplicated_fixtures(silver: DataFrame) -> DataFrame:
     fixtures = materialize(
         silver.dropna(subset=["home_team", "away_team"]).select(
             "match_id",
+            "match_day",
             "ingestion_ts",
             "match_timestamp_utc",
             fold_name(F.col("home_team")).alias("home"),
@@ -203,5 +238,5 @@ def duplicated_fixtures(silver: DataFrame) -> DataFrame:
     copies = F.count("*").alias("copies")
     repeated = fixtures.groupBy(*fixture).agg(kept, copies).where("copies > 1")
     return fixtures.join(repeated, fixture).selectExpr(
-        "match_id", "kept_match_id", "match_id = kept_match_id AS is_kept", "copies"
+        "match_id", "match_day", "kept_match_id", "match_id = kept_match_id AS is_kept", "copies"
     )

@@ -4,6 +4,8 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pitchlake.plans.maintenance import remove_matches
+from pitchlake.plans.sandbox import sandbox
 from pitchlake.quality import landing, layers, provider, sketches
 from pitchlake.session import new_workspace
 from pitchlake.sources.snapshot import Snapshot
@@ -92,7 +94,20 @@ def silver_quality_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 def duplicate_fixtures(spark: SparkSession, folder: str) -> DataFrame:
     """The fixtures that are stored under more than one id."""
-    return layers.duplicated_fixtures(Snapshot(spark, folder).silver)
+    return layers.duplicated_fixtures(Snapshot(spark, folder).silver).drop("match_day")
+
+
+def duplicate_fixture_removal(spark: SparkSession, folder: str) -> DataFrame:
+    """Keep one id of every fixture in a sandbox's silver, and return the corrected gold."""
+    lake = sandbox(Snapshot(spark, folder), "silver", "gold")
+    remove_matches(lake, layers.duplicated_fixtures(lake.matches()).where("NOT is_kept"))
+    return lake.figures()
+
+
+def result_refetch_plan(spark: SparkSession, folder: str) -> DataFrame:
+    """The date ranges to ask the provider for again, since their matches never got a result."""
+    data = Snapshot(spark, folder)
+    return layers.refetch_requests(data.silver, data.leagues)
 
 
 def approx_distinct_coverage(

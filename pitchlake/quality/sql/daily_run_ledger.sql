@@ -1,3 +1,4 @@
+-- What each daily run had as input, and what became of it.
 WITH calendar AS (
     SELECT DATE '2019-02-14' + range::INTEGER AS run_day FROM range(10)),
 file_counts AS (

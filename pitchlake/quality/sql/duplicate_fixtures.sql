@@ -1,3 +1,4 @@
+-- The fixtures that are stored under more than one id.
 WITH folded AS (
     SELECT match_id, ingestion_ts, match_timestamp_utc,
            [{{folded_name}} FOR team IN [home_team, away_team]] AS sides

@@ -1,3 +1,4 @@
+-- How the provider answered, per competition and day.
 WITH answers AS (
     SELECT *, if(json_valid(body), body, 'null') AS answer
     FROM (SELECT DISTINCT * FROM api_responses)),

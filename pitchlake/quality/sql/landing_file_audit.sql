@@ -1,3 +1,4 @@
+-- A verdict for every landing file. The unusable ones are quarantined at ``target``.
 WITH counted AS (
     SELECT *, file_ts IS NOT NULL AND listed IS NOT NULL AS readable,
            coalesce(list_sum([len(e.matches) FOR e IN listed]), 0)::BIGINT AS entries

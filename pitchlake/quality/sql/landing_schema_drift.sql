@@ -1,3 +1,4 @@
+-- The fields that the provider sends and the raw schema drops.
 WITH known(parent_path, keys) AS (VALUES
     ('', ['competition_code', 'extraction_date', 'season', 'matches']),
     ('matches.', ['id', 'utcDate', 'status', 'homeTeam', 'awayTeam', 'score', 'referees']),

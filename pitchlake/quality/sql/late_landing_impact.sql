@@ -1,3 +1,4 @@
+-- The files that landed after their day, and the matches that they would add or change.
 WITH timed AS (
     SELECT file_path AS source_file, {{file_stamp}}::DATE AS file_day,
            ((landed_at AT TIME ZONE 'UTC') AT TIME ZONE 'America/Sao_Paulo')::DATE > file_day

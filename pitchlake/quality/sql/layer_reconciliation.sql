@@ -1,3 +1,4 @@
+-- Silver compared, day by day, with what bronze says it should hold.
 WITH due AS {{expected_matches}},
 held AS {{dated_matches}},
 findings AS (

@@ -1,3 +1,4 @@
+-- The scheduled extractions that did not run or got no successful answer.
 WITH schedule AS (
     SELECT DISTINCT run_ts::DATE + unnest([TIME '08:00', TIME '23:00']) AS due_at
     FROM api_responses),

@@ -1,3 +1,4 @@
+-- The matches in bronze that the same-day rule keeps out of every daily run.
 SELECT raw_id AS match_id, competition_code, match_day, status, source_file,
        if(match_day IN (SELECT {{file_stamp}}::DATE FROM bronze_history),
           'not_listed', 'day_not_run') AS reason

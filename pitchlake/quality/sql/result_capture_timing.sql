@@ -1,3 +1,4 @@
+-- How many results come out too late for the extraction's schedule.
 WITH results AS (
     SELECT competition_code, updated_at, match_day + TIME '23:00' AS last_run,
            ((updated_at AT TIME ZONE 'UTC') AT TIME ZONE 'America/Sao_Paulo')::DATE > match_day

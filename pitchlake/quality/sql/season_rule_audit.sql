@@ -1,3 +1,4 @@
+-- How many matches the extraction misses by asking for the wrong season.
 WITH asked AS (
     SELECT competition_code, season,
            date_trunc('month', match_timestamp_utc)::DATE AS kickoff_month,

@@ -1,3 +1,4 @@
+-- The faulty stored matches, counted per competition and fault.
 SELECT competition_code, count(*) AS matches, count(*) - count(league_name) AS no_league,
        count(*) FILTER (coalesce(home_team, '') = '' OR coalesce(away_team, '') = '') AS no_team,
        count(*) FILTER (coalesce(logo_home, '') = '' OR coalesce(logo_away, '') = '') AS no_logo,

@@ -1,3 +1,4 @@
+-- How far each stored match is behind the provider.
 SELECT held.match_id, held.status AS stored_status,
        last(update_id ORDER BY recency) FILTER (updated_at <= ingestion_ts) AS asof_update_id,
        last(sent.status ORDER BY recency) FILTER (updated_at <= ingestion_ts) AS asof_status,

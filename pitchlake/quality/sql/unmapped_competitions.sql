@@ -1,3 +1,4 @@
+-- The codes in bronze that have no league name.
 SELECT competition_code, count(DISTINCT source_file) AS files,
        coalesce(list_unique(flatten(list([m.id FOR m IN matches]))), 0)::BIGINT AS matches,
        min(ingestion_ts) AS first_ingested, max(ingestion_ts) AS last_ingested,

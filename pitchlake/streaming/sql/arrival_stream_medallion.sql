@@ -1,3 +1,4 @@
+-- Ingest the landing files as they arrive; return gold and silver's row count beside it.
 WITH counted AS {{landed_daily_matches}},
 in_silver AS (FROM counted QUALIFY match_day = max(match_day) OVER (PARTITION BY match_id))
 SELECT gold.*, count(match_id) AS silver_rows

@@ -1,3 +1,4 @@
+-- Every kick-off notice with its timely results, or with nulls if it got none.
 WITH updates AS {{typed_updates}}
 SELECT began.update_id AS start_update_id, ended.update_id AS end_update_id, began.match_id,
        began.updated_at AS started_at,

@@ -1,3 +1,4 @@
+-- The gold figures, kept live from the change feed.
 WITH counted AS {{last_valid_updates}}
 SELECT gold.*, count(*) FILTER (status IN ('IN_PLAY', 'PAUSED')) AS live_matches
 FROM {{gold_figures}} AS gold

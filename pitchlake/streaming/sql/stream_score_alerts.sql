@@ -1,3 +1,4 @@
+-- An alert for every goal and every goal taken back.
 SELECT update_id, match_id, updated_at, score_home, score_away,
        score_home - lag(score_home, 1, 0) OVER life AS home_change,
        score_away - lag(score_away, 1, 0) OVER life AS away_change,

@@ -1,3 +1,4 @@
+-- The stored silver after the whole change feed has streamed into it.
 WITH incoming AS (
     SELECT *, updated_at AS ingestion_ts
     FROM {{last_valid_updates}} AS sent

@@ -1,3 +1,4 @@
+-- Each feed's failed requests, grouped into incidents.
 WITH failed AS (
     SELECT *, run_ts > lag(run_ts) OVER (PARTITION BY feed ORDER BY run_ts) + INTERVAL 16 HOUR
                   AS after_gap

@@ -1,3 +1,4 @@
+-- Deliveries, distinct updates and late updates per competition and hour.
 SELECT competition_code, date_trunc('hour', updated_at) AS window_start, count(*) AS deliveries,
        count(DISTINCT update_id) AS updates,
        count(DISTINCT update_id) FILTER (received_at > updated_at + INTERVAL 10 MINUTE)

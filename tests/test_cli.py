@@ -45,6 +45,7 @@ def test_a_day_in_the_life_of_a_lake(spark, pitchlake, tmp_path):
     pitchlake("query", "league_standings", lake, "--output", tmp_path / "table")
     table = spark.read.parquet(str(tmp_path / "table"))
     assert rows_of(table, "team", "points") == [("Açores", 3), ("Brisa", 3)]
+    assert json.loads(pitchlake("dedupe-fixtures", lake)) == {"removed": 1}
 
 
 @pytest.mark.parametrize(

@@ -7,6 +7,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from pitchlake.analytics.leagues import standings
 from pitchlake.models import queries
 from pitchlake.models.strength import NotConverged, strength_ratings
 from pitchlake.models.styles import style_clusters
@@ -131,6 +132,18 @@ class TestForecasts:
         forecasts = queries.match_outcome_model(spark, str(folder)).toPandas()
         assert relative_log_loss(forecasts, outcomes(training)) <= 0.97
 
+    def test_projected_points_beat_each_teams_pace_so_far(self, spark, folder):
+        keys = ["competition_code", "season", "team"]
+        final = standings(Snapshot(spark, str(folder)).silver).toPandas()
+        projected = queries.season_projection(spark, str(folder)).toPandas()
+        teams = projected.merge(final, on=keys, suffixes=("", "_in_the_end"))
+        teams = teams.query("played > 0 and played + remaining == played_in_the_end")
+        at_same_pace = teams.points / teams.played * teams.played_in_the_end
+        assert len(teams) >= 100
+        assert (teams.projected_points - teams.points).between(0, 3 * teams.remaining).all()
+        error = (teams.projected_points - teams.points_in_the_end) ** 2
+        assert error.mean() < ((at_same_pace - teams.points_in_the_end) ** 2).mean()
+
     def test_live_probabilities_beat_the_overall_shares(self, spark, folder):
         updates = pd.read_parquet(folder / "match_updates.parquet").drop_duplicates("update_id")
         scored = updates.dropna(subset=["match_id", "score_home", "score_away"])

@@ -108,6 +108,12 @@ class TestRepairs:
         assert_gold_follows_silver(lake)
         assert maintenance.refresh_league_names(lake, leagues).isEmpty()
 
+    def test_removed_matches_leave_silver_and_gold(self, lake, store):
+        store(match(1, (1, 0)), match(2, (1, 0)), match(3, kickoff=EARLIER))
+        assert maintenance.remove_matches(lake, lake.matches().where("match_id > 1")) == 2
+        assert rows_of(lake.matches(), "match_id") == [(1,)]
+        assert_gold_follows_silver(lake)
+
 
 class TestBronze:
     def test_only_repeated_loads_are_removed_and_a_stop_loses_none(self, spark, lake):
