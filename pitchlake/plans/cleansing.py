@@ -56,14 +56,12 @@ def match_entries(bronze: DataFrame, fields: Sequence[str]) -> DataFrame:
     It has the ``position`` in the list, from 1, the ``raw_id`` and the given ``fields``. They
     are asked for by name because Spark reads every nested field of a list that it explodes whole.
     """
-    envelopes = with_lineage(bronze)
-    context = envelopes.drop("matches").columns
-    names = ["raw_id", *fields]
-    return (
-        envelopes.selectExpr(*context, *(f"{_ENTRY_PATHS[name]} AS {name}" for name in names))
-        .select(*context, F.posexplode(F.arrays_zip(*names)).alias("offset", "zipped"))
-        .selectExpr(*context, "offset + 1 AS position", "zipped.*")
-    )
+    lists = {name: F.col(_ENTRY_PATHS[name]) for name in ["raw_id", *fields]}
+    # Nested fields are only pruned by a projection that sits directly on the scan.
+    envelopes = with_lineage(bronze.withColumns(lists).drop("matches"))
+    context = [name for name in envelopes.columns if name not in lists]
+    entry = F.posexplode(F.arrays_zip(*lists)).alias("offset", "zipped")
+    return envelopes.select("*", entry).selectExpr(*context, "offset + 1 AS position", "zipped.*")
 
 
 def typed_entries(bronze: DataFrame, fields: Sequence[str] = SILVER_FIELDS) -> DataFrame:

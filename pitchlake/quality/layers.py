@@ -33,8 +33,9 @@ def unmapped_codes(bronze: DataFrame, leagues: DataFrame) -> DataFrame:
     """The competition codes without a league name, with the league they may be a typo of."""
     code = F.col("competition_code")
     per_code = (
-        bronze.join(leagues, code == F.col("code"), "anti")
-        .select(code, "source_file", "ingestion_ts", F.explode_outer("matches.id").alias("id"))
+        bronze.select(code, "source_file", "ingestion_ts", F.col("matches.id").alias("ids"))
+        .join(leagues, code == F.col("code"), "anti")
+        .withColumn("id", F.explode_outer("ids"))
         .groupBy(code)
         .agg(
             F.count_distinct("source_file").alias("files"),

@@ -43,7 +43,7 @@ class RefusedWrite(ValueError):
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """An empty DataFrame that Catalyst knows to be empty."""
     fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    return spark.range(0).limit(0).select(F.lit(None).cast(fields).alias("row")).select("row.*")
+    return spark.range(1).limit(0).select(F.lit(None).cast(fields).alias("row")).select("row.*")
 
 
 def distinct_days(rows: DataFrame, day: Column) -> list[Day]:

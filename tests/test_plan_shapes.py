@@ -8,6 +8,7 @@ import pytest
 
 from pitchlake.catalog import QUERIES
 from pitchlake.session import materialize, new_workspace, preferring, shared_folder
+from pitchlake.sources.tables import no_rows
 
 
 @pytest.fixture
@@ -27,7 +28,7 @@ def test_superseded_updates_are_dropped_before_the_shuffle(plan_of):
     assert "row_number(), 1, Partial" in plan_of("latest_match_version")
 
 
-@pytest.mark.parametrize("name", ["layer_reconciliation", "never_merged_matches", "head_to_head"])
+@pytest.mark.parametrize("name", ["layer_reconciliation", "unmapped_competitions", "head_to_head"])
 def test_crests_and_referees_are_not_read_unless_needed(plan_of, name):
     read = lines(plan_of(name), "ReadSchema")
     assert read and not re.search("crest|logo|referees", read)
@@ -47,6 +48,11 @@ def test_no_join_compares_all_pairs(plan_of, name):
     assert not re.search("Cartesian|NestedLoop", plan_of(name))
 
 
+def test_a_table_that_does_not_exist_yet_costs_no_join(spark, capsys):
+    no_rows(spark, "id bigint").join(spark.range(10), "id", "anti").explain()
+    assert "Join" not in capsys.readouterr().out
+
+
 def test_a_long_league_list_is_not_broadcast(spark, plan_of):
     with preferring(spark, {"spark.sql.autoBroadcastJoinThreshold": 1}):
         assert "Broadcast" not in plan_of("latest_match_version")
