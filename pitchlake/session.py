@@ -9,7 +9,14 @@ from contextlib import contextmanager
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+# Match rows are narrow and compress well, so Spark's byte counts understate the work in them.
+FINE_GRAINED_TASKS = {
+    "spark.sql.files.openCostInBytes": "512k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "8k",
+}
+
 RECOMMENDED_SETTINGS = {
+    **FINE_GRAINED_TASKS,
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     # Split a hot join key even where the next step then needs a shuffle of its own.

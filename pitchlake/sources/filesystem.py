@@ -5,7 +5,7 @@ from functools import partial
 
 from pyspark.sql import SparkSession
 
-from pitchlake.session import preferring
+from pitchlake.session import FINE_GRAINED_TASKS, preferring
 
 
 def many_small_files(spark: SparkSession) -> AbstractContextManager[None]:
@@ -15,12 +15,8 @@ def many_small_files(spark: SparkSession) -> AbstractContextManager[None]:
     reads, yet gives hundreds of small days to a single task to write.
     """
     cores = spark.sparkContext.defaultParallelism
-    settings = {
-        "spark.sql.sources.parallelPartitionDiscovery.parallelism": cores,
-        "spark.sql.files.openCostInBytes": "512k",
-        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "4k",
-    }
-    return preferring(spark, settings)
+    listing = {"spark.sql.sources.parallelPartitionDiscovery.parallelism": cores}
+    return preferring(spark, {**FINE_GRAINED_TASKS, **listing})
 
 
 class Folder:

@@ -40,6 +40,10 @@ class RefusedWrite(ValueError):
     """The rows break a rule of the write. The table is unchanged."""
 
 
+class NotATable(ValueError):
+    """The folder has other content than such a table would. It is left alone."""
+
+
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """An empty DataFrame that Catalyst knows to be empty."""
     fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
@@ -69,6 +73,7 @@ class Table:
     ):
         self.spark = spark
         self.folder = Folder(spark, path)
+        self._name_prefix = "part-"
         self._format = format
         self._read_only = read_only
 
@@ -96,6 +101,7 @@ class Table:
 
     def stage(self, rows: DataFrame) -> "StagedWrite":
         """Write ``rows`` aside, partitioned as they come, to replace the whole table later."""
+        self._require_writable()
         self._complete_swap()
         return self._stage(rows, rows.schema.toNullable(), self._data_names())
 
@@ -114,7 +120,11 @@ class Table:
         return schema
 
     def _data_names(self, subfolder: str = "") -> set[str]:
-        return {name for name in self.folder.children(subfolder) if name[0] not in "._"}
+        """The table's files or day folders. Anything else means that the path is a mistake."""
+        names = {name for name in self.folder.children(subfolder) if name[0] not in "._"}
+        if foreign := [name for name in names if not name.startswith(self._name_prefix)]:
+            raise NotATable(f"{self.folder.path} holds {min(foreign)}, which is not of this table.")
+        return names
 
     def _load(
         self, schema: StructType, subfolder: str = "", names: Iterable[str] = ("",)
@@ -171,11 +181,12 @@ class DayTable(Table):
     def __init__(self, spark: SparkSession, path: str, day_column: str = "match_day", **options):
         super().__init__(spark, path, **options)
         self.day_column = day_column
+        self._name_prefix = f"{day_column}="
 
     def days(self) -> list[Day]:
         """The days that have rows, oldest first."""
         self._required_schema()
-        days = sorted(name.partition("=")[2] for name in self._data_names())
+        days = sorted(name.removeprefix(self._name_prefix) for name in self._data_names())
         return [None if day == _NO_DAY else day for day in days]
 
     def days_from(self, first_day: Day) -> list[Day]:
@@ -230,7 +241,7 @@ class DayTable(Table):
         return super()._writer(rows).partitionBy(self.day_column)
 
     def _names(self, days: Iterable[Day]) -> set[str]:
-        return {f"{self.day_column}={day or _NO_DAY}" for day in days}
+        return {f"{self._name_prefix}{day or _NO_DAY}" for day in days}
 
 
 @dataclass(frozen=True)

@@ -19,14 +19,14 @@ UPDATE_DAY = "update_day"
 RESULT_DUE_SECONDS = 4 * HOUR
 
 
+def _with_update_day(rows: DataFrame) -> DataFrame:
+    return rows.withColumn(UPDATE_DAY, F.col("updated_at").cast("date"))
+
+
 def _scores(updates: DataFrame, *extra: str) -> DataFrame:
-    """The few columns that these jobs remember of an update, without repeated deliveries."""
-    return (
-        updates.where("match_id IS NOT NULL")
-        .select("update_id", "match_id", "updated_at", "score_home", "score_away", *extra)
-        .distinct()
-        .withColumn(UPDATE_DAY, F.col("updated_at").cast("date"))
-    )
+    """The few columns that these jobs remember of an update."""
+    columns = ["update_id", "match_id", "updated_at", "score_home", "score_away", *extra]
+    return _with_update_day(updates.where("match_id IS NOT NULL").select(*columns))
 
 
 def score_changes(updates: DataFrame) -> DataFrame:
@@ -50,26 +50,31 @@ def score_changes(updates: DataFrame) -> DataFrame:
 class ScoreAlerts(StreamJob):
     """Keeps ``alerts`` equal to the ``score_changes`` of all updates so far.
 
-    ``scores`` remembers every published score. The alerts of the matches in a batch are worked
-    out again from it, so a late update amends or withdraws those raised after it.
+    ``scores`` remembers every published score, and the state store on which days each match has
+    any. The alerts of the matches in a batch are worked out again from those days alone, so a
+    late update amends or withdraws the alerts raised after it.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
         self.scores = DayTable(spark, f"{folder}/scores", UPDATE_DAY)
         self.alerts = DayTable(spark, f"{folder}/alerts", UPDATE_DAY)
 
-    def apply(self, updates: DataFrame, batch: int) -> None:
-        scored = updates.where(has_score() & F.isnotnull("match_id"))
-        self.scores.append(self.scores.arrange(_scores(scored)))
-        least_id, greatest_id, first_day = scored.selectExpr(
-            "min(match_id)", "max(match_id)", "string(date(min(updated_at)))"
-        ).first()
-        touched = scored.select("match_id").distinct()
-        # Ids grow with time, so their range lets Parquet skip the scores of old matches.
-        nearby = self.scores.read().where(F.col("match_id").between(least_id, greatest_id))
-        with cached(nearby.join(touched, "match_id", "semi")) as history:
-            alerts = score_changes(history).withColumn(UPDATE_DAY, F.col("updated_at").cast("date"))
-            replace_groups(self.alerts, alerts, touched, self.scores.days_from(first_day))
+    def track(self, updates: DataFrame) -> DataFrame:
+        """The new scores, followed by one row with the ``days`` of each match among them."""
+        scores = _scores(updates.where(has_score()))
+        matches = scores.groupBy("match_id").agg(F.collect_set(UPDATE_DAY).alias("days"))
+        return scores.unionByName(matches, allowMissingColumns=True)
+
+    def apply(self, rows: DataFrame, batch: int) -> None:
+        with cached(rows):
+            days = distinct_days(rows, F.explode("days"))
+            new_scores = rows.where("days IS NULL").drop("days").distinct()
+            self.scores.append(self.scores.arrange(new_scores))
+
+            matches = rows.where("days IS NOT NULL").select("match_id")
+            with cached(self.scores.read(days).join(matches, "match_id", "semi")) as history:
+                alerts = _with_update_day(score_changes(history))
+                replace_groups(self.alerts, alerts, matches, days)
 
 
 def pair_starts_with_results(notices: DataFrame) -> DataFrame:
@@ -112,7 +117,7 @@ class KickoffToResult(StreamJob):
         relevant = updates.withColumn("is_result", F.col("status") == FINISHED).where(
             "is_result OR (status = 'IN_PLAY' AND score_home = 0 AND score_away = 0)"
         )
-        self.notices.append(self.notices.arrange(_scores(relevant, "is_result")))
+        self.notices.append(self.notices.arrange(_scores(relevant, "is_result").distinct()))
         days = days_around(distinct_days(relevant, F.col("updated_at").cast("date")), before=1)
         notices = self.notices.read(days_around(days, after=1)).distinct()
         self.pairs.replace_days(self.pairs.on_days(pair_starts_with_results(notices), days), days)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pitchlake.operators.merge import MergeCounts, replace_where, upsert
 from pitchlake.session import new_workspace
 from pitchlake.sources.filesystem import Folder
-from pitchlake.sources.tables import DayTable, RefusedWrite, Table, stored
+from pitchlake.sources.tables import DayTable, NotATable, RefusedWrite, Table, stored
 from tests.support.build import frame, on_disk
 from tests.support.compare import in_order, rows_of
 from tests.support.stops import stopping_at
@@ -77,6 +77,12 @@ class TestStorage:
         with pytest.raises(RefusedWrite, match="note"):
             table.append(rows((4, 4, THU), columns="id int, note int, match_day date"))
 
+    def test_a_folder_with_other_content_is_left_alone(self, rows, tmp_path):
+        (tmp_path / "notes.txt").write_text("keep me")
+        with pytest.raises(NotATable, match="notes.txt"):
+            stored(rows(*START), str(tmp_path))
+        assert [path.name for path in tmp_path.iterdir()] == ["notes.txt"]
+
     def test_a_reader_cannot_write(self, spark, table, rows):
         with pytest.raises(RefusedWrite, match="reading only"):
             Table(spark, table.folder.path, read_only=True).overwrite(rows())
