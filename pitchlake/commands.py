@@ -76,6 +76,10 @@ class Commands:
         rows = self._read(responses, schemas.API_RESPONSES)
         return medallion.run_from_responses(self._lake, rows, self._leagues, self._run_ts)
 
+    def load_bronze(self) -> None:
+        """Append to bronze every landed file that it lacks, leaving silver and gold as they are."""
+        bronze.catch_up(self._lake.bronze, self._lake.landing.read(), self._run_ts)
+
     def ingest(self, every: str | None = None, files_per_batch: int | None = None) -> None:
         """Ingest the files that landed since the last time; with an interval, keep doing so."""
         job = layers.IngestArrivals(self._lake, self._leagues)
@@ -102,6 +106,11 @@ class Commands:
         rows = self._read(updates, schemas.MATCH_UPDATES)
         return silver.merge_feed(self._lake.silver, rows, self._leagues)
 
+    def merge_venues(self, updates: str) -> silver.FeedMergeReport:
+        """Merge a Parquet batch of the change feed with its venues, which silver gains."""
+        rows = self._read(updates, schemas.MATCH_UPDATES)
+        return silver.merge_feed_with_venues(self._lake.silver, rows)
+
     def rebuild_silver(self) -> dict[str, int]:
         """Create silver anew from bronze."""
         rejected = silver.rebuild(self._lake.silver, self._lake.bronze.read(), self._leagues)

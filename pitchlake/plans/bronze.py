@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from pitchlake.functions.clock import utc_literal
 from pitchlake.functions.file_names import file_stamp
 from pitchlake.operators.groups import top_per_key
-from pitchlake.session import materialize
+from pitchlake.session import cached, materialize
+from pitchlake.sources.filesystem import many_small_files
 from pitchlake.sources.landing import parse_files
 from pitchlake.sources.tables import Day, DayTable, distinct_days
 
@@ -63,18 +64,36 @@ def bronze_rows(stamped: DataFrame, run_ts: datetime) -> DataFrame:
 
 
 def append_new_files(
-    bronze: DayTable, stamped: DataFrame, run_ts: datetime, days: Sequence[Day] | None = None
+    bronze: DayTable, stamped: DataFrame, run_ts: datetime, days: Sequence[Day]
 ) -> None:
-    """Append those of ``stamped_files`` that bronze does not hold yet.
+    """Append those ``stamped_files`` of some ``days`` that bronze does not hold yet."""
+    _append(bronze, _not_held(bronze, stamped, days), run_ts)
 
-    If the files are known to be of certain ``days``, only those are searched in bronze.
 
-    Files are arranged before they are split into envelopes, so all rows of a landing file end
-    up in one Parquet file. A stop therefore never leaves part of one, and a restart loads
-    exactly the files that are missing.
+def catch_up(bronze: DayTable, files: DataFrame, run_ts: datetime) -> None:
+    """Append whatever bronze lacks of a whole landing folder, most of which it usually holds.
+
+    The missing files are found by name, and only they are parsed. Their names are measured
+    first, so that Spark broadcasts a short list instead of shuffling every body.
+    """
+    missing = _not_held(bronze, files.selectExpr("file_path AS source_file"))
+    with many_small_files(bronze.spark), cached(missing):
+        if missing.count():
+            new_files = files.join(missing.toDF("file_path"), "file_path", "semi")
+            _append(bronze, stamped_files(new_files), run_ts)
+
+
+def _not_held(bronze: DayTable, files: DataFrame, days: Sequence[Day] | None = None) -> DataFrame:
+    if not bronze.exists():
+        return files
+    return files.join(bronze.read(days).select("source_file").distinct(), "source_file", "anti")
+
+
+def _append(bronze: DayTable, stamped: DataFrame, run_ts: datetime) -> None:
+    """Arrange the files before splitting them, so that each ends up in a single Parquet file.
+
+    A stop therefore never leaves part of one, and a restart loads exactly those that are missing.
     """
-    if bronze.exists():
-        stamped = stamped.join(bronze.read(days).select("source_file"), "source_file", "anti")
     bronze.append(bronze_rows(bronze.arrange(stamped), run_ts))
 
 

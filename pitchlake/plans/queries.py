@@ -114,7 +114,7 @@ def bronze_append_new_files(
 ) -> DataFrame:
     """Append the landing files that bronze lacks, and describe every row it then holds."""
     lake = sandbox(Snapshot(spark, folder), "landing", "bronze")
-    bronze.append_new_files(lake.bronze, bronze.stamped_files(lake.landing.read()), run_ts)
+    bronze.catch_up(lake.bronze, lake.landing.read(), run_ts)
     return lake.bronze.read().selectExpr(
         "source_file",
         "competition_code",

@@ -64,15 +64,11 @@ class LandingFolder:
     def arrivals(self, files_per_batch: int | None = None) -> DataFrame:
         """The stream of files as they land."""
         self.folder.create()
-        stream = self.spark.readStream.load(
-            self.folder.path,
-            "binaryFile",
-            _BINARY_FILE,
-            recursiveFileLookup=True,
-            pathGlobFilter=name_glob(),
-            **({"maxFilesPerTrigger": files_per_batch} if files_per_batch else {}),
-        )
-        return self._as_files(stream)
+        reader = self.spark.readStream.options(recursiveFileLookup=True, pathGlobFilter=name_glob())
+        if files_per_batch:
+            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        with many_small_files(self.spark):
+            return self._as_files(reader.load(self.folder.path, "binaryFile", _BINARY_FILE))
 
     def write_bodies(self, files: DataFrame) -> int:
         """Write each ``body`` to its ``file_path`` and return the number of files."""

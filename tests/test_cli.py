@@ -1,12 +1,16 @@
 """The command line, driven the way a scheduler would."""
 
 import json
+import re
 from datetime import datetime
+from pathlib import Path
 
 import pytest
 
+from pitchlake.catalog import QUERIES
 from pitchlake.cli import main
-from tests.support.build import entry, response, update, write_snapshot
+from pitchlake.sources.lake import Lake
+from tests.support.build import entry, feed_frame, response, update, write_snapshot
 from tests.support.compare import rows_of
 
 
@@ -48,6 +52,32 @@ def test_a_day_in_the_life_of_a_lake(spark, pitchlake, tmp_path):
     assert json.loads(pitchlake("dedupe-fixtures", lake)) == {"removed": 1}
 
 
+def test_a_lake_can_be_built_from_the_change_feed(spark, pitchlake, tmp_path):
+    feed, folder = tmp_path / "feed", tmp_path / "lake"
+    result = update(1, 1, datetime(2026, 1, 10, 21), (1, 0), venue="Arena")
+    feed_frame(spark, [result]).write.parquet(str(feed))
+    lake = Lake.at(spark, str(folder))
+
+    landed = pitchlake("land-window", folder, feed, "--run-ts", "2026-01-10T23:00")
+    assert json.loads(landed) == {"files": 1}
+    for command in ("load-bronze", "ingest", "rebuild-silver"):
+        pitchlake(command, folder)
+    pitchlake("merge-venues", folder, feed)
+    pitchlake("restate-league", folder, feed, "BSA", "2026-01-01")
+    assert lake.bronze.read().count() == 1
+    assert rows_of(lake.matches(), "match_id", "venue") == [(1, "Arena")]
+    assert rows_of(lake.figures(), "total_goals") == [(1,)]
+
+    pitchlake("follow", folder, "score-alerts", feed)
+    alerts = spark.read.parquet(f"{folder}/streams/score-alerts/alerts")
+    assert rows_of(alerts, "kind") == [("goal",)]
+
+
+def test_every_query_is_documented():
+    listed = (Path(__file__).parents[1] / "docs" / "queries.md").read_text(encoding="utf-8")
+    assert re.findall(r"^\| `(\w+)`", listed, re.MULTILINE) == list(QUERIES)
+
+
 @pytest.mark.parametrize(
     "arguments", ["", "query unknown lake", "run-day lake --day today", "compact lake platinum"]
 )

@@ -116,6 +116,16 @@ class TestRepairs:
 
 
 class TestBronze:
+    def test_catching_up_loads_each_file_once(self, spark, lake):
+        history = bronze_frame(spark, [loaded("20260110_050000", entry(1), at=EARLIER)])
+        lake.bronze.overwrite(bronze.with_lineage(history))
+        land(lake, "20260110_050000", [envelope(entry(1))])
+        land(lake, "20260111_050000", [envelope(entry(2))])
+        for run_ts in (RUN_TS, datetime(2026, 2, 1)):
+            bronze.catch_up(lake.bronze, lake.landing.read(), run_ts)
+        loads = rows_of(lake.bronze.read(), "matches.id", "ingestion_ts")
+        assert loads == [([1], EARLIER), ([2], RUN_TS)]
+
     def test_only_repeated_loads_are_removed_and_a_stop_loses_none(self, spark, lake):
         first = loaded("20260110_050000", entry(1, referees=[{"id": 5, "name": "Ana"}]), at=EARLIER)
         stray = loaded("copy", code=None, matches=None)
