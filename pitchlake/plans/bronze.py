@@ -67,7 +67,7 @@ def append_new_files(
     bronze: DayTable, stamped: DataFrame, run_ts: datetime, days: Sequence[Day]
 ) -> None:
     """Append those ``stamped_files`` of some ``days`` that bronze does not hold yet."""
-    _append(bronze, _not_held(bronze, stamped, days), run_ts)
+    bronze.append(bronze_rows(_not_held(bronze, stamped, days), run_ts))
 
 
 def catch_up(bronze: DayTable, files: DataFrame, run_ts: datetime) -> None:
@@ -80,7 +80,7 @@ def catch_up(bronze: DayTable, files: DataFrame, run_ts: datetime) -> None:
     with many_small_files(bronze.spark), cached(missing):
         if missing.count():
             new_files = files.join(missing.toDF("file_path"), "file_path", "semi")
-            _append(bronze, stamped_files(new_files), run_ts)
+            bronze.append(bronze_rows(stamped_files(new_files), run_ts))
 
 
 def _not_held(bronze: DayTable, files: DataFrame, days: Sequence[Day] | None = None) -> DataFrame:
@@ -89,14 +89,6 @@ def _not_held(bronze: DayTable, files: DataFrame, days: Sequence[Day] | None = N
     return files.join(bronze.read(days).select("source_file").distinct(), "source_file", "anti")
 
 
-def _append(bronze: DayTable, stamped: DataFrame, run_ts: datetime) -> None:
-    """Arrange the files before splitting them, so that each ends up in a single Parquet file.
-
-    A stop therefore never leaves part of one, and a restart loads exactly those that are missing.
-    """
-    bronze.append(bronze_rows(bronze.arrange(stamped), run_ts))
-
-
 def remove_reingested(bronze: DayTable) -> DataFrame:
     """Keep only the first load of every envelope, rewriting just the days that hold copies.
 

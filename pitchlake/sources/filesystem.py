@@ -1,7 +1,9 @@
 """Small file operations through Hadoop, so that paths mean here what they mean to Spark."""
 
+from collections.abc import Iterable
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import AbstractContextManager
-from functools import partial
+from functools import cache, partial
 
 from pyspark.sql import SparkSession
 
@@ -23,7 +25,7 @@ class Folder:
     """A folder on any file system that Spark is configured for. Names are relative to it."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._java_class = partial(getattr, spark._jvm)
+        self._java_class = cache(partial(getattr, spark._jvm))
         self._hadoop_path = self._java_class("org.apache.hadoop.fs.Path")
         given = self._hadoop_path(str(path))
         self._filesystem = given.getFileSystem(spark._jsc.hadoopConfiguration())
@@ -60,6 +62,26 @@ class Folder:
         if not self._filesystem.rename(self._at(source), self._at(target)):
             raise OSError(f"Could not move {source} to {target} in {self.path}.")
 
+    def move_all(self, names: Iterable[str], source: str, target: str) -> None:
+        """Move ``names`` from one subfolder into another, merging folders that both have.
+
+        A file that the target has already stays where it is. Object stores rename by copying,
+        so the moves run side by side.
+        """
+
+        def merge(name: str, is_taken: bool) -> None:
+            if not is_taken:
+                self.move(f"{source}/{name}", f"{target}/{name}")
+                return
+            inside = self.children(f"{target}/{name}")
+            for child in self.children(f"{source}/{name}"):
+                merge(f"{name}/{child}", child in inside)
+
+        self.create(target)
+        taken = self.children(target)
+        with ThreadPoolExecutor() as pool:
+            list(pool.map(lambda name: merge(name, name in taken), names))
+
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._filesystem.open(self._at(name))

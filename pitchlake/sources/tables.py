@@ -1,9 +1,10 @@
 """Stored tables: ordinary folders of Parquet files that can be rewritten without risk.
 
 Spark's overwrite modes delete the old files before the new ones are in place, so a stop at the
-wrong moment loses rows. Here a rewrite goes to ``_writes/<id>/new`` first. ``_pending.json``
-then records the intent, and the new files trade places with the old ones, which are kept in
-``_writes/<id>/old``. The next job to use the table completes a swap that was cut short.
+wrong moment loses rows. Its append mode publishes what a killed job has left, which doubles rows.
+Here every write goes to ``_writes/<id>/new`` first. ``_pending.json`` then records the intent,
+the replaced files move to ``_writes``, and the new ones move in. The next job to use the table
+completes a swap that was cut short.
 
 A table has one writer at a time.
 """
@@ -11,7 +12,6 @@ A table has one writer at a time.
 import json
 import uuid
 from collections.abc import Iterable
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from datetime import UTC, date, datetime, timedelta
 
@@ -44,6 +44,10 @@ class NotATable(ValueError):
     """The folder has other content than such a table would. It is left alone."""
 
 
+class TableBusy(RuntimeError):
+    """A reader met a table whose files are being swapped, and should try again."""
+
+
 def no_rows(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """An empty DataFrame that Catalyst knows to be empty."""
     fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
@@ -65,7 +69,7 @@ def days_around(days: Iterable[Day], *, before: int = 0, after: int = 0) -> list
 class Table:
     """A table that is only ever replaced as a whole.
 
-    ``read_only`` is for processes that run beside the writer: they leave pending swaps alone.
+    ``read_only`` is for processes that run beside the writer. During a swap they get ``TableBusy``.
     """
 
     def __init__(
@@ -83,8 +87,7 @@ class Table:
 
     def schema(self) -> StructType | None:
         """Every column that any write has brought; None if there is no table."""
-        if not self._read_only:
-            self._complete_swap()
+        self._complete_swap()
         if self.folder.exists(_SCHEMA):
             return StructType.fromJson(json.loads(self.folder.read_text(_SCHEMA)))
         if self._data_names():
@@ -145,33 +148,31 @@ class Table:
 
     def _publish(self, staged: "StagedWrite") -> None:
         self._require_writable()
-        schema = staged.schema.json()
-        if not self.folder.exists(_SCHEMA) or self.folder.read_text(_SCHEMA) != schema:
+        live, replaced, schema = self.folder.children(), staged.replaced, staged.schema.json()
+        if _SCHEMA not in live or self.folder.read_text(_SCHEMA) != schema:
             self.folder.write_text(f"{staged.work}/new/{_SCHEMA}", schema)
-        swap = {"work": staged.work, "emptied": sorted(staged.replaced - staged.written)}
+            replaced = replaced | {_SCHEMA}
+        swap = {"work": staged.work, "replaced": sorted(replaced & live)}
         self.folder.write_text(f"{staged.work}/swap.json", json.dumps(swap))
         self.folder.move(f"{staged.work}/swap.json", _PENDING)
         self._complete_swap()
 
     def _complete_swap(self) -> None:
-        """Carry out the pending swap, if any. Safe to repeat after a stop at any step."""
+        """Carry out the pending swap, if any. Safe to repeat, even after half a folder has moved.
+
+        All old files leave before the first new one arrives, so the two are never confused.
+        """
         if not self.folder.exists(_PENDING):
             return
+        if self._read_only:
+            raise TableBusy(f"{self.folder.path} is in the middle of a write.")
         swap = json.loads(self.folder.read_text(_PENDING))
         work = swap["work"]
-        live = self.folder.children()
-        waiting = self.folder.children(f"{work}/new") - {"_SUCCESS"}
-        self.folder.create(f"{work}/old")
-
-        def trade(name: str) -> None:
-            if name in live:
-                self.folder.move(name, f"{work}/old/{name}")
-            if name in waiting:
-                self.folder.move(f"{work}/new/{name}", name)
-
-        # Object stores rename by copying, so the names are traded side by side.
-        with ThreadPoolExecutor() as pool:
-            list(pool.map(trade, [*waiting, *swap["emptied"]]))
+        if swap["replaced"] and not self.folder.exists(f"{work}/cleared"):
+            outgoing = self.folder.children() & set(swap["replaced"])
+            self.folder.move_all(outgoing, "", f"{work}/old-{uuid.uuid4().hex[:8]}")
+            self.folder.create(f"{work}/cleared")
+        self.folder.move_all(self.folder.children(f"{work}/new"), f"{work}/new", "")
         self.folder.move(_PENDING, f"{work}/swap.json")
 
 
@@ -201,13 +202,12 @@ class DayTable(Table):
 
     def overwrite(self, rows: DataFrame) -> None:
         """Create the table from ``rows``, or replace everything it holds."""
-        super().overwrite(self.arrange(rows))
+        super().overwrite(self._arranged(rows))
 
     def append(self, rows: DataFrame) -> None:
-        """Add ``rows``, partitioned as they come. A stop may leave some of the new files."""
-        self.widen(rows.schema)
-        with many_small_files(self.spark):
-            self._writer(rows).save(self.folder.path, mode="append")
+        """Add all of ``rows``, or after a stop possibly none."""
+        schema = _widened(self.schema(), rows.schema)
+        self._stage(self._arranged(rows), schema, replaced=set()).publish()
 
     def widen(self, columns: StructType) -> None:
         """Give the table those of ``columns`` that it lacks, creating it if need be."""
@@ -223,7 +223,7 @@ class DayTable(Table):
     def stage_days(self, rows: DataFrame, days: Iterable[Day]) -> "StagedWrite":
         """Write ``rows`` aside, to replace ``days`` later. Rows of other days are refused."""
         schema = _widened(self.schema(), rows.schema)
-        staged = self._stage(self.arrange(rows), schema, self._names(days))
+        staged = self._stage(self._arranged(rows), schema, self._names(days))
         if outside := staged.written - staged.replaced:
             raise RefusedWrite(f"Rows lie outside the replaced days, in {sorted(outside)}.")
         return staged
@@ -233,7 +233,7 @@ class DayTable(Table):
         day = F.coalesce(F.col(self.day_column).cast("string"), F.lit(_NO_DAY))
         return rows.where(day.isin([str(one or _NO_DAY) for one in days]))
 
-    def arrange(self, rows: DataFrame) -> DataFrame:
+    def _arranged(self, rows: DataFrame) -> DataFrame:
         """Partition for writing: a small day gets one file, and a large one many tasks."""
         return rows.hint("rebalance", self.day_column)
 

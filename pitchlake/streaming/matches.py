@@ -68,8 +68,7 @@ class ScoreAlerts(StreamJob):
     def apply(self, rows: DataFrame, batch: int) -> None:
         with cached(rows):
             days = distinct_days(rows, F.explode("days"))
-            new_scores = rows.where("days IS NULL").drop("days").distinct()
-            self.scores.append(self.scores.arrange(new_scores))
+            self.scores.append(rows.where("days IS NULL").drop("days").distinct())
 
             matches = rows.where("days IS NOT NULL").select("match_id")
             with cached(self.scores.read(days).join(matches, "match_id", "semi")) as history:
@@ -117,7 +116,7 @@ class KickoffToResult(StreamJob):
         relevant = updates.withColumn("is_result", F.col("status") == FINISHED).where(
             "is_result OR (status = 'IN_PLAY' AND score_home = 0 AND score_away = 0)"
         )
-        self.notices.append(self.notices.arrange(_scores(relevant, "is_result").distinct()))
+        self.notices.append(_scores(relevant, "is_result").distinct())
         days = days_around(distinct_days(relevant, F.col("updated_at").cast("date")), before=1)
         notices = self.notices.read(days_around(days, after=1)).distinct()
         self.pairs.replace_days(self.pairs.on_days(pair_starts_with_results(notices), days), days)

@@ -38,7 +38,7 @@ class UpdateRate(StreamJob):
             .agg(F.count("*").alias("copies"))
             .withColumns({"batch": F.lit(batch).cast("bigint"), UPDATE_DAY: published.cast("date")})
         )
-        self.deliveries.append(self.deliveries.arrange(arrived))
+        self.deliveries.append(arrived)
         days = distinct_days(updates, published.cast("date"))
 
         # A batch that was applied twice has left the same rows twice.
@@ -105,7 +105,7 @@ class SourceOutages(StreamJob):
             .select("response_id", "feed", "run_ts", "competition_code", "http_status")
             .withColumn(RUN_DAY, F.col("run_ts").cast("date"))
         )
-        self.failures.append(self.failures.arrange(failed))
+        self.failures.append(failed)
         with cached(self._reopened(failed)) as reopened:
             first_day = reopened.agg(F.min("since").cast("date").cast("string")).first()[0]
             days = self.failures.days_from(first_day)

@@ -1,19 +1,21 @@
 """Stored tables, and the merges and replacements on them."""
 
+import shutil
 from datetime import date
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from pitchlake.operators.merge import MergeCounts, replace_where, upsert
 from pitchlake.session import new_workspace
 from pitchlake.sources.filesystem import Folder
-from pitchlake.sources.tables import DayTable, NotATable, RefusedWrite, Table, stored
+from pitchlake.sources.tables import DayTable, NotATable, RefusedWrite, Table, TableBusy, stored
 from tests.support.build import frame, on_disk
 from tests.support.compare import in_order, rows_of
-from tests.support.stops import stopping_at
+from tests.support.stops import Stopped, stopping_at
 
 MON, TUE, WED, THU = (date(2026, 1, day) for day in (5, 6, 7, 8))
 COLUMNS = "id int, note string, match_day date"
@@ -88,6 +90,52 @@ class TestStorage:
             Table(spark, table.folder.path, read_only=True).overwrite(rows())
 
 
+class TestHardStops:
+    def test_the_output_of_a_killed_append_is_never_published(self, table, rows, monkeypatch):
+        save = DataFrameWriter.save
+
+        def killed_before_job_commit(writer, path, **options):
+            save(writer, f"{path}/_temporary/0/task_20260110_0001_m_000000")
+            raise Stopped
+
+        with monkeypatch.context() as patch, pytest.raises(Stopped):
+            patch.setattr(DataFrameWriter, "save", killed_before_job_commit)
+            table.append(rows((4, "d", MON)))
+        table.append(rows((4, "d", MON)))
+        assert rows_of(table.read()) == [*START, (4, "d", MON)]
+
+    def test_a_half_published_append_is_hidden_from_readers_and_completed(self, spark, table, rows):
+        added = [(4, "d", MON), (5, "e", THU)]
+        with stopping_at(Folder, "move", 3):
+            table.append(rows(*added))
+        reader = DayTable(spark, table.folder.path, read_only=True)
+        with pytest.raises(TableBusy):
+            reader.read()
+        assert rows_of(table.read()) == rows_of(reader.read()) == START + added
+
+    @pytest.mark.parametrize("direction", ["out", "in"])
+    def test_a_folder_may_be_left_half_moved(self, table, rows, monkeypatch, direction):
+        """An object store renames a folder by copying and then deleting file after file."""
+        move, root, monday = Folder.move, on_disk(table.folder), f"match_day={MON}"
+
+        def cut_short(folder, source, target):
+            if (source if direction == "out" else target).strip("/") != monday:
+                return move(folder, source, target)
+            moved, copied, *_ = sorted((root / source.strip("/")).glob("*.parquet"))
+            destination = root / target.strip("/")
+            destination.mkdir()
+            shutil.move(moved, destination)
+            shutil.copy(copied, destination)
+            raise Stopped
+
+        old, new = ([(n, note, MON) for n in range(9)] for note in ("old", "new"))
+        table.stage(rows(*old).repartitionByRange(3, "id")).publish()
+        with monkeypatch.context() as patch, pytest.raises(Stopped):
+            patch.setattr(Folder, "move", cut_short)
+            table.stage(rows(*new).repartitionByRange(3, "id")).publish()
+        assert rows_of(table.read()) == new
+
+
 class TestReplace:
     def test_only_the_named_days_change_even_to_nothing(self, table, rows):
         untouched = files_of(table, WED)

@@ -150,7 +150,7 @@ class TestCompaction:
     @pytest.fixture
     def scattered(self, spark, lake):
         matches = [*map(match, range(25)), match(30, kickoff=EARLIER), match(31, kickoff=EARLIER)]
-        lake.silver.append(silver_frame(spark, matches).repartition(8))
+        lake.silver.stage(silver_frame(spark, matches).repartition(8)).publish()
         return rows_of(lake.matches())
 
     def test_a_day_gets_just_the_files_that_its_size_needs(self, lake, scattered):
