@@ -32,8 +32,8 @@ class Snapshot:
 
     @property
     def landing_files(self) -> DataFrame:
-        """The landing folder, one row per file."""
-        if self._folder.exists("landing"):
+        """The landing folder, one row per file. A lake in which nothing has landed has none."""
+        if self._folder.exists() and not self._folder.exists("landing_files.parquet"):
             return self._lake().landing.read_everything()
         return self._on_every_core(self._export("landing_files", schemas.LANDING_FILES))
 

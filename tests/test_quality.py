@@ -12,6 +12,7 @@ from pitchlake.quality import queries, sketches
 from pitchlake.quality.landing import audit_files
 from pitchlake.sources.tables import Table
 from tests.support.build import (
+    DAY,
     RUN_TS,
     as_json,
     entry,
@@ -48,6 +49,15 @@ def test_rejected_entries_are_quarantined_whole(spark, tmp_path):
     assert rows_of(held, "reason", "entry.score.fullTime.away") == [("bad_date", 4), ("null_id", 1)]
 
 
+def test_the_ledger_accepts_missing_input_but_not_unreadable_input(spark, tmp_path):
+    ledger = queries.daily_run_ledger(spark, str(tmp_path), DAY, DAY)
+    assert rows_of(ledger, "status", "files") == [("no_input", 0)]
+    # The broken export is made up for the test.
+    (tmp_path / "landing_files.parquet").write_text("this is not Parquet")
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        queries.daily_run_ledger(spark, str(tmp_path), DAY, DAY).collect()
+
+
 def test_distinct_counts_are_close_at_every_level(spark, snapshot, tmp_path):
     groups = defaultdict(list)
     bronze = pd.read_parquet(snapshot / "bronze_history.parquet")
