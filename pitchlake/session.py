@@ -4,7 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -86,16 +86,25 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 @contextmanager
-def preferring(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
-    """Apply, inside the block only, those of ``settings`` that the session leaves unset."""
-    applied = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in applied:
-        spark.conf.set(key, str(settings[key]))
+def overriding(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
+    """Apply ``settings`` inside the block, and leave the session as it was afterwards."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, str(value))
     try:
         yield
     finally:
-        for key in applied:
-            spark.conf.unset(key)
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
+def preferring(spark: SparkSession, settings: Mapping[str, object]) -> AbstractContextManager[None]:
+    """Like ``overriding``, but only with those of ``settings`` that the session leaves unset."""
+    unset = {key: value for key, value in settings.items() if spark.conf.get(key, None) is None}
+    return overriding(spark, unset)
 
 
 def side_by_side(spark: SparkSession, *actions: Callable[[], object]) -> list:

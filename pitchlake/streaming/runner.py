@@ -7,9 +7,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitchlake.functions.clock import period_number
-from pitchlake.session import new_workspace, preferring
+from pitchlake.session import new_workspace, overriding, preferring
 from pitchlake.sources.filesystem import many_small_files
 
+# The session setting for how many state stores a new checkpoint gets; by default one per core.
+# Spark would use the number of shuffle partitions, but every store has a fixed cost in each batch.
+STATE_STORES_SETTING = "spark.pitchlake.stateStores"
+
 # State without a watermark only grows, so it is kept off the heap and checkpointed as changes.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -39,9 +43,11 @@ def run(job: StreamJob, stream: DataFrame, checkpoint: str, every: str | None =
     """
     spark = stream.sparkSession
     trigger = {"processingTime": every} if every else {"availableNow": True}
-    stores = {"spark.sql.shuffle.partitions": spark.sparkContext.defaultParallelism}
-    with many_small_files(spark), preferring(spark, {**_STATE_SETTINGS, **stores}):
-        writer = job.track(stream).writeStream.foreachBatch(job.apply).trigger(**trigger)
+    tracked = job.track(stream)
+    stores = spark.conf.get(STATE_STORES_SETTING, str(spark.sparkContext.defaultParallelism))
+    sizing = {} if tracked is stream else {"spark.sql.shuffle.partitions": stores}
+    with many_small_files(spark), preferring(spark, _STATE_SETTINGS), overriding(spark, sizing):
+        writer = tracked.writeStream.foreachBatch(job.apply).trigger(**trigger)
         writer.start(outputMode="update", checkpointLocation=checkpoint).awaitTermination()
 
 

@@ -5,12 +5,13 @@ from datetime import date, datetime, timedelta
 import pytest
 
 from pitchlake.plans.medallion import backfill
+from pitchlake.session import overriding
 from pitchlake.sources.lake import Lake
 from pitchlake.sources.tables import DayTable
 from pitchlake.streaming.layers import IngestArrivals, LiveLeagueStats, SilverFromFeed
 from pitchlake.streaming.matches import KickoffToResult, ScoreAlerts
 from pitchlake.streaming.monitors import SourceOutages, UpdateRate
-from pitchlake.streaming.runner import in_waves, run
+from pitchlake.streaming.runner import STATE_STORES_SETTING, in_waves, run
 from tests.support.build import (
     DAY,
     RUN_TS,
@@ -131,6 +132,13 @@ def test_a_late_failure_bridges_two_incidents(spark, deliver, tmp_path):
     assert rows_of(job.incidents.read(), *incidents) == expected
 
 
+def test_state_is_sized_apart_from_the_sessions_shuffles(spark, deliver, tmp_path):
+    with overriding(spark, {STATE_STORES_SETTING: 2}):
+        deliver(ScoreAlerts(spark, str(tmp_path / "job")), feed_frame(spark, [update(1, 1, at(0))]))
+    assert len(list(tmp_path.glob("checkpoint/state/0/[0-9]*"))) == 2
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+
+
 def test_a_replay_delivers_every_row_once_in_order_of_arrival(spark):
     feed = feed_frame(spark, [update(n, 1, at(n)) for n in range(9)])
     waves = [rows_of(wave, "update_id") for wave in in_waves(feed, "received_at", 3)]
