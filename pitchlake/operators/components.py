@@ -11,7 +11,7 @@ from pitchlake.session import materialize, rows_per_task
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """Label the nodes of an undirected graph, given as two text columns.
+    """Label the nodes of an undirected graph, given as two columns of texts or of integers.
 
     Returns ``(node, component)`` for every node linked to another. The label is some member of
     the component.
@@ -20,11 +20,13 @@ def connected_components(links: DataFrame) -> DataFrame:
     follows the lowest hash that it reached in any task. That removes a constant share of the
     nodes even on a long chain, so the passes are logarithmic in number and each works on a
     smaller graph. Links are spread by both of their ends, so no task gets all those of a hub.
+    The first pass uses every core; only what it leaves of the graph may finish in one task.
     """
     edges = _distinct_edges(links.toDF("node", "other"))
-    passes = []
+    spark, passes = links.sparkSession, []
     while count := edges.count():
-        shares = math.ceil(count / rows_per_task(links.sparkSession))
+        fewest = 1 if passes else max(2, spark.sparkContext.defaultParallelism)
+        shares = max(fewest, math.ceil(count / rows_per_task(spark)))
         leaders = materialize(_leaders(edges.repartition(shares, "node", "other"), len(passes)))
         passes.append(leaders)
         if shares == 1:
@@ -43,8 +45,9 @@ def _distinct_edges(pairs: DataFrame) -> DataFrame:
 
 
 def _leaders(edges: DataFrame, seed: int) -> DataFrame:
+    kind = dict(edges.dtypes)["node"]
     reached = edges.mapInArrow(
-        partial(tasks.lowest_linked, seed=seed), "node string, leader string, hash bigint"
+        partial(tasks.lowest_linked, seed=seed), f"node {kind}, leader {kind}, hash bigint"
     )
     return reached.groupBy("node").agg(F.min(F.struct("hash", "leader"))["leader"].alias("leader"))
 

@@ -80,24 +80,27 @@ def render_envelopes(rows: Iterable[tuple]) -> Iterator[str]:
     yield "\n]\n"
 
 
+def lowest_reached(root: np.ndarray, pairs: np.ndarray) -> np.ndarray:
+    """``root``, the lowest node that each node is known to reach, once ``pairs`` are linked too."""
+    root, pairs = root.copy(), root[pairs]
+    while len(pairs := pairs[pairs[:, 0] != pairs[:, 1]]):
+        np.minimum.at(root, pairs.max(axis=1), pairs.min(axis=1))
+        while not np.array_equal(root, root[root]):
+            root = root[root]
+        pairs = root[pairs]
+    return root
+
+
 def lowest_linked(batches: Batches, *, seed: int) -> Batches:
     """For each node of ``(node, other)`` links, the node with the lowest hash that they lead to."""
     links = [batch.to_pandas() for batch in batches]
     if not links:
         return
     ends, names = pd.factorize(pd.concat(links).to_numpy().ravel())
-    hashes = pd.util.hash_array(names, hash_key=f"{seed:016}").view("int64")
+    hashes = pd.util.hash_array(pd.util.hash_array(names) + np.uint64(seed)).view("int64")
     by_hash = np.argsort(hashes)
     pairs = np.argsort(by_hash)[ends].reshape(-1, 2)
-
-    root = np.arange(len(names))
-    while len(pairs):
-        np.minimum.at(root, pairs.max(axis=1), pairs.min(axis=1))
-        while not np.array_equal(root, root[root]):
-            root = root[root]
-        pairs = root[pairs]
-        pairs = pairs[pairs[:, 0] != pairs[:, 1]]
-    leader = by_hash[root]
+    leader = by_hash[lowest_reached(np.arange(len(names)), pairs)]
     found = pa.table({"node": names[by_hash], "leader": names[leader], "hash": hashes[leader]})
     yield from found.to_batches(_ROWS_PER_BATCH)
 
