@@ -12,10 +12,19 @@ from pyspark.sql import functions as F
 
 from pitchlake.llm.arrays import Ragged
 from pitchlake.llm.bpe import decode, encode
+from pitchlake.llm.context_mixing import score_texts, train_context_model
+from pitchlake.llm.frames import fold, text_bytes
 from pitchlake.llm.line_dedup import drop_common_lines
+from pitchlake.llm.neighbour_graph import build_graph
+from pitchlake.llm.neighbour_search import search
 from pitchlake.llm.packing import pack, with_word_count
-from pitchlake.llm.tables import read_documents
+from pitchlake.llm.quality_classifier import is_held_out, score_quality, train_quality_model
+from pitchlake.llm.quality_rules import apply_quality_rules, train_line_field
+from pitchlake.llm.simhash import near_duplicate_groups
+from pitchlake.llm.substring_dedup import remove_repeated_passages
+from pitchlake.llm.tables import read_documents, read_table
 from pitchlake.llm.token_counts import count_tokens
+from pitchlake.llm.unigrams import count_words, score_unigrams
 from pitchlake.llm.vocabulary import tokenizer_path
 
 CONTEXT_TOKENS = 2048
@@ -50,6 +59,58 @@ def token_counts(spark: SparkSession, folder: str, tokenizers: str | None = None
     )
 
 
+def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Each text's fingerprint over three-word shingles, and its group within three bits."""
+    groups = near_duplicate_groups(read_documents(spark, folder))
+    return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def nearest_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """For every twentieth embedding, the twenty others with the largest inner product."""
+    embeddings = read_table(spark, folder, "embeddings")
+    return search(build_graph(embeddings), embeddings.where(F.col("vec_id") % 20 == 0), k=20)
+
+
+def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """The measures of each text, and whether it has enough content to be kept."""
+    docs = read_documents(spark, folder)
+    measures = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    return apply_quality_rules(docs, train_line_field(docs)).select(
+        "doc_id", *measures, "base_failed", "kept", "content_share"
+    )
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Every text's probability by context mixing and by unigrams, learnt on six folds in seven."""
+    docs = read_documents(spark, folder).select("doc_id", (fold(7) == 2).alias("held_out"), "text")
+    training = docs.where(~F.col("held_out"))
+    mixed = score_texts(docs, train_context_model(training))
+    baseline = ["n_tokens", "n_known", "train_tokens", "base_score"]
+    return score_unigrams(mixed, count_words(training)).select(
+        "doc_id", "held_out", *baseline, "score", "bits_per_byte"
+    )
+
+
+def passage_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of each text without the 50-byte strings that an earlier document holds."""
+    return remove_repeated_passages(read_documents(spark, folder)).select(
+        "doc_id",
+        F.length(text_bytes()).cast("long").alias("n_bytes"),
+        (F.length(text_bytes()) - F.length("kept_bytes")).cast("long").alias("n_removed"),
+        F.size("removed_spans").cast("long").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """The quality of every text, by a model that has not seen the labels of one fold in five."""
+    docs, held_out = read_documents(spark, folder), is_held_out()
+    model = train_quality_model(docs, read_table(spark, folder, "labels").where(~held_out))
+    return score_quality(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "score", "predicted"
+    )
+
+
 def line_dedup(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of each text once long lines that three documents share stay in only one."""
     return drop_common_lines(read_documents(spark, folder)).select(
