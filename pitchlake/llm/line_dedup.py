@@ -16,8 +16,12 @@ from pitchlake.session import new_workspace, overriding
 
 _CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
-# Lets a join rely on the order inside each bucket's file, so that it merges without sorting.
-_TRUST_SORTED_BUCKETS = {"spark.sql.legacy.bucketedTableScan.outputOrdering": "true"}
+_WHILE_READING_RUNS = {
+    # Lets a join rely on the order inside each bucket's file, so that it merges without sorting.
+    "spark.sql.legacy.bucketedTableScan.outputOrdering": "true",
+    # Spark 4.1 takes a union of bucketed scans for bucketed, yet leaves equal keys apart in it.
+    "spark.sql.unionOutputPartitioning": "false",
+}
 
 
 class LineIndex:
@@ -62,15 +66,16 @@ class LineIndex:
                 return
             run = self._write(_combined(self.levels.pop(level)))
 
-    def entries(self) -> DataFrame:
-        """One ``(hash, owner, n_docs)`` for each line seen. At least one batch must be in."""
-        return _combined(self.runs)
+    def entries(self, min_docs: int = 1) -> DataFrame:
+        """A table with one entry per line that ``min_docs`` documents hold, once a batch is in."""
+        with overriding(self._spark, _WHILE_READING_RUNS):
+            return stored(_combined(self.runs).where(F.col("n_docs") >= min_docs))
 
     def _write(self, entries: DataFrame) -> DataFrame:
         # Spark keeps bucketing only for catalog tables. The name is needed just to plan the scan.
         name = f"line_run_{uuid.uuid4().hex}"
         writer = entries.repartition(self._buckets, "hash").write.format("parquet")
-        with overriding(self._spark, _TRUST_SORTED_BUCKETS):
+        with overriding(self._spark, _WHILE_READING_RUNS):
             writer = writer.bucketBy(self._buckets, "hash").sortBy("hash")
             writer.saveAsTable(name, path=new_workspace(self._spark))
         run = self._spark.table(name)
@@ -104,9 +109,8 @@ def drop_common_lines(
         index.add(lines.where(in_batch))
 
     # With a plain table on either side, adaptive execution splits the join for a hot line.
-    common = stored(index.entries().where(F.col("n_docs") >= min_docs))
     dropped = (
-        lines.join(common, "hash")
+        lines.join(index.entries(min_docs), "hash")
         .where(~F.col("doc_id").eqNullSafe(F.col("owner")))
         .groupBy("key")
         .agg(F.collect_set("line"))
