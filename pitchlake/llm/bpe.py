@@ -8,7 +8,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchlake.llm.arrays import Ragged, portions
@@ -27,16 +27,10 @@ def encode(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     their own and without a shuffle, so repeated rows stay and an empty table stays empty. Other
     columns pass through, nulls included; one named ``token_ids`` is replaced.
     """
-    encoder = once_per_worker(docs.sparkSession, _word_encoder, read_vocabulary(tokenizer_file))
-
-    def encode_texts(texts: Ragged) -> dict:
-        words, indices = spaced_words(texts)
-        encoded = pa.array(list(map(encoder(), words)), pa.large_binary())
-        packed = Ragged.of_bytes(encoded.take(indices.values))
-        ids = Ragged(packed.values.view(np.int32), packed.offsets[indices.offsets] // 4)
-        return {"token_ids": ids.as_lists()}
-
-    return measure_texts(docs, encode_texts, "token_ids array<int>", 4 << 20)
+    encoder = _encoder(docs.sparkSession, tokenizer_file)
+    return measure_texts(
+        docs, lambda texts: {"token_ids": encoder(texts).as_lists()}, "token_ids array<int>"
+    )
 
 
 def decode(rows: DataFrame, tokenizer_file: str) -> DataFrame:
@@ -45,25 +39,34 @@ def decode(rows: DataFrame, tokenizer_file: str) -> DataFrame:
     A null list is empty, null and unknown ids are skipped, and bytes that do not form a
     character become U+FFFD. Rows and other columns pass through as in ``encode``.
     """
-    spec = read_vocabulary(tokenizer_file)
-    if (json.loads(spec)["decoder"] or {}).get("type") != "ByteLevel":
-        raise ValueError(f"{tokenizer_file} has no byte-level decoder.")
-    spellings = once_per_worker(rows.sparkSession, _spellings, spec)
+    decoder = _decoder(rows.sparkSession, tokenizer_file)
 
     @F.arrow_udf("string")
     def decoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        unknown = len(spellings()) - 1
         for batch in batches:
             for part in portions(batch.value_lengths().fill_null(0).to_numpy(), 1 << 20):
-                ids = Ragged.of_lists(batch[part])
-                known = np.where((ids.values >= 0) & (ids.values < unknown), ids.values, unknown)
-                tokens = Ragged.of_bytes(spellings().take(known))
-                texts = Ragged(tokens.values, tokens.offsets[ids.offsets])
-                yield pa.array([str(text, "utf-8", "replace") for text in texts], pa.string())
+                yield decoder(Ragged.of_lists(batch[part]))
 
     return rows.withColumn("decoded", decoded("token_ids"))
 
 
+def round_trip(docs: DataFrame, tokenizer_file: str) -> DataFrame:
+    """``encode`` and ``decode`` in one pass, which needs one Python worker per task and not two.
+
+    Adds ``decoded`` and ``packed_ids``: the ids as little-endian 32-bit numbers, as training
+    shards store them.
+    """
+    spark = docs.sparkSession
+    encoder, decoder = _encoder(spark, tokenizer_file), _decoder(spark, tokenizer_file)
+
+    def there_and_back(texts: Ragged) -> dict:
+        ids = encoder(texts)
+        packed = Ragged(ids.values.astype("<u4").view(np.uint8), 4 * ids.offsets)
+        return {"packed_ids": packed.as_binary(), "decoded": decoder(ids)}
+
+    return measure_texts(docs, there_and_back, "packed_ids binary, decoded string")
+
+
 def merge_symbols(symbols: list[int], vocabulary: Vocabulary) -> list[int]:
     """Apply the leftmost merge of lowest rank until none is left, in ``O(n log n)``.
 
@@ -106,6 +109,34 @@ def _update(tree: list[int], node: int, key: int) -> None:
         node >>= 1
 
 
+def _encoder(spark: SparkSession, tokenizer_file: str) -> Callable[[Ragged], Ragged]:
+    word_encoder = once_per_worker(spark, _word_encoder, read_vocabulary(tokenizer_file))
+
+    def encode_texts(texts: Ragged) -> Ragged:
+        words, indices = spaced_words(texts)
+        encoded = pa.array(list(map(word_encoder(), words)), pa.large_binary())
+        packed = Ragged.of_bytes(encoded.take(indices.values))
+        return Ragged(packed.values.view(np.int32), packed.offsets[indices.offsets] // 4)
+
+    return encode_texts
+
+
+def _decoder(spark: SparkSession, tokenizer_file: str) -> Callable[[Ragged], pa.Array]:
+    spec = read_vocabulary(tokenizer_file)
+    if (json.loads(spec)["decoder"] or {}).get("type") != "ByteLevel":
+        raise ValueError(f"{tokenizer_file} has no byte-level decoder.")
+    spellings = once_per_worker(spark, _spellings, spec)
+
+    def decode_ids(ids: Ragged) -> pa.Array:
+        unknown = len(spellings()) - 1
+        known = np.where((ids.values >= 0) & (ids.values < unknown), ids.values, unknown)
+        tokens = Ragged.of_bytes(spellings().take(known))
+        texts = Ragged(tokens.values, tokens.offsets[ids.offsets])
+        return pa.array([str(text, "utf-8", "replace") for text in texts], pa.string())
+
+    return decode_ids
+
+
 def _word_encoder(spec: str) -> Callable[[bytes], bytes]:
     vocabulary = Vocabulary(spec)
 

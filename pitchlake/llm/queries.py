@@ -4,14 +4,10 @@ Where an operator produces texts or ids, its query reports their SHA-256 instead
 can be compared without storing the corpus again.
 """
 
-import hashlib
-
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitchlake.llm.arrays import Ragged
-from pitchlake.llm.bpe import decode, encode
+from pitchlake.llm.bpe import round_trip
 from pitchlake.llm.context_mixing import score_texts, train_context_model
 from pitchlake.llm.frames import fold, text_bytes
 from pitchlake.llm.line_dedup import drop_common_lines
@@ -33,19 +29,14 @@ CONTEXT_TOKENS = 2048
 def bpe_round_trip(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
     """Encode every text with the 50k byte-level vocabulary, and decode the ids again."""
     vocabulary = tokenizer_path("byte_bpe_50k.json", tokenizers)
-    return decode(encode(read_documents(spark, folder), vocabulary), vocabulary).select(
+    return round_trip(read_documents(spark, folder), vocabulary).select(
         "doc_id",
-        F.size("token_ids").cast("long").alias("n_tokens"),
-        F.arrow_udf(_digest_ids, "string")("token_ids").alias("ids_sha256"),
+        F.expr("length(packed_ids) DIV 4").alias("n_tokens"),
+        F.sha2("packed_ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
 
-def _digest_ids(ids: pa.Array) -> pa.Array:
-    digests = [hashlib.sha256(row.astype("<u4")).hexdigest() for row in Ragged.of_lists(ids)]
-    return pa.array(digests, pa.string())
-
-
 def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Where each document goes in sequences of 512 to 4,096 words."""
     return pack(with_word_count(read_documents(spark, folder)), "n_words")
