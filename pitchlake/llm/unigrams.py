@@ -85,6 +85,7 @@ def _count_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     for texts in (texts for batch in batches for texts in in_portions(batch[0], _PORTION_BYTES)):
         counted = split_words(lower_ascii(texts))[0].as_binary().value_counts()
         pending.append(pa.table(counted.flatten(), ["word", "count"]))
+        pending.append(pa.table({"word": [b""], "count": [len(texts)]}))
         if sum(table.nbytes for table in pending) > 8 * _PORTION_BYTES:
             yield from _summed(pending)
             pending = []
