@@ -107,7 +107,8 @@ class _Lines:
         columns = [
             np.ones(len(self.n_words)),
             1 / self.n_words,
-            self.monotony**2,
+            3 * self.monotony**2,
+            3 * np.minimum(self.kinds["symbol"] / self.n_words, 1),
             self.is_duplicate,
             self.n_repeat_words / self.n_words,
             # The root spreads out the small shares, where the labels part.
@@ -117,7 +118,7 @@ class _Lines:
 
     def plain_labels(self) -> np.ndarray:
         """Prose is content. Markup, menus, shouting, figures and repeats are boilerplate."""
-        noisy = (self.share_of("symbol", "exclamation") > 0.1) | (self.monotony > 0.8)
+        noisy = (self.share_of("symbol", "exclamation") > 0.1) | (self.monotony > 0.75)
         wordless = (self.share_of("lower", "wide") < 0.4) & (self.n_words >= 3)
         prose = (self.share_of("lower", "wide") > 0.75) & (self.n_words >= 3)
         return np.select(
