@@ -9,9 +9,6 @@ home. A collision of hashes only sends more bytes along, so nothing depends on t
 Texts are rows of ``(key, doc_id, data)``. Fragments add their ``start`` and their ``home``.
 """
 
-from collections.abc import Iterator
-from functools import partial
-
 import numpy as np
 import pandas as pd
 import pyarrow as pa
@@ -39,15 +36,20 @@ _STRETCH = 4096
 _HOME_BITS, _SHARED_BIT = np.uint64(0xFFFF_FFFE), np.uint64(1)
 
 
-def shared_fragments(texts: DataFrame, window: int, block_bytes: int) -> DataFrame:
+def shared_fragments(
+    texts: DataFrame, window: int, block_bytes: int, stride: int, grain: int = _STRETCH
+) -> DataFrame:
     """Fragments that cover every window that more than one text holds.
 
     An anchor's home is a stretch of one text that holds it: that with the lowest hash. The anchors
     of a copied passage thus share a home, and the passage travels in one piece. Texts are dealt
     into blocks, and a block asks once for each of its anchors, however many texts hold it.
+
+    Up to ``stride`` windows share an anchor; with 1, a window is its own. One anchor in ``grain``
+    always starts a fragment, so that texts which hold different parts of a passage are cut alike.
     """
     n_bytes = texts.agg(F.sum(F.length("data"))).first()[0]
-    blocks, buckets = shares_of(n_bytes, block_bytes), shares_of(n_bytes, 4 * block_bytes)
+    blocks, buckets = shares_of(n_bytes, block_bytes), shares_of(n_bytes, stride * block_bytes // 4)
     twins = Window.partitionBy("block", "key").orderBy("key")
     dealt = (
         texts.withColumn("block", F.pmod(F.xxhash64("key"), F.lit(blocks)))
@@ -56,18 +58,13 @@ def shared_fragments(texts: DataFrame, window: int, block_bytes: int) -> DataFra
         .where("twin = 1")
         .groupBy("block")
     )
-    questions = dealt.applyInArrow(lambda block: _ask(block, window, buckets), _PARCELS)
+    questions = dealt.applyInArrow(lambda block: _ask(block, window, stride, buckets), _PARCELS)
     answers = questions.groupBy("receiver").applyInArrow(_answer, _PARCELS)
     return dealt.cogroup(answers.groupBy("receiver")).applyInArrow(
-        lambda block, parcels: _cut_at_homes(block, parcels, window, buckets), _FRAGMENTS
+        lambda block, parcels: _cut(block, parcels, window, stride, grain, buckets), _FRAGMENTS
     )
 
 
-def anchored_fragments(texts: DataFrame, window: int, stride: int) -> DataFrame:
-    """Fragments of about ``stride`` windows that cover all windows, each anchor its own home."""
-    return texts.mapInArrow(partial(_cut_at_anchors, window=window, stride=stride), _FRAGMENTS)
-
-
 def widest_stride(window: int) -> int:
     """How many windows may share an anchor, which then is a little over half a window long."""
     return max(1, (window - 6) // 4 * 2)
@@ -118,10 +115,10 @@ def _choose_anchors(words: np.ndarray, window: int, stride: int) -> np.ndarray:
     return place - (place - starts) // stride * stride
 
 
-def _ask(block: pa.Table, window: int, buckets: int) -> pa.Table:
+def _ask(block: pa.Table, window: int, stride: int, buckets: int) -> pa.Table:
     """For each bucket, the block's distinct anchors with the best home that it can offer."""
     texts = Ragged.of_bytes(block["data"])
-    runs = _Runs(texts, window, widest_stride(window))
+    runs = _Runs(texts, window, stride)
     keys = Ragged.of_bytes(block["key"])
     stretch = ((runs.first - texts.offsets[runs.row]) // _STRETCH).astype(np.uint64)
     homes = (eight_bytes(keys.values)[keys.offsets[runs.row]] + stretch) * GOLDEN >> 32
@@ -167,33 +164,19 @@ def _records(parcels: pa.Table) -> tuple[np.ndarray, np.ndarray]:
     return senders, packed.values.view(np.uint64)
 
 
-def _cut_at_homes(block: pa.Table, parcels: pa.Table, window: int, buckets: int) -> pa.Table:
+def _cut(
+    block: pa.Table, parcels: pa.Table, window: int, stride: int, grain: int, buckets: int
+) -> pa.Table:
+    """Join the shared runs that adjoin and have one home into fragments of bounded length."""
     texts = Ragged.of_bytes(block["data"])
-    runs = _Runs(texts, window, widest_stride(window))
-    senders, records = _records(parcels)
+    runs, (senders, records) = _Runs(texts, window, stride), _records(parcels)
     answer = pd.Index(senders << 32 | records >> 32).get_indexer(runs.short_anchor(buckets))
     shared = np.flatnonzero(answer >= 0)
-    return _cut(block, texts, runs, shared, records[answer[shared]] & _HOME_BITS, window)
-
-
-def _cut_at_anchors(
-    batches: Iterator[pa.RecordBatch], window: int, stride: int
-) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for part in portions(Ragged.of_bytes(batch["data"]).lengths, 1 << 16):
-            rows = pa.table(batch[part])
-            texts = Ragged.of_bytes(rows["data"])
-            runs = _Runs(texts, window, stride)
-            everything = np.arange(len(runs.row))
-            yield from _cut(rows, texts, runs, everything, runs.anchor, window).to_batches()
+    homes = records[answer[shared]] & _HOME_BITS
+    gaps, breaks = shared - np.arange(len(shared)), np.cumsum(runs.anchor[shared] % grain == 0)
+    groups = run_offsets(runs.row[shared], homes, gaps, breaks)
 
-
-def _cut(
-    rows: pa.Table, texts: Ragged, runs: _Runs, chosen: np.ndarray, homes: np.ndarray, window: int
-) -> pa.Table:
-    """Join the ``chosen`` runs that adjoin and share a home into fragments of bounded length."""
-    groups = run_offsets(runs.row[chosen], homes, chosen - np.arange(len(chosen)))
-    opening, closing = chosen[groups[:-1]], chosen[groups[1:] - 1]
+    opening, closing = shared[groups[:-1]], shared[groups[1:] - 1]
     stops = runs.first[closing] + runs.count[closing]
     parts = -(-(stops - runs.first[opening]) // _STRETCH)
     group = np.repeat(np.arange(len(parts)), parts)
@@ -201,8 +184,8 @@ def _cut(
     lengths = np.minimum(stops[group] - firsts, _STRETCH) + window - 1
     return pa.table(
         {
-            "key": rows["key"].take(row),
-            "doc_id": rows["doc_id"].take(row),
+            "key": block["key"].take(row),
+            "doc_id": block["doc_id"].take(row),
             "start": firsts - texts.offsets[row],
             "home": homes[groups[group]].view(np.int64),
             "data": Ragged(texts.values[ranges(firsts, lengths)], offsets_of(lengths)).as_binary(),

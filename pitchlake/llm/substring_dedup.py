@@ -8,11 +8,11 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitchlake.llm.arrays import Ragged, offsets_of, portions, run_offsets, sums
-from pitchlake.llm.fragments import anchored_fragments, shared_fragments, widest_stride
+from pitchlake.llm.fragments import shared_fragments, widest_stride
 from pitchlake.llm.frames import row_key, shares_of, spare_name, stored, text_bytes, with_fields
 from pitchlake.llm.suffix_arrays import common_prefixes, suffix_array
 
@@ -21,6 +21,9 @@ _SPANS = "array<struct<start: long, end: long>>"
 # Put between fragments so that runs of one byte stay short. It never occurs in UTF-8.
 _SEPARATOR = 0xFF
 
+# About how many windows a fragment has in each further pass over crowded homes.
+_GRAINS = (256, 16, 1)
+
 
 def remove_repeated_passages(
     docs: DataFrame, window: int = 50, whole_characters: bool = False, shard_bytes: int = 1 << 20
@@ -41,9 +44,8 @@ def remove_repeated_passages(
     texts = docs.where(F.isnotnull("doc_id") & (F.octet_length("text") >= window)).select(
         row_key().alias("key"), F.col("doc_id").cast("long"), text_bytes().alias("data")
     )
-    fragments = shared_fragments(texts, window, shard_bytes)
-    strides = sorted({max(1, widest_stride(window) // 2), 1}, reverse=True)
-    repeats = _repeated_spans(fragments, window, shard_bytes, strides)
+    fragments = shared_fragments(texts, window, shard_bytes, widest_stride(window))
+    repeats = _repeated_spans(fragments, window, shard_bytes, _GRAINS)
 
     def cut(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
@@ -58,13 +60,14 @@ def remove_repeated_passages(
 
 
 def _repeated_spans(
-    fragments: DataFrame, window: int, shard_bytes: int, strides: Sequence[int]
+    fragments: DataFrame, window: int, shard_bytes: int, grains: Sequence[int]
 ) -> DataFrame:
     """``(key, spans)``: the parts of each text's fragments that a smaller id holds too.
 
     Equal fragments are sorted once, under their smallest id. Those of a home that would overfill
-    a shard are texts to a further pass, which cuts them finer by the next of ``strides``. The
-    last one gives each window a home of its own.
+    a shard, mostly one passage with different edges, are the texts of a further pass. It trims
+    them to their shared windows and cuts them by the next of ``grains``, so that they come out
+    equal. After the last pass a home has no more fragments than it has windows.
     """
     summary = {"digest": F.unhex(F.md5("data")), "length": F.length("data")}
     fragments = stored(fragments.withColumns(summary))
@@ -74,24 +77,26 @@ def _repeated_spans(
     n_bytes, largest = homes.agg(F.sum("n_bytes"), F.zeroifnull(F.max("n_bytes"))).first()
     shards = shares_of(n_bytes, shard_bytes)
 
-    if strides and largest > shard_bytes:
+    if grains and largest > shard_bytes:
         crowded = homes.where(F.col("n_bytes") > shard_bytes)
-        finer = anchored_fragments(distinct.join(crowded, "home", "left_semi"), window, strides[0])
+        texts = stored(distinct.join(crowded, "home", "left_semi").drop("home"))
+        finer = shared_fragments(texts, window, shard_bytes, 1, grains[0])
         found = _sort_shards(distinct.join(crowded, "home", "left_anti"), window, shards)
-        found = found.unionByName(_repeated_spans(finer, window, shard_bytes, strides[1:]))
+        found = found.unionByName(_repeated_spans(finer, window, shard_bytes, grains[1:]))
     else:
         found = _sort_shards(distinct, window, shards)
 
+    def in_text(span: Column) -> Column:
+        return F.struct([(F.col("start") + span[edge]).alias(edge) for edge in ("start", "end")])
+
     # Every fragment is its digest's first or a whole repeat. Only the first needs its spans.
     firsts = distinct.select("key", F.col("doc_id").alias("first_id")).join(found, "key", "left")
     whole = F.array(F.struct(F.lit(0).alias("start"), F.col("length").alias("end")))
     spans = F.when(F.col("doc_id") > F.col("first_id"), whole).otherwise(F.col("spans"))
-    shifted = [(F.col("start") + F.col("span")[edge]).alias(edge) for edge in ("start", "end")]
     return (
         fragments.join(stored(firsts).withColumnRenamed("key", "digest"), "digest")
-        .select("key", "start", F.explode(spans).alias("span"))
         .groupBy("key")
-        .agg(F.collect_list(F.struct(*shifted)).alias("spans"))
+        .agg(F.flatten(F.collect_list(F.transform(spans, in_text))).alias("spans"))
     )
 
 

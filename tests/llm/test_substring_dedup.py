@@ -11,7 +11,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from pitchlake.llm import substring_dedup
-from pitchlake.llm.fragments import shared_fragments
+from pitchlake.llm.fragments import shared_fragments, widest_stride
 from pitchlake.llm.frames import row_key, text_bytes
 from pitchlake.llm.substring_dedup import remove_repeated_passages
 from pitchlake.llm.suffix_arrays import common_prefixes, suffix_array
@@ -69,7 +69,8 @@ def test_a_passage_in_every_document_is_cut_finer_until_its_shards_are_small(spa
     def flank(seed: int) -> str:
         return "".join(Random(seed).choices("ab", k=30))
 
-    docs = [(number, flank(number) + prose(0, 8) + flank(-number)) for number in range(300)]
+    passage = "".join(Random(0).choices("cdefgh", k=100))
+    docs = [(n, flank(n) + passage[n % 17 : 100 - n % 19] + flank(n + 500)) for n in range(300)]
     largest, sort_shards = [], substring_dedup._sort_shards
 
     def measuring(fragments, *args):
@@ -80,14 +81,14 @@ def test_a_passage_in_every_document_is_cut_finer_until_its_shards_are_small(spa
     monkeypatch.setattr(substring_dedup, "_sort_shards", measuring)
     found = remove_repeated_passages(documents(spark, docs), shard_bytes=4000)
     assert rows_of(found, *RESULT) == expected_cuts(docs)
-    assert len(largest) == 3 and max(largest) <= 4000
+    assert len(largest) >= 3 and max(largest) <= 4000
 
 
 def test_only_shared_text_travels_and_a_passage_in_one_piece(spark):
     passage = prose(0, 200)
     docs = [(1, prose(1, 300) + passage), (2, passage + prose(2, 300)), (3, prose(3, 300))]
     texts = documents(spark, docs).select(row_key(), "doc_id", text_bytes())
-    fragments = shared_fragments(texts.toDF("key", "doc_id", "data"), 50, 1000)
+    fragments = shared_fragments(texts.toDF("key", "doc_id", "data"), 50, 1000, widest_stride(50))
     sizes = rows_of(fragments, "doc_id", "length(data)")
     assert [doc_id for doc_id, _ in sizes] == [1, 2]
     assert all(0 <= size - len(passage.encode()) < 50 for _, size in sizes)
