@@ -5,11 +5,12 @@ nodes that are new in the beam to be scored, and it is done when none of them ge
 dealt into blocks and the queries travel to it, so no task holds the whole of either.
 """
 
-from functools import partial, reduce
+from functools import reduce
+from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData, PandasCogroupedOps
 from pyspark.sql import functions as F
 
 from pitchlake.llm.arrays import Ragged, offsets_of, run_offsets
@@ -23,6 +24,8 @@ _BEAMS = (
 )
 _FINDS = "query long, node long, score double, links array<long>"
 
+_OPENING_NODES = 256
+
 
 def search(
     graph: NeighbourGraph,
@@ -30,7 +33,8 @@ def search(
     k: int = 20,
     beam: int = 128,
     block_nodes: int = 4096,
-    block_queries: int = 256,
+    block_queries: int = 128,
+    task_requests: int = 8192,
 ) -> DataFrame:
     """``(query_id, rank, vec_id, score)`` for the ``k`` nearest nodes that each query finds.
 
@@ -38,8 +42,13 @@ def search(
     are ignored. A query never finds the node with its own id. Scores are inner products of the
     original vectors in double precision, ranked from 1 with ties to the smaller id. A wider
     ``beam`` finds more of the true neighbours. Without queries or nodes there are no rows.
+
+    A task scores about ``task_requests`` requests to ``block_nodes`` nodes, or advances
+    ``block_queries`` beams. A block that more queries ask for is copied to several tasks.
     """
     beam, blocks = max(beam, k + 1), shares_of(graph.size, block_nodes)
+    dealt = graph.nodes.withColumn("block", _block_of(F.col("node"), blocks))
+    dimensions = graph.dimensions
     # A search opens at the node with the query's id, if there is one, and others of its block.
     opening = F.struct(
         _block_of(F.col("node"), blocks).alias("block"), F.array("node").alias("wanted")
@@ -52,12 +61,24 @@ def search(
         F.array(opening).alias("frontier"),
     )
     beams, is_open, finished = stored(beams), F.size("frontier") > 0, []
-    while True:
+    # Only the best of the opening nodes are followed, so that the floor is high from the start.
+    for width in chain([k + 1], repeat(beam)):
         finished.append(beams.where(~is_open))
         if not (n_open := beams.where(is_open).count()):
             break
-        groups = shares_of(n_open, block_queries)
-        beams = stored(_hop(graph, beams.where(is_open), beam, blocks, groups))
+        beams = beams.where(is_open)
+        requests = beams.select(
+            "query",
+            "vector",
+            F.when(F.size("scores") > k, F.array_min("scores")).otherwise(-np.inf).alias("floor"),
+            (F.size("nodes") == 0).alias("is_opening"),
+            F.inline("frontier"),
+        )
+        meetings = _cogrouped(dealt, requests, task_requests if n_open > task_requests else None)
+        finds = meetings.applyInArrow(
+            lambda block, asked: _score_requests(block, asked, dimensions), _FINDS
+        )
+        beams = stored(_advanced(beams, finds, width, blocks, shares_of(n_open, block_queries)))
 
     others = F.filter(F.arrays_zip("nodes", "scores"), lambda found: found.nodes != F.col("query"))
     ranked = F.posexplode(F.slice(others, 1, k)).alias("place", "found")
@@ -75,26 +96,30 @@ def _block_of[T: (Column, np.ndarray)](nodes: T, blocks: int) -> T:
     return (nodes % modulus + modulus) * 1_583_458_089 % modulus % blocks
 
 
-def _hop(graph: NeighbourGraph, beams: DataFrame, beam: int, blocks: int, groups: int) -> DataFrame:
-    floor = F.coalesce(F.get("scores", beam - 1), F.lit(-np.inf)).alias("floor")
-    is_opening = (F.size("nodes") == 0).alias("is_opening")
-    requests = beams.select("query", "vector", floor, is_opening, F.inline("frontier"))
-    dealt = graph.nodes.withColumn("block", _block_of(F.col("node"), blocks)).groupBy("block")
-    score = partial(_score_requests, beam=beam, dimensions=graph.dimensions)
-    finds = dealt.cogroup(requests.groupBy("block")).applyInArrow(lambda a, b: score(a, b), _FINDS)
+def _cogrouped(nodes: DataFrame, requests: DataFrame, limit: int | None) -> PandasCogroupedOps:
+    """Each block with its requests, salted where they are more than ``limit``."""
+    if limit is None:
+        return nodes.groupBy("block").cogroup(requests.groupBy("block"))
+    salts = stored(requests.groupBy("block").agg(F.ceil(F.count("*") / limit).alias("salts")))
+    every, own = F.expr("explode(sequence(0, salts - 1))"), F.expr("pmod(xxhash64(query), salts)")
+    nodes = nodes.join(salts, "block").withColumn("salt", every).drop("salts")
+    requests = requests.join(salts, "block").withColumn("salt", own).drop("salts")
+    return nodes.groupBy("block", "salt").cogroup(requests.groupBy("block", "salt"))
+
 
-    def grouped(rows: DataFrame):
+def _advanced(beams: DataFrame, finds: DataFrame, width: int, blocks: int, groups: int) -> DataFrame:
+    def grouped(rows: DataFrame) -> GroupedData:
         return rows.withColumn("group", F.pmod(F.xxhash64("query"), F.lit(groups))).groupBy("group")
 
-    advance = partial(_advance, beam=beam, blocks=blocks)
-    return grouped(beams).cogroup(grouped(finds)).applyInArrow(lambda a, b: advance(a, b), _BEAMS)
+    both = grouped(beams).cogroup(grouped(finds))
+    return both.applyInArrow(lambda held, found: _advance(held, found, width, blocks), _BEAMS)
 
 
-def _score_requests(block: pa.Table, requests: pa.Table, beam: int, dimensions: int) -> pa.Table:
+def _score_requests(block: pa.Table, requests: pa.Table, dimensions: int) -> pa.Table:
     """The wanted nodes of a block that reach the floor of the asking query's beam."""
     block = block.sort_by("node")
     nodes, vectors = block["node"].to_numpy(), as_matrix(block["vector"], dimensions)
-    entries = np.arange(0, len(nodes), max(1, len(nodes) // beam))
+    entries = np.arange(0, len(nodes), max(1, len(nodes) // _OPENING_NODES))
     found, scores = [np.zeros(0, np.int64)], [np.zeros(0)]
     for vector, wanted, floor, is_opening in zip(
         as_matrix(requests["vector"], dimensions),

@@ -36,7 +36,8 @@ def test_descent_and_search_find_most_neighbours_beside_a_crowd_of_copies(spark)
     assert graph.nodes.where(F.size("links").between(12, 48)).count() == graph.size == 1800
 
     queries = rows.where("vec_id % 20 = 0")
-    found = search(graph, queries, k=10, beam=48, block_nodes=500, block_queries=40).collect()
+    small_tasks = {"block_nodes": 500, "block_queries": 40, "task_requests": 50}
+    found = search(graph, queries, k=10, beam=48, **small_tasks).collect()
     wanted = true_neighbours(vectors, range(0, 1800, 20), 10)
     assert len(found) == len(wanted)
     assert len({(row.query_id, row.vec_id) for row in found} & wanted) >= 0.9 * len(wanted)
