@@ -12,11 +12,11 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchlake.llm.arrays import GOLDEN, Ragged, eight_bytes
-from pitchlake.llm.frames import measure_texts, text_bytes
+from pitchlake.llm.frames import Measure, measure_texts, text_bytes
 from pitchlake.llm.texts import in_portions, lower_ascii
 
 # Ends a text, and fills the history before its first byte. It never occurs in UTF-8.
@@ -80,13 +80,18 @@ def score_texts(docs: DataFrame, model: ContextModel) -> DataFrame:
     are scored on their own and without a shuffle, so repeated rows stay and an empty table stays
     empty. Other columns pass through, nulls included; those named like a result are replaced.
     """
-    orders, tables = model.orders, docs.sparkSession.sparkContext.broadcast(model.tables)
+    return measure_texts(docs, *context_scorer(docs.sparkSession, model), portion_bytes=4 << 20)
+
+
+def context_scorer(spark: SparkSession, model: ContextModel) -> tuple[Measure, str]:
+    """The measure behind ``score_texts`` and its columns, for use in another pass over the texts."""
+    orders, tables = model.orders, spark.sparkContext.broadcast(model.tables)
 
     def score(texts: Ragged) -> dict:
         bits = code_lengths(texts, ContextModel(orders, tables.value))
         return {"score": -bits * np.log10(2), "bits_per_byte": bits / (texts.lengths + 1)}
 
-    return measure_texts(docs, score, "score double, bits_per_byte double", 8 << 20)
+    return score, "score double, bits_per_byte double"
 
 
 def code_lengths(texts: Ragged, model: ContextModel) -> np.ndarray:

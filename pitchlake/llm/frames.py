@@ -14,6 +14,9 @@ from pitchlake.llm.arrays import Ragged
 from pitchlake.llm.texts import in_portions
 from pitchlake.session import new_workspace, overriding
 
+# Computes columns, by name, with a value for each of a portion of texts.
+Measure = Callable[[Ragged], Mapping[str, object]]
+
 _WHILE_STORING = {
     # The written table replaces the shuffles that led to it, so their disk is freed at once.
     "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
@@ -73,10 +76,7 @@ def with_fields(rows: DataFrame, result: Column) -> DataFrame:
 
 
 def measure_texts(
-    docs: DataFrame,
-    measure: Callable[[Ragged], Mapping[str, object]],
-    columns: str,
-    portion_bytes: int = 1 << 20,
+    docs: DataFrame, measure: Measure, columns: str, portion_bytes: int = 1 << 20
 ) -> DataFrame:
     """Add ``columns``, which ``measure`` computes from the texts, a portion at a time.
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchlake.llm.bpe import round_trip
-from pitchlake.llm.context_mixing import score_texts, train_context_model
+from pitchlake.llm.context_mixing import context_scorer, train_context_model
 from pitchlake.llm.frames import fold, text_bytes
 from pitchlake.llm.line_dedup import drop_common_lines
 from pitchlake.llm.neighbour_graph import build_graph
@@ -75,9 +75,9 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Every text's probability by context mixing and by unigrams, learnt on six folds in seven."""
     docs = read_documents(spark, folder).select("doc_id", (fold(7) == 2).alias("held_out"), "text")
     training = docs.where(~F.col("held_out"))
-    mixed = score_texts(docs, train_context_model(training))
+    mixing = context_scorer(spark, train_context_model(training))
     baseline = ["n_tokens", "n_known", "train_tokens", "base_score"]
-    return score_unigrams(mixed, count_words(training)).select(
+    return score_unigrams(docs, count_words(training), alongside=mixing).select(
         "doc_id", "held_out", *baseline, "score", "bits_per_byte"
     )
 

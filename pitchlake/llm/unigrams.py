@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitchlake.llm.arrays import Ragged, offsets_of, sums
-from pitchlake.llm.frames import measure_texts, spare_name, stored, text_bytes
+from pitchlake.llm.frames import Measure, measure_texts, spare_name, stored, text_bytes
 from pitchlake.llm.texts import in_portions, lower_ascii, split_words
 
 _PORTION_BYTES = 4 << 20
@@ -24,7 +24,12 @@ def count_words(docs: DataFrame) -> DataFrame:
     return stored(parts.groupBy("word").agg(F.sum("count").alias("count")))
 
 
-def score_unigrams(docs: DataFrame, counts: DataFrame, broadcast_words: int = 1 << 19) -> DataFrame:
+def score_unigrams(
+    docs: DataFrame,
+    counts: DataFrame,
+    broadcast_words: int = 1 << 19,
+    alongside: tuple[Measure, str] | None = None,
+) -> DataFrame:
     """Replace ``text`` by ``n_tokens``, ``n_known``, ``train_tokens`` and ``base_score``.
 
     A text's tokens are its words and one end. The score sums ``log10((c + 1) / (N + V + 1))`` over
@@ -32,6 +37,7 @@ def score_unigrams(docs: DataFrame, counts: DataFrame, broadcast_words: int = 1
 
     At most ``broadcast_words`` of the commonest short words are looked up inside the tasks, so
     that no hot word is shuffled. All others are joined, and the bound never changes the result.
+    Another model can score the texts ``alongside``, in the same pass and the same Python worker.
 
     A null or empty text has just its end. Repeated rows stay, and an empty table stays empty.
     Other columns pass through, nulls included; those named like a result are replaced.
@@ -45,11 +51,13 @@ def score_unigrams(docs: DataFrame, counts: DataFrame, broadcast_words: int = 1
     frequent = docs.sparkSession.sparkContext.broadcast(frequent.toArrow().combine_chunks())
 
     own, key, known, logs = (spare_name() for _ in range(4))
+    other, other_columns = alongside or (lambda texts: {}, "")
+    columns = f"{own} struct<words: long, known: long, logs: double, rest: array<binary>>"
     looked_up = measure_texts(
         docs,
-        lambda texts: {own: _look_up(texts, frequent.value)},
-        f"{own} struct<words: long, known: long, logs: double, rest: array<binary>>",
-        2 * _PORTION_BYTES,
+        lambda texts: {own: _look_up(texts, frequent.value), **other(texts)},
+        f"{columns}, {other_columns}" if alongside else columns,
+        _PORTION_BYTES,
     )
     # The numbers are drawn once, as the table is written, and only read from there.
     looked_up = stored(looked_up.drop("text").withColumn(key, F.monotonically_increasing_id()))
