@@ -118,9 +118,10 @@ class _Lines:
 
     def plain_labels(self) -> np.ndarray:
         """Prose is content. Markup, menus, shouting, figures and repeats are boilerplate."""
-        noisy = (self.share_of("symbol", "exclamation") > 0.1) | (self.monotony > 0.75)
-        wordless = (self.share_of("lower", "wide") < 0.4) & (self.n_words >= 3)
-        prose = (self.share_of("lower", "wide") > 0.75) & (self.n_words >= 3)
+        marks, letters = self.share_of("symbol", "exclamation"), self.share_of("lower", "wide")
+        noisy = (marks > 0.08) | (self.monotony > 0.75)
+        wordless = (letters < 0.4) & (self.n_words >= 3)
+        prose = (letters > 0.75) & (marks < 0.03) & (self.monotony < 0.6) & (self.n_words >= 3)
         return np.select(
             [noisy | wordless | self.is_duplicate, prose], [BOILERPLATE, CONTENT], UNKNOWN
         )

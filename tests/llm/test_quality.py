@@ -63,6 +63,7 @@ class TestChainField:
 class TestQualityRules:
     def test_measures_and_verdicts(self, spark):
         training = [(n, page(junk if n % 3 == 0 else prose, n)) for n in range(60)]
+        training += [(n, f"{junk(n, 9)}\n{page(prose, n)}\n{junk(-n, 9)}") for n in range(60, 80)]
         field = train_line_field(documents(spark, with_odd_rows(training), "key", "lines"))
         framed = "\n".join([junk(0, 8), "", prose(1, 40), prose(2, 40), junk(2, 8)])
         clean = [(1, framed), (2, prose(3, 20)), (3, prose(4, 30_000)), (4, page(prose, 99))]
