@@ -4,7 +4,6 @@ import json
 from array import array
 from collections.abc import Callable, Iterator
 from functools import lru_cache
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -13,7 +12,14 @@ from pyspark.sql import functions as F
 
 from pitchlake.llm.arrays import Ragged, portions
 from pitchlake.llm.frames import measure_texts, once_per_worker
-from pitchlake.llm.vocabulary import REMEMBERED_WORDS, Vocabulary, read_vocabulary, spaced_words
+from pitchlake.llm.vocabulary import (
+    NO_SYMBOL,
+    PORTION_BYTES,
+    REMEMBERED_WORDS,
+    Vocabulary,
+    read_vocabulary,
+    spaced_words,
+)
 
 # The bytes that a byte-level vocabulary writes as themselves. The others follow from U+0100.
 _PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
@@ -28,9 +34,11 @@ def encode(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     columns pass through, nulls included; one named ``token_ids`` is replaced.
     """
     encoder = _encoder(docs.sparkSession, tokenizer_file)
-    return measure_texts(
-        docs, lambda texts: {"token_ids": encoder(texts).as_lists()}, "token_ids array<int>"
-    )
+
+    def ids_of(texts: Ragged) -> dict:
+        return {"token_ids": encoder(texts).as_lists()}
+
+    return measure_texts(docs, ids_of, "token_ids array<int>", PORTION_BYTES)
 
 
 def decode(rows: DataFrame, tokenizer_file: str) -> DataFrame:
@@ -64,7 +72,7 @@ def round_trip(docs: DataFrame, tokenizer_file: str) -> DataFrame:
         packed = Ragged(ids.values.astype("<u4").view(np.uint8), 4 * ids.offsets)
         return {"packed_ids": packed.as_binary(), "decoded": decoder(ids)}
 
-    return measure_texts(docs, there_and_back, "packed_ids binary, decoded string")
+    return measure_texts(docs, there_and_back, "packed_ids binary, decoded string", PORTION_BYTES)
 
 
 def merge_symbols(symbols: list[int], vocabulary: Vocabulary) -> list[int]:
@@ -73,12 +81,12 @@ def merge_symbols(symbols: list[int], vocabulary: Vocabulary) -> list[int]:
     Leaf ``size + i`` of the tree holds ``rank * size + i`` for the pair that starts at symbol
     ``i``, and every other node the least of its children, so the root names the next merge.
     """
-    size, rank_of, merged = len(symbols), vocabulary.ranks.get, vocabulary.merged
+    size, ranks, merged = len(symbols), vocabulary.ranks, vocabulary.merged
     unranked = len(merged)
     no_merge = unranked * size
-    symbols = [*symbols, None]
+    symbols = [*symbols, NO_SYMBOL]
     tree = [no_merge] * size
-    tree += [rank_of(pair, unranked) * size + i for i, pair in enumerate(pairwise(symbols))]
+    tree += [ranks[symbols[i]].get(symbols[i + 1], unranked) * size + i for i in range(size)]
     for node in range(size - 1, 0, -1):
         left, right = tree[2 * node], tree[2 * node + 1]
         tree[node] = left if left < right else right
@@ -90,13 +98,13 @@ def merge_symbols(symbols: list[int], vocabulary: Vocabulary) -> list[int]:
         following = after[place] = after[absorbed]
         before[following] = place
         token = symbols[place] = merged[rank]
-        symbols[absorbed] = None
+        symbols[absorbed] = NO_SYMBOL
         _update(tree, size + absorbed, no_merge)
         if previous >= 0:
-            rank = rank_of((symbols[previous], token), unranked)
+            rank = ranks[symbols[previous]].get(token, unranked)
             _update(tree, size + previous, rank * size + previous)
-        _update(tree, size + place, rank_of((token, symbols[following]), unranked) * size + place)
-    return [symbol for symbol in symbols if symbol is not None]
+        _update(tree, size + place, ranks[token].get(symbols[following], unranked) * size + place)
+    return [symbol for symbol in symbols if symbol != NO_SYMBOL]
 
 
 def _update(tree: list[int], node: int, key: int) -> None:

@@ -3,14 +3,20 @@
 from collections.abc import Callable
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
-from itertools import pairwise
 
 import numpy as np
 from pyspark.sql import DataFrame
 
 from pitchlake.llm.arrays import Ragged, sums
 from pitchlake.llm.frames import measure_texts, once_per_worker
-from pitchlake.llm.vocabulary import REMEMBERED_WORDS, Vocabulary, read_vocabulary, spaced_words
+from pitchlake.llm.vocabulary import (
+    NO_SYMBOL,
+    PORTION_BYTES,
+    REMEMBERED_WORDS,
+    Vocabulary,
+    read_vocabulary,
+    spaced_words,
+)
 
 
 def count_tokens(docs: DataFrame, tokenizer_file: str) -> DataFrame:
@@ -28,7 +34,7 @@ def count_tokens(docs: DataFrame, tokenizer_file: str) -> DataFrame:
         counts = np.fromiter(map(counter(), words), np.int64, len(words))
         return {"n_bytes": texts.lengths, "n_tokens": sums(counts[indices.values], indices.offsets)}
 
-    return measure_texts(docs, count, "n_bytes long, n_tokens long", 4 << 20)
+    return measure_texts(docs, count, "n_bytes long, n_tokens long", PORTION_BYTES)
 
 
 def count_merges(symbols: list[int], vocabulary: Vocabulary) -> int:
@@ -37,29 +43,32 @@ def count_merges(symbols: list[int], vocabulary: Vocabulary) -> int:
     A merge leaves outdated entries in the heap. They are known by their place no longer starting
     a pair of their rank.
     """
-    size, rank_of, merged = len(symbols), vocabulary.ranks.get, vocabulary.merged
-    ranked = enumerate(map(rank_of, pairwise(symbols)))
-    heap = [(rank, place) for place, rank in ranked if rank is not None]
-    heapify(heap)
+    size, ranks, merged = len(symbols), vocabulary.ranks, vocabulary.merged
     # The extra symbol closes the list at both ends, as index ``size`` and as index -1.
-    symbols = [*symbols, None]
+    symbols = [*symbols, NO_SYMBOL]
     after, before = list(range(1, size + 1)), list(range(-1, size))
+    heap = [
+        (rank, place)
+        for place in range(size)
+        if (rank := ranks[symbols[place]].get(symbols[place + 1])) is not None
+    ]
+    heapify(heap)
 
     merges = 0
     while heap:
         rank, place = heappop(heap)
         absorbed = after[place]
-        if rank_of((symbols[place], symbols[absorbed])) != rank:
+        if ranks[symbols[place]].get(symbols[absorbed]) != rank:
             continue
         merges += 1
         token = symbols[place] = merged[rank]
-        symbols[absorbed] = None
+        symbols[absorbed] = NO_SYMBOL
         previous = before[place]
         following = after[place] = after[absorbed]
         before[following] = place
-        if (rank := rank_of((symbols[previous], token))) is not None:
+        if (rank := ranks[symbols[previous]].get(token)) is not None:
             heappush(heap, (rank, previous))
-        if (rank := rank_of((token, symbols[following]))) is not None:
+        if (rank := ranks[token].get(symbols[following])) is not None:
             heappush(heap, (rank, place))
     return merges
 

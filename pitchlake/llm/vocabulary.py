@@ -19,6 +19,12 @@ from pitchlake.llm.texts import is_space
 # How many words' results a worker remembers.
 REMEMBERED_WORDS = 1 << 19
 
+# How much text is searched for repeated words at a time.
+PORTION_BYTES = 4 << 20
+
+# Stands where a symbol was merged away or the piece has ended. It merges with nothing.
+NO_SYMBOL = -1
+
 # The bytes in which the UTF-8 of some white space ends. U+3000 is the last such character.
 _SPACE_ENDINGS = sorted({chr(code).encode()[-1] for code in range(0x3001) if chr(code).isspace()})
 
@@ -41,6 +47,7 @@ def read_vocabulary(path: str) -> str:
         or '"add_prefix_space": true' in splitter
         or any(model.get(option) for option in options)
         or any(token[flag] for token in spec["added_tokens"] for flag in flags)
+        or any(re.search(r"[\s.,]", token["content"]) for token in spec["added_tokens"])
     ):
         raise ValueError(f"{path} is not a plain byte-level BPE vocabulary.")
     return text
@@ -49,14 +56,16 @@ def read_vocabulary(path: str) -> str:
 def spaced_words(texts: Ragged) -> tuple[list[bytes], Ragged]:
     """The distinct words, each with the white space before it, and the texts as indices of them.
 
-    The split patterns of byte-level vocabularies never join a word to the white space after it,
-    so these stretches can be tokenised on their own, and each distinct one only once.
+    The split patterns of byte-level vocabularies never join a word to the white space, full stop
+    or comma after it, so these stretches can be tokenised on their own, each distinct one once.
     """
     may_end_space = np.zeros(256, bool)
     may_end_space[_SPACE_ENDINGS] = True
     cuts = np.zeros(len(texts.values) + 1, bool)
     spaces = np.flatnonzero(is_space(texts.values))
     cuts[spaces] = ~may_end_space[texts.values[spaces - 1]]
+    stops = np.flatnonzero((texts.values == ord(".")) | (texts.values == ord(",")))
+    cuts[stops] = (texts.values[stops - 1] >= ord("a")) & (texts.values[stops - 1] <= ord("z"))
     cuts[texts.offsets] = True
     offsets = np.flatnonzero(cuts)
     words = Ragged(texts.values, offsets).as_binary().dictionary_encode()
@@ -65,7 +74,7 @@ def spaced_words(texts: Ragged) -> tuple[list[bytes], Ragged]:
 
 
 class Vocabulary:
-    """The merges of a tokenizer: ``ranks`` by pair of ids, and the ``merged`` id by rank."""
+    """The merges of a tokenizer: ``ranks[left][right]`` by ids, and the ``merged`` id by rank."""
 
     def __init__(self, text: str):
         spec, library = json.loads(text), Tokenizer.from_str(text)
@@ -76,7 +85,10 @@ class Vocabulary:
         longest_first = sorted(self._added, key=len, reverse=True)
         self._added_pattern = re.compile(f"({'|'.join(map(re.escape, longest_first)) or '(?!)'})")
         merges = [m.split(" ") if isinstance(m, str) else m for m in spec["model"]["merges"]]
-        self.ranks = {(ids[left], ids[right]): rank for rank, (left, right) in enumerate(merges)}
+        last_id = max([*ids.values(), *self._added.values()])
+        self.ranks: list[dict[int, int]] = [{} for _ in range(last_id + 2)]
+        for rank, (left, right) in enumerate(merges):
+            self.ranks[ids[left]][ids[right]] = rank
         self.merged = [ids[left + right] for left, right in merges]
 
     def pieces(self, word: bytes) -> Iterator[list[int]]:

@@ -21,7 +21,7 @@ from tests.support.compare import in_order, rows_of
 BYTES, WORDS = tokenizer_path("byte_bpe_50k.json"), tokenizer_path("word_bpe_49k.json")
 DOCS = with_odd_rows([(1, prose(1, 50)), (2, prose(2, 20_000)), (3, "a" * 30_001 + " " * 5000)])
 
-awkward = st.sampled_from([*" \n\t\xa0 \x85\x1c'sA1.é́…", "'ll", "aa", "<|endoftext|>"])
+awkward = st.sampled_from([*" \n\t\xa0 \x85\x1c'sA1.,é́…", "'ll", "aa", "<|endoftext|>"])
 texts = st.lists(awkward | st.characters(codec="utf-8"), max_size=30).map("".join)
 
 
