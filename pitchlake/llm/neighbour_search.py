@@ -31,7 +31,7 @@ def search(
     graph: NeighbourGraph,
     queries: DataFrame,
     k: int = 20,
-    beam: int = 128,
+    beam: int = 256,
     block_nodes: int = 4096,
     block_queries: int = 128,
     task_requests: int = 8192,
@@ -61,8 +61,8 @@ def search(
         F.array(opening).alias("frontier"),
     )
     beams, is_open, finished = stored(beams), F.size("frontier") > 0, []
-    # Only the best of the opening nodes are followed, so that the floor is high from the start.
-    for width in chain([k + 1], repeat(beam)):
+    # The beam starts narrow, so that its floor is high before many nodes are measured against it.
+    for width in chain([k + 1, max(k + 1, beam // 3)], repeat(beam)):
         finished.append(beams.where(~is_open))
         if not (n_open := beams.where(is_open).count()):
             break
