@@ -1,7 +1,7 @@
 """The jobs that an operator or a scheduler starts on a lake. Each method is a subcommand."""
 
 from collections.abc import Iterator
-from datetime import UTC, date, datetime
+from datetime import UTC, date, datetime, timedelta
 from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,12 +17,16 @@ from pitchlake.plans import (
     maintenance,
     medallion,
     migration,
+    recovery,
     silver,
+    withdrawal,
 )
 from pitchlake.quality.layers import duplicated_fixtures
+from pitchlake.sources.filesystem import file_stream
 from pitchlake.sources.lake import Lake
 from pitchlake.sources.leagues import read_leagues
 from pitchlake.sources.snapshot import Snapshot
+from pitchlake.sources.tables import DayTable, Table
 from pitchlake.streaming import layers, matches, monitors, runner
 
 Follower = Literal["silver", "live-stats", "score-alerts", "results", "update-rate", "outages"]
@@ -98,7 +102,7 @@ class Commands:
             "outages": monitors.SourceOutages(spark, folder),
         }
         schema = schemas.API_RESPONSES if job == "outages" else schemas.MATCH_UPDATES
-        stream = spark.readStream.schema(schema).parquet(inbox)
+        stream = file_stream(spark).schema(schema).parquet(inbox)
         runner.run(jobs[job], stream, f"{folder}/checkpoint", every)
 
     def merge_feed(self, updates: str) -> silver.FeedMergeReport:
@@ -143,15 +147,29 @@ class Commands:
 
     def dedupe_fixtures(self) -> dict[str, int]:
         """Keep one id of every fixture that silver holds under several, and correct gold."""
-        surplus = duplicated_fixtures(self._lake.matches()).where("NOT is_kept")
-        return {"removed": maintenance.remove_matches(self._lake, surplus)}
+        copies = duplicated_fixtures(self._lake.matches(), prefer_results=True)
+        return {"removed": maintenance.remove_matches(self._lake, copies.where("NOT is_kept"))}
+
+    def withdraw_files(self, first: datetime, last: datetime) -> dict[str, int]:
+        """Move the files stamped in a local period from all layers to ``<lake>/withdrawn``."""
+        quarantine = DayTable(self._spark, f"{self._base}/withdrawn", "file_day")
+        outcomes = withdrawal.withdraw_files(self._lake, self._leagues, quarantine, first, last)
+        return dict(outcomes.groupBy("action").count().collect())
+
+    def recover_fields(self) -> None:
+        """Add to silver the team ids and venues that only the landing files have."""
+        recovery.recover_dropped_fields(self._lake.silver, self._lake.landing.read())
 
     def compact(
-        self, layer: migration.StoredLayer, rows_per_file: int = maintenance.ROWS_PER_FILE
+        self, layer: migration.StoredLayer, file_bytes: int = maintenance.FILE_BYTES
     ) -> None:
         """Rewrite a layer in as few files per day as their size allows."""
-        table = getattr(self._lake, layer)
-        maintenance.compact(table, table.read(), rows_per_file)
+        maintenance.compact_to_size(getattr(self._lake, layer), file_bytes)
+
+    def spent_folders(self, table: str, keep_days: int = 7) -> Iterator[str]:
+        """List the folders of a table's replaced files that a retention job may now delete."""
+        before = self._run_ts.date() - timedelta(keep_days)
+        return iter(Table(self._spark, f"{self._base}/{table}").spent_folders(before))
 
     def import_table(
         self, layer: migration.StoredLayer, source: str, format: str = "parquet"

@@ -4,13 +4,17 @@ The stamp is the local time of the extraction. It tells which day's run a file b
 which of two files is the newer.
 """
 
-from datetime import date
+import re
+from contextlib import suppress
+from datetime import date, datetime
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from pitchlake.functions.clock import to_local
 
+NAME_GLOB = "matches_data_*.json"
+
 _STAMPED_NAME = r"\Amatches_data_(\d{4})(\d\d)(\d\d)_(\d\d)(\d\d)(\d\d)\.json\z"
 _TIMESTAMP_TEXT = r"(\d+)-(\d\d)-(\d\d) (\d\d):(\d\d):(\d\d).*"
 
@@ -33,6 +37,9 @@ def feed_folder(path: Column) -> Column:
     return F.regexp_replace(path, r"/[^/]*\z", "")
 
 
-def name_glob(day: date | None = None) -> str:
-    """A pattern for the names of one local day's files, or of any day's."""
-    return "matches_data_*.json" if day is None else f"matches_data_{day:%Y%m%d}_*.json"
+def day_of_name(name: str) -> date | None:
+    """The day of the ``file_stamp`` of one name, for choosing files before any is opened."""
+    if stamp := re.fullmatch(r"matches_data_(\d{8})_(\d{6})\.json", name):
+        with suppress(ValueError):
+            return datetime.fromisoformat("T".join(stamp.groups())).date()
+    return None

@@ -1,14 +1,37 @@
 """Comparing team names that differ only in how they were typed."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pitchlake.session import materialize
 from pitchlake.tasks import compose_accents
 
 
 def fold_name(name: Column) -> Column:
     """``name`` with composed accents, in lower case and without surplus spaces."""
     # ASCII needs no composing, so most names never leave the JVM.
-    accented = F.when(F.octet_length(name) > F.length(name), name)
-    composed = F.coalesce(F.pandas_udf(compose_accents, "string")(accented), name)
-    return F.trim(F.regexp_replace(F.lower(composed), " {2,}", " "))
+    return _tidied(F.coalesce(_composed(F.when(_has_accents(name), name)), name))
+
+
+def with_folded_names(rows: DataFrame, *columns: str) -> DataFrame:
+    """Apply ``fold_name`` to columns that repeat their names, composing each name only once."""
+    name = F.col("name")
+    names = rows.select(F.explode(F.array(*columns)).alias("name")).where(_has_accents(name))
+    composed = materialize(names.distinct().withColumn("_composed", _composed(name)))
+    changed = composed.where("name != _composed")
+    for column in columns:
+        joined = rows.join(changed.withColumnRenamed("name", column), column, "left")
+        rows = joined.withColumn(column, _tidied(F.coalesce("_composed", column))).drop("_composed")
+    return rows
+
+
+def _has_accents(name: Column) -> Column:
+    return F.octet_length(name) > F.length(name)
+
+
+def _composed(name: Column) -> Column:
+    return F.pandas_udf(compose_accents, "string")(name)
+
+
+def _tidied(name: Column) -> Column:
+    return F.trim(F.regexp_replace(F.lower(name), " {2,}", " "))

@@ -25,9 +25,6 @@ START_RATING = 1500.0
 K_FACTOR = 20.0
 SCALE = 400.0
 
-# Legs run one after another, so they are far fewer and larger than a timeline's usual slices.
-_MAX_LEGS = 256
-
 _RATINGS = "competition_code string, team string, played bigint, rating double, peak_rating double"
 
 
@@ -40,13 +37,9 @@ def elo_ratings(silver: DataFrame) -> DataFrame:
         "away_team",
         "(sign(score_home - score_away) + 1) / 2 AS home_share",
     )
-    timeline = Timeline.of(
-        results,
-        "competition_code",
-        KICKOFF_ORDER,
-        slice_rows=rows_per_task(silver.sparkSession),
-        max_slices=_MAX_LEGS,
-    )
+    # Legs run one after another, so they are as large as a task allows.
+    leg_rows = rows_per_task(silver.sparkSession)
+    timeline = Timeline.of(results, "competition_code", KICKOFF_ORDER, slice_rows=leg_rows)
     ratings = no_rows(silver.sparkSession, _RATINGS)
     ordinary = _play(timeline.ordinary.withColumn("pool", F.lit(0)), ratings)
     if timeline.sliced is None:

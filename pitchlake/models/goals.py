@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitchlake.analytics.sides import team_results
+from pitchlake.models.strength import NotConverged
 from pitchlake.session import materialize
 
 # Every team starts as if it had scored and conceded this many goals at exactly the average rate,
@@ -18,6 +19,12 @@ PRIOR_GOALS = 12.0
 
 _LEAST_PROBABILITY = 1e-6
 
+# Attack and defence would overshoot each other in turn, so a pass goes only this share of the way.
+_DAMPING = 2 / 3
+
+# From this many expected goals on, the margin is as good as normally distributed.
+_NORMAL_FROM_GOALS = 200
+
 
 @dataclass(frozen=True)
 class GoalModel:
@@ -28,12 +35,12 @@ class GoalModel:
     factors: DataFrame
 
     @classmethod
-    def fit(cls, silver: DataFrame, passes: int = 2) -> "GoalModel":
+    def fit(cls, silver: DataFrame, tolerance: float = 0.01, max_passes: int = 500) -> "GoalModel":
         """Learn from the results in ``silver``.
 
         A factor is the ratio of a team's goals to those of an average team against the same
         opponents. The first pass takes the opponents as average; each further one uses their
-        factors from the pass before.
+        factors from the pass before, until none is off by more than the share ``tolerance``.
         """
         pairings = materialize(
             team_results(silver)
@@ -57,8 +64,8 @@ class GoalModel:
         other_mean = F.when(F.col("is_home"), away_mean).otherwise(home_mean)
 
         factors = pairings.selectExpr("team", "1D AS attack", "1D AS defence").limit(0)
-        for _ in range(passes):
-            factors = (
+        for _ in range(max_passes):
+            ratios = (
                 _with_factors(pairings, factors, "opponent")
                 .groupBy("team")
                 .agg(
@@ -66,7 +73,10 @@ class GoalModel:
                     _ratio("conceded", other_mean * F.col("opponent_attack")).alias("defence"),
                 )
             )
-        return cls(home_mean, away_mean, materialize(factors))
+            factors, furthest = _move_towards(ratios, factors)
+            if furthest <= tolerance:
+                return cls(home_mean, away_mean, factors)
+        raise NotConverged(f"The factors did not come within {tolerance} in {max_passes} passes.")
 
     def with_expected_goals(self, fixtures: DataFrame) -> DataFrame:
         """Add ``expected_home`` and ``expected_away``. Unknown teams count as average."""
@@ -98,6 +108,15 @@ def _with_factors(rows: DataFrame, factors: DataFrame, team: str) -> DataFrame:
     return rows.join(factors.toDF(team, *names), team, "left").fillna(1.0, names)
 
 
+def _move_towards(ratios: DataFrame, factors: DataFrame) -> tuple[DataFrame, float]:
+    """The next factors, stored, and the largest log ratio by which the present ones are off."""
+    gaps = {name: F.log(F.col(name) / F.col(f"team_{name}")) for name in ("attack", "defence")}
+    moved = ((F.col(f"team_{n}") * F.exp(_DAMPING * gap)).alias(n) for n, gap in gaps.items())
+    widest = F.greatest(*map(F.abs, gaps.values())).alias("gap")
+    stored = materialize(_with_factors(ratios, factors, "team").select("team", *moved, widest))
+    return stored.drop("gap"), stored.agg(F.max("gap")).first()[0] or 0.0
+
+
 def _ratio(goals: str, usual_per_meeting: Column) -> Column:
     # A decimal sum is exact, so the fit does not depend on the order of the rows.
     usual = F.sum((F.col("meetings") * usual_per_meeting).cast("decimal(28, 8)")).cast("double")
@@ -105,9 +124,24 @@ def _ratio(goals: str, usual_per_meeting: Column) -> Column:
 
 
 def _outcome_chances(home_mean: Column, away_mean: Column) -> Column:
+    """A struct of the chances of a ``home`` win, a ``draw`` and an ``away`` win, all above 0."""
+    total = home_mean + away_mean
+
+    def margin_above(goals: float) -> Column:
+        # Page's approximation of the normal distribution function.
+        z = (home_mean - away_mean - goals) / F.sqrt(total)
+        return (1 + F.tanh(0.7978845608 * (z + 0.044715 * z**3))) / 2
+
+    ahead, not_behind = margin_above(0.5), margin_above(-0.5)
+    ways = {"home": ahead, "draw": not_behind - ahead, "away": 1 - not_behind}
+    normal = F.struct([(chance + _LEAST_PROBABILITY).alias(way) for way, chance in ways.items()])
+    return F.when(total >= _NORMAL_FROM_GOALS, normal).otherwise(_summed(home_mean, away_mean))
+
+
+def _summed(home_mean: Column, away_mean: Column) -> Column:
     """Sum over each score the chance that one side reaches it and the other ties or stays below."""
     # Far enough into the tail for what is left out to be negligible.
-    most_goals = F.least(F.ceil(2 * F.greatest(home_mean, away_mean)) + 8, F.lit(1000)).cast("int")
+    most_goals = (F.ceil(2 * F.greatest(home_mean, away_mean)) + 8).cast("int")
 
     def sums(**values: Column) -> Column:
         return F.struct(*(value.alias(name) for name, value in values.items()))
@@ -133,4 +167,7 @@ def _outcome_chances(home_mean: Column, away_mean: Column) -> Column:
         home_at=F.exp(-home_mean),
         away_at=F.exp(-away_mean),
     )
-    return F.aggregate(F.sequence(F.lit(1), most_goals), no_goals, add_score)
+    scores = F.sequence(F.lit(1), most_goals)
+    return F.aggregate(
+        scores, no_goals, add_score, lambda s: sums(home=s.home, draw=s.draw, away=s.away)
+    )

@@ -1,91 +1,102 @@
 """Win, draw and loss probabilities for a match in play, from its score and clock.
 
-A live update is reduced to a *situation*: the home side's lead and the time since kick-off, both
-on a small fixed grid. Training data of any size is thereby counted down to at most 161 rows. A
-situation's probabilities are the shares of its outcomes, drawn towards those of the same lead at
-any time where it was seldom seen.
+A live update is reduced to a *situation*: the home side's lead and the five-minute step since
+kick-off. A situation's probabilities are the shares of its outcomes, drawn towards those of the
+same lead at any time where it was seldom seen. Those in turn are drawn towards a curve that rises
+with the lead, which also serves for leads that were never seen.
 """
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitchlake.functions.clock import parse_instant, seconds_between
 from pitchlake.functions.football import LIVE, has_final_score, has_score, match_outcome
+from pitchlake.operators.groups import join_null_safe
 from pitchlake.plans.feed import latest_updates
 from pitchlake.session import materialize
 
-# Leads beyond three goals are treated alike. A match takes 22 steps of five minutes, with the
-# break; where the kick-off is unreadable the clock is taken to stand at half time.
-_MAX_LEAD = 3
 _STEP_SECONDS = 300
-_LAST_STEP = 22
 
-# How many updates the shares of a whole lead count for in each of its situations.
+# How many updates the coarser estimate counts for in the finer one.
 _PRIOR_UPDATES = 10
 
+# On the curve, each goal of lead adds this much to the log-odds of a win against a draw.
+_LOG_ODDS_PER_GOAL = 1.2
+_LEAST_WEIGHT = 1e-9
+
 _SITUATION = ["lead", "step"]
 _OUTCOMES = {"p_home": "H", "p_draw": "D", "p_away": "A"}
 
 
 def live_updates(updates: DataFrame) -> DataFrame:
-    """Each update of a match in play, once, with its ``lead`` and clock ``step``."""
+    """Each update of a match in play, once, with its ``lead`` and clock ``step``.
+
+    The step is null where the kick-off is unreadable.
+    """
     elapsed = seconds_between(parse_instant(F.col("utc_date")), F.col("updated_at"))
-    step = F.coalesce(F.floor(elapsed / _STEP_SECONDS), F.lit(_LAST_STEP // 2))
-    lead = F.col("score_home") - F.col("score_away")
     return (
         updates.where(F.col("status").isin(*LIVE) & F.isnotnull("match_id") & has_score())
         .select(
             "update_id",
             "match_id",
-            _clamp(lead, -_MAX_LEAD, _MAX_LEAD).alias("lead"),
-            _clamp(step, 0, _LAST_STEP).alias("step"),
+            (F.col("score_home") - F.col("score_away")).alias("lead"),
+            F.floor(elapsed / _STEP_SECONDS).alias("step"),
         )
         .distinct()
     )
 
 
-def _clamp(value: Column, least: int, greatest: int) -> Column:
-    return F.greatest(F.least(value, F.lit(greatest)), F.lit(least)).cast("int")
-
-
 def final_outcomes(updates: DataFrame) -> DataFrame:
-    """``(match_id, actual)``: H, D or A by the last final score published for each match."""
+    """``(match_id, actual)``: H, D or A by the last final score published for each match.
+
+    They are stored, since Spark cannot split a busy match's join with the output of a window.
+    """
     finals = latest_updates(updates.where(has_final_score()))
-    return finals.select("match_id", match_outcome().alias("actual"))
+    return materialize(finals.select("match_id", match_outcome().alias("actual")))
 
 
 @dataclass(frozen=True)
 class LiveModel:
-    """``p_home``, ``p_draw`` and ``p_away`` for every situation on the grid."""
+    """For every situation seen, how often it ended as ``H``, ``D`` and ``A``."""
 
-    chances: DataFrame
+    counts: DataFrame
 
     @classmethod
     def fit(cls, updates: DataFrame) -> "LiveModel":
         """Learn from the live updates whose final score is in ``updates`` too."""
-        grid = updates.sparkSession.range(_LAST_STEP + 1, numPartitions=1).selectExpr(
-            "int(id) AS step", f"explode(sequence({-_MAX_LEAD}, {_MAX_LEAD})) AS lead"
+        ended_as = (
+            F.sum(F.when(F.col("actual") == one, F.col("count")).otherwise(0)).alias(one)
+            for one in _OUTCOMES.values()
         )
-        seen = (
-            live_updates(updates)
-            .join(final_outcomes(updates), "match_id")
-            .groupBy(*_SITUATION)
-            .agg(*(F.count_if(F.col("actual") == one).alias(one) for one in _OUTCOMES.values()))
+        per_match = live_updates(updates).groupBy("match_id", *_SITUATION).count()
+        seen = per_match.join(final_outcomes(updates), "match_id").groupBy(*_SITUATION)
+        return cls(materialize(seen.agg(*ended_as)))
+
+    def predict(self, updates: DataFrame) -> DataFrame:
+        """The probabilities at each live update, from nothing but that update."""
+        outcomes = list(_OUTCOMES.values())
+        by_situation = self.counts.select(*_SITUATION, F.struct(outcomes).alias("now"))
+        totals = F.struct([F.sum(one).alias(one) for one in outcomes]).alias("ever")
+        by_lead = materialize(self.counts.groupBy("lead").agg(totals))
+        rows = join_null_safe(live_updates(updates), by_situation, _SITUATION, "left")
+        chances = (
+            _drawn_towards("now", one, _drawn_towards("ever", one, _curve(one))).alias(name)
+            for name, one in _OUTCOMES.items()
         )
-        total, same_lead = F.expr("H + D + A"), Window.partitionBy("lead")
+        return rows.join(by_lead, "lead", "left").select("update_id", "match_id", *chances)
 
-        def chance(outcome: str) -> Column:
-            # One imagined update per outcome keeps each of them possible.
-            prior = (F.sum(outcome).over(same_lead) + 1) / (F.sum(total).over(same_lead) + 3)
-            return (F.col(outcome) + _PRIOR_UPDATES * prior) / (total + _PRIOR_UPDATES)
 
-        counts = grid.join(seen, _SITUATION, "left").fillna(0)
-        chances = (chance(outcome).alias(name) for name, outcome in _OUTCOMES.items())
-        return cls(materialize(counts.select(*_SITUATION, *chances)))
+def _drawn_towards(counts: str, outcome: str, prior: Column) -> Column:
+    seen = {one: F.zeroifnull(f"{counts}.{one}") for one in _OUTCOMES.values()}
+    return (seen[outcome] + _PRIOR_UPDATES * prior) / (sum(seen.values()) + _PRIOR_UPDATES)
 
-    def predict(self, updates: DataFrame) -> DataFrame:
-        """The probabilities at each live update, from nothing but that update."""
-        # The grid bounds this broadcast.
-        return live_updates(updates).join(F.broadcast(self.chances), _SITUATION).drop(*_SITUATION)
+
+def _curve(outcome: str) -> Column:
+    lead = F.col("lead").cast("double")
+    weights = {
+        one: F.exp(_LOG_ODDS_PER_GOAL * (sign * lead - F.abs(lead))) + _LEAST_WEIGHT
+        for one, sign in {"H": 1, "D": 0, "A": -1}.items()
+    }
+    return weights[outcome] / sum(weights.values())

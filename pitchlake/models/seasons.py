@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 from pitchlake.analytics.leagues import SEASON
 from pitchlake.analytics.sides import appearances, team_results
 from pitchlake.models.goals import GoalModel
+from pitchlake.operators.groups import join_null_safe
 
 
 def projected_points(past: DataFrame, fixtures: DataFrame) -> DataFrame:
-    """The points that each team with ``fixtures`` left can expect to end its season on.
+    """The points that each team can expect to end on, in the seasons that have ``fixtures`` left.
 
     Only the schedule of the fixtures is looked at. Their chances are learnt from ``past``.
     """
@@ -18,7 +19,7 @@ def projected_points(past: DataFrame, fixtures: DataFrame) -> DataFrame:
     to_come = appearances(forecasts).selectExpr(
         *SEASON, "team", "3 * IF(is_home, p_home, p_away) + p_draw AS expected"
     )
-    return (
+    lines = (
         team_results(past)
         .select(*SEASON, "team", "points")
         .unionByName(to_come, allowMissingColumns=True)
@@ -29,5 +30,5 @@ def projected_points(past: DataFrame, fixtures: DataFrame) -> DataFrame:
             F.count("expected").alias("remaining"),
             F.sum(F.coalesce("points", "expected")).alias("projected_points"),
         )
-        .where("remaining > 0")
     )
+    return join_null_safe(lines, materialize(scheduled.select(*SEASON).distinct()), SEASON, "semi")

@@ -46,7 +46,9 @@ def strength_ratings(
         F.ceil(F.count("*") / rows_per_task(silver.sparkSession)).alias("salts"),
         (F.sum("margin") - advantage * F.expr("sum(2 * at_home - meetings)")).alias("b"),
     )
-    # A team that has met very many others is salted over as many tasks as that needs.
+    # A team that has met very many others is salted over as many tasks as that needs. Spark can
+    # split the join that hands out the salts only if its other side is a plain table.
+    teams = materialize(teams)
     meetings = (
         pairings.join(teams.selectExpr("team AS opponent", "salts"), "opponent")
         .selectExpr("team", "opponent", "meetings", "pmod(xxhash64(team), salts) AS salt")

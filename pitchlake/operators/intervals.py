@@ -1,9 +1,12 @@
 """Joining events that lie close together in time."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitchlake.functions.clock import period_number, plus_seconds
+from pitchlake.session import materialize, rows_per_task
 
 
 def join_within(
@@ -19,17 +22,26 @@ def join_within(
     ``times`` names a column of ``earlier`` and one of ``later``; only ``key`` may be a column of
     both. ``how`` is ``inner`` or ``left``. Time is cut into periods of that length, and a row
     only meets rows of its own period and the next. A busy key is thus spread over many tasks,
-    and its rows are never all compared with each other.
+    and its rows are never all compared with each other. Where one period is crowded, its earlier
+    rows are salted, so that many tasks share the making of its pairs.
     """
     start, end = map(F.col, times)
     period = period_number(end, seconds)
     left = earlier.withColumn("_period", period_number(start, seconds))
-    right = later.withColumnRenamed(key, "_key").withColumn(
-        "_reaches", F.explode(F.array(period, period - 1))
-    )
-    close = [
-        F.col(key) == F.col("_key"),
-        F.col("_period") == F.col("_reaches"),
-        end.between(start, plus_seconds(start, seconds)),
-    ]
-    return left.join(right, close, how).drop("_key", "_period", "_reaches")
+    right = later.withColumn("_period", F.explode(F.array(period, period - 1)))
+
+    cell, most = [key, "_period"], math.isqrt(rows_per_task(earlier.sparkSession))
+    salts = F.ceil(F.count("*") / most).alias("_salts")
+    crowded = materialize(left.groupBy(*cell).agg(salts).where("_salts > 1"))
+    if not crowded.isEmpty():
+        count = F.coalesce("_salts", F.lit(1))
+        own, every = F.pmod(F.xxhash64(*earlier.columns), count), F.sequence(F.lit(0), count - 1)
+        left = left.join(crowded, cell, "left").withColumn("_salt", own)
+        right = right.join(crowded, cell, "left").withColumn("_salt", F.explode(every))
+        cell = [*cell, "_salt"]
+
+    twins = {name: f"_later_{name}" for name in cell}
+    close = [F.col(name) == F.col(twin) for name, twin in twins.items()]
+    close.append(end.between(start, plus_seconds(start, seconds)))
+    pairs = left.join(right.withColumnsRenamed(twins), close, how)
+    return pairs.select(*earlier.columns, *later.drop(key).columns)

@@ -1,4 +1,4 @@
-"""Changing some rows of a stored table while rewriting only the days that hold them."""
+"""Changing some rows of a stored table while rewriting only the files that hold them."""
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
@@ -7,12 +7,15 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from pitchlake.operators.groups import join_null_safe
-from pitchlake.session import cached
-from pitchlake.sources.tables import Day, DayTable, RefusedWrite, no_rows
+from pitchlake.session import cached, rows_per_task
+from pitchlake.sources.tables import FILE, Day, DayTable, RefusedWrite, no_rows
 
 # Brings a derived table in line, given some days and all of their rows.
 DeriveDays = Callable[[DataFrame, Sequence[Day]], None]
 
+# The most 64-bit words in the bitmap that screens stored keys for a large source.
+_BITMAP_WORDS = 1 << 22
+
 
 @dataclass(frozen=True)
 class MergeCounts:
@@ -27,10 +30,13 @@ def stored_or_empty(
     table: DayTable, like: DataFrame, days: Sequence[Day] | None = None
 ) -> DataFrame:
     """The table's rows, none before its first write, with at least the columns of ``like``."""
-    blank = no_rows(table.spark, like.schema)
     if not table.exists():
-        return blank
-    return table.read(days).unionByName(blank, allowMissingColumns=True)
+        return no_rows(table.spark, like.schema)
+    return _with_columns_of(like, table.read(days))
+
+
+def _with_columns_of(like: DataFrame, rows: DataFrame) -> DataFrame:
+    return rows.unionByName(no_rows(like.sparkSession, like.schema), allowMissingColumns=True)
 
 
 def upsert(
@@ -51,16 +57,22 @@ def upsert(
     and ``old.<column>``. For ``derive``, see ``rewrite_days``.
     """
     applies = F.lit(True) if only_if is None else only_if
+    since = table.version()
     with cached(source):
         offered = _check_source(source, key, table.day_column)
-        updated, outdated, old_days = _find_matches(table, source, key, offered, applies)
+        updated, outdated, old_days, files = _find_matches(table, source, key, offered, applies)
         counts = MergeCounts(offered.rows - updated - outdated, updated, outdated)
-        if counts.inserted or counts.updated:
+        if not (counts.inserted or counts.updated):
+            table.widen(source.schema)
+        elif derive:
             days = sorted({*offered.days, *old_days})
-            merged = _merged(stored_or_empty(table, source, days), source, key, only_if)
-            rewrite_days(table, merged, days, derive)
+            merged = _merged(stored_or_empty(table, source, days), source, key, applies)
+            rewrite_days(table, merged, days, derive, since)
+        elif files:
+            stored = _with_columns_of(source, table.read_files(files))
+            table.replace_files(_merged(stored, source, key, applies), files, since, key)
         else:
-            table.widen(source.schema)
+            table.replace_files(source, [], since, key)
     return counts
 
 
@@ -84,17 +96,20 @@ def _check_source(source: DataFrame, key: str, day: str) -> Row:
 
 def _find_matches(
     table: DayTable, source: DataFrame, key: str, offered: Row, applies: Column
-) -> tuple[int, int, list[Day]]:
-    """How many stored rows the source updates and leaves alone, and on which days they lie.
+) -> tuple[int, int, list[Day], list[str]]:
+    """How many stored rows the source updates and leaves alone, and their days and files.
 
-    This is the only look at the whole table, and it reads little more than the key. The key
-    range lets Parquet skip old files, and as the cached source has been measured by now, Spark
-    broadcasts a small one instead of shuffling the table's keys.
+    This is the only look at the whole table. It reads little more than the key, and the table's
+    keys are not shuffled: a source of few rows is broadcast, and a larger one screens them first.
     """
     if not offered.rows or not table.exists():
-        return 0, 0, []
+        return 0, 0, [], []
     in_range = F.col(key).between(offered.least_key, offered.greatest_key)
-    stored = stored_or_empty(table, source).where(in_range)
+    stored = _with_columns_of(source, table.read(with_file=True)).where(in_range)
+    if offered.rows <= rows_per_task(table.spark):
+        source = F.broadcast(source)
+    else:
+        stored = screened(stored, source, key, min(offered.rows, _BITMAP_WORDS))
     return (
         stored.alias("old")
         .join(source.alias("new"), key)
@@ -102,34 +117,48 @@ def _find_matches(
             F.count_if(applies),
             F.count("*") - F.count_if(applies),
             F.collect_set(f"old.{table.day_column}").cast("array<string>"),
+            F.collect_set(FILE),
         )
         .first()
     )
 
 
-def _merged(stored: DataFrame, source: DataFrame, key: str, only_if: Column | None) -> DataFrame:
-    carried = [f"old.{name}" for name in stored.columns if name not in source.columns]
-    changes = source
-    if carried or only_if is not None:
-        same_key = F.col(f"new.{key}") == F.col(f"old.{key}")
-        paired = source.alias("new").join(stored.alias("old"), same_key, "left")
-        if only_if is not None:
-            paired = paired.where(F.isnull(f"old.{key}") | only_if)
-        changes = paired.select("new.*", *carried)
-    return stored.join(changes.select(key), key, "anti").unionByName(changes)
+def screened(rows: DataFrame, others: DataFrame, key: str, words: int) -> DataFrame:
+    """The ``rows`` whose key is among ``others``, and a few more, found without shuffling them.
+
+    The other keys are hashed into a bitmap of so many 64-bit ``words``, which is broadcast.
+    """
+    word = F.pmod(F.shiftright(F.xxhash64(key), 6), F.lit(words))
+    bit = F.call_function("shiftleft", F.lit(1).cast("long"), F.hash(key))
+    bitmap = others.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    is_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bit) != 0)
+    return rows.join(F.broadcast(bitmap), is_set, "semi")
+
+
+def _merged(stored: DataFrame, source: DataFrame, key: str, applies: Column) -> DataFrame:
+    """One outer join pairs the rows. ``stored`` has all columns of ``source``."""
+    new_key, old_key = F.col(f"new.{key}"), F.col(f"old.{key}")
+    is_taken = new_key.isNotNull() & (old_key.isNull() | applies)
+
+    def chosen(name: str) -> Column:
+        old = F.col(f"old.{name}")
+        return F.when(is_taken, F.col(f"new.{name}")).otherwise(old) if name in offered else old
+
+    offered = set(source.columns)
+    paired = source.alias("new").join(stored.alias("old"), new_key == old_key, "full")
+    return paired.select(*(chosen(name).alias(name) for name in stored.columns))
 
 
 def rewrite_days(
-    table: DayTable, rows: DataFrame, days: Sequence[Day], derive: DeriveDays | None = None
+    table: DayTable, rows: DataFrame, days: Sequence[Day], derive: DeriveDays, since: str
 ) -> None:
     """Make ``rows`` the whole content of ``days``, and let ``derive`` follow them.
 
     ``derive`` gets the new rows before they are published. Were it the other way around, a run
     that stopped in between would find nothing to change the next time, and never get to it.
     """
-    staged = table.stage_days(rows, days)
-    if derive:
-        derive(staged.read(), days)
+    staged = table.stage_days(rows, days, since)
+    derive(staged.read(), days)
     staged.publish()
 
 
@@ -138,7 +167,7 @@ def replace_where(table: DayTable, rows: DataFrame, condition: Column) -> None:
 
     New rows that do not meet it are refused, since repeating the write would double them.
     """
-    in_scope = condition.eqNullSafe(True)
+    in_scope, since = condition.eqNullSafe(True), table.version()
     with cached(rows):
         replaced = stored_or_empty(table, rows).where(condition)
         touched = (
@@ -151,7 +180,7 @@ def replace_where(table: DayTable, rows: DataFrame, condition: Column) -> None:
             raise RefusedWrite(f"Some new rows do not meet {condition}.")
         days = [day for day, _ in touched]
         others = stored_or_empty(table, rows, days).where(~in_scope)
-        table.replace_days(others.unionByName(rows, allowMissingColumns=True), days)
+        table.replace_days(others.unionByName(rows, allowMissingColumns=True), days, since)
 
 
 def replace_groups(
@@ -159,8 +188,17 @@ def replace_groups(
     rows: DataFrame,
     groups: DataFrame,
     days: Sequence[Day],
-    derive: DeriveDays | None = None,
+    since: str | None = None,
 ) -> None:
-    """On ``days``, put ``rows`` in the place of the stored rows that match a row of ``groups``."""
-    others = join_null_safe(stored_or_empty(table, rows, days), groups, groups.columns, "anti")
-    rewrite_days(table, others.unionByName(table.on_days(rows, days)), days, derive)
+    """On ``days``, put ``rows`` in the place of the stored rows that match a row of ``groups``.
+
+    Only the files that hold such rows are rewritten.
+    """
+    since, keys, files = since or table.version(), groups.columns, []
+    rows = table.on_days(rows, days)
+    if table.exists():
+        held = join_null_safe(table.read(days, with_file=True), groups, keys, "semi")
+        files = held.agg(F.collect_set(FILE)).first()[0]
+        others = join_null_safe(table.read_files(files), groups, keys, "anti")
+        rows = others.unionByName(rows, allowMissingColumns=True)
+    table.replace_files(rows, files, since, *keys)

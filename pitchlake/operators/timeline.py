@@ -18,7 +18,11 @@ from pitchlake.session import materialize, rows_per_task
 
 SLICE = "_slice"
 
-_PROBES_PER_SLICE = 16
+# With this many sampled rows in each, a slice is all but sure to stay below twice its planned size.
+_PROBES_PER_SLICE = 64
+
+# Up to this many slices, their summaries are broadcast.
+_FEW_SLICES = 16_384
 
 # Sliced rows take about twice the work, so a key is left whole until it fills this many slices.
 _SLICES_WORTH_CUTTING = 8
@@ -36,6 +40,7 @@ class Timeline:
     order: Sequence[str]
     ordinary: DataFrame
     sliced: DataFrame | None = None
+    slices: int = 0
 
     @classmethod
     def of(
@@ -46,21 +51,21 @@ class Timeline:
         *,
         distinct: bool = False,
         slice_rows: int = 64_000,
-        max_slices: int = 16_384,
     ) -> "Timeline":
-        """Plan slices of ``slice_rows``, or larger ones if there would be over ``max_slices``.
+        """Plan slices of ``slice_rows``, or in a huge table larger ones, within ``rows_per_task``.
 
         This counts ``rows`` and, unless they are few, samples their key and order. Sliced rows
         are read once per window and therefore checkpointed, so give only the columns that are
         needed. ``distinct`` drops exact copies.
         """
-        sliced = None
-        if plan := _plan_slices(rows, key, order, slice_rows, max_slices):
+        sliced, slices = None, 0
+        if plan := _plan_slices(rows, key, order, slice_rows):
             hot, rows = rows.where(plan.is_oversized), rows.where(~plan.is_oversized)
             numbered = (hot.distinct() if distinct else hot).withColumn(SLICE, plan.slice_number)
-            sliced = materialize(numbered).repartitionById(plan.slices, SLICE)
+            sliced, slices = materialize(numbered).repartitionById(plan.slices, SLICE), plan.slices
         # For keys of ordinary size, one shuffle serves both the copies and the windows.
-        return cls(key, order, rows.repartition(key).distinct() if distinct else rows, sliced)
+        ordinary = rows.repartition(key).distinct() if distinct else rows
+        return cls(key, order, ordinary, sliced, slices)
 
     @property
     def rows(self) -> DataFrame:
@@ -158,8 +163,9 @@ class Timeline:
             .agg(*(value.alias(name) for name, value in summary.items()))
             .select(self.key, SLICE, F.struct(*carried).alias("_carried"))
         )
-        # One row per slice, so ``max_slices`` bounds this broadcast.
-        joined = sliced.join(F.broadcast(per_slice), [self.key, SLICE])
+        if self.slices <= _FEW_SLICES:
+            per_slice = F.broadcast(per_slice)
+        joined = sliced.join(per_slice, [self.key, SLICE])
         corrected = {name: combine(F.col(name), F.col("_carried")[name]) for name in summary}
         sliced = joined.withColumns(corrected).drop("_carried")
         return replace(self, ordinary=ordinary, sliced=sliced)
@@ -172,17 +178,18 @@ class _SlicePlan(NamedTuple):
 
 
 def _plan_slices(
-    rows: DataFrame, key: str, order: Sequence[str], slice_rows: int, max_slices: int
+    rows: DataFrame, key: str, order: Sequence[str], slice_rows: int
 ) -> _SlicePlan | None:
     """Where to cut which keys; None if no key needs it."""
     total, task_rows = rows.count(), rows_per_task(rows.sparkSession)
-    slice_rows = max(min(slice_rows, task_rows), total // max_slices)
-    key_rows = max(min(_SLICES_WORTH_CUTTING * slice_rows, task_rows), slice_rows)
+    # Sizes judged from a sample need a margin. Tiny ones are counted exactly.
+    most_rows = task_rows if task_rows <= _PROBES_PER_SLICE else task_rows // 2
+    slice_rows = min(max(slice_rows, total // _FEW_SLICES), most_rows)
+    key_rows = min(_SLICES_WORTH_CUTTING * slice_rows, most_rows)
     if total <= key_rows:
         return None
 
-    # The sample holds about ``probes * max_slices`` rows at most, and every ``probes``-th
-    # sampled row of an oversized key becomes a cut.
+    # Every ``probes``-th sampled row of an oversized key becomes a cut.
     probes = min(_PROBES_PER_SLICE, slice_rows)
     share = probes / slice_rows
     same_key, position = Window.partitionBy(key), F.struct(key, *order)

@@ -67,7 +67,8 @@ def append_new_files(
     bronze: DayTable, stamped: DataFrame, run_ts: datetime, days: Sequence[Day]
 ) -> None:
     """Append those ``stamped_files`` of some ``days`` that bronze does not hold yet."""
-    bronze.append(bronze_rows(_not_held(bronze, stamped, days), run_ts))
+    since = bronze.version()
+    bronze.append(bronze_rows(_not_held(bronze, stamped, days), run_ts), since)
 
 
 def catch_up(bronze: DayTable, files: DataFrame, run_ts: datetime) -> None:
@@ -76,11 +77,12 @@ def catch_up(bronze: DayTable, files: DataFrame, run_ts: datetime) -> None:
     The missing files are found by name, and only they are parsed. Their names are measured
     first, so that Spark broadcasts a short list instead of shuffling every body.
     """
+    since = bronze.version()
     missing = _not_held(bronze, files.selectExpr("file_path AS source_file"))
     with many_small_files(bronze.spark), cached(missing):
         if missing.count():
             new_files = files.join(missing.toDF("file_path"), "file_path", "semi")
-            bronze.append(bronze_rows(stamped_files(new_files), run_ts))
+            bronze.append(bronze_rows(stamped_files(new_files), run_ts), since)
 
 
 def _not_held(bronze: DayTable, files: DataFrame, days: Sequence[Day] | None = None) -> DataFrame:
@@ -103,9 +105,9 @@ def remove_reingested(bronze: DayTable) -> DataFrame:
         .agg(F.min(first_load).alias("first"), (F.count("*") - 1).alias("removed_rows"))
     )
     if days := distinct_days(kept.where("removed_rows > 0"), F.col("file_day")):
-        loads = with_lineage(bronze.read(days))
+        since, loads = bronze.version(), with_lineage(bronze.read(days))
         firsts = top_per_key(loads, ENVELOPE_KEY, ["ingestion_ts"], 1, "load").drop("load")
-        bronze.replace_days(firsts, days)
+        bronze.replace_days(firsts, days, since)
     return kept.select(
         "source_file",
         "competition_code",

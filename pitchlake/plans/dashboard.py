@@ -6,11 +6,12 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pitchlake import schemas
 from pitchlake.functions.football import goals, goals_per_match
 from pitchlake.operators.timeline import Timeline
 from pitchlake.session import materialize
 from pitchlake.sources.lake import Lake
-from pitchlake.sources.tables import DayTable
+from pitchlake.sources.tables import DayTable, no_rows
 
 # Shown in place of a kick-off time and of a team name that are not stored.
 UNKNOWN_TIME = "--:--"
@@ -34,7 +35,7 @@ def match_cards(silver: DataFrame) -> DataFrame:
 
 def goal_figures(gold: DataFrame) -> DataFrame:
     """Gold's figures as they are displayed: 0 where missing, and the mean with two decimals."""
-    return gold.selectExpr(
+    return gold.distinct().selectExpr(
         "league_name",
         "match_day",
         "zeroifnull(total_goals) AS total_goals",
@@ -86,6 +87,24 @@ def league_options(silver: DataFrame) -> DataFrame:
     )
 
 
+def day_overview(silver: DataFrame, gold: DataFrame | None) -> DataFrame:
+    """One day's selector, each league with the figures that gold holds for it, if any.
+
+    Both tables are given for that day only. There are no options while gold is missing.
+    """
+    if gold is None:
+        silver, gold = silver.limit(0), no_rows(silver.sparkSession, schemas.GOLD)
+    options = league_options(silver).join(goal_figures(gold), ["match_day", "league_name"], "left")
+    return options.select(
+        "league_name",
+        "option_number",
+        "matches",
+        F.isnotnull("total_goals").alias("has_stats"),
+        "total_goals",
+        "avg_goals_text",
+    )
+
+
 def text_pages(silver: DataFrame) -> DataFrame:
     """A ready-made page per day and named league, with one line per match in kick-off order.
 

@@ -11,10 +11,16 @@ from pitchlake import schemas
 from pitchlake.functions.clock import parse_instant, utc_literal
 from pitchlake.functions.file_names import landing_path
 from pitchlake.functions.football import asked_season
-from pitchlake.functions.strict_json import parse_whole, typed_field
+from pitchlake.functions.strict_json import (
+    ANY_VALUE,
+    allowing_repeated_keys,
+    member_text,
+    parse_whole,
+    typed_field,
+)
 from pitchlake.operators.groups import latest_per_key
 from pitchlake.plans.feed import latest_updates
-from pitchlake.session import cached
+from pitchlake.session import cached, materialize
 from pitchlake.sources.landing import LandingFolder
 from pitchlake.sources.leagues import with_league_name
 
@@ -23,6 +29,9 @@ log = logging.getLogger(__name__)
 # The UTC hours at which every feed's extractor is scheduled to run.
 RUN_HOURS_UTC = (8, 23)
 
+# Matches whose ids differ only in this many low bits are rendered as one piece of their file.
+_PIECE_BITS = 12
+
 
 @dataclass(frozen=True)
 class ExtractionReport:
@@ -33,16 +42,16 @@ class ExtractionReport:
     skipped: dict[str, int]
 
 
-def classify_responses(responses: DataFrame, match_type: str = "variant") -> DataFrame:
+def classify_responses(responses: DataFrame, match_type: str = ANY_VALUE) -> DataFrame:
     """Add each response's ``outcome`` and, for a readable list, its length ``matches_listed``.
 
     The outcome is ``connection_error``, ``http_error``, ``bad_body``, ``empty_answer`` or
     ``with_matches``. A body is bad unless it is a complete JSON object whose ``matches``, if
     any, is an array of ``match_type``.
     """
-    body = "IF(http_status = 200, body, NULL)"
+    body, origin = "IF(http_status = 200, body, NULL)", "'Response ' || response_id"
     parsed = responses.withColumn(
-        "answer", parse_whole(body, f"struct<matches: array<{match_type}>>")
+        "answer", parse_whole(body, f"struct<matches: array<{match_type}>>", origin)
     )
     listed = F.array_size("answer.matches")
     outcome = (
@@ -64,7 +73,7 @@ def land_responses(
     counted without harming their run. Matches pass through unchanged; with ``check_types``, an
     answer that breaks the raw schema is skipped rather than left to spoil the whole file.
     """
-    classified = classify_responses(responses, schemas.MATCH if check_types else "variant")
+    classified = classify_responses(responses, schemas.MATCH if check_types else ANY_VALUE)
     answered = F.col("outcome") == "with_matches"
     candidates = with_league_name(classified, leagues).select(
         "response_id",
@@ -73,7 +82,7 @@ def land_responses(
         F.when(~answered, F.col("outcome"))
         .when(F.isnull("league_name"), "untracked")
         .alias("skip_reason"),
-        F.when(answered, F.get_json_object("body", "$.matches")).alias("matches_json"),
+        F.when(answered, member_text(F.col("body"), "matches")).alias("matches_json"),
     )
     with cached(candidates):
         skipped, envelopes = _count_responses(candidates)
@@ -122,7 +131,8 @@ def land_window(
     """Answer a run's requests from the change feed as it stood then; return the files written.
 
     Each competition gets a folder of its own, so that the run is written, and later read, by
-    many tasks.
+    many tasks. Its JSON is rendered in bounded pieces all over the cluster, and the task that
+    writes the file only joins them.
     """
     published = latest_updates(updates.where(F.col("updated_at") <= utc_literal(run_ts)))
     kickoff_day = parse_instant(F.col("utc_date")).cast("date")
@@ -138,13 +148,15 @@ def land_window(
         F.struct(F.struct("score_home", "score_away")),
         "referees",
     ).cast(schemas.MATCH)
-    parts = wanted.select(
-        "match_id",
+    piece = F.shiftright("match_id", _PIECE_BITS).alias("piece")
+    pieces = wanted.groupBy("competition_code", piece).agg(F.collect_list(match).alias("matches"))
+    parts = pieces.select(
+        "piece",
         "competition_code",
         *_run_columns(F.col("competition_code"), utc_literal(run_ts)),
-        F.to_json(F.array(match), {"ignoreNullFields": "false"}).alias("matches_json"),
+        F.to_json(F.sort_array("matches"), {"ignoreNullFields": "false"}).alias("matches_json"),
     )
-    return landing.write_envelopes(parts, order="match_id")
+    return landing.write_envelopes(parts, order="piece")
 
 
 def _run_columns(feed: Column, run_ts: Column) -> list[Column]:
@@ -162,8 +174,8 @@ def landed_matches(files: DataFrame) -> DataFrame:
                                 matches: array<variant>>>"""
     header = ["file_path", "competition_code", "extraction_date", "season"]
     match = F.col("match")
-    return (
-        files.withColumn("envelopes", parse_whole("body", envelopes))
+    listed = (
+        files.withColumn("envelopes", parse_whole("body", envelopes, "file_path"))
         .select("file_path", F.inline("envelopes"))
         .select(*header, F.posexplode("matches").alias("offset", "match"))
         .select(
@@ -175,3 +187,5 @@ def landed_matches(files: DataFrame) -> DataFrame:
             typed_field(match, "$.homeTeam.name", "STRING").alias("home_team"),
         )
     )
+    with allowing_repeated_keys(files.sparkSession):
+        return materialize(listed)

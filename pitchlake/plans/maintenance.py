@@ -14,7 +14,9 @@ from pitchlake.sources.lake import Lake
 from pitchlake.sources.leagues import with_league_name
 from pitchlake.sources.tables import DayTable, RefusedWrite, distinct_days
 
-# About 128 MB of Parquet at the usual width of a match.
+FILE_BYTES = 128 << 20
+
+# As many rows of silver fill a file of about that size.
 ROWS_PER_FILE = 4_000_000
 
 
@@ -41,6 +43,7 @@ def repair_late_results(lake: Lake, bronze: DataFrame) -> DataFrame:
 
 def refresh_league_names(lake: Lake, leagues: DataFrame) -> DataFrame:
     """Apply the current league list to silver and gold. Returns the matches that were renamed."""
+    since = lake.silver.version()
     stored = lake.silver.read().selectExpr(
         "match_id", "competition_code", "match_day", "league_name AS old_league_name"
     )
@@ -49,25 +52,36 @@ def refresh_league_names(lake: Lake, leagues: DataFrame) -> DataFrame:
     )
     if days := distinct_days(renamed, F.col("match_day")):
         rows = with_league_name(lake.silver.read(days).drop("league_name"), leagues)
-        rewrite_days(lake.silver, rows, days, follow_silver(lake.gold))
+        rewrite_days(lake.silver, rows, days, follow_silver(lake.gold), since)
     return renamed.selectExpr(*stored.columns, "league_name AS new_league_name")
 
 
 def remove_matches(lake: Lake, unwanted: DataFrame) -> int:
     """Delete some ``(match_id, match_day)`` from silver and update gold. Returns their number."""
+    since = lake.silver.version()
     doomed = materialize(unwanted.select("match_id", "match_day"))
     if days := distinct_days(doomed, F.col("match_day")):
         rest = lake.silver.read(days).join(doomed, "match_id", "anti")
-        rewrite_days(lake.silver, rest, days, follow_silver(lake.gold))
+        rewrite_days(lake.silver, rest, days, follow_silver(lake.gold), since)
     return doomed.count()
 
 
-def compact(table: DayTable, rows: DataFrame, rows_per_file: int = ROWS_PER_FILE) -> None:
+def compact_to_size(table: DayTable, file_bytes: int = FILE_BYTES) -> None:
+    """``compact`` any table into files of about ``file_bytes``, going by what its rows take now."""
+    since, rows = table.version(), table.read()
+    files = rows.groupBy("_metadata.file_path", "_metadata.file_size").count()
+    rows_per_byte = files.agg(F.sum("count") / F.sum("file_size")).first()[0] or 1
+    compact(table, rows, math.ceil(file_bytes * rows_per_byte), since)
+
+
+def compact(
+    table: DayTable, rows: DataFrame, rows_per_file: int = ROWS_PER_FILE, since: str | None = None
+) -> None:
     """Store ``rows``, usually the table's own, in as few files per day as their number needs.
 
     The new files replace the table only if each day has kept its row count and checksum.
     """
-    day = table.day_column
+    day, since = table.day_column, since or table.version()
     per_day = materialize(_fingerprints(rows, day))
     # One row per day, so the calendar bounds both this list and the broadcast below.
     before = per_day.collect()
@@ -80,7 +94,7 @@ def compact(table: DayTable, rows: DataFrame, rows_per_file: int = ROWS_PER_FILE
     task = F.pmod(F.hash(day) + F.zeroifnull(file_number), F.lit(tasks)).cast("int")
     arranged = rows.join(F.broadcast(files_needed), day, "left").repartitionById(tasks, task)
 
-    staged = table.stage(arranged.select(*rows.columns))
+    staged = table.stage(arranged.select(*rows.columns), since)
     if set(_fingerprints(staged.read(), day).collect()) != set(before):
         raise RefusedWrite(f"Compaction would change the rows of {table.folder.path}.")
     staged.publish()

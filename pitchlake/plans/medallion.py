@@ -44,10 +44,7 @@ def run_day(lake: Lake, leagues: DataFrame, day: date, run_ts: datetime) -> RunR
 
     Without a file for the day it succeeds and writes nothing. Any other read error is raised.
     """
-    report = _run(lake, leagues, lake.landing.read(day), run_ts)
-    if report.status == "no_input" and lake.landing.has_files(day):
-        return _run(lake, leagues, lake.landing.read(day), run_ts, days=[day])
-    return report
+    return _run(lake, leagues, lake.landing.read(day), run_ts)
 
 
 def backfill(
@@ -93,11 +90,7 @@ def load_bronze(lake: Lake, stamped: DataFrame, run_ts: datetime) -> Row:
 
 
 def publish_days(
-    lake: Lake,
-    leagues: DataFrame,
-    matches: DataFrame,
-    days: Sequence[Day],
-    only_if: Column | None = None,
+    lake: Lake, leagues: DataFrame, matches: DataFrame, days: Sequence[Day]
 ) -> MergeCounts:
     """Merge ``daily_matches`` into silver, and make them all that gold counts on ``days``.
 
@@ -107,7 +100,7 @@ def publish_days(
         last = rows if len(days) == 1 else latest_per_key(rows, ["match_id"], ["match_day"])
         merged, _ = side_by_side(
             rows.sparkSession,
-            lambda: upsert(lake.silver, last, "match_id", only_if=only_if),
+            lambda: upsert(lake.silver, last, "match_id"),
             lambda: lake.gold.replace_days(daily_stats(rows), days),
         )
     return merged
@@ -118,14 +111,11 @@ def _run(
     leagues: DataFrame,
     files: DataFrame,
     run_ts: datetime,
-    *,
-    days: Sequence[Day] = (),
     file_order: Column | str = "source_file",
 ) -> RunReport:
     with many_small_files(files.sparkSession), cached(stamped_files(files)) as stamped:
         found = load_bronze(lake, stamped, run_ts)
-        days = found.days or days
-        if not days:
+        if not (days := found.days):
             return RunReport("no_input")
         matches = daily_matches(bronze_rows(stamped, run_ts), file_order=file_order)
         merged = publish_days(lake, leagues, matches, days)

@@ -17,14 +17,16 @@ from pitchlake.plans import (
     gold,
     maintenance,
     medallion,
+    recovery,
     silver,
+    withdrawal,
 )
 from pitchlake.plans.sandbox import sandbox
 from pitchlake.schemas import SILVER_COLUMNS
 from pitchlake.session import new_workspace
 from pitchlake.sources.landing import parse_files
 from pitchlake.sources.snapshot import Snapshot
-from pitchlake.sources.tables import stored
+from pitchlake.sources.tables import DayTable, stored
 
 RUN_DAY = date(2019, 2, 16)
 EVENING_EXTRACTION = datetime(2019, 2, 16, 23)
@@ -222,6 +224,26 @@ def league_name_refresh(spark: SparkSession, folder: str) -> DataFrame:
     return maintenance.refresh_league_names(sandbox(data, "silver", "gold"), data.leagues)
 
 
+def bad_files_withdrawal(
+    spark: SparkSession,
+    folder: str,
+    first: datetime = datetime(2019, 2, 9, 12),
+    last: datetime = datetime(2019, 2, 10, 23, 59, 59),
+) -> DataFrame:
+    """Take the files of a faulty period out of all layers, and say what became of each match."""
+    data = Snapshot(spark, folder)
+    lake = sandbox(data, "bronze", "silver", "exported_gold")
+    quarantine = DayTable(spark, new_workspace(spark), "file_day")
+    return withdrawal.withdraw_files(lake, data.leagues, quarantine, first, last)
+
+
+def dropped_fields_backfill(spark: SparkSession, folder: str) -> DataFrame:
+    """Add the team ids and venues of the landing files to silver, and return them from there."""
+    lake = sandbox(Snapshot(spark, folder), "landing", "silver")
+    recovery.recover_dropped_fields(lake.silver, lake.landing.read())
+    return lake.matches().select("match_id", "home_team", "away_team", *recovery.RECOVERED_COLUMNS)
+
+
 def silver_compact(spark: SparkSession, folder: str) -> DataFrame:
     """Store silver in few files per day, and describe each stored day."""
     data = Snapshot(spark, folder)
@@ -257,12 +279,24 @@ def dashboard_day_page(
     spark: SparkSession, folder: str, day: date = date(2019, 2, 9), league: str | None = None
 ) -> DataFrame:
     """One day's match cards and goal figures, read from stored silver and gold."""
-    return dashboard.day_page(sandbox(Snapshot(spark, folder), "silver", "gold"), day, league)
+    data = Snapshot(spark, folder)
+    return dashboard.day_page(data.served_lake or sandbox(data, "silver", "gold"), day, league)
 
 
-def dashboard_league_selector(spark: SparkSession, folder: str) -> DataFrame:
-    """The options of the league selector, for every day."""
-    return dashboard.league_options(Snapshot(spark, folder).silver)
+def dashboard_day_overview(
+    spark: SparkSession, folder: str, day: date = date(2019, 2, 9)
+) -> DataFrame:
+    """One day's league selector, with each league's figures as stored gold holds them."""
+    data = Snapshot(spark, folder)
+    return dashboard.day_overview(data.silver_on(day), data.gold_on(day))
+
+
+def dashboard_league_selector(
+    spark: SparkSession, folder: str, day: date | None = None
+) -> DataFrame:
+    """The options of the league selector, for every day or reading only one."""
+    data = Snapshot(spark, folder)
+    return dashboard.league_options(data.silver_on(day) if day else data.silver)
 
 
 def dashboard_pages_export(

@@ -9,16 +9,23 @@ from pitchlake.sources.filesystem import many_small_files
 from pitchlake.sources.lake import Lake
 from pitchlake.sources.snapshot import Snapshot
 
-Layer = Literal["landing", "bronze", "silver", "gold"]
+Layer = Literal["landing", "bronze", "silver", "gold", "exported_gold"]
 
 
 def restore(snapshot: Snapshot, lake: Lake, *layers: Layer) -> None:
-    """Write the given layers side by side. Gold, which is not exported, is derived from silver."""
+    """Write the given layers side by side.
+
+    A lake brings its own gold. For a folder of exports, ``gold`` is derived from silver so that
+    the two start out in step, while ``exported_gold`` is what the daily runs had left.
+    """
     steps = {
         "landing": lambda: lake.landing.write_bodies(snapshot.landing_files),
         "bronze": lambda: lake.bronze.overwrite(with_lineage(snapshot.bronze)),
         "silver": lambda: lake.silver.overwrite(snapshot.silver),
-        "gold": lambda: lake.gold.overwrite(daily_stats(snapshot.silver)),
+        "gold": lambda: lake.gold.overwrite(
+            snapshot.gold if snapshot.served_lake else daily_stats(snapshot.silver)
+        ),
+        "exported_gold": lambda: lake.gold.overwrite(snapshot.gold),
     }
     with many_small_files(snapshot.spark):
         side_by_side(snapshot.spark, *(steps[layer] for layer in layers))

@@ -11,7 +11,7 @@ from pitchlake import schemas
 from pitchlake.functions.clock import kickoff_day, to_local
 from pitchlake.functions.file_names import file_stamp
 from pitchlake.functions.football import fits_id_range
-from pitchlake.functions.strict_json import parse_whole
+from pitchlake.functions.strict_json import ANY_VALUE, UNLIMITED, allowing_repeated_keys, parse_whole
 from pitchlake.plans.bronze import stamped_files
 from pitchlake.session import materialize
 from pitchlake.sources.landing import parse_files
@@ -140,14 +140,20 @@ def schema_drift(files: DataFrame) -> DataFrame:
     """The fields that the provider sends and the raw schema drops, and when they were seen.
 
     A ``field_path`` runs from the envelope down, as in ``matches.homeTeam.id``. Fields below an
-    unknown field are not listed.
+    unknown field are not listed. Of a key that an object repeats, the last value counts.
     """
-    parsed = files.withColumn(
-        "envelopes", parse_whole("body", "array<map<string, variant>>")
-    ).where(F.forall("envelopes", F.isnotnull))
-    unknown = _unknown_fields(F.col("envelopes"), T.DataType.fromDDL(schemas.ENVELOPE))
-    return (
-        parsed.select("file_path", "landed_at", F.inline(unknown))
+    envelope_type, text = T.DataType.fromDDL(schemas.ENVELOPE), F.col("text").cast("string")
+    headers = parse_whole("body", f"array<map<string, {ANY_VALUE}>>", "file_path")
+    envelopes = (
+        files.withColumn("header", headers)
+        .where(F.forall("header", F.isnotnull))
+        .withColumn("text", F.from_json("body", "array<string>", UNLIMITED))
+        .select("file_path", "landed_at", F.inline(F.arrays_zip("header", "text")))
+    )
+    in_matches = _unknown_fields(_matches_in(text), T.DataType.fromDDL(schemas.MATCH), "matches.")
+    unknown = F.concat(_unknown_keys(F.col("header"), envelope_type), in_matches)
+    report = (
+        envelopes.select("file_path", "landed_at", F.inline(unknown))
         .groupBy("field_path")
         .agg(
             F.count("*").alias("occurrences"),
@@ -157,9 +163,37 @@ def schema_drift(files: DataFrame) -> DataFrame:
             F.max("landed_at").alias("last_landed_at"),
         )
     )
+    with allowing_repeated_keys(files.sparkSession):
+        return materialize(report)
+
+
+def _matches_in(envelope: Column) -> Column:
+    """The objects under ``matches``. A variant is of limited size, so each gets its own."""
+
+    def read_as(kind: str) -> Column:
+        options = {**UNLIMITED, "columnNameOfCorruptRecord": "unparsed"}
+        parsed = F.array(F.from_json(envelope, f"matches {kind}, unparsed string", options))
+        return F.get(F.filter(parsed, lambda one: ~one.unparsed.eqNullSafe(envelope)), 0)
+
+    too_large = F.raise_error(F.concat("file_path", F.lit(" has a match too large to parse.")))
+    single = F.array(F.coalesce(read_as("variant"), too_large)["matches"])
+    values = F.coalesce(read_as("array<variant>")["matches"], single)
+    return F.flatten(F.transform(values, _objects_in))
+
+
+def _unknown_keys(fields: Column, struct: T.StructType) -> Column:
+    """Like ``_unknown_fields`` for the top level of one object, whose map may repeat keys."""
+    keys, values = F.reverse(F.map_keys(fields)), F.reverse(F.map_values(fields))
+    return F.transform(
+        F.array_except(keys, F.lit(struct.names)),
+        lambda key: F.struct(
+            key.alias("field_path"),
+            F.isnull(F.element_at(values, F.array_position(keys, key).cast("int"))).alias("is_null"),
+        ),
+    )
 
 
-def _unknown_fields(objects: Column, struct: T.StructType, prefix: str = "") -> Column:
+def _unknown_fields(objects: Column, struct: T.StructType, prefix: str) -> Column:
     """An array of ``(field_path, is_null)`` for the keys in ``objects`` that ``struct`` lacks."""
 
     def in_object(fields: Column) -> Column:

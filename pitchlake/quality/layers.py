@@ -1,6 +1,6 @@
 """Audits of bronze and silver, on their own and against each other."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from pitchlake.functions.clock import HOUR, kickoff_day, plus_seconds, whole_seconds_between
@@ -9,15 +9,17 @@ from pitchlake.functions.football import (
     KNOWN_STATUSES,
     LIVE,
     UPCOMING,
+    asked_season,
     fits_id_range,
+    has_final_score,
     has_score,
+    takes_place,
 )
-from pitchlake.functions.names import fold_name
+from pitchlake.functions.names import with_folded_names
 from pitchlake.plans.bronze import with_lineage
 from pitchlake.plans.cleansing import (
     EXTRACTION_ORDER,
     SCORE_FIELDS,
-    daily_matches,
     expected_matches,
     match_entries,
 )
@@ -77,23 +79,21 @@ def reconcile(bronze: DataFrame, silver: DataFrame) -> DataFrame:
     return _file_days(bronze).join(counts, "match_day", "left").fillna(0)
 
 
-def figure_drift(bronze: DataFrame, silver: DataFrame, leagues: DataFrame) -> DataFrame:
+def figure_drift(gold: DataFrame, silver: DataFrame) -> DataFrame:
     """The league days on which the dashboard's goal figures contradict the cards above them.
 
-    The daily job computes gold from the day's files, while the cards come from silver, which
-    later moves, merges and repairs keep changing. Only days that bronze has files for are compared.
+    The daily job stores gold from the day's files, while the cards come from silver, which later
+    moves and merges keep changing. Repeated gold rows count once, and missing figures as 0.
     """
-    gold = daily_stats(daily_matches(bronze, SCORE_FIELDS), leagues)
-    both = gold.selectExpr("*", "'gold' AS layer").union(
-        daily_stats(silver).selectExpr("*", "'silver'")
-    )
+    shown = daily_stats(silver)
+    held = gold.select(*shown.columns).distinct()
+    both = held.selectExpr("*", "'gold' AS layer").union(shown.selectExpr("*", "'silver'"))
     return (
         both.groupBy("match_day", "league_name")
         .pivot("layer", ["gold", "silver"])
         .agg(F.sum("total_matches").alias("matches"), F.sum("total_goals").alias("goals"))
         .fillna(0)
         .where("gold_matches != silver_matches OR gold_goals != silver_goals")
-        .join(_file_days(bronze), "match_day", "semi")
     )
 
 
@@ -174,7 +174,7 @@ def fault_profile(silver: DataFrame) -> DataFrame:
         "overdue": F.col("is_overdue"),
     }
     return (
-        _with_overdue(silver)
+        _with_overdue(silver, is_open=status.isin(*UPCOMING, *LIVE))
         .groupBy("competition_code")
         .agg(
             F.count("*").alias("matches"),
@@ -186,14 +186,17 @@ def fault_profile(silver: DataFrame) -> DataFrame:
 def refetch_requests(silver: DataFrame, leagues: DataFrame) -> DataFrame:
     """The requests to the provider that would settle the overdue matches of tracked competitions.
 
-    The extraction only looks ahead, so a result that it missed is never asked for again. Each
-    request covers one unbroken run of UTC days that have such matches.
+    The extraction only looks ahead, so a result that it missed is never asked for again. A match
+    is overdue without a final score, whatever its status, unless it is known not to have been
+    played. Each request covers one unbroken run of UTC days that have such matches. Where the
+    season is not stored, it is the one that the extraction asked for on that day.
     """
-    season = ["competition_code", "season"]
+    season, day = ["competition_code", "season"], F.col("match_timestamp_utc").cast("date")
     days = (
-        _with_overdue(silver)
-        .where("is_overdue AND season IS NOT NULL")
-        .groupBy(*season, F.col("match_timestamp_utc").cast("date").alias("day"))
+        _with_overdue(silver, is_open=takes_place() & ~has_final_score())
+        .where("is_overdue")
+        .withColumn("season", F.coalesce("season", asked_season(F.col("competition_code"), day)))
+        .groupBy(*season, day.alias("day"))
         .count()
         .join(leagues, F.col("competition_code") == F.col("code"), "semi")
     )
@@ -211,31 +214,32 @@ def refetch_requests(silver: DataFrame, leagues: DataFrame) -> DataFrame:
     )
 
 
-def _with_overdue(silver: DataFrame) -> DataFrame:
+def _with_overdue(silver: DataFrame, is_open: Column) -> DataFrame:
     last_merge = silver.agg(F.max("ingestion_ts")).scalar()
     deadline = plus_seconds(F.col("match_timestamp_utc"), _OVERDUE_SECONDS)
-    is_open = F.col("status").isin(*UPCOMING, *LIVE)
     return silver.withColumn("is_overdue", is_open & (deadline < last_merge))
 
 
-def duplicated_fixtures(silver: DataFrame) -> DataFrame:
+def duplicated_fixtures(silver: DataFrame, *, prefer_results: bool = False) -> DataFrame:
     """The matches that share kick-off and teams with another id, and which id to keep.
 
     Names are compared folded. The row merged last is kept, or of those the one with least id.
+    With ``prefer_results`` rows with a final score come first, so that none is given up.
     """
-    fixtures = materialize(
-        silver.dropna(subset=["home_team", "away_team"]).select(
-            "match_id",
-            "match_day",
-            "ingestion_ts",
-            "match_timestamp_utc",
-            fold_name(F.col("home_team")).alias("home"),
-            fold_name(F.col("away_team")).alias("away"),
-        )
+    named = silver.dropna(subset=["home_team", "away_team"]).select(
+        "match_id",
+        "match_day",
+        "ingestion_ts",
+        "match_timestamp_utc",
+        (has_final_score() & F.lit(prefer_results)).alias("is_preferred"),
+        F.col("home_team").alias("home"),
+        F.col("away_team").alias("away"),
     )
+    fixtures = materialize(with_folded_names(named, "home", "away"))
     fixture = ["match_timestamp_utc", "home", "away"]
     # The bitwise complement reverses the order of the ids, and unlike negation cannot overflow.
-    kept = F.expr("max_by(match_id, struct(ingestion_ts, ~match_id)) AS kept_match_id")
+    precedence = F.expr("struct(is_preferred, ingestion_ts, ~match_id)")
+    kept = F.max_by("match_id", precedence).alias("kept_match_id")
     copies = F.count("*").alias("copies")
     repeated = fixtures.groupBy(*fixture).agg(kept, copies).where("copies > 1")
     return fixtures.join(repeated, fixture).selectExpr(

@@ -25,7 +25,8 @@ def daily_run_ledger(
     last_day: date = date(2019, 2, 23),
 ) -> DataFrame:
     """What each daily run had as input, and what became of it."""
-    return landing.run_ledger(Snapshot(spark, folder).landing_files, first_day, last_day)
+    files = Snapshot(spark, folder).landed_between(first_day, last_day)
+    return landing.run_ledger(files, first_day, last_day)
 
 
 def late_landing_impact(spark: SparkSession, folder: str) -> DataFrame:
@@ -71,9 +72,9 @@ def layer_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def gold_silver_drift(spark: SparkSession, folder: str) -> DataFrame:
-    """The league days whose gold figures disagree with the matches in silver."""
+    """The league days whose stored gold figures disagree with the matches in silver."""
     data = Snapshot(spark, folder)
-    return layers.figure_drift(data.bronze, data.silver, data.leagues)
+    return layers.figure_drift(data.gold, data.silver)
 
 
 def never_merged_matches(spark: SparkSession, folder: str) -> DataFrame:
@@ -100,7 +101,8 @@ def duplicate_fixtures(spark: SparkSession, folder: str) -> DataFrame:
 def duplicate_fixture_removal(spark: SparkSession, folder: str) -> DataFrame:
     """Keep one id of every fixture in a sandbox's silver, and return the corrected gold."""
     lake = sandbox(Snapshot(spark, folder), "silver", "gold")
-    remove_matches(lake, layers.duplicated_fixtures(lake.matches()).where("NOT is_kept"))
+    copies = layers.duplicated_fixtures(lake.matches(), prefer_results=True)
+    remove_matches(lake, copies.where("NOT is_kept"))
     return lake.figures()
 
 

@@ -19,6 +19,11 @@ ENVELOPE = (
     f"matches: array<{MATCH}>>"
 )
 
+# The same with the team ids and the venue, which may be of any type without spoiling the file.
+WIDE_ENVELOPE = ENVELOPE.replace("crest: string", "crest: string, id: variant").replace(
+    "status: string", "status: string, venue: variant"
+)
+
 API_RESPONSES = """
     response_id bigint, feed string, run_ts timestamp_ntz, competition_code string,
     http_status int, body string"""

@@ -1,11 +1,12 @@
 """Small file operations through Hadoop, so that paths mean here what they mean to Spark."""
 
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import AbstractContextManager
 from functools import cache, partial
 
 from pyspark.sql import SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from pitchlake.session import FINE_GRAINED_TASKS, preferring
 
@@ -21,6 +22,14 @@ def many_small_files(spark: SparkSession) -> AbstractContextManager[None]:
     return preferring(spark, {**FINE_GRAINED_TASKS, **listing})
 
 
+def file_stream(spark: SparkSession) -> DataStreamReader:
+    """A reader of arriving files that takes them at any age.
+
+    Moved and restored files keep their old time, and Spark would skip those over a week old.
+    """
+    return spark.readStream.option("maxFileAge", f"{2**31}d")
+
+
 class Folder:
     """A folder on any file system that Spark is configured for. Names are relative to it."""
 
@@ -53,6 +62,34 @@ class Folder:
         listing = self._java_class("org.apache.commons.lang3.ArrayUtils").toString(paths)[1:-1]
         return set(f",{listing}".split(f",{parent.toString()}/")[1:])
 
+    def find(self, wanted: Callable[[str], bool], unwanted: Callable[[str], bool]) -> list[str]:
+        """The full paths of the entries at any depth whose own name is ``wanted``.
+
+        Folders are listed side by side, and only the finds are kept. Names known to be
+        ``unwanted`` files are not looked at again.
+        """
+
+        def visit(folder: str) -> tuple[list[str], list[str]]:
+            found, others = [], []
+            for name in self.children(folder):
+                if wanted(name):
+                    found.append(f"{self.path}{folder}/{name}")
+                elif not unwanted(name):
+                    others.append(f"{folder}/{name}")
+            return found, others
+
+        paths, level = [], [""]
+        with ThreadPoolExecutor() as pool:
+            while level:
+                visited = list(pool.map(visit, level))
+                paths += [path for found, _ in visited for path in found]
+                level = [name for _, others in visited for name in others]
+        return paths
+
+    def modified_at(self, path: str) -> int:
+        """When the file at a full path was last written, in milliseconds since 1970."""
+        return self._filesystem.getFileStatus(self._hadoop_path(path)).getModificationTime()
+
     def create(self, name: str = "") -> None:
         """Make a subfolder and its parents."""
         self._filesystem.mkdirs(self._at(name))

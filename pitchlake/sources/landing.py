@@ -1,18 +1,20 @@
 """The landing folder: multi-line JSON files, each an array of competition envelopes."""
 
 import re
-from contextlib import suppress
-from datetime import date, datetime
+from datetime import date
+from fnmatch import fnmatchcase
 from functools import partial
+from urllib.parse import unquote
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchlake import schemas, tasks
 from pitchlake.functions.clock import to_utc
-from pitchlake.functions.file_names import file_stamp, name_glob
+from pitchlake.functions.file_names import NAME_GLOB, day_of_name, file_stamp
 from pitchlake.functions.strict_json import parse_whole
-from pitchlake.sources.filesystem import Folder, many_small_files
+from pitchlake.sources.filesystem import Folder, file_stream, many_small_files
 from pitchlake.sources.tables import no_rows
 
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
@@ -41,30 +43,34 @@ class LandingFolder:
         self.folder = Folder(spark, path)
 
     def read(self, day: date | None = None) -> DataFrame:
-        """The files named for one local day, or for any. A missing folder holds no files."""
-        return self._as_files(self._scan(name_glob(day)))
+        """The files stamped for one local day, or all with content that are named like them.
+
+        A missing folder holds no files.
+        """
+        return self.read_between(day, day) if day else self._as_files(self._scan(NAME_GLOB))
 
     def read_between(self, first_day: date, last_day: date) -> DataFrame:
-        """The files stamped in a range of local days. The others are not opened."""
-        day = file_stamp(F.col("_metadata.file_name")).cast("date")
-        return self._as_files(self._scan(name_glob(), day.between(str(first_day), str(last_day))))
+        """The files stamped in a range of local days. Spark neither indexes nor opens others."""
 
-    def read_everything(self) -> DataFrame:
-        """Every file with content, whatever its name."""
-        return self._as_files(self._scan("*"))
+        def in_range(name: str) -> bool:
+            day = day_of_name(name)
+            return day is not None and first_day <= day <= last_day
 
-    def has_files(self, day: date) -> bool:
-        """Whether any file is stamped for ``day``, also one of zero bytes, which scans omit."""
-        for path in self._scan(name_glob(day)).inputFiles():
-            if stamp := re.search(r"/matches_data_\d{8}_(\d{6})\.json$", path):
-                with suppress(ValueError):
-                    return bool(datetime.fromisoformat(f"{day:%Y%m%d}T{stamp[1]}"))
-        return False
+        paths = self.folder.find(in_range, lambda n: n[0] in "._" or fnmatchcase(n, NAME_GLOB))
+        if not paths:
+            return self._as_files(no_rows(self.spark, _BINARY_FILE))
+        literal = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path) for path in paths]
+        with many_small_files(self.spark):
+            return self._with_empty_files(self.spark.read.load(literal, "binaryFile"))
+
+    def read_everything(self) -> DataFrame:
+        """Every file, whatever its name."""
+        return self._with_empty_files(self._scan("*"))
 
     def arrivals(self, files_per_batch: int | None = None) -> DataFrame:
         """The stream of files as they land."""
         self.folder.create()
-        reader = self.spark.readStream.options(recursiveFileLookup=True, pathGlobFilter=name_glob())
+        reader = file_stream(self.spark).options(recursiveFileLookup=True, pathGlobFilter=NAME_GLOB)
         if files_per_batch:
             reader = reader.option("maxFilesPerTrigger", files_per_batch)
         with many_small_files(self.spark):
@@ -94,13 +100,27 @@ class LandingFolder:
         location = re.sub(_SCHEME, "", self.folder.path)
         return _unescaped(F.regexp_replace(uri, rf"{_SCHEME}\Q{location}/\E", ""))
 
-    def _scan(self, glob: str, wanted: Column | str = "true") -> DataFrame:
+    def _scan(self, glob: str) -> DataFrame:
         if not self.folder.exists():
             return no_rows(self.spark, _BINARY_FILE)
         with many_small_files(self.spark):
             return self.spark.read.load(
                 self.folder.path, "binaryFile", recursiveFileLookup=True, pathGlobFilter=glob
-            ).where(wanted)
+            )
+
+    def _with_empty_files(self, scan: DataFrame) -> DataFrame:
+        """Spark indexes files of zero bytes but gives them no row, so they are added here."""
+        indexed = scan.inputFiles()
+        if scan.count() == len(indexed):
+            return self._as_files(scan)
+        paths = self.spark.createDataFrame(pa.table({"path": list(map(unquote, indexed))}))
+        place = F.regexp_replace("path", _SCHEME, "").alias("place")
+        unread = paths.select("path", place).join(scan.select(place), "place", "anti").collect()
+        rows = [(row.path, self.folder.modified_at(row.path)) for row in unread]
+        empty = self.spark.createDataFrame(rows, "path string, millis bigint").selectExpr(
+            "path", "timestamp_millis(millis)", "0L", "binary('')"
+        )
+        return self._as_files(scan.union(empty))
 
     def _as_files(self, scan: DataFrame) -> DataFrame:
         return scan.select(
@@ -117,14 +137,14 @@ class LandingFolder:
         return counts.agg(F.sum("files")).first()[0] or 0
 
 
-def parse_files(files: DataFrame) -> DataFrame:
+def parse_files(files: DataFrame, envelope: str = schemas.ENVELOPE) -> DataFrame:
     """Add what a file's name and body say.
 
-    ``file_ts`` is the stamp in the name. ``envelopes`` is the body read with the raw schema, or
-    null unless the body is one complete array of envelopes. ``is_malformed`` marks the bodies
-    that are neither that nor blank.
+    ``file_ts`` is the stamp in the name. ``envelopes`` is the body read with the raw schema or a
+    wider ``envelope``, or null unless the body is one complete array of those. ``is_malformed``
+    marks the bodies that are neither that nor blank.
     """
-    parsed = files.withColumn("envelopes", parse_whole("body", f"array<{schemas.ENVELOPE}>"))
+    parsed = files.withColumn("envelopes", parse_whole("body", f"array<{envelope}>", "file_path"))
     complete = F.coalesce(F.forall("envelopes", F.isnotnull), F.lit(False))
     return parsed.withColumns(
         {

@@ -4,13 +4,17 @@ The folder of a lake is a snapshot too, with its own layers in the place of the
 report and audit therefore runs on either.
 """
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchlake import schemas
+from pitchlake.functions.file_names import file_stamp
 from pitchlake.sources.filesystem import Folder
 from pitchlake.sources.lake import Lake
 from pitchlake.sources.leagues import read_leagues
+from pitchlake.sources.tables import no_rows
 
 
 class Snapshot:
@@ -33,10 +37,17 @@ class Snapshot:
     @property
     def landing_files(self) -> DataFrame:
         """The landing folder, one row per file. A lake in which nothing has landed has none."""
-        if self._folder.exists() and not self._folder.exists("landing_files.parquet"):
+        if self._lacks_export("landing_files"):
             return self._lake().landing.read_everything()
         return self._on_every_core(self._export("landing_files", schemas.LANDING_FILES))
 
+    def landed_between(self, first_day: date, last_day: date) -> DataFrame:
+        """The ``landing_files`` stamped in a range of local days. A lake opens no others."""
+        if self._lacks_export("landing_files"):
+            return self._lake().landing.read_between(first_day, last_day)
+        day = file_stamp(F.col("file_path")).cast("date")
+        return self.landing_files.where(day.between(str(first_day), str(last_day)))
+
     @property
     def bronze(self) -> DataFrame:
         """The envelopes that earlier runs loaded."""
@@ -52,6 +63,34 @@ class Snapshot:
         matches = self._export("silver_matches", schemas.SILVER)
         return matches.withColumn("match_day", F.col("match_timestamp_br").cast("date"))
 
+    @property
+    def gold(self) -> DataFrame:
+        """The daily figures as they are stored; none if the folder has no such table."""
+        if self._folder.exists("gold"):
+            return self._lake().figures()
+        if self._lacks_export("gold_daily_stats"):
+            return no_rows(self.spark, schemas.GOLD)
+        return self._export("gold_daily_stats", schemas.GOLD)
+
+    def silver_on(self, day: date) -> DataFrame:
+        """One day of ``silver``, for which no other is read; no rows without the table."""
+        if self._folder.exists("silver") or self._lacks_export("silver_matches"):
+            return self._lake().matches([day])
+        return self.silver.where(F.col("match_day") == day)
+
+    def gold_on(self, day: date) -> DataFrame | None:
+        """One day of ``gold``, for which no other is read; None without the table."""
+        if self._folder.exists("gold"):
+            return self._lake().figures([day])
+        if self._lacks_export("gold_daily_stats"):
+            return None
+        return self.gold.where(F.col("match_day") == day)
+
+    @property
+    def served_lake(self) -> Lake | None:
+        """The folder as a lake to read from, if it is one that has gold."""
+        return self._lake() if self._folder.exists("gold") else None
+
     @property
     def leagues(self) -> DataFrame:
         """The tracked competitions and their names: the folder's own list, or the default one."""
@@ -61,6 +100,10 @@ class Snapshot:
     def _lake(self) -> Lake:
         return Lake.at(self.spark, self._folder.path, read_only=True)
 
+    def _lacks_export(self, name: str) -> bool:
+        """A folder that is missing altogether is a mistake, which reading it will report."""
+        return self._folder.exists() and not self._folder.exists(f"{name}.parquet")
+
     def _export(self, name: str, schema: str) -> DataFrame:
         return self.spark.read.schema(schema).parquet(f"{self._folder.path}/{name}.parquet")
 

@@ -6,14 +6,17 @@ Here every write goes to ``_writes/<id>/new`` first. ``_pending.json`` then reco
 the replaced files move to ``_writes``, and the new ones move in. The next job to use the table
 completes a swap that was cut short.
 
-A table has one writer at a time.
+A table has one writer at a time. The last finished swap leaves a mark, and a write is refused if
+the mark has changed since its rows were read.
 """
 
 import json
 import uuid
+from collections import defaultdict
 from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import UTC, date, datetime, timedelta
+from threading import RLock
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -25,7 +28,12 @@ from pitchlake.sources.filesystem import Folder, many_small_files
 # A date, its ISO text, or None for the rows that have no day.
 Day = date | str | None
 
+# The column that names a row's file, relative to its table.
+FILE = "_file"
+
 _SCHEMA = "_schema.json"
+_DONE = "_done-"
+_WRITES = "_writes"
 _PENDING = "_pending.json"
 _NO_DAY = "__HIVE_DEFAULT_PARTITION__"
 
@@ -35,11 +43,18 @@ _WITHOUT_CHECKSUM_FILES = {
     "fs.file.impl.disable.cache": "true",
 }
 
+# Keeps the threads of one process from swapping the files of a table at the same time.
+_SWAPPING: dict[str, RLock] = defaultdict(RLock)
+
 
 class RefusedWrite(ValueError):
     """The rows break a rule of the write. The table is unchanged."""
 
 
+class WriteConflict(RefusedWrite):
+    """Another writer changed the table meanwhile. The job should be run again."""
+
+
 class NotATable(ValueError):
     """The folder has other content than such a table would. It is left alone."""
 
@@ -94,19 +109,30 @@ class Table:
             return self.spark.read.load(self.folder.path, self._format, mergeSchema=True).schema
         return None
 
+    def version(self) -> str:
+        """Names the last write. Take it before reading rows, and give it as ``since`` to write."""
+        self._complete_swap()
+        return _mark_among(self.folder.children())
+
+    def spent_folders(self, before: date) -> list[str]:
+        """The folders of writes begun before a UTC day. They hold no row of the table any more."""
+        self._complete_swap()
+        names = sorted(name for name in self.folder.children(_WRITES) if name < f"{before:%Y%m%d}")
+        return [f"{self.folder.path}/{_WRITES}/{name}" for name in names]
+
     def read(self) -> DataFrame:
         """All rows. Files written before a column was added show it as null."""
         return self._load(self._required_schema())
 
-    def overwrite(self, rows: DataFrame) -> None:
+    def overwrite(self, rows: DataFrame, since: str | None = None) -> None:
         """Create the table from ``rows``, or replace everything it holds."""
-        self.stage(rows).publish()
+        self.stage(rows, since).publish()
 
-    def stage(self, rows: DataFrame) -> "StagedWrite":
+    def stage(self, rows: DataFrame, since: str | None = None) -> "StagedWrite":
         """Write ``rows`` aside, partitioned as they come, to replace the whole table later."""
         self._require_writable()
-        self._complete_swap()
-        return self._stage(rows, rows.schema.toNullable(), self._data_names())
+        since = since or self.version()
+        return self._stage(rows, rows.schema.toNullable(), self._data_names(), since)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         self._require_writable()
@@ -130,50 +156,66 @@ class Table:
         return names
 
     def _load(
-        self, schema: StructType, subfolder: str = "", names: Iterable[str] = ("",)
+        self,
+        schema: StructType,
+        subfolder: str = "",
+        names: Iterable[str] = ("",),
+        with_file: bool = False,
     ) -> DataFrame:
         base = f"{self.folder.path}/{subfolder}"
         paths = [f"{base}/{name}" for name in sorted(names)]
-        if not paths:
-            return no_rows(self.spark, schema)
-        with many_small_files(self.spark):
-            rows = self.spark.read.load(paths, self._format, schema, basePath=base)
-        return rows.select(*schema.names)
-
-    def _stage(self, rows: DataFrame, schema: StructType, replaced: set[str]) -> "StagedWrite":
+        if paths:
+            with many_small_files(self.spark):
+                rows = self.spark.read.load(paths, self._format, schema, basePath=base)
+            file = F.substring_index("_metadata.file_path", "/", -2)
+        else:
+            rows, file = no_rows(self.spark, schema), F.lit("")
+        return rows.select(*schema.names, *([file.alias(FILE)] if with_file else []))
+
+    def _stage(
+        self, rows: DataFrame, schema: StructType, replaced: set[str], since: str
+    ) -> "StagedWrite":
         work = _new_work_folder()
         with many_small_files(self.spark):
             self._writer(rows).save(f"{self.folder.path}/{work}/new")
-        return StagedWrite(self, work, schema, self._data_names(f"{work}/new"), replaced)
+        return StagedWrite(self, work, schema, self._data_names(f"{work}/new"), replaced, since)
 
     def _publish(self, staged: "StagedWrite") -> None:
         self._require_writable()
-        live, replaced, schema = self.folder.children(), staged.replaced, staged.schema.json()
-        if _SCHEMA not in live or self.folder.read_text(_SCHEMA) != schema:
-            self.folder.write_text(f"{staged.work}/new/{_SCHEMA}", schema)
-            replaced = replaced | {_SCHEMA}
-        swap = {"work": staged.work, "replaced": sorted(replaced & live)}
-        self.folder.write_text(f"{staged.work}/swap.json", json.dumps(swap))
-        self.folder.move(f"{staged.work}/swap.json", _PENDING)
-        self._complete_swap()
+        with _SWAPPING[self.folder.path]:
+            live, schema = self.folder.children(), staged.schema.json()
+            if _PENDING in live or _mark_among(live) != staged.since:
+                raise WriteConflict(f"{self.folder.path} has changed since it was read.")
+            replaced = staged.replaced | {staged.since}
+            if _SCHEMA not in live or self.folder.read_text(_SCHEMA) != schema:
+                self.folder.write_text(f"{staged.work}/new/{_SCHEMA}", schema)
+                replaced = replaced | {_SCHEMA}
+            outgoing = sorted(name for name in replaced if name.split("/")[0] in live)
+            swap = {"work": staged.work, "replaced": outgoing}
+            self.folder.write_text(f"{staged.work}/swap.json", json.dumps(swap))
+            self.folder.move(f"{staged.work}/swap.json", _PENDING)
+            self._complete_swap()
 
     def _complete_swap(self) -> None:
         """Carry out the pending swap, if any. Safe to repeat, even after half a folder has moved.
 
         All old files leave before the first new one arrives, so the two are never confused.
         """
-        if not self.folder.exists(_PENDING):
-            return
-        if self._read_only:
-            raise TableBusy(f"{self.folder.path} is in the middle of a write.")
-        swap = json.loads(self.folder.read_text(_PENDING))
-        work = swap["work"]
-        if swap["replaced"] and not self.folder.exists(f"{work}/cleared"):
-            outgoing = self.folder.children() & set(swap["replaced"])
-            self.folder.move_all(outgoing, "", f"{work}/old-{uuid.uuid4().hex[:8]}")
-            self.folder.create(f"{work}/cleared")
-        self.folder.move_all(self.folder.children(f"{work}/new"), f"{work}/new", "")
-        self.folder.move(_PENDING, f"{work}/swap.json")
+        with _SWAPPING[self.folder.path]:
+            if not self.folder.exists(_PENDING):
+                return
+            if self._read_only:
+                raise TableBusy(f"{self.folder.path} is in the middle of a write.")
+            swap = json.loads(self.folder.read_text(_PENDING))
+            work = swap["work"]
+            if swap["replaced"] and not self.folder.exists(f"{work}/cleared"):
+                old = f"{work}/old-{uuid.uuid4().hex[:8]}"
+                for parent, names in _by_parent(swap["replaced"]).items():
+                    outgoing = self.folder.children(parent) & names
+                    self.folder.move_all(outgoing, parent, f"{old}/{parent}")
+                self.folder.create(f"{work}/cleared")
+            self.folder.move_all(self.folder.children(f"{work}/new"), f"{work}/new", "")
+            self.folder.move(_PENDING, work.replace(f"{_WRITES}/", _DONE))
 
 
 class DayTable(Table):
@@ -194,36 +236,53 @@ class DayTable(Table):
         """The days that have rows, from ``first_day`` on; none without a first day."""
         return [day for day in self.days() if first_day and day and day >= str(first_day)]
 
-    def read(self, days: Iterable[Day] | None = None) -> DataFrame:
+    def read(self, days: Iterable[Day] | None = None, *, with_file: bool = False) -> DataFrame:
         """All rows, or those of ``days`` without even listing the other days' files."""
-        if days is None:
-            return super().read()
-        return self._load(self._required_schema(), names=self._names(days) & self._data_names())
+        schema = self._required_schema()
+        names = [""] if days is None else self._names(days) & self._data_names()
+        return self._load(schema, names=names, with_file=with_file)
+
+    def read_files(self, files: Iterable[str]) -> DataFrame:
+        """The rows of some files, named as in column ``FILE``."""
+        return self._load(self._required_schema(), names=files)
 
-    def overwrite(self, rows: DataFrame) -> None:
+    def overwrite(self, rows: DataFrame, since: str | None = None) -> None:
         """Create the table from ``rows``, or replace everything it holds."""
-        super().overwrite(self._arranged(rows))
+        super().overwrite(self._arranged(rows), since)
 
-    def append(self, rows: DataFrame) -> None:
+    def append(self, rows: DataFrame, since: str | None = None) -> None:
         """Add all of ``rows``, or after a stop possibly none."""
-        schema = _widened(self.schema(), rows.schema)
-        self._stage(self._arranged(rows), schema, replaced=set()).publish()
+        self.replace_files(rows, [], since)
+
+    def replace_files(
+        self, rows: DataFrame, files: Iterable[str], since: str | None = None, *order: str
+    ) -> None:
+        """Put ``rows``, of any days and in ``order`` within them, in the place of some files."""
+        since, schema = since or self.version(), _widened(self.schema(), rows.schema)
+        replaced = set()
+        for day, names in _by_parent(files).items():
+            is_whole = all(name in names or name[0] in "._" for name in self.folder.children(day))
+            replaced |= {day} if is_whole else {f"{day}/{name}" for name in names}
+        arranged = self._arranged(rows).sortWithinPartitions(self.day_column, *order)
+        self._stage(arranged, schema, replaced, since).publish()
 
     def widen(self, columns: StructType) -> None:
         """Give the table those of ``columns`` that it lacks, creating it if need be."""
-        current = self.schema()
+        since, current = self.version(), self.schema()
         schema = _widened(current, columns)
         if schema != current:
-            StagedWrite(self, _new_work_folder(), schema, written=set(), replaced=set()).publish()
+            StagedWrite(self, _new_work_folder(), schema, set(), set(), since).publish()
 
-    def replace_days(self, rows: DataFrame, days: Iterable[Day]) -> None:
+    def replace_days(self, rows: DataFrame, days: Iterable[Day], since: str | None = None) -> None:
         """Make ``rows`` the whole content of ``days``. A day without rows ends up empty."""
-        self.stage_days(rows, days).publish()
+        self.stage_days(rows, days, since).publish()
 
-    def stage_days(self, rows: DataFrame, days: Iterable[Day]) -> "StagedWrite":
+    def stage_days(
+        self, rows: DataFrame, days: Iterable[Day], since: str | None = None
+    ) -> "StagedWrite":
         """Write ``rows`` aside, to replace ``days`` later. Rows of other days are refused."""
-        schema = _widened(self.schema(), rows.schema)
-        staged = self._stage(self._arranged(rows), schema, self._names(days))
+        since, schema = since or self.version(), _widened(self.schema(), rows.schema)
+        staged = self._stage(self._arranged(rows), schema, self._names(days), since)
         if outside := staged.written - staged.replaced:
             raise RefusedWrite(f"Rows lie outside the replaced days, in {sorted(outside)}.")
         return staged
@@ -253,6 +312,7 @@ class StagedWrite:
     schema: StructType
     written: set[str]
     replaced: set[str]
+    since: str
 
     def read(self) -> DataFrame:
         """The staged rows, to check them or derive from them before they are published."""
@@ -270,8 +330,19 @@ def stored(rows: DataFrame, path: str | None = None) -> DataFrame:
     return table.read()
 
 
+def _mark_among(names: Iterable[str]) -> str:
+    return max((name for name in names if name.startswith(_DONE)), default=_DONE)
+
+
+def _by_parent(paths: Iterable[str]) -> dict[str, set[str]]:
+    names = defaultdict(set)
+    for parent, _, name in (path.rpartition("/") for path in paths):
+        names[parent].add(name)
+    return names
+
+
 def _new_work_folder() -> str:
-    return f"_writes/{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
+    return f"{_WRITES}/{datetime.now(UTC):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:12]}"
 
 
 def _widened(current: StructType | None, incoming: StructType) -> StructType:

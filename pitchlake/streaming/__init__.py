@@ -2,5 +2,5 @@
 
 Updates can be days late and none may be dropped, so no job sets a watermark. What is of fixed
 size per match lives in Spark's state store. Histories, which no single key could be trusted to
-hold, live in day-partitioned tables of which a batch rewrites only the days that it touches.
+hold, live in day-partitioned tables of which a batch rewrites only the files that it touches.
 """

@@ -1,7 +1,7 @@
 """Keeping bronze, silver and gold current."""
 
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
 
@@ -10,16 +10,22 @@ from pyspark.sql import functions as F
 
 from pitchlake.functions.clock import kickoff_day
 from pitchlake.functions.football import LIVE
-from pitchlake.operators.merge import replace_groups
-from pitchlake.plans.bronze import stamped_files
-from pitchlake.plans.cleansing import daily_matches
+from pitchlake.operators.merge import MergeCounts, replace_groups, upsert
+from pitchlake.plans.bronze import bronze_rows, stamped_files
+from pitchlake.plans.cleansing import (
+    SCORE_FIELDS,
+    daily_matches,
+    latest_entries,
+    same_day_entries,
+    with_kickoff,
+)
 from pitchlake.plans.feed import PUBLICATION_ORDER, is_valid_update
 from pitchlake.plans.gold import daily_stats
-from pitchlake.plans.medallion import RunReport, load_bronze, publish_days
-from pitchlake.plans.silver import FeedMergeReport, merge_newer
-from pitchlake.session import cached
+from pitchlake.plans.medallion import RunReport, load_bronze
+from pitchlake.plans.silver import FeedMergeReport, merge_newer, silver_rows
+from pitchlake.session import cached, side_by_side
 from pitchlake.sources.lake import Lake
-from pitchlake.sources.tables import Day, DayTable, distinct_days
+from pitchlake.sources.tables import DayTable, distinct_days
 from pitchlake.streaming.runner import StreamJob
 
 log = logging.getLogger(__name__)
@@ -29,8 +35,9 @@ log = logging.getLogger(__name__)
 class IngestArrivals(StreamJob):
     """Carries each batch of ``LandingFolder.arrivals`` through bronze and silver into gold.
 
-    A batch may hold only some of a day's files, so the days it touches are worked out from all
-    that bronze has for them. A late file for an earlier day never moves a match back to it.
+    A batch may hold only some of a day's files, so its matches are settled against all that
+    bronze has for their day. Only they are merged into silver, and gold needs just the ids and
+    scores of the others. A late file for an earlier day never moves a match back to it.
     """
 
     lake: Lake
@@ -38,17 +45,29 @@ class IngestArrivals(StreamJob):
     clock: Callable[[], datetime] = field(default=lambda: datetime.now(UTC))
 
     def apply(self, files: DataFrame, batch: int) -> RunReport:
+        now = self.clock()
         with cached(stamped_files(files)) as stamped:
-            found = load_bronze(self.lake, stamped, self.clock())
-        if not found.files:
-            return RunReport("no_input")
-        matches = daily_matches(self.lake.bronze.read(found.days))
-        not_earlier = F.expr("new.match_day >= old.match_day")
-        merged = publish_days(self.lake, self.leagues, matches, found.days, only_if=not_earlier)
+            found = load_bronze(self.lake, stamped, now)
+            if not found.files:
+                return RunReport("no_input")
+            envelopes = self.lake.bronze.read(found.days)
+            figures = daily_stats(daily_matches(envelopes, SCORE_FIELDS), self.leagues)
+            merged, _ = side_by_side(
+                files.sparkSession,
+                lambda: self._merge(envelopes, bronze_rows(stamped, now)),
+                lambda: self.lake.gold.replace_days(figures, found.days),
+            )
         report = RunReport("ok", found.files, found.malformed_files, found.rejected_ids, merged)
         log.info("Batch %d of landing files: %s", batch, report)
         return report
 
+    def _merge(self, envelopes: DataFrame, arrived: DataFrame) -> MergeCounts:
+        listed = same_day_entries(arrived, ()).select("match_id").distinct()
+        entries = same_day_entries(envelopes).join(listed, "match_id", "semi")
+        rows = silver_rows(with_kickoff(latest_entries(entries, ["match_id"])), self.leagues)
+        not_earlier = F.expr("new.match_day >= old.match_day")
+        return upsert(self.lake.silver, rows, "match_id", only_if=not_earlier)
+
 
 @dataclass(frozen=True)
 class SilverFromFeed(StreamJob):
@@ -90,8 +109,7 @@ class LiveLeagueStats(StreamJob):
         with cached(matches):
             days = distinct_days(matches, F.explode("days"))
             shares = matches.select("match_id", "latest.*").drop(*PUBLICATION_ORDER)
-            replace_groups(self.shares, shares, shares.select("match_id"), days, self._sum_days)
-
-    def _sum_days(self, shares: DataFrame, days: Sequence[Day]) -> None:
-        figures = daily_stats(shares, self.leagues, live_matches=F.col("status").isin(*LIVE))
+            replace_groups(self.shares, shares, shares.select("match_id"), days)
+        is_live = F.col("status").isin(*LIVE)
+        figures = daily_stats(self.shares.read(days), self.leagues, live_matches=is_live)
         self.figures.replace_days(figures, days)

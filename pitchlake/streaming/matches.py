@@ -105,7 +105,7 @@ class KickoffToResult(StreamJob):
     """Keeps ``pairs`` of kick-off notices (in play at 0-0) and final results, whichever is first.
 
     ``notices`` remembers both kinds. A result can belong to a kick-off of the day before, so a
-    batch settles its own days and those before them.
+    batch settles its own matches on its own days and those before them.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -116,7 +116,10 @@ class KickoffToResult(StreamJob):
         relevant = updates.withColumn("is_result", F.col("status") == FINISHED).where(
             "is_result OR (status = 'IN_PLAY' AND score_home = 0 AND score_away = 0)"
         )
-        self.notices.append(_scores(relevant, "is_result").distinct())
-        days = days_around(distinct_days(relevant, F.col("updated_at").cast("date")), before=1)
-        notices = self.notices.read(days_around(days, after=1)).distinct()
-        self.pairs.replace_days(self.pairs.on_days(pair_starts_with_results(notices), days), days)
+        with cached(_scores(relevant, "is_result").distinct()) as arrived:
+            days = days_around(distinct_days(arrived, F.col(UPDATE_DAY)), before=1)
+            self.notices.append(arrived)
+            matches = arrived.select("match_id").distinct()
+            notices = self.notices.read(days_around(days, after=1))
+            pairs = pair_starts_with_results(notices.join(matches, "match_id", "semi").distinct())
+            replace_groups(self.pairs, pairs, matches, days)

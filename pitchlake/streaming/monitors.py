@@ -4,8 +4,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pitchlake.functions.clock import HOUR, hour_start, plus_seconds
-from pitchlake.operators.merge import stored_or_empty
-from pitchlake.session import cached
+from pitchlake.operators.merge import replace_groups, stored_or_empty
+from pitchlake.session import cached, materialize
 from pitchlake.sources.tables import DayTable, distinct_days
 from pitchlake.streaming.matches import UPDATE_DAY
 from pitchlake.streaming.runner import StreamJob
@@ -24,7 +24,8 @@ class UpdateRate(StreamJob):
     """Keeps ``hourly`` counts of deliveries, distinct updates and late ones per competition.
 
     ``deliveries`` has a row per update and batch. Copies of an update share its time of
-    publication, so they are recognised within one day of that table however late they come.
+    publication, so they are recognised within one hour of that table however late they come.
+    Only the hours that a batch touches are counted again.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -39,10 +40,13 @@ class UpdateRate(StreamJob):
             .withColumns({"batch": F.lit(batch).cast("bigint"), UPDATE_DAY: published.cast("date")})
         )
         self.deliveries.append(arrived)
-        days = distinct_days(updates, published.cast("date"))
+        hours = materialize(updates.select(hour_start(published).alias("window_start")).distinct())
+        days = distinct_days(hours, F.col("window_start").cast("date"))
 
-        # A batch that was applied twice has left the same rows twice.
-        once = self.deliveries.read(days).repartition("update_id").distinct()
+        # The calendar bounds the hours. A batch that was applied twice has left its rows twice.
+        in_hours = hour_start(published) == F.col("window_start")
+        touched = self.deliveries.read(days).join(F.broadcast(hours), in_hours, "semi")
+        once = touched.repartition("update_id").distinct()
         is_late = F.col("received_at") > plus_seconds(published, LATE_SECONDS)
         counts = (
             once.groupBy("update_id", "competition_code", "updated_at", "received_at", UPDATE_DAY)
@@ -55,7 +59,7 @@ class UpdateRate(StreamJob):
                 F.max("received_at").alias("last_received_at"),
             )
         )
-        self.hourly.replace_days(counts, days)
+        replace_groups(self.hourly, counts, hours, days)
 
 
 def group_into_incidents(failures: DataFrame) -> DataFrame:

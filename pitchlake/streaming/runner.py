@@ -8,12 +8,14 @@ from pyspark.sql import functions as F
 
 from pitchlake.functions.clock import period_number
 from pitchlake.session import new_workspace, overriding, preferring
-from pitchlake.sources.filesystem import many_small_files
+from pitchlake.sources.filesystem import file_stream, many_small_files
 
 # The session setting for how many state stores a new checkpoint gets; by default one per core.
 # Spark would use the number of shuffle partitions, but every store has a fixed cost in each batch.
 STATE_STORES_SETTING = "spark.pitchlake.stateStores"
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+
 # State without a watermark only grows, so it is kept off the heap and checkpointed as changes.
 _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -45,17 +47,24 @@ def run(job: StreamJob, stream: DataFrame, checkpoint: str, every: str | None =
     trigger = {"processingTime": every} if every else {"availableNow": True}
     tracked = job.track(stream)
     stores = spark.conf.get(STATE_STORES_SETTING, str(spark.sparkContext.defaultParallelism))
-    sizing = {} if tracked is stream else {"spark.sql.shuffle.partitions": stores}
-    with many_small_files(spark), preferring(spark, _STATE_SETTINGS), overriding(spark, sizing):
-        writer = tracked.writeStream.foreachBatch(job.apply).trigger(**trigger)
-        writer.start(outputMode="update", checkpointLocation=checkpoint).awaitTermination()
+    for_state, for_batches = {_PARTITIONS: stores}, {_PARTITIONS: spark.conf.get(_PARTITIONS)}
+
+    def apply(rows: DataFrame, batch: int) -> None:
+        with overriding(rows.sparkSession, for_batches):
+            job.apply(rows, batch)
+
+    # The stream copies the settings as it starts, so the caller has its own back at once.
+    with many_small_files(spark), preferring(spark, _STATE_SETTINGS), overriding(spark, for_state):
+        writer = tracked.writeStream.foreachBatch(apply).trigger(**trigger)
+        query = writer.start(outputMode="update", checkpointLocation=checkpoint)
+    query.awaitTermination()
 
 
 def in_waves(rows: DataFrame, arrived_at: str, waves: int) -> Iterator[DataFrame]:
     """Split ``rows`` by a timestamp column into consecutive parts of about equal size."""
     second = period_number(F.col(arrived_at), 1)
     shares = [wave / waves for wave in range(1, waves)]
-    cuts = rows.select(second.alias("second")).approxQuantile("second", shares, 0.01)
+    cuts = shares and rows.select(second.alias("second")).approxQuantile("second", shares, 0.01)
     number = sum(((second > cut).cast("int") for cut in cuts), F.lit(0))
     return (rows.where(number == wave) for wave in range(waves))
 
@@ -68,5 +77,5 @@ def replay(job: StreamJob, rows: DataFrame, arrived_at: str, waves: int) -> None
     work = new_workspace(rows.sparkSession)
     for wave in in_waves(rows, arrived_at, waves):
         wave.write.parquet(f"{work}/inbox", mode="append")
-        stream = rows.sparkSession.readStream.schema(rows.schema).parquet(f"{work}/inbox")
+        stream = file_stream(rows.sparkSession).schema(rows.schema).parquet(f"{work}/inbox")
         run(job, stream, f"{work}/checkpoint")

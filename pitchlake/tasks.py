@@ -6,6 +6,7 @@ numpy, pandas and pyarrow but no installed copy of the library.
 
 import json
 import posixpath
+import re
 import sys
 import uuid
 from collections import defaultdict
@@ -26,6 +27,10 @@ Renderer = Callable[[Iterable[tuple]], Iterator[str]]
 
 _ROWS_PER_BATCH = 10_000
 
+# Spark escapes characters beyond the basic plane when it copies JSON. Escaped backslashes are
+# matched too, so that what follows them is not taken for an escape.
+_ESCAPED_PAIR = re.compile(r"\\(?:\\|(uD[89AB]\w\w\\uD[C-F]\w\w))")
+
 
 def _rows(batches: Batches) -> Iterator[tuple]:
     for batch in batches:
@@ -72,14 +77,15 @@ def render_envelopes(rows: Iterable[tuple]) -> Iterator[str]:
         yield ",\n" if index else "[\n"
         yield f'    {header[:-1]},"matches":['
         for part, (_, _, matches) in enumerate(parts):
-            # Spark escapes characters beyond the basic plane when it copies JSON.
-            if "\\u" in matches:
-                matches = json.dumps(json.loads(matches), ensure_ascii=False)
-            yield f"{',' if part else ''}\n        {matches[1:-1]}"
+            yield f"{',' if part else ''}\n        {_ESCAPED_PAIR.sub(_unescape, matches[1:-1])}"
         yield "\n    ]}"
     yield "\n]\n"
 
 
+def _unescape(found: re.Match) -> str:
+    return json.loads(f'"{found[0]}"') if found[1] else found[0]
+
+
 def lowest_reached(root: np.ndarray, pairs: np.ndarray) -> np.ndarray:
     """``root``, the lowest node that each node is known to reach, once ``pairs`` are linked too."""
     root, pairs = root.copy(), root[pairs]

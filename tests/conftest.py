@@ -1,15 +1,16 @@
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from pathlib import Path
 
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
+from pitchlake.catalog import QUERIES
 from pitchlake.session import ROWS_PER_TASK_SETTING, build_session
 from pitchlake.sources.lake import Lake
 from pitchlake.sources.leagues import read_leagues
 from tests.support.awkward import AwkwardTables
-from tests.support.build import write_snapshot
+from tests.support.build import TABLES, write_snapshot
 
 
 @pytest.fixture(scope="session")
@@ -41,6 +42,18 @@ def awkward_snapshot(spark: SparkSession, tmp_path_factory: pytest.TempPathFacto
     return write_snapshot(tmp_path_factory.mktemp("awkward"), **AwkwardTables(seed=1).all())
 
 
+@pytest.fixture
+def query(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> Callable[..., DataFrame]:
+    """Run a query by name. Keywords give the rows of its tables, or else its own arguments."""
+
+    def run(name: str, **given: object) -> DataFrame:
+        tables = {table: given.pop(table) for table in TABLES.keys() & given}
+        folder = write_snapshot(tmp_path_factory.mktemp("snapshot"), **tables)
+        return QUERIES[name](spark, str(folder), **given)
+
+    return run
+
+
 @pytest.fixture
 def lake(spark: SparkSession, tmp_path: Path) -> Lake:
     return Lake.at(spark, str(tmp_path / "lake"))

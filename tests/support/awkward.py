@@ -50,8 +50,16 @@ class AwkwardTables:
             "api_responses": self._with_copies([self._response(number) for number in range(120)]),
             "landing_files": [self._file(path) for path in self._paths()],
             "bronze_history": self._with_copies(self._loads()),
+            "gold_daily_stats": self._with_copies(self._figures()),
         }
 
+    def _figures(self) -> list[tuple]:
+        return [
+            (name, datetime(2019, 2, day).date(), 3, *self._usually((8, 2.67), [(None, None)]))
+            for name in [None, *sorted(set(_LEAGUES.values()))[1:]]
+            for day in (9, 15, 16)
+        ]
+
     def _match(self, match_id: int) -> dict:
         days_back = self._pick([0, 0, 0, 7, 28, 200])
         return build.match(

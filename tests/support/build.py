@@ -24,6 +24,7 @@ RUN_TS = datetime(2026, 1, 11, 2)
 TABLES = {
     "api_responses": schemas.API_RESPONSES,
     "bronze_history": schemas.BRONZE,
+    "gold_daily_stats": schemas.GOLD,
     "landing_files": schemas.LANDING_FILES,
     "leagues": schemas.LEAGUES,
     "match_updates": schemas.MATCH_UPDATES,

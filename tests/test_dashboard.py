@@ -3,9 +3,11 @@ from datetime import date, datetime
 
 import pytest
 
-from pitchlake.plans import dashboard
+from pitchlake import schemas
+from pitchlake.plans import dashboard, queries
 from pitchlake.plans.gold import daily_stats
-from tests.support.build import DAY, match, silver_frame
+from pitchlake.sources.snapshot import Snapshot
+from tests.support.build import DAY, frame, match, silver_frame
 from tests.support.compare import rows_of
 
 
@@ -67,3 +69,25 @@ def test_exported_pages_are_utf8_json_in_a_folder_per_day(matches, tmp_path):
     [published] = (tmp_path / f"match_day={DAY}").glob("*.json")
     [line] = [line for line in published.read_text("utf-8").splitlines() if "Série A" in line]
     assert json.loads(line)["cards"] == "12:00 Cais 0 X 0 ?\n16:00 Açores 3 X 2 Brisa"
+
+
+def test_queries_on_a_lake_show_its_stored_gold(spark, served, tmp_path):
+    figures = [("Série A", DAY, 9, 7, 0.78), ("Série A", DAY, 9, 7, 0.78), (None, DAY, 1, 1, 1.0)]
+    served.gold.overwrite(frame(spark, schemas.GOLD, figures))
+    folder = str(tmp_path / "lake")
+    assert rows_of(queries.dashboard_day_overview(spark, folder, DAY)) == [
+        (None, 3, 1, False, None, None),
+        ("Série A", 1, 2, True, 7, "0.78"),
+        ("Taça", 2, 1, False, None, None),
+    ]
+    page = queries.dashboard_day_page(spark, folder, DAY, "Série A")
+    assert rows_of(page, "total_goals") == [(7,), (7,)]
+
+
+def test_one_days_selector_reads_no_other_day(spark, lake, matches, tmp_path):
+    lake.silver.overwrite(matches)
+    folder = str(tmp_path / "lake")
+    [path] = Snapshot(spark, folder).silver_on(DAY).inputFiles()
+    assert f"match_day={DAY}" in path
+    assert queries.dashboard_league_selector(spark, folder, DAY).count() == 3
+    assert queries.dashboard_day_overview(spark, folder, DAY).isEmpty()

@@ -3,7 +3,13 @@
 import json
 from datetime import date, datetime
 
-from pitchlake.plans.extraction import ExtractionReport, land_responses, land_window, plan_requests
+from pitchlake.plans.extraction import (
+    ExtractionReport,
+    land_responses,
+    land_window,
+    landed_matches,
+    plan_requests,
+)
 from tests.support.build import (
     DAY,
     entry,
@@ -39,6 +45,15 @@ def test_a_run_becomes_one_json_array_with_its_matches_unchanged(spark, lake, le
     assert "Açores" in text and "⚽🏆" in text
 
 
+def test_numbers_and_repeated_keys_land_as_they_came(spark, lake, leagues):
+    # The odd match is made up for the test.
+    listed = '{"id":1,"odds":0.12345678901234567890123,"odds":1e400,"note":"🏆\\\\uD83C"}'
+    answer = response(1, body=f'{{"matches": [{listed}]}}')
+    land_responses(responses_frame(spark, [answer]), leagues, lake.landing)
+    assert listed in landed(lake)[MORNING_FILE]
+    assert rows_of(landed_matches(lake.landing.read()), "match_id") == [(1,)]
+
+
 def test_unusable_answers_are_reported_and_spare_the_rest_of_their_run(spark, lake, leagues):
     # The damaged bodies are made up for the test.
     answers = [
@@ -106,3 +121,13 @@ def test_files_are_picked_by_the_day_in_their_name(lake):
     first, second, _ = (land(lake, f"202601{day}_050000", []) for day in ("09", "10", "11"))
     assert rows_of(lake.landing.read(DAY), "file_path") == [(second,)]
     assert rows_of(lake.landing.read_between(date.min, DAY), "file_path") == [(first,), (second,)]
+
+
+def test_a_day_is_found_at_any_depth_without_indexing_other_days(lake):
+    bodies = {"a b%20": "", "b/[c]*": "[]"}
+    wanted = [(land(lake, "20260110_050000", body, feed), body) for feed, body in bodies.items()]
+    land(lake, "20260109_050000", [])
+    land(lake, "20260110_050000", [], feed=".hidden")
+    files = lake.landing.read(DAY)
+    assert rows_of(files, "file_path", "body") == wanted
+    assert len(files.inputFiles()) == 2

@@ -3,12 +3,13 @@
 from datetime import datetime
 
 import pytest
+from pyspark.sql import DataFrameReader
 
 from pitchlake.operators.merge import MergeCounts
 from pitchlake.plans.medallion import RunReport, backfill, run_day, run_from_responses
 from pitchlake.schemas import SILVER_COLUMNS
+from pitchlake.sources.filesystem import Folder
 from pitchlake.sources.lake import Lake
-from pitchlake.sources.landing import LandingFolder
 from pitchlake.sources.tables import DayTable
 from tests.support.build import (
     DAY,
@@ -89,9 +90,10 @@ def test_a_day_without_files_succeeds_and_writes_nothing(lake, leagues):
     assert [path.name for path in on_disk(lake.landing.folder).parent.iterdir()] == ["landing"]
 
 
-def test_other_read_errors_are_not_mistaken_for_missing_input(lake, leagues):
+@pytest.mark.parametrize("failing", [(Folder, "children"), (DataFrameReader, "load")])
+def test_other_read_errors_are_not_mistaken_for_missing_input(lake, leagues, failing):
     land(lake, "20260110_050000", [envelope(entry(1))])
-    with stopping_at(LandingFolder, "_scan"):
+    with stopping_at(*failing):
         run_day(lake, leagues, DAY, RUN_TS)
 
 
@@ -127,7 +129,7 @@ def test_restarts_after_stops_between_layers_change_nothing(spark, lake, leagues
     land_three_days(lake)
     run_day(lake, leagues, DAY, RUN_TS)
     troubled = Lake.at(spark, str(tmp_path / "troubled"), landing=lake.landing.folder.path)
-    for step in [("append",), ("stage_days", 1), ("stage_days", 2)]:
+    for step in [("append",), ("replace_files", 2), ("stage_days",)]:
         with stopping_at(DayTable, *step):
             run_day(troubled, leagues, DAY, RUN_TS)
     for _ in range(2):

@@ -9,11 +9,14 @@ import pytest
 
 from pitchlake.analytics.leagues import standings
 from pitchlake.models import queries
+from pitchlake.models.goals import PRIOR_GOALS, GoalModel
+from pitchlake.models.live import LiveModel
+from pitchlake.models.seasons import projected_points
 from pitchlake.models.strength import NotConverged, strength_ratings
 from pitchlake.models.styles import style_clusters
 from pitchlake.sources.snapshot import Snapshot
 from tests.support.awkward import AwkwardTables
-from tests.support.build import match, silver_frame, write_snapshot
+from tests.support.build import feed_frame, match, silver_frame, update, write_snapshot
 from tests.support.compare import assert_same_rows, rows_of
 
 CHANCES = ["p_home", "p_draw", "p_away"]
@@ -137,7 +140,7 @@ class TestForecasts:
         final = standings(Snapshot(spark, str(folder)).silver).toPandas()
         projected = queries.season_projection(spark, str(folder)).toPandas()
         teams = projected.merge(final, on=keys, suffixes=("", "_in_the_end"))
-        teams = teams.query("played > 0 and played + remaining == played_in_the_end")
+        teams = teams.query("played > 0 < remaining and played + remaining == played_in_the_end")
         at_same_pace = teams.points / teams.played * teams.played_in_the_end
         assert len(teams) >= 100
         assert (teams.projected_points - teams.points).between(0, 3 * teams.remaining).all()
@@ -181,3 +184,31 @@ class TestForecasts:
             for folder in (awkward_snapshot, write_snapshot(tmp_path, match_updates=so_far))
         )
         assert set() < set(early) < set(everything)
+
+    def test_goal_factors_reach_their_fixed_point(self, spark):
+        silver = silver_frame(spark, [match(n, (3, 1), teams=("A", "B")) for n in range(20)])
+        swapped = silver_frame(spark, [match(n, (1, 3), teams=("B", "A")) for n in range(20)])
+        model = GoalModel.fit(silver.union(swapped), tolerance=0.001)
+        (_, attack, _), (_, _, defence) = rows_of(model.factors)
+        usual = 20 * (model.home_mean + model.away_mean) * defence
+        assert attack == pytest.approx((120 + PRIOR_GOALS) / (usual + PRIOR_GOALS), 0.001)
+        with pytest.raises(NotConverged):
+            GoalModel.fit(silver.union(swapped), max_passes=1)
+
+    def test_huge_scores_still_name_the_winner(self, spark):
+        silver = silver_frame(spark, [match(1, (5000, 3000))])
+        assert GoalModel.fit(silver).with_outcome_probabilities(silver).first().p_home > 0.99
+
+    def test_a_greater_lead_is_always_better(self, spark):
+        now = datetime(2026, 1, 10, 20)
+        feed = [update(lead, 1, now, (lead, 0), status="IN_PLAY") for lead in (3, 4, 7)]
+        forecasts = LiveModel.fit(feed_frame(spark, [])).predict(feed_frame(spark, feed))
+        three, four, seven = (chance for _, chance in rows_of(forecasts, "update_id", "p_home"))
+        assert 0.9 < three < four < seven < 1
+
+    def test_a_team_that_is_done_stays_in_its_running_season(self, spark):
+        past = [match(1, (1, 0), teams=("A", "B")), match(2, (1, 0), season=2025)]
+        fixtures = silver_frame(spark, [match(3, teams=("B", "C"))])
+        lines = projected_points(silver_frame(spark, past), fixtures)
+        expected = [("A", 3, 0), ("B", 0, 1), ("C", 0, 1)]
+        assert rows_of(lines, "team", "points", "remaining") == expected

@@ -10,10 +10,11 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from pitchlake.operators import groups
+from pitchlake.operators import components, groups
 from pitchlake.operators.components import connected_components
 from pitchlake.operators.intervals import join_within
 from pitchlake.operators.timeline import SLICE, Timeline
+from pitchlake.session import ROWS_PER_TASK_SETTING, overriding
 from tests.support.build import frame
 from tests.support.compare import in_order, rows_of
 
@@ -62,7 +63,21 @@ def test_group_totals_reach_every_row_of_a_salted_group(spark):
     assert rows_of(totals) == in_order((key, n, sums[key]) for key, n in rows)
 
 
-def test_join_within_includes_both_limits_and_keeps_unmatched_rows(spark):
+def test_the_pairs_of_a_crowded_period_are_made_by_many_tasks(spark, tiny_tasks):
+    moment = "TIMESTAMP_NTZ '2026-01-10 19:00:00'"
+    events = spark.range(600).selectExpr("IF(id % 3 = 0, -1, id) AS key", "id", moment)
+    sides = events.toDF("key", "first", "began"), events.toDF("key", "second", "ended")
+    unhelped = {"spark.sql.adaptive.enabled": False, "spark.sql.autoBroadcastJoinThreshold": -1}
+    with overriding(spark, unhelped):
+        pairs = join_within(*sides, "key", ("began", "ended"), 10)
+        per_task = [row["count"] for row in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 200**2 + 400 and max(per_task) < sum(per_task) / 4
+
+
+@pytest.mark.parametrize("salted", [False, True])
+def test_join_within_includes_both_limits_and_keeps_unmatched_rows(spark, request, salted):
+    if salted:
+        request.getfixturevalue("tiny_tasks")
     random, midnight = Random(0), datetime(2026, 1, 10)
     moments = [midnight + timedelta(seconds=random.randrange(-60, 60)) for _ in range(70)]
     events = [(random.randrange(3), moment) for moment in moments]
@@ -127,6 +142,27 @@ class TestTimeline:
         self.check(timeline, events)
 
 
+@pytest.mark.parametrize("task_rows", [50, 400])
+def test_no_slice_outgrows_a_task_however_large_the_table(spark, task_rows):
+    rows = spark.range(30_000).selectExpr("CASE WHEN id % 3 = 0 THEN -1 ELSE id % 40 END key", "id")
+    with overriding(spark, {ROWS_PER_TASK_SETTING: task_rows}):
+        timeline = Timeline.of(rows, "key", ["id"], slice_rows=10**6)
+    sizes = timeline.sliced.coalesce(4).groupBy("key", SLICE).count()
+    assert timeline.ordinary.isEmpty() and sizes.agg(F.max("count")).first()[0] <= task_rows
+
+
+def test_the_first_pass_over_a_small_graph_is_spread_too(spark, monkeypatch):
+    tasks, leaders = [], components._leaders
+    monkeypatch.setattr(
+        components,
+        "_leaders",
+        lambda edges, seed: tasks.append(edges.rdd.getNumPartitions()) or leaders(edges, seed),
+    )
+    labels = connected_components(spark.range(200).selectExpr("id", "id + 1"))
+    assert rows_of(labels, "count(*)", "count(DISTINCT component)") == [(201, 1)]
+    assert tasks[0] > 1
+
+
 def test_components_follow_long_chains_and_hubs(spark, tiny_tasks):
     chain = [(f"c{n}", f"c{n + 1}") for n in range(60)]
     star = [(f"s{n}", "hub") for n in range(30)]

@@ -9,6 +9,7 @@ import pytest
 from pitchlake.catalog import QUERIES
 from pitchlake.session import materialize, new_workspace, preferring, shared_folder
 from pitchlake.sources.tables import no_rows
+from tests.support.scenarios import land_three_days
 
 
 @pytest.fixture
@@ -58,10 +59,12 @@ def test_a_long_league_list_is_not_broadcast(spark, plan_of):
         assert "Broadcast" not in plan_of("latest_match_version")
 
 
-def test_a_backfill_prunes_files_by_name(lake, capsys):
-    lake.landing.folder.create()
-    lake.landing.read_between(date(2026, 1, 1), date(2026, 1, 2)).explain()
-    assert re.search(r"DataFilters: \[[^\]]*file_name", capsys.readouterr().out)
+def test_a_range_of_days_indexes_no_other_files(spark, lake, tmp_path):
+    land_three_days(lake)
+    middle = date(2026, 1, 11)
+    ledger = QUERIES["daily_run_ledger"](spark, str(tmp_path / "lake"), middle, middle)
+    for rows in (lake.landing.read_between(middle, middle), ledger):
+        assert ["_20260111_" in path for path in rows.inputFiles()] == [True, True]
 
 
 def test_working_data_goes_to_the_sessions_shared_folder(spark):

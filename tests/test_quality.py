@@ -9,7 +9,7 @@ import pytest
 from pitchlake import schemas
 from pitchlake.plans.queries import rejected_matches
 from pitchlake.quality import queries, sketches
-from pitchlake.quality.landing import audit_files
+from pitchlake.quality.landing import audit_files, schema_drift
 from pitchlake.sources.tables import Table
 from tests.support.build import (
     DAY,
@@ -19,6 +19,7 @@ from tests.support.build import (
     envelope,
     file_path,
     frame,
+    land,
     loaded,
     write_snapshot,
 )
@@ -58,6 +59,20 @@ def test_the_ledger_accepts_missing_input_but_not_unreadable_input(spark, tmp_pa
         queries.daily_run_ledger(spark, str(tmp_path), DAY, DAY).collect()
 
 
+def test_a_file_of_zero_bytes_is_blank_and_counts_as_input(spark, lake, tmp_path):
+    path, folder = land(lake, "20260110_050000", ""), str(tmp_path / "lake")
+    audit = queries.landing_file_audit(spark, folder)
+    assert rows_of(audit, "file_path", "verdict", "body_bytes") == [(path, "blank", 0)]
+    assert rows_of(queries.daily_run_ledger(spark, folder, DAY, DAY), "status") == [("ok",)]
+
+
+def test_drift_is_found_in_a_list_too_large_for_one_variant(spark):
+    listed = """repeat('{"odds": "' || repeat('x', int(id) + 1000000) || '"},', 140)"""
+    body = f"""'[{{"matches": [' || {listed} || 'null]}}]' AS body"""
+    files = spark.range(1).selectExpr("'big' AS file_path", "localtimestamp() AS landed_at", body)
+    assert rows_of(schema_drift(files), "field_path", "occurrences") == [("matches.odds", 140)]
+
+
 def test_distinct_counts_are_close_at_every_level(spark, snapshot, tmp_path):
     groups = defaultdict(list)
     bronze = pd.read_parquet(snapshot / "bronze_history.parquet")

@@ -1,9 +1,12 @@
 """The streaming jobs under late data, repeated batches and stops."""
 
+import os
+import time
 from datetime import date, datetime, timedelta
 
 import pytest
 
+from pitchlake.operators.merge import MergeCounts
 from pitchlake.plans.medallion import backfill
 from pitchlake.session import overriding
 from pitchlake.sources.lake import Lake
@@ -11,13 +14,16 @@ from pitchlake.sources.tables import DayTable
 from pitchlake.streaming.layers import IngestArrivals, LiveLeagueStats, SilverFromFeed
 from pitchlake.streaming.matches import KickoffToResult, ScoreAlerts
 from pitchlake.streaming.monitors import SourceOutages, UpdateRate
-from pitchlake.streaming.runner import STATE_STORES_SETTING, in_waves, run
+from pitchlake.streaming.runner import STATE_STORES_SETTING, StreamJob, in_waves, run
 from tests.support.build import (
     DAY,
     RUN_TS,
+    entry,
+    envelope,
     feed_frame,
     land,
     match,
+    on_disk,
     response,
     responses_frame,
     silver_frame,
@@ -63,6 +69,41 @@ def test_files_arriving_newest_first_end_up_like_a_backfill(spark, lake, leagues
     assert layers(lake) == layers(batch)
 
 
+def test_a_file_restored_with_an_old_time_is_ingested_once(lake, leagues, tmp_path):
+    job, checkpoint = IngestArrivals(lake, leagues), str(tmp_path / "checkpoint")
+    land(lake, "20260110_200000", [envelope(entry(1))])
+    run(job, lake.landing.arrivals(), checkpoint)
+    restored = on_disk(lake.landing.folder) / land(lake, "20260110_050000", [envelope(entry(2))])
+    os.utime(restored, (time.time() - 30 * 86_400,) * 2)
+    for _ in range(2):
+        run(job, lake.landing.arrivals(), checkpoint)
+    assert rows_of(lake.bronze.read(), "matches.id") == [([1],), ([2],)]
+
+
+def test_a_new_file_merges_only_its_own_matches(lake, leagues):
+    land(lake, "20260110_050000", [envelope(*map(entry, range(50)))])
+    backfill(lake, leagues, RUN_TS)
+    land(lake, "20260110_200000", [envelope(entry(7, (2, 0)))])
+    arrived = lake.landing.read().where("file_path LIKE '%200000.json'")
+    assert IngestArrivals(lake, leagues).apply(arrived, 0).silver == MergeCounts(updated=1)
+    assert rows_of(lake.figures(), "total_matches", "total_goals") == [(50, 2)]
+
+
+def test_small_batches_rewrite_only_the_files_of_their_matches(spark, lake, leagues):
+    def data_files() -> set:
+        return set(on_disk(lake.silver.folder).glob("match_day=*/*.parquet"))
+
+    job = SilverFromFeed(lake.silver, leagues)
+    with overriding(spark, {"spark.sql.files.maxRecordsPerFile": 10}):
+        job.apply(feed_frame(spark, [update(n, n, at(0)) for n in range(200)]), 0)
+        for batch in range(1, 5):
+            before = data_files()
+            results = [update(999, 40 * batch + n, at(21), (1, 0)) for n in range(3)]
+            job.apply(feed_frame(spark, results), batch)
+            assert (len(before), len(before - data_files())) == (20, 1)
+    assert rows_of(lake.matches(), "count(*)", "sum(score_home)") == [(200, 12)]
+
+
 def test_a_late_update_never_overwrites_a_newer_state(spark, lake, leagues, deliver):
     stored = [match(match_id, (0, 0), ingestion_ts=at(8)) for match_id in (1, 2)]
     lake.silver.overwrite(silver_frame(spark, stored))
@@ -139,8 +180,25 @@ def test_state_is_sized_apart_from_the_sessions_shuffles(spark, deliver, tmp_pat
     assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
 
 
-def test_a_replay_delivers_every_row_once_in_order_of_arrival(spark):
+def test_batches_and_the_caller_keep_the_sessions_shuffle_partitions(spark, deliver):
+    class Watching(StreamJob):
+        def track(self, stream):
+            return stream.groupBy("match_id").count()
+
+        def apply(self, rows, batch):
+            for session in (spark, rows.sparkSession):
+                seen.add(session.conf.get("spark.sql.shuffle.partitions"))
+            assert rows.count() == 1
+
+    seen = set()
+    with overriding(spark, {STATE_STORES_SETTING: 2}):
+        deliver(Watching(), feed_frame(spark, [update(1, 1, at(0))]))
+    assert seen == {"8"}
+
+
+@pytest.mark.parametrize("count", [1, 3])
+def test_a_replay_delivers_every_row_once_in_order_of_arrival(spark, count):
     feed = feed_frame(spark, [update(n, 1, at(n)) for n in range(9)])
-    waves = [rows_of(wave, "update_id") for wave in in_waves(feed, "received_at", 3)]
+    waves = [rows_of(wave, "update_id") for wave in in_waves(feed, "received_at", count)]
     assert all(waves)
     assert [row for wave in waves for row in wave] == [(n,) for n in range(9)]

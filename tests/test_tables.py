@@ -9,10 +9,19 @@ from hypothesis import strategies as st
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
-from pitchlake.operators.merge import MergeCounts, replace_where, upsert
+from pitchlake.operators.merge import MergeCounts, replace_where, screened, upsert
 from pitchlake.session import new_workspace
 from pitchlake.sources.filesystem import Folder
-from pitchlake.sources.tables import DayTable, NotATable, RefusedWrite, Table, TableBusy, stored
+from pitchlake.sources.tables import (
+    DayTable,
+    NotATable,
+    RefusedWrite,
+    StagedWrite,
+    Table,
+    TableBusy,
+    WriteConflict,
+    stored,
+)
 from tests.support.build import frame, on_disk
 from tests.support.compare import in_order, rows_of
 from tests.support.stops import Stopped, stopping_at
@@ -89,6 +98,14 @@ class TestStorage:
         with pytest.raises(RefusedWrite, match="reading only"):
             Table(spark, table.folder.path, read_only=True).overwrite(rows())
 
+    def test_spent_folders_hold_only_replaced_files(self, table, rows):
+        table.replace_days(rows((4, "d", MON)), [MON])
+        assert table.spent_folders(date(2000, 1, 1)) == []
+        for folder in table.spent_folders(date.max):
+            shutil.rmtree(folder.removeprefix("file:"))
+        assert len(list(on_disk(table.folder).rglob("*.parquet"))) == 3
+        assert rows_of(table.read()) == [*START[1:], (4, "d", MON)]
+
 
 class TestHardStops:
     def test_the_output_of_a_killed_append_is_never_published(self, table, rows, monkeypatch):
@@ -169,6 +186,33 @@ class TestUpsert:
         assert rows_of(table.read()) == in_order([*changes, START[2]])
         assert (files_of(table, MON), files_of(table, WED)) == (set(), untouched)
 
+    def test_of_two_overlapping_merges_the_later_is_refused(self, spark, table, rows, monkeypatch):
+        def overtaken(staged):
+            monkeypatch.undo()
+            upsert(DayTable(spark, table.folder.path), rows((4, "first", MON)), "id")
+            staged.publish()
+
+        monkeypatch.setattr(StagedWrite, "publish", overtaken)
+        with pytest.raises(WriteConflict):
+            upsert(table, rows((4, "second", TUE)), "id")
+        assert rows_of(table.read()) == [*START, (4, "first", MON)]
+
+    def test_a_large_source_screens_the_stored_keys_unshuffled(self, spark, table, rows, tiny_tasks):
+        passed = screened(spark.range(100_000), spark.range(0, 100_000, 100), "id", words=1000)
+        assert passed.where("id % 100 = 0").count() == 1000 and passed.count() < 3000
+        assert "Exchange hashpartitioning(id" not in passed._jdf.queryExecution().toString()
+
+        source = [(n, "new", THU) for n in range(2, 20)]
+        assert upsert(table, rows(*source), "id") == MergeCounts(inserted=16, updated=2)
+        assert rows_of(table.read()) == [START[0], *source]
+
+    @pytest.mark.parametrize("move", [3, 4])
+    def test_a_stop_while_one_file_of_a_day_is_swapped_loses_nothing(self, table, rows, move):
+        table.append(rows((4, "d", MON)))
+        with stopping_at(Folder, "move", move):
+            upsert(table, rows((4, "changed", MON)), "id")
+        assert rows_of(table.read()) == [*START, (4, "changed", MON)]
+
     def test_columns_of_either_side_survive(self, table, rows):
         upsert(table, rows((1, "Arena", THU), (4, "Park", THU), columns=OTHER_COLUMNS), "id")
         expected = [(1, "a", "Arena"), (2, "b", None), (3, "c", None), (4, None, "Park")]

@@ -9,6 +9,7 @@ from pitchlake.operators.merge import MergeCounts
 from pitchlake.plans import bronze, gold, maintenance, silver
 from pitchlake.plans.medallion import run_day
 from pitchlake.plans.migration import import_table
+from pitchlake.quality.queries import gold_silver_drift
 from pitchlake.sources.tables import RefusedWrite, StagedWrite
 from tests.support.build import (
     DAY,
@@ -20,6 +21,7 @@ from tests.support.build import (
     land,
     loaded,
     match,
+    on_disk,
     silver_frame,
     update,
 )
@@ -84,7 +86,7 @@ class TestGold:
 
 
 class TestRepairs:
-    def test_late_results_reach_silver_and_gold_even_across_a_stop(self, spark, lake, store):
+    def test_late_results_reach_silver_and_gold_despite_a_stop(self, spark, lake, store, tmp_path):
         store(match(1, logo_home="kept.png"), match(2, (1, 1)), match(3, kickoff=EARLIER))
         next_day = loaded("20260111_050000", entry(1, (2, 0)), entry(2, (5, 5)), entry(4, (1, 0)))
         history = bronze_frame(spark, [next_day])
@@ -98,6 +100,7 @@ class TestRepairs:
             (3, "TIMED", None, None),
         ]
         assert_gold_follows_silver(lake)
+        assert gold_silver_drift(spark, str(tmp_path / "lake")).isEmpty()
         assert maintenance.repair_late_results(lake, history).isEmpty()
 
     def test_no_gold_row_keeps_an_outdated_league_name(self, lake, leagues, store):
@@ -159,6 +162,13 @@ class TestCompaction:
         assert rows_of(days, "matches", "data_files") == [(2, 1), (25, 3)]
         assert rows_of(lake.matches()) == scattered
 
+    def test_wide_rows_are_sized_by_their_bytes(self, spark, lake):
+        wide = "array_join(transform(sequence(1, 300), n -> md5(string(id * 300 + n))), '') AS text"
+        lake.bronze.overwrite(spark.range(200).selectExpr(wide, f"DATE '{DAY}' AS file_day"))
+        [stored] = on_disk(lake.bronze.folder).glob("file_day=*/*.parquet")
+        maintenance.compact_to_size(lake.bronze, stored.stat().st_size // 4 + 1)
+        assert len(lake.bronze.read().inputFiles()) == 4
+
     def test_a_rewrite_that_lost_a_row_is_not_published(self, lake, scattered, monkeypatch):
         read = StagedWrite.read
         monkeypatch.setattr(StagedWrite, "read", lambda staged: read(staged).where("match_id != 3"))
