@@ -16,9 +16,13 @@ from pyspark.sql import functions as F
 from pitchlake.llm.arrays import Ragged, offsets_of, ranges, run_offsets
 from pitchlake.llm.frames import shares_of, stored
 from pitchlake.operators.groups import top_per_key
+from pitchlake.sources.tables import no_rows
 
 _LISTS = "node long, neighbours array<long>, scores array<double>"
 
+# Proposed links travel packed, in one parcel from each block of meetings to each block of nodes.
+_LINK = np.dtype([("node", "<i8"), ("other", "<i8"), ("score", "<f8")])
+
 # The first lists come from this many random meetings of each node, of about this size.
 _FIRST_MEETINGS, _FIRST_MEETING_SIZE = 3, 128
 
@@ -68,7 +72,7 @@ def build_graph(
         for draw in range(_FIRST_MEETINGS)
     ]
     visitors = vectors.withColumns({"links": F.array(draws), "floor": F.lit(-np.inf)})
-    lists = first_lists = improve(visitors, None)
+    lists = first_lists = improve(visitors, no_rows(rows.sparkSession, _LISTS))
 
     for number in range(max_passes):
         floor = F.coalesce(F.get("scores", degree - 1), F.lit(-np.inf)).alias("floor")
@@ -103,20 +107,23 @@ def _mutual_links(lists: DataFrame, degree: int, seed: int) -> DataFrame:
 
 
 def _improve(
-    visitors: DataFrame, lists: DataFrame | None, degree: int, dimensions: int, blocks: int
+    visitors: DataFrame, lists: DataFrame, degree: int, dimensions: int, blocks: int
 ) -> DataFrame:
     """Send each visitor to the meetings that its ``links`` name, and merge what they propose."""
     visits = visitors.select("node", "vector", "floor", F.explode("links").alias("meeting"))
-    proposed = visits.groupBy(_block("meeting", blocks)).applyInArrow(
-        lambda block: _hold_meetings(block, degree, dimensions), _LISTS
+    by_meeting = visits.withColumn("block", block_of(F.col("meeting"), blocks)).groupBy("block")
+    proposed = by_meeting.applyInArrow(
+        lambda block: _hold_meetings(block, degree, dimensions, blocks), "block long, links binary"
     )
-    proposed = proposed if lists is None else proposed.unionByName(lists)
-    merged = proposed.groupBy(_block("node", blocks))
-    return stored(merged.applyInArrow(lambda block: _merge_lists(block, degree), _LISTS))
+    by_node = lists.withColumn("block", block_of(F.col("node"), blocks)).groupBy("block")
+    merged = by_node.cogroup(proposed.groupBy("block"))
+    return stored(merged.applyInArrow(lambda held, new: _merge_lists(held, new, degree), _LISTS))
 
 
-def _block(column: str, blocks: int) -> Column:
-    return F.pmod(F.xxhash64(column), F.lit(blocks)).alias("block")
+def block_of[T: (Column, np.ndarray)](nodes: T, blocks: int) -> T:
+    """A Lehmer hash of ids, written so that Spark and numpy agree on it for negative ones too."""
+    modulus = 2**31 - 1
+    return (nodes % modulus + modulus) * 1_583_458_089 % modulus % blocks
 
 
 def as_matrix(vectors: pa.ChunkedArray, dimensions: int) -> np.ndarray:
@@ -143,7 +150,7 @@ def best_per_owner(
     return order[ranges(0, np.diff(run_offsets(owners[order]))) < count]
 
 
-def _hold_meetings(visits: pa.Table, degree: int, dimensions: int) -> pa.Table:
+def _hold_meetings(visits: pa.Table, degree: int, dimensions: int, blocks: int) -> pa.Table:
     nodes, floors, meetings = (visits[name].to_numpy() for name in ("node", "floor", "meeting"))
     vectors, order = as_matrix(visits["vector"], dimensions), np.lexsort((nodes, meetings))
 
@@ -158,17 +165,23 @@ def _hold_meetings(visits: pa.Table, degree: int, dimensions: int) -> pa.Table:
             own, other = np.nonzero(better)
             yield nodes[guests[own]], nodes[guests[other]], scores[better]
 
-    return _as_lists(*map(np.concatenate, zip(*proposals())), degree)
-
+    owners, others, scores = map(np.concatenate, zip(*proposals()))
+    best = best_per_owner(owners, others, scores, degree)
+    best = best[np.argsort(block_of(owners[best], blocks), kind="stable")]
+    receivers, counts = np.unique(block_of(owners[best], blocks), return_counts=True)
+    links = np.rec.fromarrays([owners[best], others[best], scores[best]], _LINK)
+    parcels = Ragged(np.frombuffer(links.tobytes(), np.uint8), offsets_of(counts * _LINK.itemsize))
+    return pa.table({"block": receivers, "links": parcels.as_binary()})
 
-def _merge_lists(lists: pa.Table, degree: int) -> pa.Table:
-    neighbours, scores = Ragged.of_lists(lists["neighbours"]), Ragged.of_lists(lists["scores"])
-    nodes = lists["node"].to_numpy()[neighbours.owners()]
-    return _as_lists(nodes, neighbours.values, scores.values, degree)
 
+def _merge_lists(lists: pa.Table, parcels: pa.Table, degree: int) -> pa.Table:
+    held, new = Ragged.of_lists(lists["neighbours"]), Ragged.of_bytes(parcels["links"])
+    proposed = new.values.view(_LINK)
+    nodes = np.append(lists["node"].to_numpy()[held.owners()], proposed["node"])
+    others = np.append(held.values, proposed["other"])
+    scores = np.append(Ragged.of_lists(lists["scores"]).values, proposed["score"])
 
-def _as_lists(nodes: np.ndarray, others: np.ndarray, scores: np.ndarray, degree: int) -> pa.Table:
     best = best_per_owner(nodes, others, scores, degree)
     owners, counts = np.unique(nodes[best], return_counts=True)
-    lists = [Ragged(column[best], offsets_of(counts)).as_lists() for column in (others, scores)]
-    return pa.table([owners, *lists], ["node", "neighbours", "scores"])
+    merged = [Ragged(column[best], offsets_of(counts)).as_lists() for column in (others, scores)]
+    return pa.table([owners, *merged], ["node", "neighbours", "scores"])

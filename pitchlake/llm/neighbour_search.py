@@ -10,12 +10,18 @@ from itertools import chain, repeat
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, GroupedData, PandasCogroupedOps
+from pyspark.sql import DataFrame, GroupedData, PandasCogroupedOps
 from pyspark.sql import functions as F
 
 from pitchlake.llm.arrays import Ragged, offsets_of, run_offsets
 from pitchlake.llm.frames import shares_of, stored
-from pitchlake.llm.neighbour_graph import NeighbourGraph, as_matrix, best_per_owner, usable_vectors
+from pitchlake.llm.neighbour_graph import (
+    NeighbourGraph,
+    as_matrix,
+    best_per_owner,
+    block_of,
+    usable_vectors,
+)
 
 # A frontier has one list of nodes for each block of the graph that it touches.
 _BEAMS = (
@@ -47,11 +53,11 @@ def search(
     ``block_queries`` beams. A block that more queries ask for is copied to several tasks.
     """
     beam, blocks = max(beam, k + 1), shares_of(graph.size, block_nodes)
-    dealt = graph.nodes.withColumn("block", _block_of(F.col("node"), blocks))
+    dealt = graph.nodes.withColumn("block", block_of(F.col("node"), blocks))
     dimensions = graph.dimensions
     # A search opens at the node with the query's id, if there is one, and others of its block.
     opening = F.struct(
-        _block_of(F.col("node"), blocks).alias("block"), F.array("node").alias("wanted")
+        block_of(F.col("node"), blocks).alias("block"), F.array("node").alias("wanted")
     )
     beams = usable_vectors(queries).select(
         F.col("node").alias("query"),
@@ -90,12 +96,6 @@ def search(
     )
 
 
-def _block_of[T: (Column, np.ndarray)](nodes: T, blocks: int) -> T:
-    """A Lehmer hash, written so that Spark and numpy agree on it for negative ids too."""
-    modulus = 2**31 - 1
-    return (nodes % modulus + modulus) * 1_583_458_089 % modulus % blocks
-
-
 def _cogrouped(nodes: DataFrame, requests: DataFrame, limit: int | None) -> PandasCogroupedOps:
     """Each block with its requests, salted where they are more than ``limit``."""
     if limit is None:
@@ -107,7 +107,9 @@ def _cogrouped(nodes: DataFrame, requests: DataFrame, limit: int | None) -> Pand
     return nodes.groupBy("block", "salt").cogroup(requests.groupBy("block", "salt"))
 
 
-def _advanced(beams: DataFrame, finds: DataFrame, width: int, blocks: int, groups: int) -> DataFrame:
+def _advanced(
+    beams: DataFrame, finds: DataFrame, width: int, blocks: int, groups: int
+) -> DataFrame:
     def grouped(rows: DataFrame) -> GroupedData:
         return rows.withColumn("group", F.pmod(F.xxhash64("query"), F.lit(groups))).groupBy("group")
 
@@ -159,7 +161,7 @@ def _advance(beams: pa.Table, finds: pa.Table, beam: int, blocks: int) -> pa.Tab
     for chosen in best:
         fresh = chosen[chosen >= len(held.values)] - len(held.values)
         unseen = np.setdiff1d(links.take(fresh).values, nodes[chosen])
-        wanted.append(unseen[np.argsort(_block_of(unseen, blocks))])
+        wanted.append(unseen[np.argsort(block_of(unseen, blocks))])
     return pa.table(
         {
             "query": queries,
@@ -173,7 +175,7 @@ def _advance(beams: pa.Table, finds: pa.Table, beam: int, blocks: int) -> pa.Tab
 
 def _by_block(wanted: list[np.ndarray], blocks: int) -> pa.Array:
     nodes = Ragged(np.concatenate(wanted), offsets_of([len(part) for part in wanted]))
-    homes = _block_of(nodes.values, blocks)
+    homes = block_of(nodes.values, blocks)
     runs = run_offsets(nodes.owners(), homes)
     requests = [homes[runs[:-1]], Ragged(nodes.values, runs).as_lists()]
     return pa.ListArray.from_arrays(
