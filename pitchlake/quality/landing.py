@@ -11,7 +11,12 @@ from pitchlake import schemas
 from pitchlake.functions.clock import kickoff_day, to_local
 from pitchlake.functions.file_names import file_stamp
 from pitchlake.functions.football import fits_id_range
-from pitchlake.functions.strict_json import ANY_VALUE, UNLIMITED, allowing_repeated_keys, parse_whole
+from pitchlake.functions.strict_json import (
+    ANY_VALUE,
+    UNLIMITED,
+    allowing_repeated_keys,
+    parse_whole,
+)
 from pitchlake.plans.bronze import stamped_files
 from pitchlake.session import materialize
 from pitchlake.sources.landing import parse_files
@@ -184,13 +189,12 @@ def _matches_in(envelope: Column) -> Column:
 def _unknown_keys(fields: Column, struct: T.StructType) -> Column:
     """Like ``_unknown_fields`` for the top level of one object, whose map may repeat keys."""
     keys, values = F.reverse(F.map_keys(fields)), F.reverse(F.map_values(fields))
-    return F.transform(
-        F.array_except(keys, F.lit(struct.names)),
-        lambda key: F.struct(
-            key.alias("field_path"),
-            F.isnull(F.element_at(values, F.array_position(keys, key).cast("int"))).alias("is_null"),
-        ),
-    )
+
+    def described(key: Column) -> Column:
+        last = F.element_at(values, F.array_position(keys, key).cast("int"))
+        return F.struct(key.alias("field_path"), F.isnull(last).alias("is_null"))
+
+    return F.transform(F.array_except(keys, F.lit(struct.names)), described)
 
 
 def _unknown_fields(objects: Column, struct: T.StructType, prefix: str) -> Column:

@@ -1,14 +1,14 @@
 """Small file operations through Hadoop, so that paths mean here what they mean to Spark."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import AbstractContextManager
+from contextlib import AbstractContextManager, contextmanager
 from functools import cache, partial
 
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
-from pitchlake.session import FINE_GRAINED_TASKS, preferring
+from pitchlake.session import FINE_GRAINED_TASKS, new_workspace, preferring
 
 
 def many_small_files(spark: SparkSession) -> AbstractContextManager[None]:
@@ -119,6 +119,17 @@ class Folder:
         with ThreadPoolExecutor() as pool:
             list(pool.map(lambda name: merge(name, name in taken), names))
 
+    @classmethod
+    @contextmanager
+    def temporary(cls, spark: SparkSession) -> Iterator["Folder"]:
+        """A new folder in the shared one, which is removed with its content after the block."""
+        folder = cls(spark, new_workspace(spark))
+        folder.create()
+        try:
+            yield folder
+        finally:
+            folder._filesystem.delete(folder._at(""), True)
+
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
         stream = self._filesystem.open(self._at(name))

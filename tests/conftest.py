@@ -43,7 +43,9 @@ def awkward_snapshot(spark: SparkSession, tmp_path_factory: pytest.TempPathFacto
 
 
 @pytest.fixture
-def query(spark: SparkSession, tmp_path_factory: pytest.TempPathFactory) -> Callable[..., DataFrame]:
+def query(
+    spark: SparkSession, tmp_path_factory: pytest.TempPathFactory
+) -> Callable[..., DataFrame]:
     """Run a query by name. Keywords give the rows of its tables, or else its own arguments."""
 
     def run(name: str, **given: object) -> DataFrame:

@@ -88,7 +88,8 @@ class TestFeed:
             update(4, 4, at(1)),
         ]
         silver = [match(match_id) for match_id in (1, 2, 3, 5)]
-        assert rows_of(query("merge_change_preview", match_updates=feed, silver_matches=silver)) == [
+        preview = query("merge_change_preview", match_updates=feed, silver_matches=silver)
+        assert rows_of(preview) == [
             (1, "unchanged", "", DAY, DAY),
             (2, "update", "status,score_home", DAY, DAY),
             (3, "move", "match_timestamp_utc", DAY, date(2026, 1, 11)),
@@ -109,7 +110,8 @@ class TestFeed:
     def test_an_update_at_the_moment_of_the_merge_is_not_newer(self, query):
         newer = update(3, 1, at(9) + timedelta(seconds=0.9), (1, 0))
         feed = [update(1, 1, at(8)), update(2, 1, at(8), status="PAUSED"), newer, newer]
-        stale = query("silver_staleness_asof", match_updates=feed, silver_matches=map(match, (1, 2)))
+        silver = [match(1), match(2)]
+        stale = query("silver_staleness_asof", match_updates=feed, silver_matches=silver)
         assert rows_of(stale) == [
             (1, "TIMED", 2, "PAUSED", 1, 3600),
             (2, "TIMED", None, None, 0, None),

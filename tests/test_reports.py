@@ -1,4 +1,4 @@
-"""The league, team, referee and history reports, on a few rows whose answers were worked by hand."""
+"""The league, team, referee and history reports, on rows whose answers were worked by hand."""
 
 from datetime import date, datetime, timedelta
 
@@ -119,7 +119,8 @@ def test_the_trend_reaches_back_exactly_27_days(query):
 
 
 def test_slots_follow_the_local_clock(query):
-    matches = [match(n, kickoff=on(10, hour)) for n, hour in enumerate([8.99, 9, 15, 21, 21.01, 26])]
+    hours = [8.99, 9, 15, 21, 21.01, 26]
+    matches = [match(n, kickoff=on(10, hour)) for n, hour in enumerate(hours)]
     slots = query("kickoff_slots", silver_matches=matches)
     assert rows_of(slots) == [(SERIE_A, 6, 1, 1, 1, 3, 6, 2)]
 
@@ -200,9 +201,9 @@ class TestReferees:
         ]
 
     def test_a_referee_listed_twice_counts_once(self, query):
-        assistant = official(6, None, "ASSISTANT")
+        crew = [official(5, "Bia", "VAR"), official(5), official(6, None, "ASSISTANT")]
         feed = [
-            update(1, 1, on(1), (3, 0), referees=[official(5, "Bia", "VAR"), official(5), assistant]),
+            update(1, 1, on(1), (3, 0), referees=crew),
             update(2, 2, on(1), (1, 1), referees=[official(5)], competition_code="CL"),
             update(3, 3, on(1), referees=[official(5), official(None)], competition_code=None),
         ]

@@ -1,6 +1,6 @@
 """Withdrawing faulty files, and recovering the fields that the raw schema drops."""
 
-from datetime import date, datetime
+from datetime import datetime
 
 import pytest
 
@@ -48,7 +48,10 @@ def test_withdrawn_matches_fall_back_on_the_remaining_files(spark, lake, leagues
 
 def test_fields_come_from_the_last_entry_that_has_them_or_an_unambiguous_name(spark, lake):
     def sides(home: object, away: object) -> dict:
-        return {"homeTeam": {"name": "Açores", "id": home}, "awayTeam": {"name": "Brisa", "id": away}}
+        return {
+            "homeTeam": {"name": "Açores", "id": home},
+            "awayTeam": {"name": "Brisa", "id": away},
+        }
 
     land(lake, "20260110_050000", [envelope(entry(1, venue="Old", **sides(7, 8)))])
     land(lake, "20260110_060000", [envelope(entry(1, venue="New"), entry(None, **sides(7, 9)))])

@@ -197,7 +197,7 @@ class TestUpsert:
             upsert(table, rows((4, "second", TUE)), "id")
         assert rows_of(table.read()) == [*START, (4, "first", MON)]
 
-    def test_a_large_source_screens_the_stored_keys_unshuffled(self, spark, table, rows, tiny_tasks):
+    def test_a_large_source_screens_the_stored_keys(self, spark, table, rows, tiny_tasks):
         passed = screened(spark.range(100_000), spark.range(0, 100_000, 100), "id", words=1000)
         assert passed.where("id % 100 = 0").count() == 1000 and passed.count() < 3000
         assert "Exchange hashpartitioning(id" not in passed._jdf.queryExecution().toString()
