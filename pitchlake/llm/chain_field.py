@@ -1,4 +1,4 @@
-"""A linear-chain conditional random field with two labels (Lafferty, McCallum and Pereira, 2001)."""
+"""A linear-chain conditional random field with two labels (Lafferty et al., 2001)."""
 
 from typing import Self
 
@@ -20,7 +20,9 @@ class ChainField:
         self.weights, self.transitions = weights, transitions
 
     @classmethod
-    def fit(cls, features: Ragged, labels: np.ndarray, steps: int = 80, ridge: float = 1e-4) -> Self:
+    def fit(
+        cls, features: Ragged, labels: np.ndarray, steps: int = 80, ridge: float = 1e-4
+    ) -> Self:
         """Maximise the likelihood of the known ``labels`` of the chains, by AdaGrad.
 
         Items labelled ``UNKNOWN`` may take either label (Tsuboi et al., 2008): the gradient is

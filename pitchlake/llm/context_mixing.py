@@ -13,7 +13,6 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from pitchlake.llm.arrays import GOLDEN, Ragged, eight_bytes
 from pitchlake.llm.frames import Measure, measure_texts, text_bytes
@@ -84,7 +83,7 @@ def score_texts(docs: DataFrame, model: ContextModel) -> DataFrame:
 
 
 def context_scorer(spark: SparkSession, model: ContextModel) -> tuple[Measure, str]:
-    """The measure behind ``score_texts`` and its columns, for use in another pass over the texts."""
+    """The measure behind ``score_texts`` and its columns, for use in another pass."""
     orders, tables = model.orders, spark.sparkContext.broadcast(model.tables)
 
     def score(texts: Ragged) -> dict:

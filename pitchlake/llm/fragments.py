@@ -15,15 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pitchlake.llm.arrays import (
-    GOLDEN,
-    Ragged,
-    eight_bytes,
-    offsets_of,
-    portions,
-    ranges,
-    run_offsets,
-)
+from pitchlake.llm.arrays import GOLDEN, Ragged, eight_bytes, offsets_of, ranges, run_offsets
 from pitchlake.llm.frames import shares_of
 
 _FRAGMENTS = "key binary, doc_id long, start long, home long, data binary"

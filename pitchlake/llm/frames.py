@@ -3,6 +3,8 @@
 import math
 import uuid
 from collections.abc import Callable, Iterator, Mapping
+from contextvars import ContextVar
+from functools import wraps
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,6 +15,7 @@ from pyspark.sql.types import StructType
 from pitchlake.llm.arrays import Ragged
 from pitchlake.llm.texts import in_portions
 from pitchlake.session import new_workspace, overriding
+from pitchlake.sources.filesystem import Folder
 
 # Computes columns, by name, with a value for each of a portion of texts.
 Measure = Callable[[Ragged], Mapping[str, object]]
@@ -24,6 +27,8 @@ _WHILE_STORING = {
     "spark.sql.execution.arrow.maxBytesPerBatch": "16m",
 }
 
+_SCRATCH: ContextVar[Folder | None] = ContextVar("scratch", default=None)
+
 
 def text_bytes() -> Column:
     """A document's text as UTF-8, null being empty."""
@@ -54,6 +59,12 @@ def spare_name() -> str:
     return f"_{uuid.uuid4().hex}"
 
 
+def table_path(spark: SparkSession) -> str:
+    """An unused path in the shared folder. Inside a ``tidy`` step it goes when the step ends."""
+    scratch = _SCRATCH.get()
+    return f"{scratch.path}/{uuid.uuid4().hex}" if scratch else new_workspace(spark)
+
+
 def stored(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into a Parquet table in the shared folder, and read them from there.
 
@@ -61,12 +72,28 @@ def stored(rows: DataFrame) -> DataFrame:
     only the columns that they need.
     """
     spark = rows.sparkSession
-    path = new_workspace(spark)
+    path = table_path(spark)
     with overriding(spark, _WHILE_STORING):
         rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def tidy(step: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make a step on a DataFrame store its result, and remove the tables written on the way."""
+
+    @wraps(step)
+    def tidied(rows: DataFrame, *args: object) -> DataFrame:
+        with Folder.temporary(rows.sparkSession) as scratch:
+            outer = _SCRATCH.set(scratch)
+            try:
+                result = step(rows, *args)
+            finally:
+                _SCRATCH.reset(outer)
+            return stored(result)
+
+    return tidied
+
+
 def with_fields(rows: DataFrame, result: Column) -> DataFrame:
     """Add the fields of a struct as columns, in the place of any that have their names."""
     name = spare_name()
@@ -95,7 +122,9 @@ def measure_texts(
     return with_fields(docs, once(text_bytes()))
 
 
-def once_per_worker[T](spark: SparkSession, build: Callable[[str], T], spec: str) -> Callable[[], T]:
+def once_per_worker[T](
+    spark: SparkSession, build: Callable[[str], T], spec: str
+) -> Callable[[], T]:
     """Broadcast ``spec``. The result gives ``build(spec)``, which a worker keeps between tasks."""
     shared = spark.sparkContext.broadcast({"spec": spec})
 

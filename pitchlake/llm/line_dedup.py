@@ -10,9 +10,9 @@ from itertools import count
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitchlake.llm.frames import row_key, spare_name, stored
+from pitchlake.llm.frames import row_key, spare_name, stored, table_path, tidy
 from pitchlake.llm.texts import WHITE_SPACE
-from pitchlake.session import new_workspace, overriding
+from pitchlake.session import overriding
 
 _CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
@@ -77,7 +77,7 @@ class LineIndex:
         writer = entries.repartition(self._buckets, "hash").write.format("parquet")
         with overriding(self._spark, _WHILE_READING_RUNS):
             writer = writer.bucketBy(self._buckets, "hash").sortBy("hash")
-            writer.saveAsTable(name, path=new_workspace(self._spark))
+            writer.saveAsTable(name, path=table_path(self._spark))
         run = self._spark.table(name)
         self._spark.sql(f"DROP TABLE {name}")
         return run
@@ -103,19 +103,25 @@ def drop_common_lines(
     keeps its own row; a null id is the smallest. An empty table stays empty. Other columns pass
     through, and those named like a result are replaced.
     """
+    return _without_lines(docs, _lines_to_drop(docs, min_chars, min_docs, batches, fanout))
+
+
+@tidy
+def _lines_to_drop(
+    docs: DataFrame, min_chars: int, min_docs: int, batches: int, fanout: int
+) -> DataFrame:
     lines = stored(_line_hashes(docs, min_chars))
     index = LineIndex(docs.sparkSession, fanout)
     for in_batch in _falling_id_ranges(lines, batches):
         index.add(lines.where(in_batch))
 
     # With a plain table on either side, adaptive execution splits the join for a hot line.
-    dropped = (
+    return (
         lines.join(index.entries(min_docs), "hash")
         .where(~F.col("doc_id").eqNullSafe(F.col("owner")))
         .groupBy("key")
-        .agg(F.collect_set("line"))
+        .agg(F.collect_set("line").alias("lines"))
     )
-    return _without_lines(docs, dropped)
 
 
 def _text_lines() -> Column:

@@ -5,7 +5,7 @@ that it is linked with, so that all links of a node meet there, score one anothe
 better links. A pass costs time and shuffle in proportion to the number of nodes.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial
 
 import numpy as np
@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitchlake.llm.arrays import Ragged, offsets_of, ranges, run_offsets
-from pitchlake.llm.frames import shares_of, stored
+from pitchlake.llm.frames import shares_of, stored, tidy
 from pitchlake.operators.groups import top_per_key
 from pitchlake.sources.tables import no_rows
 
@@ -63,16 +63,28 @@ def build_graph(
     """
     vectors = stored(usable_vectors(rows))
     size, dimensions = vectors.agg(F.count("*"), F.zeroifnull(F.max(F.size("vector")))).first()
-    improve = partial(
-        _improve, degree=degree, dimensions=dimensions, blocks=shares_of(size, block_nodes)
-    )
+    blocks = shares_of(size, block_nodes)
+    improve = partial(_improve, degree=degree, dimensions=dimensions, blocks=blocks)
+    nodes = _descend(vectors, size, improve, degree, tolerance, max_passes)
+    return NeighbourGraph(nodes, size, dimensions)
+
+
+@tidy
+def _descend(
+    vectors: DataFrame,
+    size: int,
+    improve: Callable[[DataFrame, DataFrame], DataFrame],
+    degree: int,
+    tolerance: float,
+    max_passes: int,
+) -> DataFrame:
     meetings = shares_of(size, _FIRST_MEETING_SIZE)
     draws = [
         F.pmod(F.xxhash64("node", F.lit(draw)), F.lit(meetings)) + draw * meetings
         for draw in range(_FIRST_MEETINGS)
     ]
     visitors = vectors.withColumns({"links": F.array(draws), "floor": F.lit(-np.inf)})
-    lists = first_lists = improve(visitors, no_rows(rows.sparkSession, _LISTS))
+    lists = first_lists = improve(visitors, no_rows(vectors.sparkSession, _LISTS))
 
     for number in range(max_passes):
         floor = F.coalesce(F.get("scores", degree - 1), F.lit(-np.inf)).alias("floor")
@@ -88,8 +100,7 @@ def build_graph(
     links = F.array_distinct(F.concat("neighbours", "far", F.coalesce("links", F.array())))
     nodes = vectors.join(lists, "node", "left").join(far, "node", "left")
     nodes = nodes.join(_mutual_links(lists, degree, max_passes), "node", "left")
-    nodes = nodes.select("node", "vector", F.coalesce(links, F.array()).alias("links"))
-    return NeighbourGraph(stored(nodes), size, dimensions)
+    return nodes.select("node", "vector", F.coalesce(links, F.array()).alias("links"))
 
 
 def _mutual_links(lists: DataFrame, degree: int, seed: int) -> DataFrame:

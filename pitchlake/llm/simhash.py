@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from pitchlake.llm.arrays import Ragged, portions, ranges, run_offsets
-from pitchlake.llm.frames import measure_texts, row_key, shares_of, spare_name, stored
+from pitchlake.llm.frames import measure_texts, row_key, shares_of, spare_name, stored, tidy
 from pitchlake.llm.texts import lower_ascii, split_words
 from pitchlake.operators.components import connected_components
 from pitchlake.operators.groups import top_per_key
@@ -81,15 +81,18 @@ def _grouped(
     members = stored(members.withColumn("salt", F.pmod(F.xxhash64("key"), F.lit(_SALTS))))
     precedence = F.struct(F.isnull("doc_id").alias("unnamed"), "doc_id", "key")
     shares = members.groupBy("fingerprint", "salt").agg(F.min(precedence).alias("own"))
-
-    links = spanning_links(members.select("fingerprint").distinct(), max_distance, cell_rows)
-    labels = stored(connected_components(links).toDF("fingerprint", "label"))
-    shares = shares.join(labels, "fingerprint", "left")
+    shares = shares.join(_labels(members, max_distance, cell_rows), "fingerprint", "left")
     shares = stored(shares.withColumn("label", F.coalesce("label", "fingerprint")))
     firsts = stored(shares.groupBy("label").agg(F.min("own").alias("first")))
     return members, shares.join(firsts, "label")
 
 
+@tidy
+def _labels(members: DataFrame, max_distance: int, cell_rows: int) -> DataFrame:
+    links = spanning_links(members.select("fingerprint").distinct(), max_distance, cell_rows)
+    return connected_components(links).toDF("fingerprint", "label")
+
+
 def spanning_links(fingerprints: DataFrame, max_distance: int, cell_rows: int) -> DataFrame:
     """Pairs of distinct ``fingerprint`` values that connect just what all close pairs connect."""
     if not 0 <= max_distance < 8:

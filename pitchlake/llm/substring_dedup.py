@@ -13,7 +13,15 @@ from pyspark.sql import functions as F
 
 from pitchlake.llm.arrays import Ragged, offsets_of, portions, run_offsets, sums
 from pitchlake.llm.fragments import shared_fragments, widest_stride
-from pitchlake.llm.frames import row_key, shares_of, spare_name, stored, text_bytes, with_fields
+from pitchlake.llm.frames import (
+    row_key,
+    shares_of,
+    spare_name,
+    stored,
+    text_bytes,
+    tidy,
+    with_fields,
+)
 from pitchlake.llm.suffix_arrays import common_prefixes, suffix_array
 
 _SPANS = "array<struct<start: long, end: long>>"
@@ -41,11 +49,7 @@ def remove_repeated_passages(
     """
     if window < 1:
         raise ValueError("The window must hold at least one byte.")
-    texts = docs.where(F.isnotnull("doc_id") & (F.octet_length("text") >= window)).select(
-        row_key().alias("key"), F.col("doc_id").cast("long"), text_bytes().alias("data")
-    )
-    fragments = shared_fragments(texts, window, shard_bytes, widest_stride(window))
-    repeats = _repeated_spans(fragments, window, shard_bytes, _GRAINS)
+    repeats = _repeats(docs, window, shard_bytes)
 
     def cut(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for batch in batches:
@@ -54,11 +58,20 @@ def remove_repeated_passages(
 
     key, spans = spare_name(), spare_name()
     cutter = F.arrow_udf(cut, f"removed_spans {_SPANS}, kept_bytes binary").asNondeterministic()
-    marked = docs.withColumn(key, row_key()).join(stored(repeats).toDF(key, spans), key, "left")
+    marked = docs.withColumn(key, row_key()).join(repeats.toDF(key, spans), key, "left")
     result = cutter(F.struct(text_bytes().alias("data"), F.col(spans).alias("spans")))
     return with_fields(marked, result).drop(key, spans)
 
 
+@tidy
+def _repeats(docs: DataFrame, window: int, shard_bytes: int) -> DataFrame:
+    texts = docs.where(F.isnotnull("doc_id") & (F.octet_length("text") >= window)).select(
+        row_key().alias("key"), F.col("doc_id").cast("long"), text_bytes().alias("data")
+    )
+    fragments = shared_fragments(texts, window, shard_bytes, widest_stride(window))
+    return _repeated_spans(fragments, window, shard_bytes, _GRAINS)
+
+
 def _repeated_spans(
     fragments: DataFrame, window: int, shard_bytes: int, grains: Sequence[int]
 ) -> DataFrame:

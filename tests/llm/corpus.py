@@ -1,4 +1,4 @@
-"""Small corpora. All texts, the deliberately odd and corrupted ones too, are made up for the tests."""
+"""Small corpora. All texts, the deliberately odd ones too, are made up for the tests."""
 
 import re
 import string
