@@ -12,7 +12,7 @@ import numpy as np
 Term = tuple[int, ...]
 
 # Added to a leaf's curvature, so that a leaf of few rows moves little.
-_RIDGE = 5.0
+_RIDGE = 1.0
 
 
 class AdditiveModel:
@@ -29,15 +29,14 @@ class AdditiveModel:
         labels: np.ndarray,
         bins: int = 64,
         pairs: int = 8,
-        cycles: int = 60,
-        learning_rate: float = 0.05,
+        cycles: int = 80,
+        learning_rate: float = 0.1,
     ) -> Self:
         """Boost single features, then the ``pairs`` that best explain what those leave.
 
         Without rows every probability is one half.
         """
-        levels = np.arange(1, bins) / bins
-        edges = [np.unique(np.quantile(c, levels)) if len(c) else c for c in features.T]
+        edges = [_bin_edges(column, bins) for column in features.T]
         model = cls(edges, np.log((labels.sum() + 1) / (len(labels) - labels.sum() + 1)))
         binned, singles = model._binned(features), range(len(edges))
         model._boost([(feature,) for feature in singles], binned, labels, cycles, learning_rate)
@@ -94,6 +93,16 @@ class AdditiveModel:
             log_odds += learning_rate * tree.take(cells[term])
 
 
+def _bin_edges(values: np.ndarray, bins: int) -> np.ndarray:
+    """Cuts into bins of about equal counts, each halfway between two values that occur."""
+    distinct = np.unique(values)
+    if len(distinct) < 2:
+        return distinct[:0]
+    quantiles = np.quantile(values, np.arange(1, bins) / bins, method="lower")
+    below = np.unique(distinct.searchsorted(quantiles).clip(max=len(distinct) - 2))
+    return (distinct[below] + distinct[below + 1]) / 2
+
+
 def _sigmoid(log_odds: np.ndarray) -> np.ndarray:
     return 0.5 + 0.5 * np.tanh(log_odds / 2)
 

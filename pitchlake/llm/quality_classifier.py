@@ -5,7 +5,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitchlake.llm.additive_model import AdditiveModel
-from pitchlake.llm.arrays import Ragged
+from pitchlake.llm.arrays import Ragged, ranges
 from pitchlake.llm.frames import fold, measure_texts, row_key
 from pitchlake.llm.texts import (
     count_kinds,
@@ -68,6 +68,7 @@ def text_features(texts: Ragged) -> np.ndarray:
     word_codes = Ragged(words.codes(), word_bounds)
     n_words, kinds = word_codes.lengths, count_kinds(texts)
     n_chars = np.maximum(texts.lengths - kinds.pop("continuation"), 1)
+    stutters = (np.diff(word_codes.values, prepend=-1) == 0) & (ranges(0, n_words) > 0)
     return np.column_stack(
         [
             n_words,
@@ -76,6 +77,7 @@ def text_features(texts: Ragged) -> np.ndarray:
             *(count / n_chars for count in kinds.values()),
             share(words.lengths <= 3, word_bounds),
             share(words.lengths >= 20, word_bounds),
+            share(stutters, word_bounds),
             share(seen_before(word_codes), word_bounds),
             share(in_repeated_window(word_codes, 4), word_bounds),
             share(seen_before(Ragged(lines.codes(), line_bounds)), line_bounds),
