@@ -7,21 +7,27 @@ read, always from bits already scored, and start afresh for the next document. A
 true code length, and depends neither on other documents nor on how they are partitioned.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pitchlake.llm.arrays import GOLDEN, Ragged, eight_bytes
-from pitchlake.llm.frames import Measure, measure_texts, text_bytes
+from pitchlake.llm.frames import Measure, measure_texts, shares_of, text_bytes
 from pitchlake.llm.texts import in_portions, lower_ascii
 
 # Ends a text, and fills the history before its first byte. It never occurs in UTF-8.
 END = 0xFF
 
-_STRIPES = 16
+# Counts travel in stripes: the same share of every order's table, as its cells that are not 0.
+_STRIPES = 64
+_PARTS = "stripe long, task long, counts binary"
+_COUNT = np.dtype([("cell", "<u4"), ("count", "<u8")])
+
 _LOG_ODDS_UNIT = np.float32(1 / 12)
 
 # The mixer learns after every step of this many bytes, for a cohort of documents side by side.
@@ -44,31 +50,39 @@ class ContextModel:
 
 
 def train_context_model(
-    docs: DataFrame, orders: Sequence[int] = (1, 2, 3, 5), table_bits: int = 22
+    docs: DataFrame, orders: Sequence[int] = (1, 2, 3, 5), table_bits: int = 22, fan_in: int = 512
 ) -> ContextModel:
     """Count the contexts of every byte of every text, with A to Z in lower case.
 
-    Tasks count on their own, and their tables are summed stripe by stripe. What reaches the
-    driver is ``4 * len(orders) * 2**table_bits`` bytes, whatever the size of the corpus. Without
-    documents the model gives every bit one half.
+    Tasks count on their own, and their tables are summed stripe by stripe, ``fan_in`` at a time.
+    The model is ``4 * len(orders) * 2**table_bits`` bytes, whatever the size of the corpus.
+    Without documents it gives every bit one half.
     """
-    if not all(0 <= order <= 7 for order in orders) or table_bits < 8:
-        raise ValueError("Orders go from 0 to 7, and a table needs at least 8 bits.")
-    stripe_cells = 2**table_bits // _STRIPES
-
-    def total(parts: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros(stripe_cells)
-        for part in parts:
-            cells, seen = Ragged.of_bytes(part["counts"]).values.view(np.uint32).reshape(-1, 2).T
-            counts += np.bincount(cells, seen, stripe_cells)
-        yield pa.record_batch({"stripe": part["stripe"][:1], "odds": [_log_odds(counts).tobytes()]})
-
-    count = partial(_count_contexts, orders=orders, table_bits=table_bits)
-    parts = docs.select(text_bytes()).mapInArrow(count, "stripe long, counts binary")
-    stripes = parts.groupBy("stripe").applyInArrow(total, "stripe long, odds binary").toArrow()
-    tables = np.zeros((len(orders) * _STRIPES, stripe_cells), np.uint32)
-    for stripe, odds in zip(stripes["stripe"].to_numpy(), stripes["odds"]):
-        tables[stripe] = np.frombuffer(odds.as_buffer(), np.uint32)
+    if not all(0 <= order <= 7 for order in orders) or table_bits < 10 or fan_in < 2:
+        raise ValueError("Orders go from 0 to 7, a table needs 10 bits, and a sum two parts.")
+    stripe_cells = len(orders) * 2**table_bits // _STRIPES
+
+    def summed(parts: DataFrame, finish: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
+        def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            counts = np.zeros(stripe_cells, np.uint64)
+            for batch in batches:
+                found = Ragged.of_bytes(batch["counts"]).values.view(_COUNT)
+                np.add.at(counts, found["cell"], found["count"].copy())
+            yield batch[:1].set_column(2, "counts", pa.array([finish(counts).tobytes()]))
+
+        teams = parts.withColumn("task", F.floor(F.col("task") / fan_in))
+        return teams.groupBy("stripe", "task").applyInArrow(add_up, _PARTS)
+
+    texts = docs.select(text_bytes())
+    parts = texts.mapInArrow(partial(_count_contexts, orders=orders, table_bits=table_bits), _PARTS)
+    tasks = texts.rdd.getNumPartitions()
+    while tasks > fan_in:
+        parts, tasks = summed(parts, _occupied), shares_of(tasks, fan_in)
+    stripes = summed(parts, _log_odds).toArrow()
+
+    tables = np.zeros((len(orders), _STRIPES, 2**table_bits // _STRIPES), np.uint32)
+    for stripe, odds in zip(stripes["stripe"].to_numpy(), stripes["counts"]):
+        tables[:, stripe] = np.frombuffer(odds.as_buffer(), np.uint32).reshape(len(orders), -1)
     return ContextModel(orders, tables.reshape(len(orders), -1))
 
 
@@ -182,10 +196,15 @@ def _count_contexts(
 
 
 def _stripes(counts: np.ndarray) -> Iterator[pa.RecordBatch]:
-    for stripe, table in enumerate(counts.reshape(len(counts) * _STRIPES, -1)):
-        cells = np.flatnonzero(table > 0)
-        pairs = np.column_stack([cells.astype(np.uint32), table[cells]])
-        yield pa.record_batch({"stripe": [stripe], "counts": [pairs.tobytes()]})
+    task = TaskContext.get().partitionId()
+    for stripe, tables in enumerate(np.hsplit(counts, _STRIPES)):
+        packed = _occupied(tables.ravel()).tobytes()
+        yield pa.record_batch({"stripe": [stripe], "task": [task], "counts": [packed]})
+
+
+def _occupied(counts: np.ndarray) -> np.ndarray:
+    cells = np.flatnonzero(counts > 0)
+    return np.rec.fromarrays([cells, counts[cells]], _COUNT)
 
 
 def _log_odds(counts: np.ndarray) -> np.ndarray:

@@ -35,6 +35,8 @@ def in_portions(column: pa.Array, size: int) -> Iterator[Ragged]:
     """The whole texts of a column, about ``size`` bytes at a time."""
     for rows in portions(pc.binary_length(column).fill_null(0).to_numpy(), size):
         yield Ragged.of_bytes(column[rows])
+    # Arrow's allocator would hold on to its peak, on top of whatever numpy needs next.
+    pa.default_memory_pool().release_unused()
 
 
 def is_space(data: np.ndarray) -> np.ndarray:

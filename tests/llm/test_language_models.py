@@ -90,3 +90,8 @@ def test_without_training_every_byte_costs_eight_bits(spark):
     blank = train_context_model(documents(spark, []), table_bits=10)
     assert bits(blank, "", "abc") == pytest.approx([8, 32])
     assert score_texts(documents(spark, []), blank).collect() == []
+
+
+def test_the_model_does_not_depend_on_how_its_counts_are_summed(spark, model):
+    scattered = documents(spark, TRAINING).repartition(5)
+    assert (train_context_model(scattered, table_bits=18, fan_in=2).tables == model.tables).all()
