@@ -86,6 +86,10 @@ class Folder:
                 level = [name for _, others in visited for name in others]
         return paths
 
+    def size(self, name: str) -> int:
+        """The bytes in a file, or in all files of a subfolder."""
+        return self._filesystem.getContentSummary(self._at(name)).getLength()
+
     def modified_at(self, path: str) -> int:
         """When the file at a full path was last written, in milliseconds since 1970."""
         return self._filesystem.getFileStatus(self._hadoop_path(path)).getModificationTime()

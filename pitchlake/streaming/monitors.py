@@ -6,11 +6,11 @@ from pyspark.sql import functions as F
 from pitchlake.functions.clock import HOUR, hour_start, plus_seconds
 from pitchlake.operators.merge import replace_groups, stored_or_empty
 from pitchlake.session import cached, materialize
-from pitchlake.sources.tables import DayTable, distinct_days
+from pitchlake.sources.tables import DayTable, days_around, distinct_days
 from pitchlake.streaming.matches import UPDATE_DAY
 from pitchlake.streaming.runner import StreamJob
 
-# Failures are stored by the UTC date of their run, and incidents by that of their first failure.
+# Failures are stored by the UTC date of their run, and incidents by that of their last failure.
 RUN_DAY = "run_day"
 
 # An update that takes longer than this to arrive is late.
@@ -115,7 +115,7 @@ class SourceOutages(StreamJob):
             days = self.failures.days_from(first_day)
             recent = self.failures.read(days).join(reopened, "feed").where("run_ts >= since")
             fresh = group_into_incidents(recent).withColumn(
-                RUN_DAY, F.col("first_failure").cast("date")
+                RUN_DAY, F.col("last_failure").cast("date")
             )
             settled = (
                 stored_or_empty(self.incidents, fresh, days)
@@ -131,6 +131,8 @@ class SourceOutages(StreamJob):
         if not self.incidents.exists():
             return earliest
         reach = plus_seconds(F.col("last_failure"), INCIDENT_GAP_SECONDS)
-        reached = self.incidents.read().join(earliest, "feed").where(reach >= F.col("since"))
+        reachable = days_around(distinct_days(failed, F.col(RUN_DAY)), before=1)
+        recent = self.incidents.read(self.incidents.days_from(min(reachable, default=None)))
+        reached = recent.join(earliest, "feed").where(reach >= F.col("since"))
         starts = earliest.union(reached.select("feed", "first_failure"))
         return starts.groupBy("feed").agg(F.min("since").alias("since"))

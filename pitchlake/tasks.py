@@ -9,9 +9,8 @@ import posixpath
 import re
 import sys
 import uuid
-from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
-from itertools import batched, groupby
+from itertools import groupby
 from operator import itemgetter
 
 import numpy as np
@@ -112,27 +111,38 @@ def lowest_linked(batches: Batches, *, seed: int) -> Batches:
 
 
 def play_elo(batches: Batches, *, k_factor: float, scale: float) -> Batches:
-    """Apply results in row order and yield each team's closing rating, one pool at a time.
+    """Apply results in row order and yield each team's closing rating.
 
     Rows are ``(competition, pool, home, away, home share, home opening, away opening)``, sorted
-    so that a pool's results are consecutive. Only the ratings of the current pool are held.
+    so that a pool's results are consecutive. Pools share no team of a competition.
     """
-    for (competition, _), results in groupby(_rows(batches), itemgetter(0, 1)):
-        rating, peak, played = {}, {}, defaultdict(int)
-        for _, _, home, away, share, home_opening, away_opening in results:
-            gap = rating.setdefault(away, away_opening) - rating.setdefault(home, home_opening)
-            gain = k_factor * (share - 1 / (1 + 10 ** (gap / scale)))
-            for team, change in ((home, gain), (away, -gain)):
-                peak[team] = max(peak.get(team, rating[team]), rating[team] + change)
-                rating[team] += change
-                played[team] += 1
-        for teams in batched(rating, _ROWS_PER_BATCH):
-            yield pa.record_batch(
-                {
-                    "competition_code": [competition] * len(teams),
-                    "team": list(teams),
-                    "played": [played[team] for team in teams],
-                    "rating": [rating[team] for team in teams],
-                    "peak_rating": [peak[team] for team in teams],
-                }
-            )
+    for results in _whole_pools(batches):
+        code, _, home, away, shares, *openings = (column.to_numpy() for column in results.columns)
+        codes, names = np.tile(code, 2), np.append(home, away)
+        keys = pd.factorize(codes)[0] * len(names) + pd.factorize(names)[0]
+        _, first, teams, played = np.unique_all(keys)
+        rating = np.concatenate(openings)[first].tolist()
+        peak = rating.copy()
+        for one, other, share in zip(*teams.reshape(2, -1).tolist(), shares.tolist()):
+            gain = k_factor * (share - 1 / (1 + 10 ** ((rating[other] - rating[one]) / scale)))
+            rating[one] += gain
+            rating[other] -= gain
+            riser = one if gain > 0 else other
+            peak[riser] = max(peak[riser], rating[riser])
+        columns = ["competition_code", "team", "played", "rating", "peak_rating"]
+        closing = pa.table([codes[first], names[first], played, rating, peak], columns)
+        yield from closing.to_batches(_ROWS_PER_BATCH)
+
+
+def _whole_pools(batches: Batches) -> Iterator[pa.Table]:
+    """The rows again, cut only where the first or the second column changes."""
+    held = []
+    for batch in batches:
+        code, pool = (column.to_numpy(zero_copy_only=False) for column in batch.columns[:2])
+        changes = np.flatnonzero((code[1:] != code[:-1]) | (pool[1:] != pool[:-1])) + 1
+        if len(changes):
+            yield pa.Table.from_batches([*held, batch[: changes[-1]]])
+            held, batch = [], batch[changes[-1] :]
+        held.append(batch)
+    if held:
+        yield pa.Table.from_batches(held)
