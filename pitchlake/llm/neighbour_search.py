@@ -121,7 +121,7 @@ def _score_requests(block: pa.Table, requests: pa.Table, dimensions: int) -> pa.
     """The wanted nodes of a block that reach the floor of the asking query's beam."""
     block = block.sort_by("node")
     nodes, vectors = block["node"].to_numpy(), as_matrix(block["vector"], dimensions)
-    entries = np.arange(0, len(nodes), max(1, len(nodes) // _OPENING_NODES))
+    entries = np.arange(0, len(nodes), len(nodes) // _OPENING_NODES + 1)
     found, scores = [np.zeros(0, np.int64)], [np.zeros(0)]
     for vector, wanted, floor, is_opening in zip(
         as_matrix(requests["vector"], dimensions),

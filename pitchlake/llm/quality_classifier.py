@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from pitchlake.llm.additive_model import AdditiveModel
 from pitchlake.llm.arrays import Ragged, ranges
-from pitchlake.llm.frames import fold, measure_texts, row_key
+from pitchlake.llm.frames import fold, measure_texts, row_key, stored
 from pitchlake.llm.texts import (
     count_kinds,
     in_repeated_window,
@@ -32,8 +32,10 @@ def train_quality_model(
     Repeated labels count once, and contradicting ones both count.
     """
     usable = labels.where(F.col("quality").isin(0, 1)).select("doc_id", "quality").distinct()
-    known = usable.join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
-    chosen = known.orderBy(F.xxhash64("doc_id"), "doc_id", "quality").limit(max_examples)
+    known = stored(usable.join(docs.select("doc_id").distinct(), "doc_id", "left_semi"))
+    # Only draws that are low enough to be chosen go to the one task that chooses.
+    draw = F.pmod(F.xxhash64("doc_id"), F.lit(max(known.count(), 1)))
+    chosen = known.where(draw < 2 * max_examples).orderBy(draw, *known.columns).limit(max_examples)
     examples = measure_texts(
         docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id"),
         lambda texts: {"features": list(text_features(texts))},

@@ -2,6 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from pitchlake.sources.filesystem import Folder
+
+# Parquet's usual row group, which is the least that a task can be given.
+_ROW_GROUP_BYTES = 128 << 20
+
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The table ``<name>.parquet`` in ``folder``."""
@@ -12,5 +17,7 @@ def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The documents, dealt out over the cores if their few small files would leave most idle."""
     docs = read_table(spark, folder, "documents")
     cores = spark.sparkContext.defaultParallelism
-    is_small = docs.rdd.getNumPartitions() <= cores and 2 * len(docs.inputFiles()) <= cores
+    if 2 * len(docs.inputFiles()) > cores:
+        return docs
+    is_small = Folder(spark, folder).size("documents.parquet") <= cores * _ROW_GROUP_BYTES
     return docs.repartition(cores) if is_small else docs
