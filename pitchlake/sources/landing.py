@@ -51,6 +51,9 @@ class LandingFolder:
 
     def read_between(self, first_day: date, last_day: date) -> DataFrame:
         """The files stamped in a range of local days. Spark neither indexes nor opens others."""
+        if (first_day, last_day) == (date.min, date.max):
+            files = self._with_empty_files(self._scan(NAME_GLOB))
+            return files.where(file_stamp(F.col("file_path")).isNotNull())
 
         def in_range(name: str) -> bool:
             day = day_of_name(name)
@@ -109,18 +112,20 @@ class LandingFolder:
             )
 
     def _with_empty_files(self, scan: DataFrame) -> DataFrame:
-        """Spark indexes files of zero bytes but gives them no row, so they are added here."""
-        indexed = scan.inputFiles()
-        if scan.count() == len(indexed):
+        """Spark indexes files of zero bytes but gives them no row, so they are added here.
+
+        Only names are fetched, and no more than Spark's own index of the scan already holds.
+        """
+        scanned = set(scan.select(F.regexp_replace("path", _SCHEME, "")).toArrow()[0].to_pylist())
+        indexed = map(unquote, scan.inputFiles())
+        paths = [path for path in indexed if re.sub(_SCHEME, "", path) not in scanned]
+        if not paths:
             return self._as_files(scan)
-        paths = self.spark.createDataFrame(pa.table({"path": list(map(unquote, indexed))}))
-        place = F.regexp_replace("path", _SCHEME, "").alias("place")
-        unread = paths.select("path", place).join(scan.select(place), "place", "anti").collect()
-        rows = [(row.path, self.folder.modified_at(row.path)) for row in unread]
-        empty = self.spark.createDataFrame(rows, "path string, millis bigint").selectExpr(
-            "path", "timestamp_millis(millis)", "0L", "binary('')"
+        times = [self.folder.modified_at(path) for path in paths]
+        empty = self.spark.createDataFrame(pa.table({"path": paths, "millis": times})).coalesce(1)
+        return self._as_files(
+            scan.union(empty.selectExpr("path", "timestamp_millis(millis)", "0L", "binary('')"))
         )
-        return self._as_files(scan.union(empty))
 
     def _as_files(self, scan: DataFrame) -> DataFrame:
         return scan.select(
