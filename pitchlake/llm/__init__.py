@@ -1,8 +1,9 @@
 """Operators that turn a raw text corpus into training data for language models.
 
-They take tables of documents with an integer ``doc_id`` and a ``text``. Nothing else in the
-library imports this package. Its task code travels with the tasks, so executors need numpy,
-pandas, pyarrow, tokenizers and xxhash but no installed copy of the library.
+They take tables of documents with an integer ``doc_id`` and a ``text``, and handle every text
+whole, however long it is. Nothing else in the library imports this package. Its task code travels
+with the tasks, so executors need numpy, pandas, pyarrow, tokenizers and xxhash but no installed
+copy of the library.
 """
 
 import sys

@@ -6,7 +6,8 @@ windows have equal anchors. A window whose anchor no other text has cannot repea
 shard. The others go to their anchor's *home*, and a *fragment* is a stretch of windows with one
 home. A collision of hashes only sends more bytes along, so nothing depends on their uniqueness.
 
-Texts are rows of ``(key, doc_id, data)``. Fragments add their ``start`` and their ``home``.
+Texts are rows of ``(key, doc_id, data)`` with at least one window. Fragments add their ``start``
+and their ``home``.
 """
 
 import numpy as np
@@ -42,9 +43,13 @@ def shared_fragments(
     """
     n_bytes = texts.agg(F.sum(F.length("data"))).first()[0]
     blocks, buckets = shares_of(n_bytes, block_bytes), shares_of(n_bytes, stride * block_bytes // 4)
-    twins = Window.partitionBy("block", "key").orderBy("key")
+    # A text longer than a block is dealt out in slices that overlap by a window less one byte.
+    starts = F.sequence(F.lit(0), F.length("data") - window, F.lit(block_bytes))
+    piece = F.substring("data", F.col("start") + 1, block_bytes + window - 1)
+    twins = Window.partitionBy("block", "key", "start").orderBy("key")
     dealt = (
-        texts.withColumn("block", F.pmod(F.xxhash64("key"), F.lit(blocks)))
+        texts.withColumn("start", F.explode(starts))
+        .withColumns({"data": piece, "block": F.pmod(F.xxhash64("key", "start"), F.lit(blocks))})
         .repartition("block")
         .withColumn("twin", F.row_number().over(twins))
         .where("twin = 1")
@@ -107,12 +112,17 @@ def _choose_anchors(words: np.ndarray, window: int, stride: int) -> np.ndarray:
     return place - (place - starts) // stride * stride
 
 
+def _shifts(block: pa.Table, texts: Ragged) -> np.ndarray:
+    """For each row, what turns a position in the block into one in its whole text."""
+    return block["start"].to_numpy() - texts.offsets[:-1]
+
+
 def _ask(block: pa.Table, window: int, stride: int, buckets: int) -> pa.Table:
     """For each bucket, the block's distinct anchors with the best home that it can offer."""
     texts = Ragged.of_bytes(block["data"])
     runs = _Runs(texts, window, stride)
     keys = Ragged.of_bytes(block["key"])
-    stretch = ((runs.first - texts.offsets[runs.row]) // _STRETCH).astype(np.uint64)
+    stretch = ((runs.first + _shifts(block, texts)[runs.row]) // _STRETCH).astype(np.uint64)
     homes = (eight_bytes(keys.values)[keys.offsets[runs.row]] + stretch) * GOLDEN >> 32
 
     anchors = runs.short_anchor(buckets)
@@ -178,7 +188,7 @@ def _cut(
         {
             "key": block["key"].take(row),
             "doc_id": block["doc_id"].take(row),
-            "start": firsts - texts.offsets[row],
+            "start": firsts + _shifts(block, texts)[row],
             "home": homes[groups[group]].view(np.int64),
             "data": Ragged(texts.values[ranges(firsts, lengths)], offsets_of(lengths)).as_binary(),
         }

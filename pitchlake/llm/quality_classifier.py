@@ -27,7 +27,7 @@ def train_quality_model(
 ) -> AdditiveModel:
     """Fit a model to ``labels``, rows of ``(doc_id, quality)`` where 1 is good and 0 is bad.
 
-    It is fitted on the driver, on the measures of at most ``max_examples`` labelled documents,
+    It is fitted in this process, on the measures of at most ``max_examples`` labelled documents,
     chosen by hash. Labels that are null, are neither 0 nor 1 or have no document are ignored.
     Repeated labels count once, and contradicting ones both count.
     """

@@ -33,7 +33,7 @@ _MEASURES = (
 
 
 def train_line_field(docs: DataFrame, max_docs: int = 1000, max_lines: int = 20_000) -> ChainField:
-    """Fit the field on the driver, to ``max_docs`` distinct texts chosen by hash.
+    """Fit the field in this process, to ``max_docs`` distinct texts chosen by hash.
 
     At most ``max_lines`` of their lines are used. Without lines, the field calls all content.
     """

@@ -88,7 +88,7 @@ def test_only_shared_text_travels_and_a_passage_in_one_piece(spark):
     passage = prose(0, 200)
     docs = [(1, prose(1, 300) + passage), (2, passage + prose(2, 300)), (3, prose(3, 300))]
     texts = documents(spark, docs).select(row_key(), "doc_id", text_bytes())
-    fragments = shared_fragments(texts.toDF("key", "doc_id", "data"), 50, 1000, widest_stride(50))
+    fragments = shared_fragments(texts.toDF("key", "doc_id", "data"), 50, 4096, widest_stride(50))
     sizes = rows_of(fragments, "doc_id", "length(data)")
     assert [doc_id for doc_id, _ in sizes] == [1, 2]
     assert all(0 <= size - len(passage.encode()) < 50 for _, size in sizes)
