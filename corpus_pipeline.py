@@ -3,7 +3,9 @@
 The folder holds ``documents.parquet`` and, for some of the documents, ``labels.parquet``. Every
 stage but the last returns documents with the columns that it was given. Its result is written to
 the shared folder as Parquet, and the next stage reads it from there. An empty table stays empty,
-and columns other than ``doc_id``, ``text`` and ``n_chars`` pass through whatever their names.
+and columns other than ``doc_id``, ``text`` and ``n_chars`` pass through whatever their names,
+nulls included. Texts of any length are handled whole. Repeated rows are treated alike until the
+third stage leaves one of them, and rows with a null id stay unless they are copies of others.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
