@@ -21,6 +21,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     nodes even on a long chain, so the passes are logarithmic in number and each works on a
     smaller graph. Links are spread by both of their ends, so no task gets all those of a hub.
     The first pass uses every core; only what it leaves of the graph may finish in one task.
+    The passes end when no link is left, so the result does not depend on how they were split.
     """
     edges = _distinct_edges(links.toDF("node", "other"))
     spark, passes = links.sparkSession, []
@@ -29,8 +30,6 @@ def connected_components(links: DataFrame) -> DataFrame:
         shares = max(fewest, math.ceil(count / rows_per_task(spark)))
         leaders = materialize(_leaders(edges.repartition(shares, "node", "other"), len(passes)))
         passes.append(leaders)
-        if shares == 1:
-            break
         edges = _distinct_edges(_relabel(_relabel(edges, leaders, "node"), leaders, "other"))
 
     labels = passes.pop() if passes else edges.toDF("node", "leader")

@@ -163,6 +163,15 @@ def test_the_first_pass_over_a_small_graph_is_spread_too(spark, monkeypatch):
     assert tasks[0] > 1
 
 
+def test_components_are_whole_even_if_no_pass_runs_in_one_task(spark, monkeypatch):
+    leaders = components._leaders
+    monkeypatch.setattr(
+        components, "_leaders", lambda edges, seed: leaders(edges.repartition(4), seed)
+    )
+    labels = connected_components(spark.range(60).selectExpr("id", "id + 1"))
+    assert rows_of(labels, "count(*)", "count(DISTINCT component)") == [(61, 1)]
+
+
 def test_components_follow_long_chains_and_hubs(spark, tiny_tasks):
     chain = [(f"c{n}", f"c{n + 1}") for n in range(60)]
     star = [(f"s{n}", "hub") for n in range(30)]
