@@ -1,29 +1,28 @@
 """Byte-pair encoding with a segment tree over the ranks of adjacent pairs, and decoding."""
 
 import json
-from array import array
 from collections.abc import Callable, Iterator
-from functools import lru_cache
+from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitchlake.llm.arrays import Ragged, portions
+from pitchlake.llm.arrays import Ragged, offsets_of, portions, ranges
 from pitchlake.llm.frames import measure_texts, once_per_worker
+from pitchlake.llm.symbol_chains import Chains, cohorts, long_pieces
 from pitchlake.llm.vocabulary import (
+    HIDDEN_BYTES,
     NO_SYMBOL,
     PORTION_BYTES,
-    REMEMBERED_WORDS,
     Vocabulary,
+    WordMemory,
     read_vocabulary,
     spaced_words,
 )
 
-# The bytes that a byte-level vocabulary writes as themselves. The others follow from U+0100.
-_PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
-
 
 def encode(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     """Add ``token_ids``: each whole text in the ids of a byte-level BPE vocabulary.
@@ -75,6 +74,21 @@ def round_trip(docs: DataFrame, tokenizer_file: str) -> DataFrame:
     return measure_texts(docs, there_and_back, "packed_ids binary, decoded string", PORTION_BYTES)
 
 
+def encode_words(words: list[bytes], vocabulary: Vocabulary) -> Ragged:
+    """The ids of each word. Every piece has its own tree, and those of short ones work in step."""
+    pieces, bounds = vocabulary.split(words)
+    ids, lengths = np.full(len(pieces.values), NO_SYMBOL, np.int32), pieces.lengths
+    for members, chains in cohorts(pieces, vocabulary):
+        _merge_in_step(chains)
+        inside = np.arange(chains.width) < lengths[members, None]
+        ids[ranges(pieces.offsets[members], lengths[members])] = chains.symbols[inside]
+    for index, symbols in long_pieces(pieces):
+        tokens = merge_symbols(symbols, vocabulary)
+        ids[pieces.offsets[index] :][: len(tokens)] = tokens
+    remains = ids != NO_SYMBOL
+    return Ragged(ids[remains], offsets_of(remains)[pieces.offsets[bounds]])
+
+
 def merge_symbols(symbols: list[int], vocabulary: Vocabulary) -> list[int]:
     """Apply the leftmost merge of lowest rank until none is left, in ``O(n log n)``.
 
@@ -117,12 +131,31 @@ def _update(tree: list[int], node: int, key: int) -> None:
         node >>= 1
 
 
+def _merge_in_step(chains: Chains) -> None:
+    """``merge_symbols`` for a whole cohort: each pass takes one merge from every tree's root."""
+    width, rows = chains.width, np.arange(len(chains.keys))
+    trees = np.hstack([chains.keys, chains.keys])
+    for node in range(width - 1, 0, -1):
+        trees[:, node] = np.minimum(trees[:, 2 * node], trees[:, 2 * node + 1])
+    nodes, roots = trees.ravel(), trees[:, 1]
+
+    while len(rows := rows[roots[rows] < chains.no_merge]):
+        origins = rows * 2 * width
+        for keys in chains.merge(rows, roots[rows]):
+            leaves = width + (keys & width - 1)
+            for level in range(width.bit_length() - 1):
+                path = origins + (leaves >> level)
+                nodes[path] = keys
+                keys = np.minimum(keys, nodes[path ^ 1])
+            roots[rows] = keys
+
+
 def _encoder(spark: SparkSession, tokenizer_file: str) -> Callable[[Ragged], Ragged]:
     word_encoder = once_per_worker(spark, _word_encoder, read_vocabulary(tokenizer_file))
 
     def encode_texts(texts: Ragged) -> Ragged:
         words, indices = spaced_words(texts)
-        encoded = pa.array(list(map(word_encoder(), words)), pa.large_binary())
+        encoded = pa.array(word_encoder()(words), pa.large_binary())
         packed = Ragged.of_bytes(encoded.take(indices.values))
         return Ragged(packed.values.view(np.int32), packed.offsets[indices.offsets] // 4)
 
@@ -145,24 +178,20 @@ def _decoder(spark: SparkSession, tokenizer_file: str) -> Callable[[Ragged], pa.
     return decode_ids
 
 
-def _word_encoder(spec: str) -> Callable[[bytes], bytes]:
-    vocabulary = Vocabulary(spec)
+def _word_encoder(spec: str) -> WordMemory[bytes]:
+    return WordMemory(partial(_packed_ids, vocabulary=Vocabulary(spec)))
 
-    @lru_cache(REMEMBERED_WORDS)
-    def packed_ids(word: bytes) -> bytes:
-        ids = array("i")
-        for symbols in vocabulary.pieces(word):
-            ids.fromlist(merge_symbols(symbols, vocabulary))
-        return ids.tobytes()
 
-    return packed_ids
+def _packed_ids(words: list[bytes], vocabulary: Vocabulary) -> list[bytes]:
+    ids = encode_words(words, vocabulary)
+    packed = ids.values.tobytes()
+    return [packed[start:end] for start, end in pairwise((4 * ids.offsets).tolist())]
 
 
 def _spellings(text: str) -> pa.Array:
     """The bytes of each id, and one empty entry more."""
     spec = json.loads(text)
-    hidden = [byte for byte in range(256) if byte not in _PRINTABLE]
-    to_latin = dict(enumerate(hidden, start=0x100))
-    tokens = {i: t.translate(to_latin).encode("latin-1") for t, i in spec["model"]["vocab"].items()}
+    ids = spec["model"]["vocab"]
+    tokens = {i: token.translate(HIDDEN_BYTES).encode("latin-1") for token, i in ids.items()}
     tokens |= {token["id"]: token["content"].encode() for token in spec["added_tokens"]}
     return pa.array([tokens.get(i, b"") for i in range(max(tokens) + 2)], pa.large_binary())

@@ -7,13 +7,17 @@ a letter is. All merging is done by the operators.
 import json
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from itertools import chain
 from pathlib import Path
 
 import numpy as np
+import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from pitchlake.llm.arrays import Ragged
+from pitchlake.llm.arrays import GOLDEN, Ragged, offsets_of
 from pitchlake.llm.texts import is_space
 
 # How many words' results a worker remembers.
@@ -25,6 +29,16 @@ PORTION_BYTES = 4 << 20
 # Stands where a symbol was merged away or the piece has ended. It merges with nothing.
 NO_SYMBOL = -1
 
+# Odd, so that multiplying by it keeps keys distinct while it spreads them over a hash table.
+_SCATTER = GOLDEN.astype(np.int64)
+
+# The bytes that a byte-level vocabulary writes as themselves. The others follow from U+0100.
+_PRINTABLE = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
+HIDDEN_BYTES = dict(enumerate((byte for byte in range(256) if byte not in _PRINTABLE), start=0x100))
+
+# The letters of the Latin, Greek and Cyrillic blocks. No two of them compose into a third.
+_ALPHABETS = [letter for letter in map(chr, range(0x530)) if letter.isalpha()]
+
 # The bytes in which the UTF-8 of some white space ends. U+3000 is the last such character.
 _SPACE_ENDINGS = sorted({chr(code).encode()[-1] for code in range(0x3001) if chr(code).isspace()})
 
@@ -70,7 +84,33 @@ def spaced_words(texts: Ragged) -> tuple[list[bytes], Ragged]:
     offsets = np.flatnonzero(cuts)
     words = Ragged(texts.values, offsets).as_binary().dictionary_encode()
     indices = Ragged(words.indices.to_numpy(), np.searchsorted(offsets, texts.offsets))
-    return words.dictionary.to_pylist(), indices
+    return words.dictionary.to_numpy(zero_copy_only=False).tolist(), indices
+
+
+class WordMemory[T]:
+    """Gives the results of ``compute`` for distinct words, and asks it only about new ones.
+
+    Once it holds over ``most_words`` words or ``most_bytes`` of their text, it starts afresh.
+    """
+
+    def __init__(
+        self,
+        compute: Callable[[list[bytes]], list[T]],
+        most_words: int = REMEMBERED_WORDS,
+        most_bytes: int = 8 << 20,
+    ):
+        self._compute, self._most_words, self._most_bytes = compute, most_words, most_bytes
+        self._known: dict[bytes, T] = {}
+        self._n_bytes = 0
+
+    def __call__(self, words: list[bytes]) -> list[T]:
+        if len(self._known) > self._most_words or self._n_bytes > self._most_bytes:
+            self._known, self._n_bytes = {}, 0
+        known = self._known
+        if new := [word for word in words if word not in known]:
+            known.update(zip(new, self._compute(new)))
+            self._n_bytes += sum(map(len, new))
+        return [known[word] for word in words]
 
 
 class Vocabulary:
@@ -90,6 +130,44 @@ class Vocabulary:
         for rank, (left, right) in enumerate(merges):
             self.ranks[ids[left]][ids[right]] = rank
         self.merged = [ids[left + right] for left, right in merges]
+        self.merged_ids = np.array(self.merged, np.int64)
+
+        pairs = {(ids[left] << 32) + ids[right]: rank for rank, (left, right) in enumerate(merges)}
+        self._pairs = pd.Index(list(pairs), np.int64) * _SCATTER
+        self._pair_ranks = np.array([*pairs.values(), len(merges)])
+
+        stand_ins = {byte: code for code, byte in HIDDEN_BYTES.items()}
+        spelt = [chr(stand_ins.get(byte, byte)) for byte in range(256)]
+        self._inner_ids = np.array([ids.get(letter, NO_SYMBOL) for letter in spelt])
+        self._end_ids = np.array([ids.get(letter + self._word_end, NO_SYMBOL) for letter in spelt])
+        self._drops_space = self._reads_as(" a", "a")
+        space = " ?" if self._drops_space or self._reads_as(" a", " a") else ""
+        letters = "".join(c for c in _ALPHABETS if self._reads_as(f"a{c}a", f"a{c}a"))
+        can_be_plain = letters and not any(map(str.isalpha, self._added))
+        self._plain_word = rf"\A{space}[{letters}]+\z" if can_be_plain else r"\z."
+
+    def ranks_of(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The rank of each pair of ids, or the number of merges where it has none."""
+        return self._pair_ranks[self._pairs.get_indexer(((left << 32) + right) * _SCATTER)]
+
+    def split(self, words: list[bytes]) -> tuple[Ragged, np.ndarray]:
+        """The ``pieces`` of all words, and the offsets of each word's among them.
+
+        Most words are *plain*: letters that the tokenizer neither changes nor parts, after at
+        most one space. Their bytes are their symbols, so they need no call each.
+        """
+        column = pa.array(words, pa.large_binary()).view(pa.large_string())
+        chosen = np.flatnonzero(pc.match_substring_regex(column, self._plain_word))
+        plain = Ragged.of_bytes(pc.ascii_ltrim(column.take(chosen), " " * self._drops_space))
+        others = np.delete(np.arange(len(words)), chosen).tolist()
+        rest = [(index, piece) for index in others for piece in self.pieces(words[index])]
+
+        owners = np.append(chosen, np.fromiter((index for index, _ in rest), np.int64))
+        lengths = np.append(plain.lengths, np.fromiter((len(piece) for _, piece in rest), np.int64))
+        symbols = np.fromiter(chain.from_iterable(piece for _, piece in rest), np.int64)
+        pieces = Ragged(np.append(self._symbols_of(plain), symbols), offsets_of(lengths))
+        bounds = offsets_of(np.bincount(owners, minlength=len(words)))
+        return pieces.take(np.argsort(owners, kind="stable")), bounds
 
     def pieces(self, word: bytes) -> Iterator[list[int]]:
         """The initial symbols of each piece of a word. Merges never cross pieces."""
@@ -104,3 +182,12 @@ class Vocabulary:
                 symbols = [ids[letter] for letter in piece]
                 symbols[-1] = ids[piece[-1] + self._word_end]
                 yield symbols
+
+    def _symbols_of(self, pieces: Ragged) -> np.ndarray:
+        symbols, ends = self._inner_ids[pieces.values], pieces.offsets[1:] - 1
+        symbols[ends] = self._end_ids[pieces.values[ends]]
+        return symbols
+
+    def _reads_as(self, word: str, piece: str) -> bool:
+        symbols = self._symbols_of(Ragged.of_bytes(pa.array([piece])))
+        return list(self.pieces(word.encode())) == [symbols.tolist()]

@@ -1,6 +1,7 @@
 """Encoding, decoding and counting, against the ``tokenizers`` package."""
 
 import json
+import random
 from functools import cache
 from pathlib import Path
 
@@ -11,9 +12,15 @@ from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
 from pitchlake.llm.arrays import Ragged
-from pitchlake.llm.bpe import decode, encode, merge_symbols
+from pitchlake.llm.bpe import decode, encode, encode_words, merge_symbols
 from pitchlake.llm.token_counts import count_merges, count_tokens
-from pitchlake.llm.vocabulary import Vocabulary, read_vocabulary, spaced_words, tokenizer_path
+from pitchlake.llm.vocabulary import (
+    Vocabulary,
+    WordMemory,
+    read_vocabulary,
+    spaced_words,
+    tokenizer_path,
+)
 from tests.llm.corpus import documents, prose, with_odd_rows
 from tests.support.build import frame
 from tests.support.compare import in_order, rows_of
@@ -47,6 +54,36 @@ def test_tree_and_heap_merge_like_the_library(path, text):
     assert sum(len(piece) - count_merges(piece, vocabulary) for piece in pieces) == len(ids)
 
 
+def mixed_words() -> list[bytes]:
+    """Words made up for the test: every length around the cohort widths, in several scripts."""
+    draw = random.Random(1)
+    alphabets = ["a", "an", "etaoinshr", "ciónñÉß", "ΣσςабвİK", "a1'.s\u0301", "日本語🙂"]
+    drawn = [
+        "".join([lead, *draw.choices(alphabet, k=length)])
+        for length in range(70)
+        for alphabet in alphabets
+        for lead in ("", " ", "\n", "  ")
+    ]
+    doubled = [f" {chr(code) * 2}" for code in range(0x600)]
+    return [word.encode() for word in [*drawn, *doubled, "a<|endoftext|>b"]] + [b" a\xc3", b"\xff"]
+
+
+@pytest.mark.parametrize("path", [BYTES, WORDS])
+@pytest.mark.parametrize("words", [mixed_words(), [b" plain"], [b"1"], [b" "], []], ids=len)
+def test_trees_in_step_merge_like_the_library(path, words):
+    expected = [library_ids(path, word.decode(errors="replace")) for word in words]
+    assert [ids.tolist() for ids in encode_words(words, loaded(path)[1])] == expected
+
+
+@pytest.mark.parametrize("bound", [{"most_words": 2}, {"most_bytes": 5}])
+def test_a_word_memory_starts_afresh_when_it_is_full(bound):
+    asked = []
+    lengths = WordMemory(lambda words: asked.append(words) or list(map(len, words)), **bound)
+    portions = [[b"a", b"bb"], [b"bb"], [b"ccc", b"a"], [b"a"]]
+    assert list(map(lengths, portions)) == [[1, 2], [2], [3, 1], [1]]
+    assert asked == [[b"a", b"bb"], [b"ccc"], [b"a"]]
+
+
 def test_every_row_makes_the_round_trip(spark):
     docs = documents(spark, DOCS, "token_ids", "decoded", "other")
     found = decode(encode(docs, BYTES), BYTES)
