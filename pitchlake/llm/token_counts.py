@@ -1,7 +1,6 @@
 """Token counts by byte-pair merging over a heap and a linked list, without producing the ids."""
 
-from collections.abc import Callable
-from functools import lru_cache
+from functools import partial
 from heapq import heapify, heappop, heappush
 
 import numpy as np
@@ -9,11 +8,12 @@ from pyspark.sql import DataFrame
 
 from pitchlake.llm.arrays import Ragged, sums
 from pitchlake.llm.frames import measure_texts, once_per_worker
+from pitchlake.llm.symbol_chains import Chains, cohorts, long_pieces
 from pitchlake.llm.vocabulary import (
     NO_SYMBOL,
     PORTION_BYTES,
-    REMEMBERED_WORDS,
     Vocabulary,
+    WordMemory,
     read_vocabulary,
     spaced_words,
 )
@@ -31,12 +31,23 @@ def count_tokens(docs: DataFrame, tokenizer_file: str) -> DataFrame:
 
     def count(texts: Ragged) -> dict:
         words, indices = spaced_words(texts)
-        counts = np.fromiter(map(counter(), words), np.int64, len(words))
+        counts = np.array(counter()(words), np.int64)
         return {"n_bytes": texts.lengths, "n_tokens": sums(counts[indices.values], indices.offsets)}
 
     return measure_texts(docs, count, "n_bytes long, n_tokens long", PORTION_BYTES)
 
 
+def count_word_tokens(words: list[bytes], vocabulary: Vocabulary) -> list[int]:
+    """Each word's symbols less its merges. Every piece has a heap; short ones work in step."""
+    pieces, bounds = vocabulary.split(words)
+    merges = np.zeros(len(pieces), np.int64)
+    for members, chains in cohorts(pieces, vocabulary):
+        merges[members] = _count_in_step(chains)
+    for index, symbols in long_pieces(pieces):
+        merges[index] = count_merges(symbols, vocabulary)
+    return sums(pieces.lengths - merges, bounds).tolist()
+
+
 def count_merges(symbols: list[int], vocabulary: Vocabulary) -> int:
     """How many merges apply to ``symbols``, taking the lowest rank first and ties from the left.
 
@@ -73,12 +84,47 @@ def count_merges(symbols: list[int], vocabulary: Vocabulary) -> int:
     return merges
 
 
-def _word_counter(spec: str) -> Callable[[bytes], int]:
-    vocabulary = Vocabulary(spec)
+def _count_in_step(chains: Chains) -> np.ndarray:
+    """``count_merges`` for a whole cohort: each pass pops one entry from every heap.
+
+    A heap is a row whose top is at index 1. It begins as the sorted keys in the row's first half,
+    and the second half has a free leaf for the entry that each merge adds.
+    """
+    width, rows = chains.width, np.arange(len(chains.keys))
+    heaps, merges = np.full((len(rows), 2 * width), chains.no_merge), np.zeros_like(rows)
+    heaps[:, 1:width] = np.sort(chains.keys[:, :-1])
+
+    while len(rows := rows[heaps[rows, 1] < chains.no_merge]):
+        tops = heaps[rows, 1]
+        is_current = chains.keys[rows, tops & width - 1] == tops
+        merging, replacements = rows[is_current], np.full(len(rows), chains.no_merge)
+        previous_keys, replacements[is_current], _ = chains.merge(merging, tops[is_current])
+        _replace_tops(heaps.ravel(), rows * 2 * width, replacements, width)
+        _push(heaps.ravel(), merging * 2 * width, width + merges[merging], previous_keys)
+        merges[merging] += 1
+    return merges
+
+
+def _replace_tops(heaps: np.ndarray, origins: np.ndarray, keys: np.ndarray, width: int) -> None:
+    """Drop the top of the heap at each origin, and let a key sink from there to its place."""
+    nodes = np.ones_like(origins)
+    for _ in range(width.bit_length() - 1):
+        left, right = heaps[origins + 2 * nodes], heaps[origins + 2 * nodes + 1]
+        least = np.minimum(left, right)
+        heaps[origins + nodes] = np.minimum(least, keys)
+        sinks = np.flatnonzero(least < keys)
+        origins, nodes, keys = origins[sinks], (2 * nodes + (right < left))[sinks], keys[sinks]
+    heaps[origins + nodes] = keys
+
+
+def _push(heaps: np.ndarray, origins: np.ndarray, nodes: np.ndarray, keys: np.ndarray) -> None:
+    """Put a key in a free leaf of the heap at each origin, and let it rise to its place."""
+    while len(nodes):
+        parents = heaps[origins + (nodes >> 1)]
+        rises = (nodes > 1) & (keys < parents)
+        heaps[origins + nodes] = np.where(rises, parents, keys)
+        origins, nodes, keys = origins[rises], nodes[rises] >> 1, keys[rises]
 
-    @lru_cache(REMEMBERED_WORDS)
-    def tokens_in(word: bytes) -> int:
-        pieces = vocabulary.pieces(word)
-        return sum(len(symbols) - count_merges(symbols, vocabulary) for symbols in pieces)
 
-    return tokens_in
+def _word_counter(spec: str) -> WordMemory[int]:
+    return WordMemory(partial(count_word_tokens, vocabulary=Vocabulary(spec)))

@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 
 from pitchlake.llm.arrays import Ragged
 from pitchlake.llm.bpe import decode, encode, encode_words, merge_symbols
-from pitchlake.llm.token_counts import count_merges, count_tokens
+from pitchlake.llm.token_counts import count_merges, count_tokens, count_word_tokens
 from pitchlake.llm.vocabulary import (
     Vocabulary,
     WordMemory,
@@ -70,9 +70,10 @@ def mixed_words() -> list[bytes]:
 
 @pytest.mark.parametrize("path", [BYTES, WORDS])
 @pytest.mark.parametrize("words", [mixed_words(), [b" plain"], [b"1"], [b" "], []], ids=len)
-def test_trees_in_step_merge_like_the_library(path, words):
+def test_trees_and_heaps_in_step_merge_like_the_library(path, words):
     expected = [library_ids(path, word.decode(errors="replace")) for word in words]
     assert [ids.tolist() for ids in encode_words(words, loaded(path)[1])] == expected
+    assert count_word_tokens(words, loaded(path)[1]) == list(map(len, expected))
 
 
 @pytest.mark.parametrize("bound", [{"most_words": 2}, {"most_bytes": 5}])
