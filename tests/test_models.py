@@ -6,6 +6,7 @@ from datetime import datetime, timedelta
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from pitchlake.analytics.leagues import standings
 from pitchlake.models import queries
@@ -14,6 +15,7 @@ from pitchlake.models.live import LiveModel
 from pitchlake.models.seasons import projected_points
 from pitchlake.models.strength import NotConverged, strength_ratings
 from pitchlake.models.styles import style_clusters
+from pitchlake.session import overriding
 from pitchlake.sources.snapshot import Snapshot
 from tests.support.awkward import AwkwardTables
 from tests.support.build import feed_frame, match, silver_frame, update, write_snapshot
@@ -185,6 +187,28 @@ class TestForecasts:
         )
         assert set() < set(early) < set(everything)
 
+    def test_the_updates_of_a_busy_match_are_joined_by_many_tasks(self, spark, query):
+        now, n_updates = datetime(2026, 1, 10, 20), 6000
+        live = [
+            update(n, n if n % 3 else 0, now, (n % 17, 0), status="IN_PLAY")
+            for n in range(n_updates)
+        ]
+        feed = [*live, update(n_updates, 0, now, (1, 0), status="FINISHED")]
+        scaled_down = {
+            "spark.sql.shuffle.partitions": 32,
+            "spark.sql.autoBroadcastJoinThreshold": -1,
+            "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
+            "spark.sql.adaptive.coalescePartitions.enabled": False,
+            "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4k",
+            "spark.sql.adaptive.skewJoin.skewedPartitionFactor": 2,
+        }
+        with overriding(spark, scaled_down):
+            forecasts = query("live_win_probability", match_updates=feed)
+            # Counting in Spark would prune the columns, and skew is judged by shuffled bytes.
+            tasks = forecasts.withColumn("task", F.spark_partition_id()).toPandas().task
+        per_task = tasks.value_counts().tolist()
+        assert sum(per_task) == n_updates and max(per_task) < n_updates / 6
+
     def test_goal_factors_reach_their_fixed_point(self, spark):
         silver = silver_frame(spark, [match(n, (3, 1), teams=("A", "B")) for n in range(20)])
         swapped = silver_frame(spark, [match(n, (1, 3), teams=("B", "A")) for n in range(20)])
