@@ -3,9 +3,13 @@
 A query keeps a *beam* of the best nodes that it has met. In each hop it asks for the links of all
 nodes that are new in the beam to be scored, and it is done when none of them gets in. The graph is
 dealt into blocks and the queries travel to it, so no task holds the whole of either.
+
+The beam that a given recall takes grows with the graph, so it is found by measuring: some queries
+serve as *probes*, and are also scored against every node.
 """
 
-from functools import reduce
+import logging
+from functools import partial, reduce
 from itertools import chain, repeat
 
 import numpy as np
@@ -22,6 +26,9 @@ from pitchlake.llm.neighbour_graph import (
     block_of,
     usable_vectors,
 )
+from pitchlake.operators.groups import top_per_key
+
+_LOG = logging.getLogger(__name__)
 
 # A frontier has one list of nodes for each block of the graph that it touches.
 _BEAMS = (
@@ -32,6 +39,11 @@ _FINDS = "query long, node long, score double, links array<long>"
 
 _OPENING_NODES = 256
 
+# The probes must exceed the wanted recall by this margin and by three standard errors.
+_PROBES, _MARGIN = 256, 0.02
+# With its links, a beam that holds this share of the nodes costs as much as scoring them all.
+_WIDEST_SHARE = 1 / 16
+
 
 def search(
     graph: NeighbourGraph,
@@ -41,27 +53,114 @@ def search(
     block_nodes: int = 4096,
     block_queries: int = 128,
     task_requests: int = 8192,
+    recall: float = 0.9,
 ) -> DataFrame:
     """``(query_id, rank, vec_id, score)`` for the ``k`` nearest nodes that each query finds.
 
     ``queries`` holds ``(vec_id, embedding)``, of which the ``usable_vectors`` count; other columns
     are ignored. A query never finds the node with its own id. Scores are inner products of the
-    original vectors in double precision, ranked from 1 with ties to the smaller id. A wider
-    ``beam`` finds more of the true neighbours. Without queries or nodes there are no rows.
+    original vectors in double precision, ranked from 1 with ties to the smaller id. Without
+    queries or nodes there are no rows.
+
+    The ``beam`` is doubled until the probes find the share ``recall`` of their true neighbours,
+    of which those with equal scores stand for one another. If no beam that is cheaper than
+    scoring every node gets there, every node is scored.
 
     A task scores about ``task_requests`` requests to ``block_nodes`` nodes, or advances
-    ``block_queries`` beams. A block that more queries ask for is copied to several tasks.
+    ``block_queries`` beams, and fewer as they widen. A block that more queries ask for is copied
+    to several tasks.
     """
     beam, blocks = max(beam, k + 1), shares_of(graph.size, block_nodes)
+    asking = usable_vectors(queries).withColumnRenamed("node", "query")
+    asking = stored(asking.withColumn("vector", F.col("vector").cast("array<double>")))
+    probes = stored(asking.orderBy(F.xxhash64("query"), "query").limit(_PROBES))
+    scan = partial(_scan, graph, k=k, blocks=blocks)
+    truth = scan(probes, task_requests=None).toArrow()
+
+    def walk(rows: DataFrame, times: int) -> DataFrame:
+        per_task = shares_of(block_queries, times), shares_of(task_requests, times)
+        return _walk(graph, rows, k, beam * times, blocks, *per_task)
+
+    def suffices(found: DataFrame, times: int) -> bool:
+        probed = found.join(probes.select(F.col("query").alias("query_id")), "query_id", "semi")
+        mean, error = _recall(probed.toArrow(), truth)
+        _LOG.info("A beam of %d has a recall of %.3f on %d nodes.", beam * times, mean, graph.size)
+        return mean - 3 * error >= min(recall + _MARGIN, 1)
+
+    if suffices(found := walk(asking, 1), 1):
+        return found
+    times = 2
+    while beam * times < _WIDEST_SHARE * graph.size:
+        if suffices(walk(probes, times), times):
+            return walk(asking, times)
+        times *= 2
+    _LOG.warning("No beam reaches a recall of %g, so all %d nodes are scored.", recall, graph.size)
+    return scan(asking, task_requests=task_requests)
+
+
+def _recall(found: pa.Table, truth: pa.Table) -> tuple[float, float]:
+    """The mean share of its true neighbours that a probe has found, and its standard error."""
+    if not len(truth):
+        return 1.0, 0.0
+    true, found = truth.to_pandas().groupby("query_id").score, found.to_pandas()
+    hits = found.query_id[found.score >= found.query_id.map(true.min())].value_counts()
+    shares = hits.div(true.size(), fill_value=0).to_numpy()
+    return shares.mean(), shares.std() / np.sqrt(len(shares))
+
+
+def _scan(
+    graph: NeighbourGraph, queries: DataFrame, k: int, blocks: int, task_requests: int | None
+) -> DataFrame:
+    """The exact result, from sending every query to every block."""
+    dealt = graph.nodes.select("node", "vector", block_of(F.col("node"), blocks).alias("block"))
+    requests = queries.withColumn("block", F.expr(f"explode(sequence(0L, {blocks - 1}L))"))
+    dimensions = graph.dimensions
+    finds = _cogrouped(dealt, requests, task_requests).applyInArrow(
+        lambda block, asked: _best_of_block(block, asked, k, dimensions),
+        "query_id long, vec_id long, score double",
+    )
+    best = top_per_key(finds, ["query_id"], [F.desc("score"), "vec_id"], k, "rank")
+    return best.select("query_id", "rank", "vec_id", "score")
+
+
+def _best_of_block(block: pa.Table, requests: pa.Table, k: int, dimensions: int) -> pa.Table:
+    block, queries = block.sort_by("node"), requests["query"].to_numpy()
+    nodes, vectors = block["node"].to_numpy(), as_matrix(block["vector"], dimensions)
+    found, scores = [np.zeros(0, np.int64)], [np.zeros(0)]
+    for query, vector in zip(queries, as_matrix(requests["vector"], dimensions)):
+        products = (vectors * vector).sum(axis=1)
+        rows = np.argsort(-products, kind="stable")[: k + 1]
+        rows = rows[nodes[rows] != query][:k]
+        found.append(nodes[rows])
+        scores.append(products[rows])
+    return pa.table(
+        {
+            "query_id": np.repeat(queries, [len(part) for part in found[1:]]),
+            "vec_id": np.concatenate(found),
+            "score": np.concatenate(scores),
+        }
+    )
+
+
+def _walk(
+    graph: NeighbourGraph,
+    queries: DataFrame,
+    k: int,
+    beam: int,
+    blocks: int,
+    block_queries: int,
+    task_requests: int,
+) -> DataFrame:
+    """What the queries find along the links, with a beam of one width."""
     dealt = graph.nodes.withColumn("block", block_of(F.col("node"), blocks))
     dimensions = graph.dimensions
     # A search opens at the node with the query's id, if there is one, and others of its block.
     opening = F.struct(
-        block_of(F.col("node"), blocks).alias("block"), F.array("node").alias("wanted")
+        block_of(F.col("query"), blocks).alias("block"), F.array("query").alias("wanted")
     )
-    beams = usable_vectors(queries).select(
-        F.col("node").alias("query"),
-        F.col("vector").cast("array<double>"),
+    beams = queries.select(
+        "query",
+        "vector",
         F.array().cast("array<long>").alias("nodes"),
         F.array().cast("array<double>").alias("scores"),
         F.array(opening).alias("frontier"),

@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from pitchlake.llm.neighbour_graph import build_graph
+from pitchlake.llm.neighbour_graph import NeighbourGraph, build_graph
 from pitchlake.llm.neighbour_search import search
 from tests.support.build import frame
 from tests.support.compare import rows_of
@@ -45,6 +45,26 @@ def test_descent_and_search_find_most_neighbours_beside_a_crowd_of_copies(spark)
         assert row.score == pytest.approx(vectors[row.query_id] @ vectors[row.vec_id], abs=1e-14)
 
 
+def test_a_beam_too_narrow_for_the_table_is_widened(spark, caplog):
+    vectors = np.random.default_rng(1).normal(size=(4000, 24))
+    vectors = (vectors / np.linalg.norm(vectors, axis=1, keepdims=True)).astype("f4").astype("f8")
+    rows = frame(spark, VECTORS, enumerate(vectors.tolist()))
+    found = search(build_graph(rows, degree=8), rows.where("vec_id % 10 = 0"), k=20, beam=21)
+    wanted = true_neighbours(vectors, range(0, 4000, 10), 20)
+    assert len(set(rows_of(found, "query_id", "vec_id")) & wanted) >= 0.9 * len(wanted)
+    assert "No beam reaches" not in caplog.text
+
+
+def test_neighbours_that_no_link_leads_to_are_found(spark):
+    vectors = np.random.default_rng(2).normal(size=(600, 8)).astype("f4").astype("f8")
+    rows = frame(spark, VECTORS, enumerate(vectors.tolist()))
+    nodes = rows.toDF("node", "vector").withColumn("links", F.array().cast("array<long>"))
+    queries = rows.where("vec_id % 20 = 0")
+    found = search(NeighbourGraph(nodes, 600, 8), queries, block_nodes=200, task_requests=20)
+    wanted = true_neighbours(vectors, range(0, 600, 20), 20)
+    assert rows_of(found, "query_id", "vec_id") == sorted(wanted)
+
+
 def test_a_small_table_is_searched_whole_without_its_unusable_vectors(spark):
     usable = [(-3, [1, 0]), (1, [2, 0]), (1, [2, 0]), (1, [0, 9]), (2, [1]), (3, [-1, 4])]
     unusable = [None, [], [0, -0.0], [1, None], [1, math.nan], [-math.inf, 1]]
