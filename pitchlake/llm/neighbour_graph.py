@@ -83,14 +83,15 @@ def _descend(
         F.pmod(F.xxhash64("node", F.lit(draw)), F.lit(meetings)) + draw * meetings
         for draw in range(_FIRST_MEETINGS)
     ]
-    visitors = vectors.withColumns({"links": F.array(draws), "floor": F.lit(-np.inf)})
-    lists = first_lists = improve(visitors, no_rows(vectors.sparkSession, _LISTS))
+    visits = vectors.withColumn("meeting", F.explode(F.array(draws)))
+    visits = visits.withColumn("floor", F.lit(-np.inf))
+    lists = first_lists = improve(visits, no_rows(vectors.sparkSession, _LISTS))
 
     for number in range(max_passes):
         floor = F.coalesce(F.get("scores", degree - 1), F.lit(-np.inf)).alias("floor")
         visitors = vectors.join(lists.select("node", floor), "node")
         before = lists
-        lists = improve(visitors.join(_mutual_links(lists, degree, number), "node"), lists)
+        lists = improve(visitors.join(_invitations(lists, degree, number), "node"), lists)
         both = lists.join(before.select("node", F.col("neighbours").alias("former")), "node")
         replaced = both.agg(F.sum(F.size(F.array_except("neighbours", "former")))).first()[0]
         if (replaced or 0) <= tolerance * size * degree:
@@ -99,29 +100,43 @@ def _descend(
     far = first_lists.select("node", F.slice(F.reverse("neighbours"), 1, 4).alias("far"))
     links = F.array_distinct(F.concat("neighbours", "far", F.coalesce("links", F.array())))
     nodes = vectors.join(lists, "node", "left").join(far, "node", "left")
-    nodes = nodes.join(_mutual_links(lists, degree, max_passes), "node", "left")
+    nodes = nodes.join(_links_back(lists, degree, max_passes), "node", "left")
     return nodes.select("node", "vector", F.coalesce(links, F.array()).alias("links"))
 
 
-def _mutual_links(lists: DataFrame, degree: int, seed: int) -> DataFrame:
-    """Each node's links in both directions.
+def _invitations(lists: DataFrame, degree: int, seed: int) -> DataFrame:
+    """``(node, meeting)`` for both ends of every link: each is a guest of the other.
 
-    A hub answers a fresh draw of the links to it in each pass, so that its meeting stays small.
+    A hub holds several sittings, so that its meetings stay small. The nodes that link to it are
+    dealt among them afresh in each pass, about ``2 * degree`` to each. Its neighbours attend all.
     """
+    links = lists.select("node", F.explode("neighbours").alias("host"))
+    hubs = links.groupBy("host").agg(F.ceil(F.count("*") / (2 * degree)).alias("sittings"))
+    hubs, sittings = hubs.where(F.col("sittings") > 1), F.coalesce("sittings", F.lit(1))
+    drawn = F.pmod(F.xxhash64("node", "host", F.lit(seed)), sittings)
+    incoming = links.join(hubs, "host", "left").withColumn("sitting", drawn)
+    outgoing = (
+        lists.withColumnRenamed("node", "host")
+        .join(hubs, "host", "left")
+        .withColumn("sitting", F.explode(F.sequence(F.lit(0), sittings - 1)))
+        .withColumn("node", F.explode("neighbours"))
+    )
+    invitation = ["node", F.xxhash64("host", "sitting").alias("meeting")]
+    return incoming.select(invitation).union(outgoing.select(invitation)).distinct()
+
+
+def _links_back(lists: DataFrame, degree: int, seed: int) -> DataFrame:
+    """For each node, ``links`` to those that link to it; for a hub, to a draw of them."""
     links = lists.select("node", F.explode("neighbours").alias("other"))
     draw = [F.xxhash64("node", "other", F.lit(seed)), "node"]
     answered = top_per_key(links, ["other"], draw, 2 * degree, "place")
-    ways = [("node", "other"), ("other", "node")]
-    ends = [F.struct(F.col(start).alias("node"), F.col(end).alias("other")) for start, end in ways]
-    both = answered.select(F.inline(F.array(ends)))
-    return both.groupBy("node").agg(F.collect_set("other").alias("links"))
+    return answered.groupBy("other").agg(F.collect_set("node")).toDF("node", "links")
 
 
 def _improve(
-    visitors: DataFrame, lists: DataFrame, degree: int, dimensions: int, blocks: int
+    visits: DataFrame, lists: DataFrame, degree: int, dimensions: int, blocks: int
 ) -> DataFrame:
-    """Send each visitor to the meetings that its ``links`` name, and merge what they propose."""
-    visits = visitors.select("node", "vector", "floor", F.explode("links").alias("meeting"))
+    """Send each of the ``visits`` to its ``meeting``, and merge what the meetings propose."""
     by_meeting = visits.withColumn("block", block_of(F.col("meeting"), blocks)).groupBy("block")
     proposed = by_meeting.applyInArrow(
         lambda block: _hold_meetings(block, degree, dimensions, blocks), "block long, links binary"

@@ -45,6 +45,17 @@ def test_descent_and_search_find_most_neighbours_beside_a_crowd_of_copies(spark)
         assert row.score == pytest.approx(vectors[row.query_id] @ vectors[row.vec_id], abs=1e-14)
 
 
+def test_a_node_that_links_only_to_hubs_goes_on_improving(spark):
+    vectors = np.random.default_rng(3).normal(size=(2000, 4))
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+    vectors[:80] *= 100
+    vectors = vectors.astype("f4").astype("f8")
+    graph = build_graph(frame(spark, VECTORS, enumerate(vectors.tolist())), degree=6)
+    links = set(rows_of(graph.nodes, "node", "explode(links)"))
+    wanted = true_neighbours(vectors, range(80, 2000), 6)
+    assert len(links & wanted) >= 0.95 * len(wanted)
+
+
 def test_a_beam_too_narrow_for_the_table_is_widened(spark, caplog):
     vectors = np.random.default_rng(1).normal(size=(4000, 24))
     vectors = (vectors / np.linalg.norm(vectors, axis=1, keepdims=True)).astype("f4").astype("f8")
