@@ -1,32 +1,46 @@
 """A byte-level language model by online logistic mixing of context predictors (Mahoney, 2005).
 
-Each *order* predicts the next bit from a hash of that many preceding bytes, with counts from the
+Each *order* predicts the next bit from that many preceding bytes, with exact counts from the
 whole training corpus. A mixer adds up their log-odds with one of several weight sets, chosen by a
 gate, and an adaptive gain refines the sum. Weights and gains go on learning while a document is
 read, always from bits already scored, and start afresh for the next document. A score thus is a
 true code length, and depends neither on other documents nor on how they are partitioned.
+
+A *gram* is a context and the byte that followed it, as a big-endian number.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pitchlake.llm.arrays import GOLDEN, Ragged, eight_bytes
-from pitchlake.llm.frames import Measure, measure_texts, shares_of, text_bytes
+from pitchlake.llm.arrays import Ragged, eight_bytes, offsets_of, run_offsets, sums
+from pitchlake.llm.frames import (
+    Measure,
+    measure_texts,
+    row_key,
+    shares_of,
+    spare_name,
+    stored,
+    text_bytes,
+    tidy,
+)
 from pitchlake.llm.texts import in_portions, lower_ascii
 
 # Ends a text, and fills the history before its first byte. It never occurs in UTF-8.
 END = 0xFF
 
-# Counts travel in stripes: the same share of every order's table, as its cells that are not 0.
-_STRIPES = 64
-_PARTS = "stripe long, task long, counts binary"
-_COUNT = np.dtype([("cell", "<u4"), ("count", "<u8")])
+_CONTEXTS = "context long, count long, entries binary"
+_ENTRY = np.dtype([("order", "u1"), ("gram", "<u8"), ("odds", "<u8")])
+
+# By the XOR of two bytes, what turns the log-odds of one into those of the other: they are equal
+# up to the first bit that differs, opposite there and unknown beyond. Row 256 is a new context.
+_SIGNS = np.array([1, -1, 0], np.int8)[(np.arange(257)[:, None] >> np.arange(7, -1, -1)).clip(0, 2)]
+
+_PORTION_BYTES = 4 << 20
 
 _LOG_ODDS_UNIT = np.float32(1 / 12)
 
@@ -39,91 +53,114 @@ _GAIN_BANDS = 8
 
 
 class ContextModel:
-    """Per order, a table of fixed size with a cell for each context hash and next nibble.
+    """For each gram, eight signed bytes: the log-odds with which its bits were predicted rightly.
 
-    A cell holds four signed bytes: the log-odds with which the context predicted each bit of
-    that nibble rightly.
+    ``tables`` has two rows per order: the sorted grams of the commonest contexts, and their
+    log-odds. ``rest`` has a row for each other context, and is None if there are none.
     """
 
-    def __init__(self, orders: Sequence[int], tables: np.ndarray):
-        self.orders, self.tables = tuple(orders), tables
+    def __init__(
+        self, orders: Sequence[int], tables: list[np.ndarray], rest: DataFrame | None = None
+    ):
+        self.orders, self.tables, self.rest = tuple(orders), tables, rest
 
 
 def train_context_model(
-    docs: DataFrame, orders: Sequence[int] = (1, 2, 3, 5), table_bits: int = 22, fan_in: int = 512
+    docs: DataFrame,
+    orders: Sequence[int] = (1, 2, 3, 5),
+    table_bits: int = 22,
+    task_grams: int = 1 << 19,
 ) -> ContextModel:
     """Count the contexts of every byte of every text, with A to Z in lower case.
 
-    Tasks count on their own, and their tables are summed stripe by stripe, ``fan_in`` at a time.
-    The model is ``4 * len(orders) * 2**table_bits`` bytes, whatever the size of the corpus.
-    Without documents it gives every bit one half.
+    Every context has counts of its own, so the model grows with the corpus. At most
+    ``2**table_bits`` grams of 16 bytes are broadcast. All others are joined, and the bound never
+    changes a score. A task works on about ``task_grams`` grams at a time. Without documents the
+    model gives every bit one half.
     """
-    if not all(0 <= order <= 7 for order in orders) or table_bits < 10 or fan_in < 2:
-        raise ValueError("Orders go from 0 to 7, a table needs 10 bits, and a sum two parts.")
-    stripe_cells = len(orders) * 2**table_bits // _STRIPES
-
-    def summed(parts: DataFrame, finish: Callable[[np.ndarray], np.ndarray]) -> DataFrame:
-        def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            counts = np.zeros(stripe_cells, np.uint64)
-            for batch in batches:
-                found = Ragged.of_bytes(batch["counts"]).values.view(_COUNT)
-                np.add.at(counts, found["cell"], found["count"].copy())
-            yield batch[:1].set_column(2, "counts", pa.array([finish(counts).tobytes()]))
-
-        teams = parts.withColumn("task", F.floor(F.col("task") / fan_in))
-        return teams.groupBy("stripe", "task").applyInArrow(add_up, _PARTS)
-
-    texts = docs.select(text_bytes())
-    parts = texts.mapInArrow(partial(_count_contexts, orders=orders, table_bits=table_bits), _PARTS)
-    tasks = texts.rdd.getNumPartitions()
-    while tasks > fan_in:
-        parts, tasks = summed(parts, _occupied), shares_of(tasks, fan_in)
-    stripes = summed(parts, _log_odds).toArrow()
-
-    tables = np.zeros((len(orders), _STRIPES, 2**table_bits // _STRIPES), np.uint32)
-    for stripe, odds in zip(stripes["stripe"].to_numpy(), stripes["counts"]):
-        tables[:, stripe] = np.frombuffer(odds.as_buffer(), np.uint32).reshape(len(orders), -1)
-    return ContextModel(orders, tables.reshape(len(orders), -1))
+    if not all(0 <= order <= 7 for order in orders) or table_bits < 0 or task_grams < 1:
+        raise ValueError("Orders go from 0 to 7, and tables and tasks need room for a gram.")
+    contexts = _count_contexts(docs, sorted(set(orders)), task_grams)
+    band = F.floor(F.log2("count"))
+    room, joined_band = _ENTRY.itemsize * 2**table_bits, -1
+    sizes = contexts.groupBy(band).agg(F.sum(F.length("entries"))).collect()
+    for number, size in sorted(sizes, reverse=True):
+        if (room := room - size) < 0:
+            joined_band = number
+            break
+    common = contexts.where(band > joined_band).select("entries").toArrow()
+    rest = contexts.where(band <= joined_band).drop("count") if joined_band >= 0 else None
+    return ContextModel(orders, _tables(common["entries"], orders), rest)
 
 
 def score_texts(docs: DataFrame, model: ContextModel) -> DataFrame:
     """Add ``score``, the log10 probability of each whole text, and its ``bits_per_byte``.
 
     The end of a text is coded as one more byte, so null and empty texts have a score too. Rows
-    are scored on their own and without a shuffle, so repeated rows stay and an empty table stays
-    empty. Other columns pass through, nulls included; those named like a result are replaced.
+    are scored on their own, so repeated rows stay and an empty table stays empty. They are
+    shuffled only if the model is too large to broadcast. Other columns pass through, nulls
+    included; those named like a result are replaced.
     """
-    return measure_texts(docs, *context_scorer(docs.sparkSession, model), portion_bytes=4 << 20)
+    docs, (score, columns, joined) = context_scorer(docs, model)
+    return measure_texts(docs, score, columns, _PORTION_BYTES, joined)
 
 
-def context_scorer(spark: SparkSession, model: ContextModel) -> tuple[Measure, str]:
-    """The measure behind ``score_texts`` and its columns, for use in another pass."""
-    orders, tables = model.orders, spark.sparkContext.broadcast(model.tables)
+def context_scorer(
+    docs: DataFrame, model: ContextModel
+) -> tuple[DataFrame, tuple[Measure, str, str | None]]:
+    """What ``score_texts`` is made of, for use in another pass.
 
-    def score(texts: Ragged) -> dict:
-        bits = code_lengths(texts, ContextModel(orders, tables.value))
-        return {"score": -bits * np.log10(2), "bits_per_byte": bits / (texts.lengths + 1)}
+    That is the documents, joined to what they need of the model's ``rest``, and the measure with
+    its columns and the name of the joined column that it consumes.
+    """
+    orders, tables = model.orders, docs.sparkSession.sparkContext.broadcast(model.tables)
 
-    return score, "score double, bits_per_byte double"
+    def score(texts: Ragged, entries: pa.Array | None = None) -> dict:
+        parts = [tables.value] + ([] if entries is None else [_tables(entries.flatten(), orders)])
+        bits = code_lengths(texts, *(ContextModel(orders, part) for part in parts))
+        return {"score": -bits * np.log10(2), "bits_per_byte": bits / (texts.lengths + 1)}
 
+    def lacking(texts: Ragged) -> dict:
+        return {"lacking": _lacking_contexts(texts, orders, tables.value).as_lists()}
+
+    columns = "score double, bits_per_byte double"
+    if model.rest is None:
+        return docs, (score, columns, None)
+    key, joined = spare_name(), spare_name()
+    # Rows that share a key get each other's contexts too, which changes no score.
+    docs = docs.withColumn(key, F.xxhash64(row_key()))
+    answers = (
+        measure_texts(docs.select(key, "text"), lacking, "lacking array<long>", _PORTION_BYTES)
+        .select(key, F.explode("lacking").alias("context"))
+        .join(model.rest.hint("merge"), "context")
+        .groupBy(key)
+        .agg(F.collect_set("entries").alias(joined))
+    )
+    return docs.join(stored(answers).hint("merge"), key, "left").drop(key), (score, columns, joined)
+
+
+def code_lengths(texts: Ragged, *parts: ContextModel) -> np.ndarray:
+    """The number of bits that each text takes under a model, whose ``parts`` share no context."""
+    if any(part.rest is not None for part in parts):
+        raise ValueError("Some contexts of this model are not in memory. Use score_texts.")
+    orders = parts[0].orders
+    grams, starts = _grams(texts, max(orders))
+    grams, codes = _encoded(grams)
+    known = np.zeros((len(grams), len(orders)), np.uint64)
+    for place, order in enumerate(orders):
+        own, places = np.unique(grams & _mask(order), return_inverse=True)
+        known[:, place] = sum(_look_up(part.tables[place], own) for part in parts)[places]
 
-def code_lengths(texts: Ragged, model: ContextModel) -> np.ndarray:
-    """The number of bits that each text takes under the model."""
-    histories, starts = _histories(texts)
     lengths, bits = texts.lengths + 1, np.zeros(len(texts))
-    longest_first = np.argsort(-lengths)
-    table_bits, along = model.tables.shape[1].bit_length() - 1, np.arange(_STEP_BYTES)
+    longest_first, along = np.argsort(-lengths), np.arange(_STEP_BYTES)
     for cohort in np.split(longest_first, range(_COHORT, len(texts), _COHORT)):
-        mixer = _Mixer(len(cohort), len(model.orders))
+        mixer = _Mixer(len(cohort), len(orders))
         for done in range(0, lengths[cohort].max(initial=0), _STEP_BYTES):
             active = cohort[lengths[cohort] > done]
             inside = done + along < lengths[active, None]
-            history = histories[starts[active, None] + (done + along) * inside]
-            odds = np.empty((len(active), len(model.orders), 2, _STEP_BYTES), np.uint32)
-            for place, (order, table) in enumerate(zip(model.orders, model.tables)):
-                for half, cells in enumerate(_cells(history, order, table_bits)):
-                    odds[:, place, half] = table.take(cells)
-            costs = mixer.code(odds.view(np.int8).reshape(*odds.shape, 4))
+            odds = known.take(codes[starts[active, None] + (done + along) * inside], axis=0)
+            odds = odds.view(np.int8).reshape(*odds.shape, 2, 4)
+            costs = mixer.code(odds.transpose(0, 2, 3, 1, 4))
             bits[active] += (costs * inside).sum(axis=1, dtype=np.float64)
     return bits
 
@@ -161,58 +198,137 @@ class _Mixer:
         return np.log(surprise).sum(axis=1) / np.float32(np.log(2))
 
 
-def _histories(texts: Ragged) -> tuple[np.ndarray, np.ndarray]:
-    """Numbers that hold a byte on top of the seven before it, and where each text's begin."""
-    padded = np.insert(lower_ascii(texts).values, np.repeat(texts.offsets, 7), END)
-    return eight_bytes(padded), texts.offsets[:-1] + 7 * np.arange(len(texts))
-
+def _mask(order: int) -> np.uint64:
+    return np.uint64(256 ** (order + 1) - 1)
 
-def _cells(history: np.ndarray, order: int, table_bits: int) -> tuple[np.ndarray, np.ndarray]:
-    """The cells of each byte's high nibble, and of its low nibble given the high one."""
-    context = np.uint64((2 ** (8 * order) - 1) << (56 - 8 * order))
-    hashed = (((history & context) >> (56 - 8 * order)) + 1) * GOLDEN
-    high = (hashed >> (68 - table_bits) << 4) | (history >> 60)
-    low = ((high + 1) * GOLDEN >> (68 - table_bits) << 4) | (history >> 56 & 15)
-    return high.view(np.int64), low.view(np.int64)
 
-
-def _count_contexts(
-    batches: Iterator[pa.RecordBatch], orders: Sequence[int], table_bits: int
+def _grams(texts: Ragged, order: int) -> tuple[np.ndarray, np.ndarray]:
+    """The gram of each byte and of each text's end, and where each text's begin."""
+    padded = np.insert(lower_ascii(texts).values, np.repeat(texts.offsets, 7), END)
+    ends = texts.offsets[1:] + 7 * np.arange(len(texts))
+    padding = (ends[:, None] + np.arange(1, 7)).ravel()
+    grams = np.delete(eight_bytes(padded)[: len(padded) - 7], padding).byteswap(inplace=True)
+    grams &= _mask(order)
+    return grams, texts.offsets[:-1] + np.arange(len(texts))
+
+
+def _encoded(grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct grams, and the place of each given one among them."""
+    encoded = pa.array(grams).dictionary_encode()
+    return encoded.dictionary.to_numpy(), encoded.indices.to_numpy()
+
+
+def _context_ids(grams: np.ndarray, order: int) -> np.ndarray:
+    """The context of each gram, below a bit that tells the orders apart."""
+    return (grams >> 8 | 256**order).view(np.int64)
+
+
+def _tables(packed: pa.Array | pa.ChunkedArray, orders: Sequence[int]) -> list[np.ndarray]:
+    entries, tables = Ragged.of_bytes(packed).values.view(_ENTRY), []
+    for order in orders:
+        rows = np.flatnonzero(entries["order"] == order)
+        rows = rows[np.argsort(entries["gram"][rows])]
+        tables.append(np.stack([entries["gram"][rows], entries["odds"][rows]]))
+    return tables
+
+
+def _nearest(known: np.ndarray, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which ``known`` gram shares most leading bits with each, and the row of ``_SIGNS`` for it."""
+    if not len(known):
+        return np.zeros(len(grams), np.intp), np.full(len(grams), 256)
+    after = np.minimum(known.searchsorted(grams), len(known) - 1)
+    before = np.maximum(after - 1, 0)
+    nearest = np.where(known[before] ^ grams < known[after] ^ grams, before, after)
+    return nearest, np.minimum(known[nearest] ^ grams, 256).astype(np.intp)
+
+
+def _look_up(table: np.ndarray, grams: np.ndarray) -> np.ndarray:
+    """The log-odds of grams, seen or not. They are 0 for a context that is not in the table."""
+    known, odds = table
+    if not len(known):
+        return np.zeros_like(grams)
+    nearest, apart = _nearest(known, grams)
+    return (odds[nearest].view(np.int8) * _SIGNS.take(apart, axis=0).ravel()).view(np.uint64)
+
+
+def _lacking_contexts(texts: Ragged, orders: Sequence[int], tables: list[np.ndarray]) -> Ragged:
+    """For each text, the ids of its distinct contexts that are not in the tables."""
+    grams, starts = _grams(texts, max(orders))
+    grams, codes = _encoded(grams)
+    found = []
+    for order, (known, _) in zip(orders, tables):
+        own, places = np.unique(grams & _mask(order), return_inverse=True)
+        lacks = (_nearest(known, own)[1] == 256)[places]
+        at = np.flatnonzero(lacks[codes]) if lacks.any() else np.zeros(0, np.intp)
+        owners = starts.searchsorted(at, "right") - 1
+        found.append(np.stack([_context_ids(own[places[codes[at]]], order), owners]))
+    found = np.hstack(found)
+    found = found[:, np.lexsort(found)]
+    contexts, owners = found[:, run_offsets(*found)[:-1]]
+    return Ragged(contexts, offsets_of(np.bincount(owners, minlength=len(texts))))
+
+
+@tidy
+def _count_contexts(docs: DataFrame, orders: Sequence[int], task_grams: int) -> DataFrame:
+    """A row for each context of each order: its id, how often it occurs, and its entries."""
+
+    def ending(order: int) -> Column:
+        gram = F.col("gram").bitwiseAND(int(_mask(order).view(np.int64)))
+        return F.struct(F.lit(order).alias("order"), gram.alias("gram"))
+
+    # Only the longest grams are counted in the texts, as all others are their endings.
+    count = partial(_count_in_task, order=max(orders), task_grams=task_grams)
+    parts = docs.select(text_bytes()).mapInArrow(count, "gram long, count long")
+    longest = parts.groupBy("gram").agg(F.sum("count").alias("count"))
+    grams = longest.select(F.inline(F.array([ending(order) for order in orders])), "count")
+    grams = stored(grams.groupBy("order", "gram").agg(F.sum("count").alias("count")))
+    stripes = F.lit(shares_of(grams.count(), task_grams))
+    grams = grams.withColumn("stripe", F.pmod(F.xxhash64(F.shiftright("gram", 8)), stripes))
+    return grams.groupBy("order", "stripe").applyInArrow(_as_contexts, _CONTEXTS)
+
+
+def _count_in_task(
+    batches: Iterator[pa.RecordBatch], order: int, task_grams: int
 ) -> Iterator[pa.RecordBatch]:
-    counts, counted = np.zeros((len(orders), 2**table_bits), np.uint32), 0
-    for texts in (texts for batch in batches for texts in in_portions(batch[0], 1 << 16)):
-        histories, starts = _histories(texts)
-        padding = (starts + texts.lengths)[:, None] + np.arange(1, 7)
-        history = np.delete(histories[: padding[-1, -1] + 1], padding.ravel())
-        if counted + len(history) >= 2**31:
-            yield from _stripes(counts)
-            counts[:], counted = 0, 0
-        counted += len(history)
-        for order, table in zip(orders, counts):
-            for cells in _cells(history, order, table_bits):
-                np.add.at(table, cells, np.uint32(1))
-    if counted:
-        yield from _stripes(counts)
-
-
-def _stripes(counts: np.ndarray) -> Iterator[pa.RecordBatch]:
-    task = TaskContext.get().partitionId()
-    for stripe, tables in enumerate(np.hsplit(counts, _STRIPES)):
-        packed = _occupied(tables.ravel()).tobytes()
-        yield pa.record_batch({"stripe": [stripe], "task": [task], "counts": [packed]})
-
-
-def _occupied(counts: np.ndarray) -> np.ndarray:
-    cells = np.flatnonzero(counts > 0)
-    return np.rec.fromarrays([cells, counts[cells]], _COUNT)
-
-
-def _log_odds(counts: np.ndarray) -> np.ndarray:
-    """From the counts of the sixteen nibbles of each context to the four log-odds of each."""
-    odds = np.empty((len(counts), 4), np.int8)
-    for bit in reversed(range(4)):
-        zeros, ones = counts[0::2], counts[1::2]
-        for_one = np.rint(np.log((ones + 0.2) / (zeros + 0.2)) / _LOG_ODDS_UNIT).clip(-127, 127)
-        for_either = np.column_stack([-for_one, for_one]).astype(np.int8)
-        odds[:, bit], counts = np.repeat(for_either, 8 >> bit), zeros + ones
-    return odds
+    grams = counts = nothing = np.zeros(0, np.int64)
+    for texts in (texts for batch in batches for texts in in_portions(batch[0], _PORTION_BYTES)):
+        new, times = np.unique(_grams(texts, order)[0].view(np.int64), return_counts=True)
+        grams, counts = np.append(grams, new), np.append(counts, times)
+        rising = np.argsort(grams, kind="stable")
+        runs = run_offsets(grams[rising])
+        grams, counts = grams[rising[runs[:-1]]], sums(counts[rising], runs)
+        if len(grams) >= task_grams:
+            yield from pa.table({"gram": grams, "count": counts}).to_batches(1 << 16)
+            grams = counts = nothing
+    yield from pa.table({"gram": grams, "count": counts}).to_batches(1 << 16)
+
+
+def _as_contexts(stripe: pa.Table) -> pa.Table:
+    order, grams = stripe["order"][0].as_py(), stripe["gram"].to_numpy().view(np.uint64)
+    rising = np.argsort(grams)
+    grams, counts = grams[rising], stripe["count"].to_numpy()[rising]
+    fields = [np.full(len(grams), order), grams, _log_odds(grams, counts)]
+    packed = np.frombuffer(np.rec.fromarrays(fields, _ENTRY).tobytes(), np.uint8)
+    runs = run_offsets(grams >> 8)
+    return pa.table(
+        {
+            "context": _context_ids(grams[runs[:-1]], order),
+            "count": sums(counts, runs),
+            "entries": Ragged(packed, runs * _ENTRY.itemsize).as_binary(),
+        }
+    )
+
+
+def _log_odds(grams: np.ndarray, counts: np.ndarray) -> np.ndarray:
+    """From the counts of the sorted grams of whole contexts to the eight log-odds of each."""
+
+    def alike(bits: int) -> np.ndarray:
+        runs = run_offsets(grams >> (8 - bits))
+        return np.repeat(sums(counts, runs), np.diff(runs))
+
+    odds, either = np.empty((len(grams), 8), np.int8), alike(0)
+    for bit in range(8):
+        same = alike(bit + 1)
+        ratio = (same + 0.2) / (either - same + 0.2)
+        odds[:, bit], either = np.rint(np.log(ratio) / _LOG_ODDS_UNIT).clip(-127, 127), same
+    return odds.view(np.uint64).ravel()

@@ -18,7 +18,7 @@ from pitchlake.session import new_workspace, overriding
 from pitchlake.sources.filesystem import Folder
 
 # Computes columns, by name, with a value for each of a portion of texts.
-Measure = Callable[[Ragged], Mapping[str, object]]
+Measure = Callable[..., Mapping[str, object]]
 
 _WHILE_STORING = {
     # The written table replaces the shuffles that led to it, so their disk is freed at once.
@@ -103,11 +103,16 @@ def with_fields(rows: DataFrame, result: Column) -> DataFrame:
 
 
 def measure_texts(
-    docs: DataFrame, measure: Measure, columns: str, portion_bytes: int = 1 << 20
+    docs: DataFrame,
+    measure: Measure,
+    columns: str,
+    portion_bytes: int = 1 << 20,
+    consumed: str | None = None,
 ) -> DataFrame:
     """Add ``columns``, which ``measure`` computes from the texts, a portion at a time.
 
-    Only the texts cross into Python, and nothing is shuffled.
+    Only the texts cross into Python, and nothing is shuffled. If a column is named as
+    ``consumed``, ``measure`` gets its values after the texts, and it is dropped.
     """
     fields = StructType.fromDDL(columns)
     schema = to_arrow_schema(fields)
@@ -117,7 +122,16 @@ def measure_texts(
             for texts in in_portions(batch, portion_bytes):
                 yield pa.record_batch(measure(texts), schema=schema).to_struct_array()
 
+    def measured_with(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+        for batch, values in batches:
+            for texts in in_portions(batch, portion_bytes):
+                own, values = values[: len(texts)], values[len(texts) :]
+                yield pa.record_batch(measure(texts, own), schema=schema).to_struct_array()
+
     # Else Spark would run the function once more for each filter on its result.
+    if consumed:
+        once = F.arrow_udf(measured_with, fields).asNondeterministic()
+        return with_fields(docs, once(text_bytes(), consumed)).drop(consumed)
     once = F.arrow_udf(measured, fields).asNondeterministic()
     return with_fields(docs, once(text_bytes()))
 

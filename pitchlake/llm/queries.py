@@ -75,9 +75,9 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Every text's probability by context mixing and by unigrams, learnt on six folds in seven."""
     docs = read_documents(spark, folder).select("doc_id", (fold(7) == 2).alias("held_out"), "text")
     training = docs.where(~F.col("held_out"))
-    mixing = context_scorer(spark, train_context_model(training))
+    joined, mixing = context_scorer(docs, train_context_model(training))
     baseline = ["n_tokens", "n_known", "train_tokens", "base_score"]
-    return score_unigrams(docs, count_words(training), alongside=mixing).select(
+    return score_unigrams(joined, count_words(training), alongside=mixing).select(
         "doc_id", "held_out", *baseline, "score", "bits_per_byte"
     )
 

@@ -28,7 +28,7 @@ def score_unigrams(
     docs: DataFrame,
     counts: DataFrame,
     broadcast_words: int = 1 << 19,
-    alongside: tuple[Measure, str] | None = None,
+    alongside: tuple[Measure, str, str | None] | None = None,
 ) -> DataFrame:
     """Replace ``text`` by ``n_tokens``, ``n_known``, ``train_tokens`` and ``base_score``.
 
@@ -51,13 +51,14 @@ def score_unigrams(
     frequent = docs.sparkSession.sparkContext.broadcast(frequent.toArrow().combine_chunks())
 
     own, key, known, logs = (spare_name() for _ in range(4))
-    other, other_columns = alongside or (lambda texts: {}, "")
+    other, other_columns, consumed = alongside or (lambda texts: {}, "", None)
     columns = f"{own} struct<words: long, known: long, logs: double, rest: array<binary>>"
     looked_up = measure_texts(
         docs,
-        lambda texts: {own: _look_up(texts, frequent.value), **other(texts)},
+        lambda texts, *more: {own: _look_up(texts, frequent.value), **other(texts, *more)},
         f"{columns}, {other_columns}" if alongside else columns,
         _PORTION_BYTES,
+        consumed,
     )
     # The numbers are drawn once, as the table is written, and only read from there.
     looked_up = stored(looked_up.drop("text").withColumn(key, F.monotonically_increasing_id()))

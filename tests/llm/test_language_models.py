@@ -10,10 +10,12 @@ import pytest
 from pitchlake.llm.arrays import Ragged
 from pitchlake.llm.context_mixing import (
     END,
-    _cells,
-    _histories,
+    _grams,
+    _look_up,
+    _mask,
     _Mixer,
     code_lengths,
+    context_scorer,
     score_texts,
     train_context_model,
 )
@@ -57,11 +59,11 @@ def test_unigram_scores_do_not_depend_on_how_many_words_are_broadcast(spark, tra
 
 def test_the_probabilities_of_the_next_byte_add_up_to_one(model):
     texts = [b"anbe d" + bytes([byte]) for byte in range(256)]
-    histories, starts = _histories(Ragged.of_bytes(pa.array(texts)))
+    grams, starts = _grams(Ragged.of_bytes(pa.array(texts)), 7)
     # Capitals are folded on reading, so the byte is put in afterwards.
-    history = histories[starts + 6] << 8 >> 8 | np.arange(256, dtype=np.uint64) << 56
-    odds = [[t[c] for c in _cells(history, k, 18)] for k, t in zip(model.orders, model.tables)]
-    odds = np.array([odds]).view(np.int8).reshape(1, len(model.orders), 2, 256, 4)
+    grams = grams[starts + 6] >> 8 << 8 | np.arange(256, dtype=np.uint64)
+    odds = [_look_up(t, grams & _mask(k)) for k, t in zip(model.orders, model.tables)]
+    odds = np.array([odds]).view(np.int8).reshape(1, len(model.orders), 256, 2, 4).swapaxes(2, 3)
     mixer = _Mixer(1, len(model.orders))
     for _ in range(3):
         chances = 2.0 ** -mixer.code(odds)[0]
@@ -94,4 +96,47 @@ def test_without_training_every_byte_costs_eight_bits(spark):
 
 def test_the_model_does_not_depend_on_how_its_counts_are_summed(spark, model):
     scattered = documents(spark, TRAINING).repartition(5)
-    assert (train_context_model(scattered, table_bits=18, fan_in=2).tables == model.tables).all()
+    tables = train_context_model(scattered, table_bits=18, task_grams=200).tables
+    assert all(np.array_equal(*pair) for pair in zip(tables, model.tables, strict=True))
+
+
+@pytest.mark.parametrize("table_bits", [0, 10])
+def test_scores_do_not_depend_on_how_many_contexts_are_broadcast(spark, model, table_bits):
+    small = train_context_model(documents(spark, TRAINING), table_bits=table_bits)
+    docs = documents(spark, SCORED, "context", "entries", "lacking")
+    scored = score_texts(docs, small)
+    whole = [(doc_id, -math.log10(2) * bits(model, text or "")[0]) for doc_id, text in SCORED]
+    assert_same_rows(rows_of(scored, "doc_id", "score"), whole, 1e-6)
+    assert scored.columns == [*docs.columns, "score", "bits_per_byte"]
+    assert sum(table.nbytes for table in small.tables) <= 16 * 2**table_bits
+    with pytest.raises(ValueError, match="not in memory"):
+        bits(small, "abc")
+
+
+def test_every_context_predicts_from_its_own_counts_alone(spark):
+    def steps(text: str | None, order: int) -> list[tuple]:
+        data = bytes([END] * order) + lower_ascii(text).encode() + bytes([END])
+        return [
+            (data[place : place + order], bit, byte >> 7 - bit)
+            for place, byte in enumerate(data[order:])
+            for bit in range(8)
+        ]
+
+    model = train_context_model(documents(spark, TRAINING), orders=(0, 5, 7))
+    text = prose(1, 30) + prose(99, 200) + junk(1, 30)
+    for order, table in zip(model.orders, model.tables):
+        counts = Counter(step for _, seen in TRAINING for step in steps(seen, order))
+        ratios = [
+            (counts[context, bit, path] + 0.2) / (counts[context, bit, path ^ 1] + 0.2)
+            for context, bit, path in steps(text, order)
+        ]
+        odds = _look_up(table, _grams(Ragged.of_bytes(pa.array([text])), order)[0])
+        assert odds.view(np.int8).tolist() == np.rint(12 * np.log(ratios)).clip(-127, 127).tolist()
+
+
+def test_joined_contexts_are_scored_alongside_the_unigrams(spark, model):
+    training, docs = documents(spark, TRAINING), documents(spark, SCORED)
+    joined, mixing = context_scorer(docs, train_context_model(training, table_bits=10))
+    scored = score_unigrams(joined, count_words(training), alongside=mixing)
+    whole = rows_of(score_texts(docs, model), "doc_id", "score")
+    assert_same_rows(rows_of(scored, "doc_id", "score"), whole, 1e-6)
