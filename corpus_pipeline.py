@@ -6,6 +6,7 @@ the shared folder as Parquet, and the next stage reads it from there. An empty t
 and columns other than ``doc_id``, ``text`` and ``n_chars`` pass through whatever their names,
 nulls included. Texts of any length are handled whole. Repeated rows are treated alike until the
 third stage leaves one of them, and rows with a null id stay unless they are copies of others.
+Tokens are those of ``word_bpe_49k.json``, in the folder that the variable ``TOKENIZER_DIR`` names.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,11 +14,13 @@ from pyspark.sql import functions as F
 
 from pitchlake.llm.frames import stored
 from pitchlake.llm.line_dedup import drop_common_lines
-from pitchlake.llm.packing import pack, with_word_count
+from pitchlake.llm.packing import pack
 from pitchlake.llm.quality_classifier import is_held_out, score_quality, train_quality_model
 from pitchlake.llm.simhash import drop_near_duplicates
 from pitchlake.llm.substring_dedup import remove_repeated_passages
 from pitchlake.llm.tables import read_documents, read_table
+from pitchlake.llm.token_counts import count_tokens
+from pitchlake.llm.vocabulary import tokenizer_path
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -44,8 +47,8 @@ def dedup_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every word a place in a sequence. A document without words gets a row but no place."""
-    return pack(with_word_count(docs), "n_words")
+    """Give every token a place in a sequence. A document without any gets a row but no place."""
+    return pack(count_tokens(docs, tokenizer_path("word_bpe_49k.json")))
 
 
 STAGES = [

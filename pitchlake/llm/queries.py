@@ -13,7 +13,7 @@ from pitchlake.llm.frames import fold, text_bytes
 from pitchlake.llm.line_dedup import drop_common_lines
 from pitchlake.llm.neighbour_graph import build_graph
 from pitchlake.llm.neighbour_search import search
-from pitchlake.llm.packing import pack, with_word_count
+from pitchlake.llm.packing import pack
 from pitchlake.llm.quality_classifier import is_held_out, score_quality, train_quality_model
 from pitchlake.llm.quality_rules import apply_quality_rules, train_line_field
 from pitchlake.llm.simhash import near_duplicate_groups
@@ -37,9 +37,10 @@ def bpe_round_trip(spark: SparkSession, folder: str, tokenizers: str | None = No
     )
 
 
-def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
-    """Where each document goes in sequences of 512 to 4,096 words."""
-    return pack(with_word_count(read_documents(spark, folder)), "n_words")
+def packed_sequences(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+    """Where each document goes in sequences of 512 to 4,096 tokens of the 49k word vocabulary."""
+    vocabulary = tokenizer_path("word_bpe_49k.json", tokenizers)
+    return pack(count_tokens(read_documents(spark, folder), vocabulary))
 
 
 def token_counts(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:

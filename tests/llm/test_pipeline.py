@@ -5,7 +5,8 @@ import pytest
 
 import corpus_pipeline
 from pitchlake.llm.frames import stored
-from tests.llm.corpus import documents, junk, prose, with_odd_rows, words_of
+from tests.llm.corpus import documents, junk, prose, with_odd_rows
+from tests.llm.test_tokens import WORDS, library_ids
 from tests.support.compare import in_order, rows_of
 
 FOOTER, PASSAGE = prose(900, 8), prose(901, 60)
@@ -39,8 +40,16 @@ def test_each_stage_takes_effect_and_keeps_the_columns(spark, folder):
     assert by_passages == by_copies | {31: prose(31, 100)}
     assert rows_of(docs, "n_chars = length(text)", *CLASHING) == [(True, *["extra"] * 7)] * 79
     packed = corpus_pipeline.pack_sequences(spark, docs, folder)
-    words = [(n, len(words_of(text))) for n, text in by_passages.items()]
-    assert rows_of(packed, "doc_id", "n_tokens") == words
+    tokens = [(n, len(library_ids(WORDS, text))) for n, text in by_passages.items()]
+    assert rows_of(packed, "doc_id", "n_tokens") == tokens
+
+
+def test_a_long_text_without_spaces_is_packed_by_its_tokens(spark, folder):
+    text = "漢字" * 3000
+    length = len(library_ids(WORDS, text))
+    packed = corpus_pipeline.pack_sequences(spark, documents(spark, [(1, text)]), folder)
+    pieces = [(first, min(4096, length - first)) for first in range(0, length, 4096)]
+    assert len(pieces) > 1 and rows_of(packed, "first_token", "n_tokens") == pieces
 
 
 @pytest.mark.parametrize("stage", [corpus_pipeline.dedup_lines, corpus_pipeline.dedup_passages])

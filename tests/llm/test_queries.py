@@ -9,7 +9,6 @@ import pandas as pd
 import pytest
 
 from pitchlake.llm import queries
-from tests.llm.corpus import words_of
 from tests.llm.test_language_models import BASELINE, expected_baseline
 from tests.llm.test_line_dedup import expected_lines
 from tests.llm.test_neighbours import true_neighbours
@@ -45,7 +44,7 @@ def test_bpe_round_trip(spark, folder, docs):
 
 def test_packed_sequences(spark, folder, docs):
     packed = queries.packed_sequences(spark, folder).groupBy("doc_id").sum("n_tokens")
-    assert rows_of(packed) == [(doc_id, len(words_of(text))) for doc_id, text in docs]
+    assert rows_of(packed) == [(doc_id, len(library_ids(WORDS, text))) for doc_id, text in docs]
 
 
 def test_token_counts(spark, folder, docs):
