@@ -23,6 +23,7 @@ from pitchlake.plans import (
 )
 from pitchlake.quality.layers import duplicated_fixtures
 from pitchlake.sources.filesystem import file_stream
+from pitchlake.sources.filesystem import Folder
 from pitchlake.sources.lake import Lake
 from pitchlake.sources.leagues import read_leagues
 from pitchlake.sources.snapshot import Snapshot
@@ -87,8 +88,12 @@ class Commands:
     def ingest(self, every: str | None = None, files_per_batch: int | None = None) -> None:
         """Ingest the files that landed since the last time; with an interval, keep doing so."""
         job = layers.IngestArrivals(self._lake, self._leagues)
-        arrivals = self._lake.landing.arrivals(files_per_batch)
-        runner.run(job, arrivals, f"{self._base}/streams/ingest/checkpoint", every)
+        progress = Folder(self._spark, f"{self._base}/streams/ingest")
+        # A lake whose files Spark's file source has tracked so far resumes from that checkpoint.
+        if progress.exists("checkpoint"):
+            files_per_batch = files_per_batch or 2**31 - 1
+        checkpoint = f"{progress.path}/{'checkpoint' if files_per_batch else 'polled'}"
+        runner.run(job, self._lake.landing.arrivals(files_per_batch), checkpoint, every)
 
     def follow(self, job: Follower, inbox: str, every: str | None = None) -> None:
         """Stream the Parquet files of updates, or for outages of responses, that reach a folder."""

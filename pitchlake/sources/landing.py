@@ -18,6 +18,8 @@ from pitchlake.sources.filesystem import Folder, file_stream, many_small_files
 from pitchlake.sources.tables import no_rows
 
 _BINARY_FILE = "path string, modificationTime timestamp, length bigint, content binary"
+_LISTED = "path string, millis bigint"
+_FOLDERS_PER_CORE = 4
 _SCHEME = r"\A\w+:/*"
 
 # Spark skips names that start with a dot or an underscore, and Hadoop refuses colons and drops
@@ -71,11 +73,18 @@ class LandingFolder:
         return self._with_empty_files(self._scan("*"))
 
     def arrivals(self, files_per_batch: int | None = None) -> DataFrame:
-        """The stream of files as they land."""
+        """The stream of files as they land.
+
+        The executors find them, unless batches have to be counted out to ``files_per_batch``.
+        That takes Spark's file source, which keeps every name on the driver and whose
+        checkpoints are of another kind.
+        """
         self.folder.create()
-        reader = file_stream(self.spark).options(recursiveFileLookup=True, pathGlobFilter=NAME_GLOB)
-        if files_per_batch:
-            reader = reader.option("maxFilesPerTrigger", files_per_batch)
+        if not files_per_batch:
+            return self._as_files(self._poll())
+        reader = file_stream(self.spark).options(
+            recursiveFileLookup=True, pathGlobFilter=NAME_GLOB, maxFilesPerTrigger=files_per_batch
+        )
         with many_small_files(self.spark):
             return self._as_files(reader.load(self.folder.path, "binaryFile", _BINARY_FILE))
 
@@ -103,6 +112,27 @@ class LandingFolder:
         location = re.sub(_SCHEME, "", self.folder.path)
         return _unescaped(F.regexp_replace(uri, rf"{_SCHEME}\Q{location}/\E", ""))
 
+    def _poll(self) -> DataFrame:
+        """On each trigger, list the folder and read the files that the state store does not know.
+
+        One task descends until it has subfolders for all cores, which then list the rest.
+        """
+        root_uri, cores = self.folder.arrow_uri(), self.spark.sparkContext.defaultParallelism
+        listing = partial(tasks.list_files, root_uri=root_uri, glob=NAME_GLOB)
+        reading = partial(tasks.read_files, root_uri=root_uri)
+        return (
+            self.spark.readStream.load(format="rate-micro-batch", rowsPerBatch=1, numPartitions=1)
+            .selectExpr("'/' AS path", "0L AS millis")
+            .mapInArrow(partial(listing, most_folders=_FOLDERS_PER_CORE * cores), _LISTED)
+            .repartition(cores, "path")
+            .mapInArrow(listing, _LISTED)
+            .dropDuplicates(["path"])
+            .mapInArrow(reading, f"{_LISTED}, content binary")
+            .selectExpr(
+                "substr(path, 2) AS path", "timestamp_millis(millis) AS modificationTime", "content"
+            )
+        )
+
     def _scan(self, glob: str) -> DataFrame:
         if not self.folder.exists():
             return no_rows(self.spark, _BINARY_FILE)

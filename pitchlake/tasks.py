@@ -5,18 +5,22 @@ numpy, pandas and pyarrow but no installed copy of the library.
 """
 
 import json
+import math
 import posixpath
 import re
 import sys
 import uuid
+from collections import deque
 from collections.abc import Callable, Iterable, Iterator
+from fnmatch import fnmatchcase
 from itertools import groupby
 from operator import itemgetter
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyarrow.fs import FileSystem
+import pyarrow.compute as pc
+from pyarrow.fs import FileSelector, FileSystem, FileType
 from pyspark import cloudpickle
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -26,6 +30,12 @@ Renderer = Callable[[Iterable[tuple]], Iterator[str]]
 
 _ROWS_PER_BATCH = 10_000
 
+# A batch of file contents ends with the row that brings it to this size.
+BYTES_PER_BATCH = 4 << 20
+
+# The names that Spark's readers pass over.
+_HIDDEN = re.compile(r"\..*|_[^=]*|.*\._COPYING_")
+
 # Spark escapes characters beyond the basic plane when it copies JSON. Escaped backslashes are
 # matched too, so that what follows them is not taken for an escape.
 _ESCAPED_PAIR = re.compile(r"\\(?:\\|(uD[89AB]\w\w\\uD[C-F]\w\w))")
@@ -41,6 +51,49 @@ def compose_accents(names: pd.Series) -> pd.Series:
     return names.str.normalize("NFC")
 
 
+def list_files(
+    batches: Batches, *, root_uri: str, glob: str, most_folders: float = math.inf
+) -> Batches:
+    """Replace the folders among ``(path, millis)`` rows by their non-empty files named ``glob``.
+
+    Paths start with a slash, for the root, and those of folders end with one. Once more than
+    ``most_folders`` are waiting they are yielded as they are, for other tasks to list.
+    """
+    filesystem, root = FileSystem.from_uri(root_uri)
+    waiting = deque()
+    for batch in batches:
+        is_folder = pc.ends_with(batch["path"], "/")
+        waiting += batch["path"].filter(is_folder).to_pylist()
+        yield pa.record_batch(batch.filter(pc.invert(is_folder)).columns, batch.column_names)
+    while 0 < len(waiting) <= most_folders:
+        folder, files = waiting.popleft(), []
+        for entry in filesystem.get_file_info(FileSelector(root + folder, allow_not_found=True)):
+            if _HIDDEN.fullmatch(name := entry.base_name):
+                continue
+            if entry.type == FileType.Directory:
+                waiting.append(f"{folder}{name}/")
+            elif entry.size and fnmatchcase(name, glob):
+                files.append({"path": folder + name, "millis": entry.mtime_ns // 10**6})
+        yield from pa.Table.from_pylist(files).to_batches(_ROWS_PER_BATCH)
+    left = [{"path": folder, "millis": 0} for folder in waiting]
+    yield from pa.Table.from_pylist(left).to_batches(_ROWS_PER_BATCH)
+
+
+def read_files(batches: Batches, *, root_uri: str) -> Batches:
+    """Add its ``content`` to each file of ``list_files``."""
+    filesystem, root = FileSystem.from_uri(root_uri)
+    files, size = [], 0
+    for path, millis in _rows(batches):
+        with filesystem.open_input_stream(root + path, None) as stream:
+            files.append({"path": path, "millis": millis, "content": stream.read()})
+        size += len(files[-1]["content"])
+        if size >= BYTES_PER_BATCH:
+            yield pa.RecordBatch.from_pylist(files)
+            files, size = [], 0
+    if files:
+        yield pa.RecordBatch.from_pylist(files)
+
+
 def write_files(batches: Batches, *, root_uri: str, render: Renderer) -> Batches:
     """Stream each run of rows with the same first column into the file that column names.
 

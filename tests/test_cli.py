@@ -85,3 +85,9 @@ def test_bad_arguments_are_refused_before_anything_runs(arguments):
     with pytest.raises(SystemExit) as refusal:
         main(arguments.split())
     assert refusal.value.code == 2
+
+
+def test_ingest_resumes_from_the_checkpoint_of_counted_batches(pitchlake, tmp_path):
+    pitchlake("ingest", tmp_path, "--files-per-batch", 2)
+    pitchlake("ingest", tmp_path)
+    assert [path.name for path in (tmp_path / "streams/ingest").iterdir()] == ["checkpoint"]

@@ -80,6 +80,50 @@ def test_a_file_restored_with_an_old_time_is_ingested_once(lake, leagues, tmp_pa
     assert rows_of(lake.bronze.read(), "matches.id") == [([1],), ([2],)]
 
 
+class Received(StreamJob):
+    def __init__(self):
+        self.files = []
+
+    def apply(self, rows, batch):
+        self.files += rows_of(rows)
+
+
+def test_the_driver_logs_no_name_of_an_arriving_file(lake, tmp_path):
+    job, checkpoint = Received(), tmp_path / "checkpoint"
+    path = land(lake, "20260110_050000", [envelope(entry(1))])
+    for _ in range(2):
+        run(job, lake.landing.arrivals(), str(checkpoint))
+    assert [file[0] for file in job.files] == [path]
+    logs = set(checkpoint.rglob("*")) - set((checkpoint / "state").rglob("*"))
+    assert not any(path.encode() in log.read_bytes() for log in logs if log.is_file())
+
+
+def test_executors_find_the_files_that_sparks_own_source_finds(spark, lake, tmp_path):
+    feeds = [f"feed{n}" for n in range(5 * spark.sparkContext.defaultParallelism)]
+    feeds += [".", "deep/er/still", "São Paulo 100%", "a%3Ab", "_day=1"]
+    for feed in [*feeds, ".hidden", "_temporary"]:
+        land(lake, "20260110_050000", [envelope(entry(1))], feed)
+    land(lake, "20260110_060000", "")
+    land(lake, "20260110_070000", f"[{' ' * 5_000_000}]")
+    (on_disk(lake.landing.folder) / "notes.json").write_text("[]")
+
+    polled, counted = Received(), Received()
+    run(polled, lake.landing.arrivals(), str(tmp_path / "polled"))
+    run(counted, lake.landing.arrivals(files_per_batch=10**6), str(tmp_path / "counted"))
+    assert polled.files == counted.files and len(polled.files) == len(feeds) + 1
+
+
+def test_a_file_that_lands_during_a_stop_joins_the_repeated_batch(spark, lake, leagues, tmp_path):
+    job, checkpoint = IngestArrivals(lake, leagues), str(tmp_path / "checkpoint")
+    land(lake, "20260110_200000", [envelope(entry(1))])
+    with stopping_at(DayTable, "stage_days"):
+        run(job, lake.landing.arrivals(), checkpoint)
+    land(lake, "20260111_050000", [envelope(entry(2, kickoff="2026-01-11T19:00:00Z"))])
+    run(job, lake.landing.arrivals(), checkpoint)
+    assert rows_of(lake.bronze.read(), "matches.id") == [([1],), ([2],)]
+    assert rows_of(lake.figures(), "day(match_day)", "total_matches") == [(10, 1), (11, 1)]
+
+
 def test_a_new_file_merges_only_its_own_matches(lake, leagues):
     land(lake, "20260110_050000", [envelope(*map(entry, range(50)))])
     backfill(lake, leagues, RUN_TS)
