@@ -4,7 +4,7 @@ A window partitioned by match or team gives all rows of that key to one task. A
 first samples its input and cuts each oversized key into consecutive slices. Windows run per
 slice, and a one-row summary of every slice carries across the cuts what the other slices need.
 The sample only places the cuts: results are exact wherever they fall. All other keys get an
-ordinary window.
+ordinary window, in a number of tasks that grows with the rows.
 """
 
 from collections.abc import Callable, Sequence
@@ -14,7 +14,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from pitchlake.session import materialize, rows_per_task
+from pitchlake.session import materialize, rows_per_task, tasks_for
 
 SLICE = "_slice"
 
@@ -27,13 +27,17 @@ _FEW_SLICES = 16_384
 # Sliced rows take about twice the work, so a key is left whole until it fills this many slices.
 _SLICES_WORTH_CUTTING = 8
 
+# About so many rows of ordinary keys are sorted and grouped by one task.
+_ORDINARY_ROWS = 200_000
+
 
 @dataclass(frozen=True)
 class Timeline:
     """Rows in ``order`` within each non-null ``key``. The order must have no ties.
 
     ``sliced`` holds the rows of oversized keys, if there are any, with an ascending slice number
-    in column ``SLICE``. The rest are ``ordinary``.
+    in column ``SLICE``. The rest are ``ordinary``. Unless they are partitioned by key already, the
+    first window deals them out to ``pending_tasks``.
     """
 
     key: str
@@ -41,6 +45,7 @@ class Timeline:
     ordinary: DataFrame
     sliced: DataFrame | None = None
     slices: int = 0
+    pending_tasks: int = 0
 
     @classmethod
     def of(
@@ -58,14 +63,16 @@ class Timeline:
         are read once per window and therefore checkpointed, so give only the columns that are
         needed. ``distinct`` drops exact copies.
         """
-        sliced, slices = None, 0
-        if plan := _plan_slices(rows, key, order, slice_rows):
+        total, sliced, slices = rows.count(), None, 0
+        if plan := _plan_slices(rows, total, key, order, slice_rows):
             hot, rows = rows.where(plan.is_oversized), rows.where(~plan.is_oversized)
             numbered = (hot.distinct() if distinct else hot).withColumn(SLICE, plan.slice_number)
             sliced, slices = materialize(numbered).repartitionById(plan.slices, SLICE), plan.slices
+        tasks = tasks_for(rows.sparkSession, total, _ORDINARY_ROWS)
+        if not distinct:
+            return cls(key, order, rows, sliced, slices, tasks)
         # For keys of ordinary size, one shuffle serves both the copies and the windows.
-        ordinary = rows.repartition(key).distinct() if distinct else rows
-        return cls(key, order, ordinary, sliced, slices)
+        return cls(key, order, rows.repartition(tasks, key).distinct(), sliced, slices)
 
     @property
     def rows(self) -> DataFrame:
@@ -150,10 +157,12 @@ class Timeline:
         For that each slice is reduced to a ``summary``, and ``carry`` is a window over these
         summaries, whose result ``combine`` adds to the local one.
         """
-        whole_key = Window.partitionBy(self.key)
-        ordinary = self.ordinary.withColumns(local(whole_key.orderBy(*self.order)))
+        whole_key, ordinary = Window.partitionBy(self.key), self.ordinary
+        if self.pending_tasks:
+            ordinary = ordinary.repartition(self.pending_tasks, self.key)
+        ordinary = ordinary.withColumns(local(whole_key.orderBy(*self.order)))
         if self.sliced is None:
-            return replace(self, ordinary=ordinary)
+            return replace(self, ordinary=ordinary, pending_tasks=0)
 
         one_slice = Window.partitionBy(self.key, SLICE)
         sliced = self.sliced.withColumns(local(one_slice.orderBy(*self.order)))
@@ -168,7 +177,7 @@ class Timeline:
         joined = sliced.join(per_slice, [self.key, SLICE])
         corrected = {name: combine(F.col(name), F.col("_carried")[name]) for name in summary}
         sliced = joined.withColumns(corrected).drop("_carried")
-        return replace(self, ordinary=ordinary, sliced=sliced)
+        return replace(self, ordinary=ordinary, sliced=sliced, pending_tasks=0)
 
 
 class _SlicePlan(NamedTuple):
@@ -178,10 +187,10 @@ class _SlicePlan(NamedTuple):
 
 
 def _plan_slices(
-    rows: DataFrame, key: str, order: Sequence[str], slice_rows: int
+    rows: DataFrame, total: int, key: str, order: Sequence[str], slice_rows: int
 ) -> _SlicePlan | None:
-    """Where to cut which keys; None if no key needs it."""
-    total, task_rows = rows.count(), rows_per_task(rows.sparkSession)
+    """Where to cut which keys of ``total`` rows; None if no key needs it."""
+    task_rows = rows_per_task(rows.sparkSession)
     # Sizes judged from a sample need a margin. Tiny ones are counted exactly.
     most_rows = task_rows if task_rows <= _PROBES_PER_SLICE else task_rows // 2
     slice_rows = min(max(slice_rows, total // _FEW_SLICES), most_rows)

@@ -1,6 +1,7 @@
 """Spark sessions, and the shared folder that holds checkpoints and working tables."""
 
 import atexit
+import math
 import shutil
 import tempfile
 import uuid
@@ -47,6 +48,15 @@ def rows_per_task(spark: SparkSession) -> int:
     return int(spark.conf.get(ROWS_PER_TASK_SETTING, "1000000"))
 
 
+def tasks_for(spark: SparkSession, rows: int, rows_each: int) -> int:
+    """Enough tasks to give each about ``rows_each`` rows at most, in whole turns of all cores.
+
+    Spark sizes tasks by compressed bytes, which say little about the memory that sorting takes.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    return cores * max(1, math.ceil(rows / (rows_each * cores)))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``, which every executor can reach.
 

@@ -151,6 +151,18 @@ def test_no_slice_outgrows_a_task_however_large_the_table(spark, task_rows):
     assert timeline.ordinary.isEmpty() and sizes.agg(F.max("count")).first()[0] <= task_rows
 
 
+@pytest.mark.parametrize("distinct", [True, False])
+def test_many_small_keys_get_more_tasks_instead_of_larger_ones(spark, distinct):
+    total = 260_000 * spark.sparkContext.defaultParallelism
+    rows = spark.range(total).selectExpr("id DIV 4 AS key", "id")
+    found = Timeline.of(rows, "key", ["id"], distinct=distinct).with_previous("before", "id").rows
+    with overriding(spark, {"spark.sql.shuffle.partitions": 2}):
+        per_task = found.groupBy(F.spark_partition_id()).agg(F.count("*"), F.count("before"))
+        _, sizes, followers = zip(*per_task.collect())
+    assert (sum(sizes), sum(followers)) == (total, total * 3 // 4)
+    assert max(sizes) < 220_000
+
+
 def test_the_first_pass_over_a_small_graph_is_spread_too(spark, monkeypatch):
     tasks, leaders = [], components._leaders
     monkeypatch.setattr(
