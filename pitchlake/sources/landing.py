@@ -14,6 +14,7 @@ from pitchlake import schemas, tasks
 from pitchlake.functions.clock import to_utc
 from pitchlake.functions.file_names import NAME_GLOB, day_of_name, file_stamp
 from pitchlake.functions.strict_json import parse_whole
+from pitchlake.session import overriding
 from pitchlake.sources.filesystem import Folder, file_stream, many_small_files
 from pitchlake.sources.tables import no_rows
 
@@ -169,7 +170,10 @@ class LandingFolder:
         counts = rows.withColumn("file_path", _escaped(F.col("file_path"))).mapInArrow(
             write, "files bigint"
         )
-        return counts.agg(F.sum("files")).first()[0] or 0
+        # A row can be a whole file, and Python holds a batch several times over while decoding it.
+        small_batches = {"spark.sql.execution.arrow.maxBytesPerBatch": tasks.BYTES_PER_BATCH}
+        with overriding(rows.sparkSession, small_batches):
+            return counts.agg(F.sum("files")).first()[0] or 0
 
 
 def parse_files(files: DataFrame, envelope: str = schemas.ENVELOPE) -> DataFrame:
