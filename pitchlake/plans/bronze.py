@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pitchlake.functions.clock import utc_literal
 from pitchlake.functions.file_names import file_stamp
 from pitchlake.operators.groups import top_per_key
-from pitchlake.session import cached, materialize
+from pitchlake.session import cached, materialize, tasks_for
 from pitchlake.sources.filesystem import many_small_files
 from pitchlake.sources.landing import parse_files
 from pitchlake.sources.tables import Day, DayTable, distinct_days
@@ -17,6 +17,9 @@ from pitchlake.sources.tables import Day, DayTable, distinct_days
 # What identifies an envelope, however often its file was loaded.
 ENVELOPE_KEY = ("source_file", "envelope_position", "competition_code")
 
+# About so many envelopes and listed matches, taken together, are sorted by one task.
+_ENTRIES_PER_TASK = 200_000
+
 
 def with_lineage(bronze: DataFrame) -> DataFrame:
     """Add the stamp and day of each row's file.
@@ -99,13 +102,17 @@ def remove_reingested(bronze: DayTable) -> DataFrame:
     first_load = F.struct(
         "ingestion_ts", "extraction_date", "season", F.array_size("matches.id").alias("match_count")
     )
+    entries = F.sum(1 + F.zeroifnull(F.array_size("matches.id"))).alias("entries")
     kept = materialize(
         with_lineage(bronze.read())
         .groupBy("file_day", *ENVELOPE_KEY)
-        .agg(F.min(first_load).alias("first"), (F.count("*") - 1).alias("removed_rows"))
+        .agg(F.min(first_load).alias("first"), (F.count("*") - 1).alias("removed_rows"), entries)
     )
     if days := distinct_days(kept.where("removed_rows > 0"), F.col("file_day")):
         since, loads = bronze.version(), with_lineage(bronze.read(days))
+        total = bronze.on_days(kept, days).agg(F.sum("entries")).first()[0]
+        # Without this shuffle each scan task would sort all the nested matches of its split.
+        loads = loads.repartition(tasks_for(bronze.spark, total, _ENTRIES_PER_TASK), *ENVELOPE_KEY)
         firsts = top_per_key(loads, ENVELOPE_KEY, ["ingestion_ts"], 1, "load").drop("load")
         bronze.replace_days(firsts, days, since)
     return kept.select(

@@ -142,6 +142,24 @@ class TestBronze:
         assert rows_of(lake.bronze.read()) == rows_of(expected)
         assert rows_of(bronze.remove_reingested(lake.bronze), "removed_rows") == [(0,), (0,)]
 
+    def test_long_lists_are_sorted_in_more_tasks_and_not_by_the_scan(
+        self, spark, lake, monkeypatch
+    ):
+        cores = spark.sparkContext.defaultParallelism
+        first = loaded("20260110_050000", *map(entry, range(20 * cores)), at=EARLIER)
+        history = bronze_frame(spark, [first, {**first, "ingestion_ts": RUN_TS}])
+        lake.bronze.overwrite(bronze.with_lineage(history))
+        written = []
+        monkeypatch.setattr(bronze, "_ENTRIES_PER_TASK", 10)
+        monkeypatch.setattr(lake.bronze, "replace_days", lambda rows, *_: written.append(rows))
+        bronze.remove_reingested(lake.bronze)
+
+        [firsts] = written
+        plan = firsts._jdf.queryExecution().executedPlan().toString()
+        assert "Sort" not in plan.rpartition("Exchange")[2]
+        assert firsts.rdd.getNumPartitions() > 4 * cores
+        assert rows_of(firsts, "size(matches)", "ingestion_ts") == [(20 * cores, EARLIER)]
+
     def test_two_envelopes_of_one_competition_in_a_file_are_not_copies(self, lake, leagues):
         land(lake, "20260110_050000", [envelope(entry(1)), envelope(entry(2))])
         run_day(lake, leagues, DAY, RUN_TS)
