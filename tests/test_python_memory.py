@@ -4,7 +4,7 @@ import pytest
 
 from pitchlake import tasks
 from pitchlake.sources.snapshot import Snapshot
-from tests.support.build import DAY, RUN_TS, as_json, entry, envelope, file_path
+from tests.support.build import DAY, RUN_TS, as_json, entry, envelope, file_path, match
 from tests.support.compare import rows_of
 
 FILES = 48
@@ -39,3 +39,9 @@ def large_files(monkeypatch):
 def test_the_daily_run_lands_its_files_in_small_batches(query, large_files):
     gold = query("daily_medallion_run", landing_files=large_files, day=DAY, run_ts=RUN_TS)
     assert rows_of(gold, "total_matches", "total_goals") == [(FILES, FILES)]
+
+
+def test_recovering_dropped_fields_lands_its_files_in_small_batches(query, large_files):
+    stored = [match(7), match(FILES)]
+    found = query("dropped_fields_backfill", landing_files=large_files, silver_matches=stored)
+    assert rows_of(found, "match_id", "venue") == [(7, "Park 7"), (FILES, None)]
