@@ -45,3 +45,8 @@ def test_recovering_dropped_fields_lands_its_files_in_small_batches(query, large
     stored = [match(7), match(FILES)]
     found = query("dropped_fields_backfill", landing_files=large_files, silver_matches=stored)
     assert rows_of(found, "match_id", "venue") == [(7, "Park 7"), (FILES, None)]
+
+
+def test_the_daily_merge_lands_its_files_in_small_batches(query, large_files):
+    silver = query("daily_silver_merge", landing_files=large_files, day=DAY, run_ts=RUN_TS)
+    assert rows_of(silver, "match_id", "score_home") == [(n, 1) for n in range(FILES)]
