@@ -4,7 +4,17 @@ import pytest
 
 from pitchlake import tasks
 from pitchlake.sources.snapshot import Snapshot
-from tests.support.build import DAY, RUN_TS, as_json, entry, envelope, file_path, match
+from tests.support.build import (
+    DAY,
+    RUN_TS,
+    as_json,
+    entry,
+    envelope,
+    file_path,
+    frame,
+    match,
+    on_disk,
+)
 from tests.support.compare import rows_of
 
 FILES = 48
@@ -50,3 +60,26 @@ def test_recovering_dropped_fields_lands_its_files_in_small_batches(query, large
 def test_the_daily_merge_lands_its_files_in_small_batches(query, large_files):
     silver = query("daily_silver_merge", landing_files=large_files, day=DAY, run_ts=RUN_TS)
     assert rows_of(silver, "match_id", "score_home") == [(n, 1) for n in range(FILES)]
+
+
+@pytest.fixture
+def oversized_file(large_files):
+    """One made-up file of 12 MB, with matches all through it, under the same check."""
+    entries = (entry(n, (1, 0), venue=f"Park {n}", note="é" * 125_000) for n in range(FILES))
+    return [{**large_files[0], "body": as_json([envelope(*entries)])}]
+
+
+def test_recovering_dropped_fields_lands_a_large_file_in_small_batches(query, oversized_file):
+    stored = [match(n) for n in range(FILES)]
+    found = query("dropped_fields_backfill", landing_files=oversized_file, silver_matches=stored)
+    assert rows_of(found, "match_id", "venue") == [(n, f"Park {n}") for n in range(FILES)]
+
+
+def test_files_of_any_size_are_landed_byte_for_byte(spark, lake, large_files):
+    # Made-up bodies that end at or beside a power of two, or have characters across them.
+    bodies = {f"plain{size}": "x" * size for size in (0, 1, 2**20 - 1, 2**20, 2**20 + 1)}
+    bodies["wide"] = "é⚽🥅\r\n" * 600_000
+    files = frame(spark, "file_path string, body string", bodies.items()).coalesce(1)
+    assert lake.landing.write_bodies(files) == len(bodies)
+    written = {file.name: file.read_bytes() for file in on_disk(lake.landing.folder).iterdir()}
+    assert written == {name: body.encode() for name, body in bodies.items()}
