@@ -83,3 +83,10 @@ def test_files_of_any_size_are_landed_byte_for_byte(spark, lake, large_files):
     assert lake.landing.write_bodies(files) == len(bodies)
     written = {file.name: file.read_bytes() for file in on_disk(lake.landing.folder).iterdir()}
     assert written == {name: body.encode() for name, body in bodies.items()}
+
+
+def test_the_daily_merge_lands_a_large_file_in_small_batches(query, oversized_file):
+    tables = {"landing_files": oversized_file, "silver_matches": [match(7), match(FILES, (3, 3))]}
+    silver = query("daily_silver_merge", **tables, day=DAY, run_ts=RUN_TS)
+    merged = [(n, 1) for n in range(FILES)]
+    assert rows_of(silver, "match_id", "score_home") == [*merged, (FILES, 3)]
